@@ -1,5 +1,6 @@
 """Helpers for the text that servers and kernels report."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column
@@ -11,6 +12,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as it is written in SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def stripped(text: Column | str) -> Column:
     """Without surrounding ASCII white space; `trim` would remove spaces only."""
     return F.btrim(text, F.lit(whitespace))

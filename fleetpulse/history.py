@@ -13,9 +13,9 @@ from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import DAY, HOUR, floor_to
 from fleetpulse.operators import timeline
 from fleetpulse.operators.kpis import REPORT_KEY, Kpi, metrics_behind, report, report_kpis
-from fleetpulse.operators.rollups import ROLLUP_GRAINS, rollup
+from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, rollup
 from fleetpulse.operators.samples import with_diffs, with_rates
-from fleetpulse.operators.series import GRAINS, SAMPLE_HORIZON, downsample, within_horizon
+from fleetpulse.operators.series import HORIZONS, downsample, within_horizon
 from fleetpulse.operators.snapshots import latest_marks
 from fleetpulse.session import materialized
 from fleetpulse.sources.store import Store
@@ -121,36 +121,18 @@ class History:
     def recent(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
         """The part of `report` that charts show. Only the days needed for it are paired."""
         inputs = self.behind(kpis)
-        coarse = [grain for grain in grains if grain != "sample"]
-        parts = []
-        if coarse:
-            latest = self.latest_marks().select("source", "ts_latest")
-            parts.append(inputs.rollups(coarse).join(latest, "source"))
-        if "sample" in grains:
-            days = (
-                timeline.linked_periods(self.days())
-                .where(f"ts >= {floor_to(SAMPLE_HORIZON, DAY)}")
-                .select("source", "ts", "prev_ts", "ts_latest")
-            )
-            parts.append(inputs.samples_in(days).withColumn("grain", F.lit("sample")))
-        return reduce(DataFrame.union, (report(within_horizon(part), kpis) for part in parts))
+        horizon = HORIZONS[max(grains, key=GRAINS.index)]
+        days = timeline.linked_periods(self.days()).where(f"last_ts >= {horizon}")
+        samples = inputs.samples_in(days.select("source", "ts", "prev_ts", "ts_latest"))
+        if list(grains) == ["sample"]:
+            rows = samples.withColumn("grain", F.lit("sample"))
+        else:
+            rows = rollup(samples, inputs.catalog, grains, by=["ts_latest"])
+        return report(within_horizon(rows), kpis)
 
     def series(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
-        """The points of the charts, as doubles: `recent`, with samples as ten-minute means.
-
-        `weights` counts the values behind each mean, and is null for hours and days.
-        """
-        coarse = [grain for grain in grains if grain != "sample"]
-        parts = []
-        if coarse:
-            no_weights = F.lit(None).cast("array<int>")
-            parts.append(self.recent(kpis, coarse).withColumn("weights", no_weights))
-        if "sample" in grains:
-            means = downsample(self.recent(kpis, ["sample"]), kpis, weights=True)
-            parts.append(means.withColumn("grain", F.lit("sample")))
-        values = [f"double({quoted(kpi.name)}) AS {quoted(kpi.name)}" for kpi in kpis]
-        columns = ["source", "grain", "ts", "id", *values, "weights"]
-        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+        """The points of the charts: `recent`, with samples as ten-minute means, and `weights`."""
+        return downsample(self.recent(kpis, grains).repartition("source", "grain"), kpis, weights=True)
 
     def _narrowed(self, snapshots: DataFrame) -> DataFrame:
         return snapshots.selectExpr("source", "ts", "id", *map(quoted, self.catalog.metrics))
@@ -182,10 +164,22 @@ class StoredHistory(History):
         return self.around(last_days)[0].newest_samples()
 
     def rollups(self, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
-        if not all(self.store.has(ROLLUPS[grain]) for grain in grains):
+        if not keeps_rollups(self.store):
             return super().rollups(grains)
         return stored_rollups(self.store, grains)
 
+    def recent(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
+        coarse = [grain for grain in grains if grain != "sample"]
+        if not coarse or not keeps_rollups(self.store):
+            return super().recent(kpis, grains)
+        latest = self.latest_marks().select("source", "ts_latest")
+        rows = report(within_horizon(self.rollups(coarse).join(latest, "source")), kpis)
+        return rows.union(super().recent(kpis, ["sample"])) if "sample" in grains else rows
+
+
+def keeps_rollups(store: Store) -> bool:
+    return all(store.has(table) for table in ROLLUPS.values())
+
 
 def stored_rollups(store: Store, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
     """The store's rollup tables as one, told apart by `grain`."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
-from fleetpulse.history import StoredHistory
+from fleetpulse.history import StoredHistory, keeps_rollups
 from fleetpulse.jobs.alerts import Watch, check_alerts, queue_digests
 from fleetpulse.jobs.deploy import deploy, is_deployed, wanted_catalog
 from fleetpulse.jobs.retention import DEFAULT_RETENTION_DAYS, purge, retention_bound
-from fleetpulse.jobs.rollups import keeps_rollups, refresh_rollups
+from fleetpulse.jobs.rollups import refresh_rollups
 from fleetpulse.jobs.snapshots import append_polls, retained, stored_catalog
 from fleetpulse.operators import custom
 from fleetpulse.operators.readings import readings, rejected_readings

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetpulse.catalog import Catalog
 from fleetpulse.config import lookup_table
 from fleetpulse.functions.text import quoted
-from fleetpulse.history import StoredHistory
-from fleetpulse.jobs.rollups import backfill_rollups, keeps_rollups
+from fleetpulse.history import StoredHistory, keeps_rollups
+from fleetpulse.jobs.rollups import backfill_rollups
 from fleetpulse.jobs.snapshots import declare_snapshots, stored_catalog
 from fleetpulse.operators.readings import status_lines
 from fleetpulse.operators.schema import reported_metrics, upgraded_catalog, wanted_metrics

@@ -15,7 +15,7 @@ from fleetpulse.config import Chart, CustomQuery, Rule
 from fleetpulse.functions.text import ordered_list
 from fleetpulse.history import History
 from fleetpulse.operators.alerts import board
-from fleetpulse.operators.series import GRAINS
+from fleetpulse.operators.rollups import GRAINS
 from fleetpulse.operators.text_report import REPORTED_KPIS, text_report
 from fleetpulse.session import materialized
 from fleetpulse.sources import tables

@@ -15,10 +15,6 @@ from fleetpulse.sources.tables import ROLLUPS
 BUCKET = ["source", "grain", "ts"]
 
 
-def keeps_rollups(store: Store) -> bool:
-    return all(store.has(table) for table in ROLLUPS.values())
-
-
 def declare_rollups(store: Store, catalog: Catalog) -> None:
     """Create the rollup tables, or give them exactly the values and changes of `catalog`."""
     for table in ROLLUPS.values():

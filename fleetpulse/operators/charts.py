@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import Chart, lookup_table
 from fleetpulse.functions.numeric import level, quotient
-from fleetpulse.functions.text import ordered_list, quoted
+from fleetpulse.functions.text import ordered_list, quoted, text_array
 from fleetpulse.operators.kpis import Kpi
 from fleetpulse.operators.series import ROUND_DIGITS, STEP_SECONDS, gap_fill
 
@@ -135,10 +135,9 @@ def chart_traces(traces: DataFrame, kpis: Sequence[Kpi], charts: Iterable[Chart]
 
 def with_sparkline(chart_traces: DataFrame) -> DataFrame:
     """Add `sparkline`: one character per point for its level between `lo` and `hi`."""
-    symbols = ", ".join(f"'{symbol}'" for symbol in LEVELS)
     top = len(LEVELS) - 1
     levels = f"transform(values, v -> {level('v', 'lo', 'hi', top)})"
-    line = f"transform({levels}, level -> array({symbols})[if(level > {top}, {top}, level)])"
+    line = f"transform({levels}, level -> {text_array(LEVELS)}[if(level > {top}, {top}, level)])"
     return chart_traces.selectExpr("*", f"array_join({line}, '', '{HOLE}') AS sparkline")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
 from fleetpulse.functions.numeric import decimal_quotient
-from fleetpulse.functions.text import ordered_list, quoted
+from fleetpulse.functions.text import ordered_list, quoted, text_array
 from fleetpulse.functions.times import WEEK, period_of
 from fleetpulse.operators.charts import HOLE
 from fleetpulse.operators.samples import RATE_PLACES, diff_of
@@ -32,7 +32,7 @@ def to_long(rollups: DataFrame, catalog: Catalog) -> DataFrame:
     ).selectExpr(
         "source",
         "ts",
-        f"array({', '.join(map(repr, names))})[position] AS variable_name",
+        f"{text_array(names)}[position] AS variable_name",
         "id",
         f"if({is_rate}, CAST({rate} AS {_VALUE}), CAST(amount AS {_VALUE})) AS variable_value",
     )
@@ -46,7 +46,7 @@ def metric_history(hours: DataFrame, catalog: Catalog) -> DataFrame:
     """
     row = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in catalog.metrics)})")
     pieces = f"""
-        inline(transform(array({', '.join(map(repr, catalog.metrics))}), (name, i) -> struct(
+        inline(transform({text_array(catalog.metrics)}, (name, i) -> struct(
             name AS variable_name,
             array_join(transform(rows, row -> row[i]), ',', '{HOLE}') AS piece
         )))

@@ -16,24 +16,31 @@ from fleetpulse.functions.times import DAY, HOUR, floor_to, plus_seconds
 from fleetpulse.operators.samples import RATE_UNIT, diff_of, rate_of
 from fleetpulse.operators.timeline import period_index, with_day
 
-BUCKET_SECONDS = {"hour": HOUR, "day": DAY}
-ROLLUP_GRAINS = tuple(BUCKET_SECONDS)
+GRAINS = ("sample", "hour", "day")
+ROLLUP_GRAINS = GRAINS[1:]
 
-_BUCKET_KEY = ("source", f"if(_width = {HOUR}, 'hour', 'day') AS grain", "_bucket AS ts")
+_BUCKET_KEY = ("source", "grain", "_bucket AS ts")
+_BUCKET_SECONDS = f"CASE grain WHEN 'hour' THEN {HOUR} WHEN 'day' THEN {DAY} END"
 
 
-def rollup(rows: DataFrame, catalog: Catalog, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
-    """One row per source, grain and bucket, from samples or from finer rollups."""
+def rollup(
+    rows: DataFrame, catalog: Catalog, grains: Sequence[str] = ROLLUP_GRAINS, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per source, grain and bucket, from samples or from finer rollups.
+
+    At grain 'sample' every row is its own bucket. `by` names further columns to group by.
+    """
     summaries = {
         "id": "min",
         "ts_diff_seconds": "sum",
         **{quoted(metric): "max" for metric in catalog.metrics},
         **{diff_of(metric): "try_sum" for metric in catalog.differenced},
     }
+    end = plus_seconds("_bucket", _BUCKET_SECONDS)
     return (
-        _buckets(rows, grains)
+        _buckets(rows, grains, *by)
         .agg(*(F.expr(f"{how}({column}) AS {column}") for column, how in summaries.items()))
-        .selectExpr(*_BUCKET_KEY, f"{plus_seconds('_bucket', '_width')} AS end_ts", *summaries)
+        .selectExpr(*_BUCKET_KEY, f"{end} AS end_ts", *summaries, *by)
     )
 
 
@@ -78,14 +85,15 @@ def missing_buckets(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
     return sample_counts(snapshots).join(rollups.select(key), key, "anti")
 
 
-def _buckets(rows: DataFrame, grains: Sequence[str]) -> GroupedData:
+def _buckets(rows: DataFrame, grains: Sequence[str], *by: str) -> GroupedData:
     """Group by bucket, for all grains in one pass.
 
     `day` is part of the key so that freshly paired samples need no further shuffle.
     """
-    widths = ", ".join(str(BUCKET_SECONDS[grain]) for grain in grains)
-    width = widths if len(grains) == 1 else f"explode(array({widths}))"
+    if not set(grains) <= set(GRAINS):
+        raise ValueError(f"grains must be among {GRAINS}, not {grains}")
+    names = ", ".join(f"'{grain}'" for grain in grains)
+    grain = names if len(grains) == 1 else f"explode(array({names}))"
+    bucket = F.expr(f"coalesce({floor_to('ts', _BUCKET_SECONDS)}, ts) AS _bucket")
     dated = rows if "day" in rows.columns else with_day(rows)
-    return dated.selectExpr("*", f"{width} AS _width").groupBy(
-        "day", "source", "_width", F.expr(f"{floor_to('ts', '_width')} AS _bucket")
-    )
+    return dated.selectExpr("*", f"{grain} AS grain").groupBy("day", "source", "grain", bucket, *by)

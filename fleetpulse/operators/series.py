@@ -6,12 +6,13 @@ often the server is polled. That bound is what allows the per-source windows her
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import exact_mean
-from fleetpulse.functions.text import quoted
+from fleetpulse.functions.text import quoted, text_array
 from fleetpulse.functions.times import (
     DAY,
     HOUR,
@@ -27,8 +28,6 @@ from fleetpulse.functions.times import (
 )
 from fleetpulse.operators.kpis import Kpi
 
-GRAINS = ("sample", "hour", "day")
-
 POINT_SECONDS = 10 * MINUTE
 
 
@@ -39,9 +38,11 @@ def _by_grain(sample: int | str, hour: int | str, day: int | str) -> str:
 STEP_SECONDS = _by_grain(POINT_SECONDS, HOUR, DAY)
 
 # Horizons count back from a source's own newest snapshot, so a silent server keeps its charts.
-SAMPLE_HORIZON = plus_seconds(floor_to("ts_latest", POINT_SECONDS), -DAY)
-HOUR_HORIZON = plus_seconds("ts_latest", -10 * DAY)
-_HORIZON = _by_grain(SAMPLE_HORIZON, HOUR_HORIZON, year_before("ts_latest"))
+HORIZONS = {
+    "sample": plus_seconds(floor_to("ts_latest", POINT_SECONDS), -DAY),
+    "hour": plus_seconds("ts_latest", -10 * DAY),
+    "day": year_before("ts_latest"),
+}
 
 _STALE_AFTER_SECONDS = _by_grain(HOUR, 2 * HOUR, DAY)
 
@@ -51,7 +52,7 @@ ROUND_DIGITS = "int(greatest(1, ceil(-ln(max_value - min_value))))"
 
 def within_horizon(rows: DataFrame) -> DataFrame:
     """Keep 24 hours of samples, 10 days of hours and a year of days before `ts_latest`."""
-    return rows.where(f"ts >= {_HORIZON}").drop("ts_latest")
+    return rows.where(f"ts >= {_by_grain(**HORIZONS)}").drop("ts_latest")
 
 
 def _means(kpis: Sequence[Kpi]) -> list[Column]:
@@ -59,14 +60,14 @@ def _means(kpis: Sequence[Kpi]) -> list[Column]:
 
 
 def downsample(report: DataFrame, kpis: Sequence[Kpi], weights: bool = False) -> DataFrame:
-    """Ten-minute means of sample-grain KPIs.
+    """Ten-minute means of KPIs. Hours and days are coarser already and only become doubles.
 
     With `weights`, an array of that name says how many values each mean has. A mean and its
     weight give back the exact fraction.
     """
     counts = ", ".join(f"int(count({quoted(kpi.name)}))" for kpi in kpis)
     return (
-        report.groupBy("source", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS _point"))
+        report.groupBy("source", "grain", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS _point"))
         .agg(
             F.max("id").alias("id"),
             F.count("*").alias("samples"),
@@ -107,33 +108,31 @@ def gap_fill(series: DataFrame) -> DataFrame:
     )
 
 
-def extents(series: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def extents(metrics: Sequence[str], *series: DataFrame) -> DataFrame:
     """The time span, value range and display precision per source, grain and metric."""
-
-    def each(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}({quoted(m)})' for m in metrics)})")
-
+    row = f"array({', '.join(map(quoted, metrics))}) AS row"
+    rows = reduce(DataFrame.union, (part.selectExpr("source", "grain", "ts", row) for part in series))
+    per_metric = f"""
+        inline(transform({text_array(metrics)}, (name, i) -> struct(
+            name AS metric, transform(rows, row -> row[i]) AS values
+        )))
+    """
     return (
-        series.groupBy("source", "grain")
+        rows.groupBy("source", "grain")
         .agg(
             F.count("*").alias("count_rows"),
             F.min("ts").alias("ts_min"),
             F.max("ts").alias("ts_max"),
-            F.lit(list(metrics)).alias("metric"),
-            each("min").alias("min_value"),
-            each("max").alias("max_value"),
-        )
-        .selectExpr(
-            "* EXCEPT (metric, min_value, max_value)",
-            "inline(arrays_zip(metric, min_value, max_value))",
+            F.collect_list("row").alias("rows"),
         )
+        .selectExpr("* EXCEPT (rows)", per_metric)
         .selectExpr(
             *("source", "grain", "metric", "count_rows", "ts_min", "ts_max"),
             f"{seconds_between('ts_min', 'ts_max')} AS span_seconds",
-            "min_value",
-            "max_value",
-            f"{ROUND_DIGITS} AS round_digits",
+            "array_min(values) AS min_value",
+            "array_max(values) AS max_value",
         )
+        .selectExpr("*", f"{ROUND_DIGITS} AS round_digits")
     )
 
 

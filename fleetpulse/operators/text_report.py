@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import quotient
+from fleetpulse.functions.text import text_literal
 from fleetpulse.functions.times import DAY, utc_text
 from fleetpulse.operators.kpis import BUILT_IN_KPIS, CATCHUP_ETA, MEBIBYTE
 
@@ -93,7 +94,7 @@ def text_report(report: DataFrame) -> DataFrame:
     """One `report` per row of a KPI report that has the `REPORTED_KPIS`; nulls read N/A."""
     parts = []
     for text, name, style, _ in _PIECES:
-        parts.append(repr(text))
+        parts.append(text_literal(text))
         if name:
             parts.append(f"coalesce({_formatted(name, style)}, '{MISSING}')")
     return report.withColumn("eta", F.expr(CATCHUP_ETA)).selectExpr(

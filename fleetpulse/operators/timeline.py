@@ -116,8 +116,9 @@ def with_previous_in(
     rows: DataFrame, columns: Sequence[str], periods: DataFrame, seconds: int
 ) -> DataFrame:
     """`with_previous` for the rows of some periods only; see `rows_of_periods`."""
-    tagged = with_day(rows_of_periods(rows, periods, seconds))
-    return _lagged(tagged, columns, "_period, source").drop("_period")
+    tagged = rows_of_periods(rows, periods, seconds).selectExpr("*", f"{day_of('_period')} AS day")
+    partition = "day, source" if seconds == DAY else "_period, source"
+    return _lagged(tagged, columns, partition).drop("_period")
 
 
 def with_source_latest(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from fleetpulse.config import Chart, CustomQuery, lookup_table
 from fleetpulse.functions.text import ordered_list, quoted
 from fleetpulse.history import History
 from fleetpulse.operators import charts as plots
-from fleetpulse.operators.series import GRAINS, gap_fill, is_stale, weekly_profile
+from fleetpulse.operators.rollups import GRAINS
+from fleetpulse.operators.series import gap_fill, is_stale, weekly_profile
 
 
 def line_charts(charts: Iterable[Chart]) -> list[Chart]:

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse import pages
 from fleetpulse.operators import charts, series
@@ -37,7 +36,7 @@ def weekly_profile(spark: SparkSession, data_dir: str, full: bool = False) -> Da
 def gap_fill(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
     """The recent series on a regular time grid, so that outages show as holes."""
     history = reported_history(spark, data_dir)
-    rows = series.gap_fill(history.series(history.kpis).drop("weights"))
+    rows = series.gap_fill(history.series(history.kpis).drop("samples", "weights"))
     point = ["source", "grain", "timeseries_key", "timeseries_ts", "id"]
     return headline(rows, [*point, *HEADLINE_KPIS], full)
 
@@ -47,10 +46,8 @@ def series_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     history = reported_history(spark, data_dir)
     kpis = history.kpis
     weekly = series.weekly_profile(history.report(kpis, ["sample"]), kpis)
-    points = history.series(kpis).unionByName(
-        weekly.withColumn("grain", F.lit("weekly")), allowMissingColumns=True
-    )
-    return series.extents(points, [kpi.name for kpi in kpis])
+    weekly = weekly.selectExpr("*", "'weekly' AS grain", "CAST(NULL AS TIMESTAMP) AS ts")
+    return series.extents([kpi.name for kpi in kpis], history.series(kpis), weekly)
 
 
 def freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
