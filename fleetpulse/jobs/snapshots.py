@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.catalog import Catalog
 from fleetpulse.functions.times import from_epoch_micros, instant
 from fleetpulse.history import METRIC_KINDS, History
-from fleetpulse.operators.snapshots import first_per_second, latest_marks, with_next_ids
+from fleetpulse.operators.snapshots import first_per_second, latest_marks, shifted, with_next_ids
 from fleetpulse.operators.timeline import period_index
 from fleetpulse.session import materialized
 from fleetpulse.sources.store import Store, Written
@@ -51,6 +51,13 @@ def import_history(store: Store, history: History) -> Written:
     return _append(store, store.unstored(SNAPSHOTS, retained(store, history.snapshots)))
 
 
+def import_shifted(store: Store, history: History, now: datetime) -> DataFrame:
+    """Add a history moved forward by whole weeks. Returns each snapshot's old and new time."""
+    rows = shifted(history.snapshots, history.days(), now)
+    import_history(store, History(rows.withColumn("ts", F.col("shifted_ts")), history.catalog))
+    return rows.select("source", "ts", "id", "weeks", "shifted_ts")
+
+
 def append_polls(store: Store, polls: DataFrame, now: datetime) -> Written:
     """Add assembled polls under new ids. Adding the same polls again changes nothing."""
     new = store.unstored(SNAPSHOTS, materialized(retained(store, first_per_second(polls))))

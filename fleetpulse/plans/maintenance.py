@@ -14,9 +14,14 @@ from fleetpulse.jobs import retention
 from fleetpulse.jobs.collect import CollectOptions, assemble_polls, collect, cycle_summary
 from fleetpulse.jobs.deploy import column_report, deploy, wanted_catalog
 from fleetpulse.jobs.rollups import BUCKET, backfill_rollups, refresh_rollups
-from fleetpulse.jobs.snapshots import append_polls, declare_snapshots, import_history, stored_catalog
+from fleetpulse.jobs.snapshots import (
+    append_polls,
+    declare_snapshots,
+    import_history,
+    import_shifted,
+    stored_catalog,
+)
 from fleetpulse.operators import alerts, rollups
-from fleetpulse.operators.snapshots import shifted
 from fleetpulse.plans import columns, defaults
 from fleetpulse.plans.alerts import read_watch
 from fleetpulse.plans.common import filtered, headline, read_history, writing
@@ -201,11 +206,11 @@ def collect_cycle(
 
 
 def shift_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = defaults.REPLAY_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    now: datetime = defaults.REPLAY_TIME,
 ) -> DataFrame:
-    """Write the history moved forward by whole weeks, for replay; return each row's old and new time."""
-    history = read_history(spark, data_dir)
-    rows = shifted(history.snapshots, history.days(), now)
+    """Write the history moved forward by whole weeks, so that it can be replayed."""
     with writing(Inputs(spark, data_dir), output) as store:
-        import_history(store, History(rows.withColumn("ts", rows.shifted_ts), history.catalog))
-    return rows.select("source", "ts", "id", "weeks", "shifted_ts")
+        return import_shifted(store, read_history(spark, data_dir), now)
