@@ -21,6 +21,9 @@ HOURS = range(24)
 _MAX_PASSES = 500
 _SETTLED = 1e-10
 
+# Shapes within this squared distance differ only by rounding error and count as the same.
+_SAME_SHAPE = 1e-20
+
 Centre = list[float]
 
 
@@ -84,7 +87,7 @@ def _seeded(shapes: DataFrame, centres: list[Centre], groups: int) -> list[Centr
         uniform = f"(pmod(xxhash64(source, {len(centres)}), {2**40}) + 0.5D) / {2**40}"
         candidate = (
             _assigned(shapes, centres)
-            .where("squared IS NULL OR squared > 0")
+            .where(f"squared IS NULL OR squared > {_SAME_SHAPE}")
             .orderBy(F.expr(f"coalesce(squared, 1D) / ln({uniform})"), "source")
             .select("shape")
             .first()
