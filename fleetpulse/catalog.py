@@ -117,7 +117,9 @@ class Catalog:
             raise ValueError(f"unknown metric kinds: {sorted(unknown)}")
 
     @classmethod
-    def of_columns(cls, columns: Iterable[str], kinds: Mapping[str, str] = MYSQL_KINDS) -> "Catalog":
+    def of_columns(
+        cls, columns: Iterable[str], kinds: Mapping[str, str] = MYSQL_KINDS
+    ) -> "Catalog":
         """The catalog of a snapshot table with these columns."""
         metrics = (name for name in columns if name not in SNAPSHOT_COLUMNS)
         return cls({name: kinds.get(name, COUNTER) for name in metrics})

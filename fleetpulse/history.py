@@ -13,11 +13,11 @@ from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import DAY, HOUR, floor_to
 from fleetpulse.operators import timeline
 from fleetpulse.operators.kpis import REPORT_KEY, Kpi, metrics_behind, report, report_kpis
+from fleetpulse.operators.periods import Periods, spanning, touched_periods
 from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, rollup
 from fleetpulse.operators.samples import with_diffs, with_rates
 from fleetpulse.operators.series import HORIZONS, downsample, within_horizon
 from fleetpulse.operators.snapshots import latest_marks
-from fleetpulse.session import materialized
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import DAY_INDEX, ROLLUPS, SNAPSHOTS
 
@@ -72,38 +72,26 @@ class History:
     def newest_samples(self) -> DataFrame:
         """The last of `samples` for each source."""
         rows = self._narrowed(self.snapshots)
-        return with_diffs(timeline.newest_with_previous(rows, self.catalog.differenced), self.catalog)
-
-    def around(self, periods: DataFrame) -> tuple["History", DataFrame]:
-        """A history that holds at least these periods and their predecessors, and the periods."""
-        return self, periods
-
-    def samples_in(self, periods: DataFrame, seconds: int = DAY) -> DataFrame:
-        """The `samples` of some periods; see `timeline.rows_of_periods`."""
-        nearby, periods = self.around(periods)
-        pairs = timeline.with_previous_in(
-            self._narrowed(nearby.snapshots), self.catalog.differenced, periods, seconds
-        )
+        pairs = timeline.newest_with_previous(rows, self.catalog.differenced)
         return with_diffs(pairs, self.catalog)
 
-    def samples_after(self, marks: DataFrame) -> DataFrame:
-        """The `samples` of the sources in `marks` that follow `after_ts`; all where that is null."""
-        days = (
-            timeline.linked_periods(self.days())
-            .join(marks, "source")
-            .where("after_ts IS NULL OR last_ts > after_ts")
-            .select("source", "ts", "prev_ts", "after_ts")
-        )
-        return self.samples_in(days).where("after_ts IS NULL OR ts > after_ts").drop("after_ts")
+    def around(self, periods: Periods) -> DataFrame:
+        """Snapshots that include at least those of these periods and their predecessors."""
+        return spanning(self.snapshots, periods.days | periods.prev_days)
+
+    def samples_in(self, periods: Periods) -> DataFrame:
+        """The `samples` of some periods, with any further columns that the periods have."""
+        rows = self._narrowed(self.around(periods))
+        return with_diffs(periods.with_previous(rows, self.catalog.differenced), self.catalog)
 
     def touched_hours(self, arrived: DataFrame) -> DataFrame:
-        """The hours whose samples the `arrived` snapshots change, as periods for `samples_in`.
+        """The hours whose samples the `arrived` snapshots change, as rows for `Periods`.
 
         The day index narrows the search, and only the keys of those days are read.
         """
-        nearby, days = self.around(timeline.touched_periods(self.days(), arrived, DAY))
-        keys = timeline.rows_of_periods(nearby.snapshots.select("source", "ts", "id"), days, DAY)
-        return timeline.touched_periods(timeline.period_index(keys, HOUR), arrived, HOUR)
+        days = Periods.of(touched_periods(self.days(), arrived, DAY))
+        keys = days.pick(self.around(days).select("source", "ts", "id"))
+        return touched_periods(timeline.period_index(keys, HOUR), arrived, HOUR)
 
     def rollups(self, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
         """Hour and day rollups, told apart by `grain`."""
@@ -119,20 +107,20 @@ class History:
         return reduce(DataFrame.union, parts)
 
     def recent(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
-        """The part of `report` that charts show. Only the days needed for it are paired."""
+        """The part of `report` that charts show, with `day`. Only its own days are paired."""
         inputs = self.behind(kpis)
         horizon = HORIZONS[max(grains, key=GRAINS.index)]
         days = timeline.linked_periods(self.days()).where(f"last_ts >= {horizon}")
-        samples = inputs.samples_in(days.select("source", "ts", "prev_ts", "ts_latest"))
+        samples = inputs.samples_in(Periods.of(days.select("source", "ts", "prev_ts", "ts_latest")))
         if list(grains) == ["sample"]:
             rows = samples.withColumn("grain", F.lit("sample"))
         else:
-            rows = rollup(samples, inputs.catalog, grains, by=["ts_latest"])
-        return report(within_horizon(rows), kpis)
+            rows = rollup(samples, inputs.catalog, grains, by=["day", "ts_latest"])
+        return _recent_report(rows, kpis)
 
     def series(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
         """The points of the charts: `recent`, with samples as ten-minute means, and `weights`."""
-        return downsample(self.recent(kpis, grains).repartition("source", "grain"), kpis, weights=True)
+        return downsample(self.recent(kpis, grains), kpis, weights=True)
 
     def _narrowed(self, snapshots: DataFrame) -> DataFrame:
         return snapshots.selectExpr("source", "ts", "id", *map(quoted, self.catalog.metrics))
@@ -154,14 +142,13 @@ class StoredHistory(History):
     def days(self) -> DataFrame:
         return self.store.read(DAY_INDEX)
 
-    def around(self, periods: DataFrame) -> tuple[History, DataFrame]:
-        periods = materialized(periods)
-        parts = self.store.periods_of(periods, "ts", "prev_ts")
-        return History(self.store.read_parts(SNAPSHOTS, parts), self.catalog), periods
+    def around(self, periods: Periods) -> DataFrame:
+        parts = self.store.layout.parts_of(periods.days | periods.prev_days)
+        return self.store.read_parts(SNAPSHOTS, parts)
 
     def newest_samples(self) -> DataFrame:
         last_days = timeline.linked_periods(self.days()).where("last_ts = ts_latest")
-        return self.around(last_days)[0].newest_samples()
+        return History(self.around(Periods.of(last_days)), self.catalog).newest_samples()
 
     def rollups(self, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
         if not keeps_rollups(self.store):
@@ -173,10 +160,14 @@ class StoredHistory(History):
         if not coarse or not keeps_rollups(self.store):
             return super().recent(kpis, grains)
         latest = self.latest_marks().select("source", "ts_latest")
-        rows = report(within_horizon(self.rollups(coarse).join(latest, "source")), kpis)
+        rows = _recent_report(timeline.with_day(self.rollups(coarse).join(latest, "source")), kpis)
         return rows.union(super().recent(kpis, ["sample"])) if "sample" in grains else rows
 
 
+def _recent_report(rows: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
+    return report(within_horizon(rows), kpis, (*REPORT_KEY, "day"))
+
+
 def keeps_rollups(store: Store) -> bool:
     return all(store.has(table) for table in ROLLUPS.values())
 
@@ -190,6 +181,7 @@ def stored_rollups(store: Store, grains: Sequence[str] = ROLLUP_GRAINS) -> DataF
     return reduce(DataFrame.union, tables)
 
 
-def sample_report(samples: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
-    """The KPI report of some samples. `prev_ts` is kept, as it chains them for alerting."""
-    return report(samples.withColumn("grain", F.lit("sample")), kpis, (*REPORT_KEY, "prev_ts"))
+def sample_report(samples: DataFrame, kpis: Sequence[Kpi], keep: Sequence[str] = ()) -> DataFrame:
+    """The KPI report of some samples. `prev_ts` is always kept, as it chains them for alerting."""
+    kept = (*REPORT_KEY, "prev_ts", *keep)
+    return report(samples.withColumn("grain", F.lit("sample")), kpis, kept)

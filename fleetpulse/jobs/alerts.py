@@ -10,9 +10,10 @@ from fleetpulse.config import Rule
 from fleetpulse.history import History, sample_report
 from fleetpulse.operators import alerts
 from fleetpulse.operators.kpis import Kpi
+from fleetpulse.operators.periods import Periods, days_of, spanning
 from fleetpulse.operators.processes import process_summary
 from fleetpulse.operators.rules import enabled, kpis_in_rules, verdicts
-from fleetpulse.operators.timeline import linked_periods, period_index, with_day
+from fleetpulse.operators.timeline import linked_periods, period_index
 from fleetpulse.session import materialized
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import (
@@ -41,10 +42,14 @@ class Watch:
         """The history narrowed to the metrics that the rules need."""
         return self.history.behind(self.kpis)
 
-    def verdicts(self, samples: DataFrame | None = None) -> DataFrame:
-        """The rules that fire on some samples of `inputs`, or on all of them."""
-        samples = self.inputs.samples() if samples is None else samples
-        return verdicts(sample_report(samples, self.kpis), self.facts, self.rules)
+    def verdicts(self) -> DataFrame:
+        """The rules that fire on each sample of the whole history."""
+        return verdicts(sample_report(self.inputs.samples(), self.kpis), self.facts, self.rules)
+
+    def verdicts_in(self, periods: Periods, *keep: str) -> DataFrame:
+        """The `verdicts` of some periods, with the periods' columns `keep`."""
+        report = sample_report(self.inputs.samples_in(periods), self.kpis, keep)
+        return verdicts(report, spanning(self.facts, periods.days), self.rules, keep)
 
     def firings(self) -> DataFrame:
         """Every firing of the whole history, with its place in its episode."""
@@ -85,7 +90,8 @@ def check_alerts(
     )
     logged = firings.where("NOT carried").unionByName(late, allowMissingColumns=True)
     reached = marks.union(current.select("source", "ts"))
-    store.replace(ALERT_MARKS, reached.groupBy("source").agg(F.max("checked_ts").alias("checked_ts")))
+    checked_ts = F.max("checked_ts").alias("checked_ts")
+    store.replace(ALERT_MARKS, reached.groupBy("source").agg(checked_ts))
     store.replace(PENDING_ALERTS, alerts.still_pending(firings))
     return Check(
         store.append(ALERT_LOG, logged).rows,
@@ -104,14 +110,14 @@ def _verdicts_due(watch: Watch, marks: DataFrame, arrived: DataFrame | None) ->
         .join(marks, "source", "left")
         .join(period_index(arrived).selectExpr(*key, "true AS has_arrival"), key, "left")
         .where("checked_ts IS NULL OR last_ts > checked_ts OR has_arrival")
+        .select(*key, "prev_ts", "checked_ts")
     )
     return (
-        with_day(watch.verdicts(watch.inputs.samples_in(days.select(*key, "prev_ts"))))
+        watch.verdicts_in(Periods.of(days), "checked_ts")
         .join(arrived.selectExpr(*key, "true AS is_arrival"), key, "left")
-        .join(with_day(days).select("source", "day", "checked_ts"), ["source", "day"])
         .withColumn("is_current", F.expr("checked_ts IS NULL OR ts > checked_ts"))
         .where("is_current OR is_arrival")
-        .drop("day", "checked_ts", "is_arrival")
+        .drop("checked_ts", "is_arrival")
     )
 
 
@@ -121,15 +127,14 @@ def recheck_alerts(store: Store, watch: Watch, arrived: DataFrame) -> None:
     The log says which episodes were open just before that point. Firings and notices after it are
     replaced; when snapshots arrive in order there are none, and this only appends.
     """
-    since = arrived.groupBy("source").agg(F.expr("min(ts) - INTERVAL 1 MICROSECOND AS after_ts"))
-    judged = materialized(watch.verdicts(watch.inputs.samples_after(since)))
+    earliest = arrived.groupBy("source").agg(F.min("ts").alias("since"))
+    due = linked_periods(watch.history.days()).join(earliest, "source").where("last_ts >= since")
+    days = Periods.of(due.select("source", "ts", "prev_ts", "since"))
+    judged = materialized(watch.verdicts_in(days, "since").where("ts >= since").drop("since"))
     spans = judged.groupBy(F.col("source").alias("_source")).agg(
         F.min("prev_ts").alias("_resume_ts"), F.max("ts").alias("checked_ts")
     )
-    periods = store.periods_of(spans, "_resume_ts", "checked_ts")
-    if not periods:
-        return
-    periods = range(min(periods), max(periods) + 1)
+    periods = store.layout.parts_of(days.days | days.prev_days)
 
     same_source = F.expr("source = _source")
     open_before = (
@@ -165,6 +170,12 @@ def queue_digests(
     processes: DataFrame,
     ok_checks: DataFrame | None = None,
 ) -> DataFrame:
-    """Bundle notices into outbox messages; the times in `ok_checks` get one even if all is well."""
-    sessions = process_summary(processes)
+    """Bundle notices into outbox messages; the times in `ok_checks` get one even if all is well.
+
+    Only the session lists that will be attached are summarised.
+    """
+    notices = materialized(notices)
+    troubled = notices.where("kind <> 'resolved'").select("source", "ts")
+    nearby = spanning(processes, days_of(troubled))
+    sessions = process_summary(nearby.join(troubled, ["source", "ts"], "semi"))
     return store.upsert(DIGEST_OUTBOX, alerts.digests(notices, rules, sessions, ok_checks)).rows

@@ -18,7 +18,7 @@ from fleetpulse.operators import custom
 from fleetpulse.operators.readings import readings, rejected_readings
 from fleetpulse.operators.samples import diff_of
 from fleetpulse.operators.snapshots import assembled, host_readings, latest_marks
-from fleetpulse.session import materialized
+from fleetpulse.session import staged
 from fleetpulse.sources import tables
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
@@ -58,7 +58,7 @@ class Cycle:
 def assemble_polls(store: Store, inputs: Inputs, catalog: Catalog, with_custom: bool) -> DataFrame:
     """One wide row per raw poll. Values that cannot be used are set aside in the store."""
     dumps = inputs.table("variable_dumps")
-    dumped = materialized(readings(dumps, catalog))
+    dumped = staged(readings(dumps, catalog))
     store.insert_new(
         tables.REJECTED_READINGS, retained(store, rejected_readings(dumped, catalog.metrics))
     )
@@ -96,7 +96,8 @@ def collect(
         firings = check.firings
         if options.digests or options.force_ok:
             ok_checks = check.samples if options.force_ok else None
-            queue_digests(store, check.notices, watch.rules, inputs.table("process_lists"), ok_checks)
+            sessions = inputs.table("process_lists")
+            queue_digests(store, check.notices, watch.rules, sessions, ok_checks)
 
     purge(store, now, options.retention_days)
     for table in _APPENDED_EVERY_CYCLE:
@@ -104,7 +105,9 @@ def collect(
     return Cycle(index_before, added.rows, firings)
 
 
-def cycle_summary(store: Store, cycle: Cycle, totals: tuple[str, ...] = ("questions",)) -> DataFrame:
+def cycle_summary(
+    store: Store, cycle: Cycle, totals: tuple[str, ...] = ("questions",)
+) -> DataFrame:
     """Per source: what the cycle added and purged, and what the store holds now.
 
     `<metric>_total` sums a metric's changes over the day rollups.

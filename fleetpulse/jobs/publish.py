@@ -17,7 +17,7 @@ from fleetpulse.history import History
 from fleetpulse.operators.alerts import board
 from fleetpulse.operators.rollups import GRAINS
 from fleetpulse.operators.text_report import REPORTED_KPIS, text_report
-from fleetpulse.session import materialized
+from fleetpulse.session import materialized, staged
 from fleetpulse.sources import tables
 from fleetpulse.sources.store import Store
 
@@ -106,7 +106,10 @@ def publish_weekly(output: Store, history: History, charts: Sequence[Chart]) ->
 
 
 def publish_text(output: Store, history: History, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Write a plain-text report per source and period; a form feed ends each one."""
-    reports = text_report(materialized(history.report(REPORTED_KPIS, grains)))
-    output.replace(tables.TEXT_REPORTS, reports)
-    return reports
+    """Write a plain-text report per source and period, in that order; a form feed ends each one.
+
+    The figures are sorted before they are spelled out, so the text itself is never shuffled.
+    """
+    figures = staged(history.report(REPORTED_KPIS, grains))
+    output.replace(tables.TEXT_REPORTS, text_report(figures.orderBy("source", "grain", "ts")))
+    return text_report(figures)

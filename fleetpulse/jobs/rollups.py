@@ -6,6 +6,7 @@ from fleetpulse.catalog import Catalog
 from fleetpulse.functions.times import DAY, HOUR, floor_to
 from fleetpulse.history import History, stored_rollups
 from fleetpulse.jobs.snapshots import retained
+from fleetpulse.operators.periods import Periods
 from fleetpulse.operators.rollups import missing_buckets, rollup
 from fleetpulse.operators.timeline import linked_periods
 from fleetpulse.session import materialized
@@ -30,7 +31,7 @@ def backfill_rollups(store: Store, history: History) -> DataFrame:
     missing = materialized(missing_buckets(history.snapshots, stored_rollups(store)).select(BUCKET))
     if not missing.isEmpty():
         days = linked_periods(history.days()).join(_days_of(missing), ["source", "ts"], "semi")
-        samples = history.samples_in(days.select("source", "ts", "prev_ts"))
+        samples = history.samples_in(Periods.of(days.select("source", "ts", "prev_ts")))
         rows = materialized(rollup(samples, history.catalog).join(missing, BUCKET, "semi"))
         for grain, table in ROLLUPS.items():
             store.append(table, rows.where(rows.grain == grain))
@@ -44,8 +45,8 @@ def refresh_rollups(store: Store, history: History, arrived: DataFrame) -> DataF
     much later that is. Hours that retention has cut into are left alone.
     """
     declare_rollups(store, history.catalog)
-    hours = retained(store, history.touched_hours(arrived))
-    return _store_hours_and_days(store, history.catalog, history.samples_in(hours, HOUR))
+    hours = Periods.of(retained(store, history.touched_hours(arrived)), HOUR)
+    return _store_hours_and_days(store, history.catalog, history.samples_in(hours))
 
 
 def _store_hours_and_days(store: Store, catalog: Catalog, samples: DataFrame) -> DataFrame:

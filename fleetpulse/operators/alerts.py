@@ -56,7 +56,9 @@ def _minutes_until(ts: str) -> str:
     return f"({seconds_between('start_ts', ts)} + {POLL_JITTER_SECONDS}) div {MINUTE}"
 
 
-def firings(verdicts: DataFrame, rules: Iterable[Rule], pending: DataFrame | None = None) -> DataFrame:
+def firings(
+    verdicts: DataFrame, rules: Iterable[Rule], pending: DataFrame | None = None
+) -> DataFrame:
     """Every firing with its place in its episode, and the settings of its rule.
 
     `start_ts` is the episode's start and `notice` is 'raised', 'repeat' or null. `resolved_ts` is
@@ -111,22 +113,23 @@ def _with_episode_start(fired: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy(*alert).orderBy("day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    own_start = F.expr("if(continued AND last_run = _run, NULL, last_run)")
+    own_start = F.expr("if(continued AND last_run = first_run, NULL, last_run)")
     continuations = (
         runs.groupBy(*alert, "day")
         .agg(
             F.min_by("prev_ts", "ts").alias("first_prev_ts"),
             F.max_by("_run", "ts").alias("last_run"),
-            F.min_by("_run", "ts").alias("_run"),
+            F.min_by("_run", "ts").alias("first_run"),
             F.max("ts").alias("last_ts"),
         )
         .withColumn("continued", F.lag("last_ts").over(by_day) == F.col("first_prev_ts"))
         .withColumn("_earlier_start", F.last(own_start, ignorenulls=True).over(earlier_days))
         .where("continued")
-        .select(*alert, "day", "_run", "_earlier_start")
+        .select(*alert, "day", "first_run", "_earlier_start")
     )
-    return runs.join(continuations, [*alert, "day", "_run"], "left").selectExpr(
-        "* EXCEPT (day, _run, _earlier_start)", "coalesce(_earlier_start, _run) AS start_ts"
+    return runs.join(continuations, [*alert, "day"], "left").selectExpr(
+        "* EXCEPT (day, _run, first_run, _earlier_start)",
+        "if(_run = first_run, _earlier_start, _run) AS start_ts",
     )
 
 
@@ -156,12 +159,12 @@ def notices(firings: DataFrame) -> DataFrame:
     title = F.concat_ws(" ", F.format_string("rule %d", "rule_id"), F.expr("'- ' || description"))
     still_open = F.format_string(
         "[%s] %s; firing for %d min, since %s UTC",
-        F.upper("error_level"),
+        "error_level",
         title,
         "elapsed_minutes",
         F.expr(utc_text("start_ts")),
     )
-    message = F.when(F.col("kind") == "resolved", F.concat(F.lit("[RESOLVED] "), title))
+    message = F.when(F.col("kind") == "resolved", F.concat(F.lit("[resolved] "), title))
     return (
         firings.selectExpr(
             "* EXCEPT (ts)", f"stack(2, ts, notice, resolved_ts, {ending}) AS (ts, kind)"
@@ -215,7 +218,8 @@ def digests(
     """
     item = F.struct((F.col("kind") != "resolved").alias("open"), "rule_id", "message")
     bundles = (
-        notices.join(rule_table(notices.sparkSession, rules).select("rule_id", "urgency"), "rule_id")
+        notices.drop("error_level")
+        .join(rule_table(notices.sparkSession, rules), "rule_id")
         .groupBy("source", "ts")
         .agg(ordered_list(item, *_most_urgent_first()).alias("items"))
     )
@@ -279,7 +283,8 @@ def rule_stats(episodes: DataFrame, rules: Iterable[Rule]) -> DataFrame:
         "notices": F.sum("times_told") + F.expr("count_if(in_error AND resolved_ts IS NOT NULL)"),
     }
     totals = timed.groupBy("rule_id").agg(
-        *(count.alias(name) for name, count in counts.items()), F.avg("seconds").alias("mean_seconds")
+        *(count.alias(name) for name, count in counts.items()),
+        F.avg("seconds").alias("mean_seconds"),
     )
     return (
         rule_table(episodes.sparkSession, enabled(rules))

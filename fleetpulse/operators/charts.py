@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import Chart, lookup_table
 from fleetpulse.functions.numeric import level, quotient
-from fleetpulse.functions.text import ordered_list, quoted, text_array
+from fleetpulse.functions.text import quoted, text_array
 from fleetpulse.operators.kpis import Kpi
-from fleetpulse.operators.series import ROUND_DIGITS, STEP_SECONDS, gap_fill
+from fleetpulse.operators.series import ROUND_DIGITS, STEP_SECONDS
 
 HOLE = "_"
 
@@ -36,29 +36,35 @@ def chart_kpis(known: Iterable[Kpi], names: Iterable[str | None]) -> list[Kpi]:
 def traces(series: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
     """One row per source, grain and `metric`, with its `values` in grid order and their range.
 
-    `series` has a column per KPI and their `weights`.
+    `series` has a column per KPI and their `weights`. A hole in the grid is a null value.
     """
-    row = ", ".join(quoted(kpi.name) for kpi in kpis)
-    grid = gap_fill(series.selectExpr("source", "grain", "ts", f"array({row}) AS row", "weights"))
+    row = f"array({', '.join(quoted(kpi.name) for kpi in kpis)})"
+    point = f"struct(unix_seconds(ts), struct({row} AS row, weights))"
+    times = "sequence(unix_seconds(ts_start), unix_seconds(ts_max), step_seconds)"
     metrics = ", ".join(f"struct('{kpi.name}' AS name, {kpi.unit}L AS unit)" for kpi in kpis)
     transposed = f"""
         inline(transform(array({metrics}), (kpi, i) -> struct(
             kpi.name AS metric,
             transform(grid, point -> point.row[i]) AS values,
-            transform(grid, point -> kpi.unit * coalesce(point.weights[i], 1)) AS divisors
+            transform(grid, point -> kpi.unit * point.weights[i]) AS divisors
         )))
     """
     return (
-        grid.groupBy("source", "grain")
+        series.groupBy("source", "grain")
         .agg(
-            F.min("timeseries_ts").alias("ts_start"),
-            F.max("timeseries_ts").alias("ts_max"),
+            F.min("ts").alias("ts_start"),
+            F.max("ts").alias("ts_max"),
             F.expr(STEP_SECONDS).alias("step_seconds"),
-            F.count("*").cast("int").alias("points"),
-            ordered_list(F.struct("row", "weights"), "timeseries_key").alias("grid"),
+            F.map_from_entries(F.collect_list(F.expr(point))).alias("known"),
         )
+        .selectExpr("* EXCEPT (known)", f"transform({times}, time -> known[time]) AS grid")
         .selectExpr("* EXCEPT (grid)", transposed)
-        .selectExpr("*", "array_min(values) AS min_value", "array_max(values) AS max_value")
+        .selectExpr(
+            "*",
+            "size(values) AS points",
+            "array_min(values) AS min_value",
+            "array_max(values) AS max_value",
+        )
     )
 
 
@@ -68,38 +74,54 @@ def with_packed(traces: DataFrame) -> DataFrame:
     Each value is turned back into the exact fraction that it stands for, because the double
     nearest to 0.29 lies below it and would be cut to 0.28.
     """
-    step = 10**_STEP_DIGITS
-    one_step = f"lpad(string(abs(n) % d * {step}L div d), {_STEP_DIGITS}, '0')"
-    many_steps = f"""
+    largest = "greatest(abs(min_value), abs(max_value), 1D) * coalesce(array_max(divisors), 1L)"
+    texts = f"if({largest} * _scale < {2**62}D, {_short_division()}, {_long_division()})"
+    return (
+        traces.selectExpr("*", f"{ROUND_DIGITS} AS round_digits")
+        .selectExpr("*", "try_cast(power(10, round_digits) AS BIGINT) AS _scale")
+        .selectExpr("* EXCEPT (_scale)", f"array_join({texts}, ',', '{HOLE}') AS packed")
+    )
+
+
+def _short_division() -> str:
+    """The texts of a trace whose numerators still fit 64 bits when multiplied by `_scale`."""
+    return """
+        transform(
+            zip_with(values, divisors, (v, d) -> bigint(rint(v * d)) * _scale div d),
+            cut -> if(cut IS NULL, NULL, concat(
+                if(cut < 0, '-', ''),
+                string(abs(cut) div _scale),
+                '.',
+                substr(string(abs(cut) % _scale + _scale), 2)
+            ))
+        )
+    """
+
+
+def _long_division() -> str:
+    """The texts of any other trace, whose decimals are worked out a few at a time."""
+    rest = f"so_far.rest * {10**_STEP_DIGITS}L"
+    decimals = f"""
         aggregate(
             sequence(1, round_digits, {_STEP_DIGITS}),
             struct(abs(n) % d AS rest, '' AS text),
             (so_far, i) -> struct(
-                so_far.rest * {step}L % d AS rest,
-                so_far.text || lpad(string(so_far.rest * {step}L div d), {_STEP_DIGITS}, '0') AS text
+                {rest} % d AS rest,
+                so_far.text || lpad(string({rest} div d), {_STEP_DIGITS}, '0') AS text
             )
         ).text
     """
-    exact = f"""
-        concat(
-            if(n < 0 AND -n * power(10, round_digits) >= d, '-', ''),
-            string(abs(n) div d),
-            '.',
-            left(if(round_digits <= {_STEP_DIGITS}, {one_step}, {many_steps}), round_digits)
-        )
-    """
+    sign = "if(n < 0 AND -n * power(10, round_digits) >= d, '-', '')"
+    exact = f"concat({sign}, string(abs(n) div d), '.', left({decimals}, round_digits))"
     numerators = "zip_with(values, divisors, (v, d) -> try_cast(rint(v * d) AS BIGINT))"
     too_large = "string(CAST(v AS DECIMAL(38, 0))) || '.' || repeat('0', round_digits)"
-    texts = f"""
+    return f"""
         zip_with(
             zip_with({numerators}, divisors, (n, d) -> if(n > -{2**63 - 1}L, {exact}, NULL)),
             values,
-            (text, v) -> if(v IS NULL, '{HOLE}', coalesce(text, {too_large}))
+            (text, v) -> coalesce(text, {too_large})
         )
     """
-    return traces.selectExpr("*", f"{ROUND_DIGITS} AS round_digits").selectExpr(
-        "*", f"array_join({texts}, ',') AS packed"
-    )
 
 
 def chart_traces(traces: DataFrame, kpis: Sequence[Kpi], charts: Iterable[Chart]) -> DataFrame:

@@ -42,7 +42,9 @@ def daily_shapes(rates: DataFrame, rate: str = "questions_psec") -> DataFrame:
             "level", F.expr("aggregate(array_compact(means), 0D, (a, b) -> a + b) / hours_seen")
         )
         .where("level <> 0")
-        .selectExpr("source", "hours_seen", "transform(means, m -> coalesce(m / level, 1D)) AS shape")
+        .selectExpr(
+            "source", "hours_seen", "transform(means, m -> coalesce(m / level, 1D)) AS shape"
+        )
     )
 
 

@@ -29,7 +29,8 @@ def restarts(snapshots: DataFrame) -> DataFrame:
 
     That also catches a restart during a long silence, after which uptime need not have fallen.
     """
-    pairs = with_previous(snapshots.select("source", "ts", "uptime").where("uptime >= 0"), ["uptime"])
+    known = snapshots.select("source", "ts", "uptime").where("uptime >= 0")
+    pairs = with_previous(known, ["uptime"])
     interval = seconds_between("prev_ts", "ts")
     return pairs.where(f"uptime < {interval}").selectExpr(
         *("source", "ts", "prev_ts", "prev_uptime"),

@@ -112,7 +112,8 @@ def cpu_cost_model(snapshots: DataFrame) -> DataFrame:
         f" AND {determinant()} > {_MIN_INDEPENDENCE} * {variances}"
     )
     costs = [
-        f"if({solvable}, {determinant(term)} / {determinant()}, NULL) AS per_{term}" for term in terms
+        f"if({solvable}, {determinant(term)} / {determinant()}, NULL) AS per_{term}"
+        for term in terms
     ]
     at_mean = " + ".join(f"per_{term} * mean_{term}" for term in terms)
     explained = " + ".join(f"per_{term} * {covariance(term, 'busy')}" for term in terms)
@@ -124,7 +125,9 @@ def cpu_cost_model(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def load_forecast(hours: DataFrame, train_until: datetime, rate: str = "questions_psec") -> DataFrame:
+def load_forecast(
+    hours: DataFrame, train_until: datetime, rate: str = "questions_psec"
+) -> DataFrame:
     """Predict the hourly `rate` from `train_until` on, from each source's earlier hours alone.
 
     The prediction is a weighted mean of training hours at a similar time of day. Hours of the other
@@ -170,5 +173,7 @@ def load_forecast(hours: DataFrame, train_until: datetime, rate: str = "question
     return (
         rated.where(~is_training)
         .join(models, "source")
-        .selectExpr("source", "ts", "actual", "baseline", f"power({roots} / {weight}, 2) AS predicted")
+        .selectExpr(
+            "source", "ts", "actual", "baseline", f"power({roots} / {weight}, 2) AS predicted"
+        )
     )

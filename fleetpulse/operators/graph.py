@@ -1,4 +1,4 @@
-"""Graph steps as joins. Each pass is checkpointed, so plans stay short and survive lost executors."""
+"""Graph steps as joins. Checkpointing each pass keeps plans short and survives lost executors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

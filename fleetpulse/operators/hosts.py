@@ -115,7 +115,7 @@ def disk_usage(mounts: DataFrame, dumps: DataFrame) -> DataFrame:
         .groupBy("source", "ts")
         .agg(
             *(
-                F.max_by("raw_value", F.when(F.col("name") == role, F.col("precedence"))).alias(role)
+                F.expr(f"max_by(raw_value, precedence) FILTER (WHERE name = '{role}') AS {role}")
                 for role in WATCHED_FOLDERS
             )
         )

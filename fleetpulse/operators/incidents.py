@@ -36,7 +36,7 @@ def incidents(
 
 
 def _families(nodes: DataFrame, masters: DataFrame, replicas_per_lane: int) -> DataFrame:
-    """Each episode once in its own server's family and once in its master's, on each of its days."""
+    """Each episode in its own server's family and in its master's, on each of its days."""
     replicas = masters.where("source <> master_host").selectExpr("source", "master_host AS family")
     lanes = replicas.groupBy("family").agg(
         F.expr(f"int(least(ceil(count(*) / {replicas_per_lane}), {MAX_LANES})) AS lanes")

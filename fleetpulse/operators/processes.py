@@ -63,7 +63,8 @@ def distinct_clients(processes: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("source", F.expr(f"{date_of('ts')} AS date"))
         .agg(
-            F.count("*").alias("sightings"), F.hll_sketch_agg("client", _SKETCH_BITS).alias("sketch")
+            F.count("*").alias("sightings"),
+            F.hll_sketch_agg("client", _SKETCH_BITS).alias("sketch"),
         )
     )
     return (

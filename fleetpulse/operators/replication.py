@@ -36,7 +36,10 @@ def current_masters(dumps: DataFrame) -> DataFrame:
     return (
         dumps.where("side = 'replica' AND master_host <> ''")
         .groupBy("source")
-        .agg(*(F.max_by(name, "ts").alias(name) for name in ("master_host", "seconds_behind_master")))
+        .agg(
+            F.max_by("master_host", "ts").alias("master_host"),
+            F.max_by("seconds_behind_master", "ts").alias("seconds_behind_master"),
+        )
     )
 
 

@@ -28,7 +28,7 @@ def rollup(
 ) -> DataFrame:
     """One row per source, grain and bucket, from samples or from finer rollups.
 
-    At grain 'sample' every row is its own bucket. `by` names further columns to group by.
+    At grain 'sample' every row is its own bucket. `by` names columns to group by and keep.
     """
     summaries = {
         "id": "min",
@@ -67,7 +67,7 @@ def mean_rates(
 
 
 def sample_counts(snapshots: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
-    """The number of samples per bucket: every snapshot but a source's first, so nothing is paired."""
+    """The samples per bucket, counted without pairing: every snapshot but a source's first."""
     is_first_hour = F.col("ts") == F.min("ts").over(Window.partitionBy("source"))
     hours = period_index(snapshots, HOUR).withColumn(
         "samples", F.col("snapshots") - is_first_hour.cast("bigint")
@@ -95,5 +95,5 @@ def _buckets(rows: DataFrame, grains: Sequence[str], *by: str) -> GroupedData:
     names = ", ".join(f"'{grain}'" for grain in grains)
     grain = names if len(grains) == 1 else f"explode(array({names}))"
     bucket = F.expr(f"coalesce({floor_to('ts', _BUCKET_SECONDS)}, ts) AS _bucket")
-    dated = rows if "day" in rows.columns else with_day(rows)
-    return dated.selectExpr("*", f"{grain} AS grain").groupBy("day", "source", "grain", bucket, *by)
+    key = dict.fromkeys(["day", "source", "grain", *by])
+    return with_day(rows).selectExpr("*", f"{grain} AS grain").groupBy(*key, bucket)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType, NumericType
 
 from fleetpulse.config import Rule
+from fleetpulse.functions.text import quoted
 from fleetpulse.operators.kpis import Kpi
 from fleetpulse.session import setting
 
@@ -73,8 +74,17 @@ def compile_condition(text: str, rows: DataFrame) -> Column:
     return holds
 
 
-def _with_outcomes(rows: DataFrame, rules: Sequence[Rule], side: str, scope: DataFrame) -> DataFrame:
+def _empty_like(rows: DataFrame) -> DataFrame:
+    """The same columns without the plan behind them, which each trial would have to go through."""
+    columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes)
+    return rows.sparkSession.sql(f"SELECT * FROM (SELECT {', '.join(columns)})")
+
+
+def _with_outcomes(
+    rows: DataFrame, rules: Sequence[Rule], side: str, scope: DataFrame
+) -> DataFrame:
     """Add the array `side`: whether each rule's condition holds. Conditions see only `scope`."""
+    scope = _empty_like(scope)
     outcomes = []
     for rule in rules:
         try:
@@ -86,18 +96,17 @@ def _with_outcomes(rows: DataFrame, rules: Sequence[Rule], side: str, scope: Dat
         return rows.withColumn(side, F.array(*outcomes).cast("array<boolean>"))
 
 
-def _on_report(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    outcomes = _with_outcomes(report, rules, REPORT_CONDITION, report.drop("prev_ts"))
-    return outcomes.select("source", "ts", "id", "prev_ts", REPORT_CONDITION)
+def _on_report(report: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
+    """Columns that only ride along go into the struct `_sample`, where no condition sees them."""
+    outcomes = _with_outcomes(report, rules, REPORT_CONDITION, report.drop("prev_ts", *keep))
+    sample = F.struct("id", "prev_ts", *keep).alias("_sample")
+    return outcomes.select("source", "ts", sample, REPORT_CONDITION)
 
 
-def _on_report_and_host(report: DataFrame, facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _on_host(outcomes: DataFrame, facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A sample without facts at exactly its time is judged with all facts null."""
-    rows = _on_report(report, rules).withColumnsRenamed({"id": "_id", "prev_ts": "_prev_ts"})
-    with_facts = rows.join(facts.dropDuplicates(["ts", "source"]), ["ts", "source"], "left")
-    return _with_outcomes(with_facts, rules, HOST_CONDITION, facts).selectExpr(
-        "source", "ts", "_id AS id", "_prev_ts AS prev_ts", REPORT_CONDITION, HOST_CONDITION
-    )
+    with_facts = outcomes.join(facts.dropDuplicates(["ts", "source"]), ["ts", "source"], "left")
+    return _with_outcomes(with_facts, rules, HOST_CONDITION, facts)
 
 
 def _per_rule(rules: Sequence[Rule], *arrays: str) -> Column:
@@ -110,7 +119,7 @@ def evaluate(report: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     rules = enabled(rules)
     return (
         _on_report(report, rules)
-        .select("source", "ts", "id", F.inline(_per_rule(rules, REPORT_CONDITION)))
+        .select("source", "ts", "_sample.id", F.inline(_per_rule(rules, REPORT_CONDITION)))
         .selectExpr("source", "ts", "rule_id", "id", f"{REPORT_CONDITION} AS holds")
     )
 
@@ -119,18 +128,20 @@ def evaluate_guarded(report: DataFrame, facts: DataFrame, rules: Iterable[Rule])
     """One row per sample and enabled rule, with both conditions; `firing` needs both."""
     rules = enabled(rules)
     return (
-        _on_report_and_host(report, facts, rules)
+        _on_host(_on_report(report, rules), facts, rules)
         .select("source", "ts", F.inline(_per_rule(rules, REPORT_CONDITION, HOST_CONDITION)))
         .toDF("source", "ts", "rule_id", "report_holds", "host_holds")
         .withColumn("firing", F.col("report_holds") & F.col("host_holds"))
     )
 
 
-def verdicts(report: DataFrame, facts: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """One narrow row per sample, with the ids of the rules that `fired` on it."""
+def verdicts(
+    report: DataFrame, facts: DataFrame, rules: Iterable[Rule], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One narrow row per sample, with its columns `keep` and the ids of the rules that `fired`."""
     rules = enabled(rules)
     outcomes = _per_rule(rules, REPORT_CONDITION, HOST_CONDITION)
     fired = F.filter(outcomes, lambda rule: rule[REPORT_CONDITION] & rule[HOST_CONDITION])
-    return _on_report_and_host(report, facts, rules).select(
-        "source", "ts", "id", "prev_ts", fired["rule_id"].alias("fired")
+    return _on_host(_on_report(report, rules, keep), facts, rules).select(
+        "source", "ts", "_sample.*", fired["rule_id"].alias("fired")
     )

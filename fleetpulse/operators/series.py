@@ -27,6 +27,7 @@ from fleetpulse.functions.times import (
     year_before,
 )
 from fleetpulse.operators.kpis import Kpi
+from fleetpulse.operators.timeline import with_day
 
 POINT_SECONDS = 10 * MINUTE
 
@@ -63,18 +64,19 @@ def downsample(report: DataFrame, kpis: Sequence[Kpi], weights: bool = False) ->
     """Ten-minute means of KPIs. Hours and days are coarser already and only become doubles.
 
     With `weights`, an array of that name says how many values each mean has. A mean and its
-    weight give back the exact fraction.
+    weight give back the exact fraction. Grouping by `day` too spares fresh samples a shuffle.
     """
     counts = ", ".join(f"int(count({quoted(kpi.name)}))" for kpi in kpis)
     return (
-        report.groupBy("source", "grain", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS _point"))
+        with_day(report)
+        .groupBy("day", "source", "grain", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS ts"))
         .agg(
             F.max("id").alias("id"),
             F.count("*").alias("samples"),
             *_means(kpis),
             *([F.expr(f"CAST(array({counts}) AS ARRAY<INT>) AS weights")] if weights else []),
         )
-        .withColumnRenamed("_point", "ts")
+        .drop("day")
     )
 
 
@@ -110,29 +112,22 @@ def gap_fill(series: DataFrame) -> DataFrame:
 
 def extents(metrics: Sequence[str], *series: DataFrame) -> DataFrame:
     """The time span, value range and display precision per source, grain and metric."""
-    row = f"array({', '.join(map(quoted, metrics))}) AS row"
-    rows = reduce(DataFrame.union, (part.selectExpr("source", "grain", "ts", row) for part in series))
-    per_metric = f"""
-        inline(transform({text_array(metrics)}, (name, i) -> struct(
-            name AS metric, transform(rows, row -> row[i]) AS values
-        )))
-    """
+    cells = f"posexplode(array({', '.join(map(quoted, metrics))})) AS (position, value)"
     return (
-        rows.groupBy("source", "grain")
+        reduce(DataFrame.union, (s.selectExpr("source", "grain", "ts", cells) for s in series))
+        .groupBy("source", "grain", "position")
         .agg(
             F.count("*").alias("count_rows"),
             F.min("ts").alias("ts_min"),
             F.max("ts").alias("ts_max"),
-            F.collect_list("row").alias("rows"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
-        .selectExpr("* EXCEPT (rows)", per_metric)
         .selectExpr(
-            *("source", "grain", "metric", "count_rows", "ts_min", "ts_max"),
-            f"{seconds_between('ts_min', 'ts_max')} AS span_seconds",
-            "array_min(values) AS min_value",
-            "array_max(values) AS max_value",
+            *("source", "grain", f"{text_array(metrics)}[position] AS metric", "count_rows"),
+            *("ts_min", "ts_max", f"{seconds_between('ts_min', 'ts_max')} AS span_seconds"),
+            *("min_value", "max_value", f"{ROUND_DIGITS} AS round_digits"),
         )
-        .selectExpr("*", f"{ROUND_DIGITS} AS round_digits")
     )
 
 

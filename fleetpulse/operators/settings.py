@@ -56,7 +56,8 @@ def change_impact(
     """
     rated = catalog.only(metrics.values())
     pairs = with_previous(snapshots, [*watched_settings(catalog), *rated.differenced])
-    days = f"sequence({day_of(plus_seconds('ts', -seconds))}, {day_of(plus_seconds('ts', seconds))})"
+    first_day, last_day = (day_of(plus_seconds("ts", margin)) for margin in (-seconds, seconds))
+    days = f"sequence({first_day}, {last_day})"
     samples = with_rates(with_diffs(pairs, rated), rated.differenced).selectExpr(
         *("source", "ts", "day", f"{_changes(catalog)} AS changes"),
         *(
@@ -73,7 +74,7 @@ def change_impact(
     def total(aggregate: Column, side: str) -> Column:
         first, last = sides[side]
         through, short_of = (
-            F.coalesce(aggregate.over(by_time.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+            F.zeroifnull(aggregate.over(by_time.rangeBetween(Window.unboundedPreceding, end)))
             for end in (last, first - 1)
         )
         return through - short_of
@@ -92,7 +93,7 @@ def change_impact(
 
 
 def config_drift(snapshots: DataFrame, catalog: Catalog) -> DataFrame:
-    """The current settings that differ from the value that most servers have; the smallest on ties."""
+    """The current settings that differ from the most common value, the smallest one on ties."""
     newest = []
     for name in watched_settings(catalog):
         seen = f"if({quoted(name)} IS NULL, NULL, ts)"

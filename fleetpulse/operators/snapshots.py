@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import custom_id_of, metric_type
+from fleetpulse.config import lookup_table
 from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import WEEK, floor_to, instant, plus_seconds, seconds_between
 from fleetpulse.operators import hosts
@@ -36,7 +37,9 @@ def host_readings(
         hosts.paging_counters(captures),
     ]
     disks = hosts.disk_usage(mounts, dumps).selectExpr(
-        *POLL, "'os_' || path_role || '_mountpoint_usage_percent' AS name", "usage_percent AS reading"
+        *POLL,
+        "'os_' || path_role || '_mountpoint_usage_percent' AS name",
+        "usage_percent AS reading",
     )
     unpivoted = (piece.unpivot(POLL, None, "name", "reading") for piece in pieces)
     return reduce(DataFrame.unionByName, unpivoted, disks)
@@ -50,16 +53,21 @@ def assembled(dumped: DataFrame, metrics: Sequence[str], *pieces: DataFrame) ->
     """
 
     def entries(readings: DataFrame, from_dump: bool) -> DataFrame:
-        wanted = F.col("name").isin([name for name in metrics if is_dumped(name) == from_dump])
-        entry = F.struct("name", F.col("reading").cast(READING_TYPE).alias("reading"))
-        return readings.select(
-            *POLL, F.when(wanted, entry).alias("entry"), F.lit(from_dump).alias("from_dump")
+        slots = (
+            {"name": name, "slot": slot}
+            for slot, name in enumerate(metrics)
+            if is_dumped(name) == from_dump
+        )
+        wanted = lookup_table(readings.sparkSession, slots, "name string, slot int")
+        entry = f"if(slot IS NULL, NULL, struct(slot, CAST(reading AS {READING_TYPE}) AS reading))"
+        return readings.join(wanted, "name", "left").selectExpr(
+            *POLL, f"{entry} AS entry", f"{from_dump} AS from_dump"
         )
 
     rows = reduce(DataFrame.union, (entries(p, False) for p in pieces), entries(dumped, True))
     columns = (
-        F.col("readings")[name].try_cast(metric_type(name).simpleString()).alias(name)
-        for name in metrics
+        f"try_cast(readings[{slot}] AS {metric_type(name).simpleString()}) AS {quoted(name)}"
+        for slot, name in enumerate(metrics)
     )
     return (
         rows.groupBy("ts", "source")
@@ -68,7 +76,7 @@ def assembled(dumped: DataFrame, metrics: Sequence[str], *pieces: DataFrame) ->
             F.map_from_entries(F.collect_list("entry")).alias("readings"),
         )
         .where("has_dump")
-        .select(*POLL, *columns)
+        .selectExpr(*POLL, *columns)
     )
 
 

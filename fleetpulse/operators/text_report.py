@@ -20,7 +20,8 @@ Period
   length           {ts_diff_seconds:span}
   available        {uptime_percent:1} %, up for {uptime:span}
 Machine
-  load             {os_loadavg:2} on {os_total_cpu_cores} cores, CPU {os_cpu_utilization_percent:1} %
+  load             {os_loadavg:2} on {os_total_cpu_cores} cores
+  CPU              {os_cpu_utilization_percent:1} % busy
   memory           {os_mem_used_mb:1} of {os_mem_total_mb:1} MB, {os_mem_active_mb:1} MB active
   swap             {os_swap_used_mb:1} of {os_swap_total_mb:1} MB
   root disk        {os_root_mountpoint_usage_percent} % full

@@ -25,8 +25,15 @@ def previous(column: str) -> str:
 
 
 def with_day(rows: DataFrame) -> DataFrame:
-    """Add `day`, the number of the UTC day of `ts`."""
-    return rows.selectExpr("*", f"{day_of('ts')} AS day")
+    """Add `day`, the number of the UTC day of `ts`, unless the rows have it already."""
+    return rows if "day" in rows.columns else rows.selectExpr("*", f"{day_of('ts')} AS day")
+
+
+def lagged(rows: DataFrame, columns: Sequence[str], partition: str) -> DataFrame:
+    """Pair rows with the one before within each `partition`, which must be of bounded size."""
+    over = f"OVER (PARTITION BY {partition} ORDER BY ts)"
+    lags = [f"lag({quoted(name)}) {over} AS {previous(name)}" for name in ("ts", *columns)]
+    return rows.selectExpr("*", *lags).where("prev_ts IS NOT NULL")
 
 
 def with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,14 +52,14 @@ def with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("day", F.lead("day").over(_by_period()))
         .where("day IS NOT NULL")
     )
-    return _lagged(dated.union(handed_over), columns, "day, source")
+    return lagged(dated.union(handed_over), columns, "day, source")
 
 
 def newest_with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`with_previous` for each source's newest row. Tasks pass on only their two newest rows."""
     newest_first = Window.partitionBy("source").orderBy(F.desc("ts"))
     last_two = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank <= 2")
-    return _lagged(with_day(last_two.drop("_rank")), columns, "source")
+    return lagged(with_day(last_two.drop("_rank")), columns, "source")
 
 
 def period_index(rows: DataFrame, seconds: int = DAY) -> DataFrame:
@@ -80,47 +87,6 @@ def linked_periods(index: DataFrame) -> DataFrame:
     )
 
 
-def touched_periods(index: DataFrame, arrived: DataFrame, seconds: int) -> DataFrame:
-    """The periods that hold an arrived row or its successor. `index` includes the arrivals."""
-    newest = period_index(arrived, seconds).selectExpr("source", "ts", "last_ts AS arrived_ts")
-    return (
-        linked_periods(index.join(newest, ["source", "ts"], "left"))
-        .withColumn("follows_arrival", F.lag("arrived_ts").over(_by_period()) == F.col("prev_ts"))
-        .where("arrived_ts IS NOT NULL OR follows_arrival")
-        .select("source", "ts", "prev_ts")
-    )
-
-
-def rows_of_periods(rows: DataFrame, periods: DataFrame, seconds: int) -> DataFrame:
-    """The rows of some periods and the one row before each, tagged with the `_period` they serve.
-
-    `periods` has `source`, `ts` and `prev_ts`; any further columns are attached to the rows.
-    """
-    extra = [name for name in periods.columns if name not in ("source", "ts", "prev_ts")]
-    reads = periods.selectExpr(
-        "source",
-        "ts AS _period",
-        "coalesce(prev_ts, ts) AS _from",
-        f"explode(array(ts, {floor_to('prev_ts', seconds)})) AS _read",
-        *extra,
-    )
-    return (
-        rows.selectExpr("*", f"{floor_to('ts', seconds)} AS _read")
-        .join(reads, ["source", "_read"])
-        .where("ts >= _from")
-        .drop("_read", "_from")
-    )
-
-
-def with_previous_in(
-    rows: DataFrame, columns: Sequence[str], periods: DataFrame, seconds: int
-) -> DataFrame:
-    """`with_previous` for the rows of some periods only; see `rows_of_periods`."""
-    tagged = rows_of_periods(rows, periods, seconds).selectExpr("*", f"{day_of('_period')} AS day")
-    partition = "day, source" if seconds == DAY else "_period, source"
-    return _lagged(tagged, columns, partition).drop("_period")
-
-
 def with_source_latest(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add `ts_latest` from a day index. Joining by day as well spreads a busy source."""
     latest = with_day(linked_periods(index)).select("source", "day", "ts_latest")
@@ -144,9 +110,3 @@ def with_position(rows: DataFrame, name: str, bases: DataFrame) -> DataFrame:
         .withColumn(name, F.col("_offset") + in_day)
         .drop("day", "_offset")
     )
-
-
-def _lagged(rows: DataFrame, columns: Sequence[str], partition: str) -> DataFrame:
-    over = f"OVER (PARTITION BY {partition} ORDER BY ts)"
-    lags = [f"lag({quoted(name)}) {over} AS {previous(name)}" for name in ("ts", *columns)]
-    return rows.selectExpr("*", *lags).where("prev_ts IS NOT NULL")

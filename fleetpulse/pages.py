@@ -30,7 +30,7 @@ def lines(history: History, charts: Sequence[Chart], grains: Sequence[str] = GRA
 
 def brief_page(history: History, charts: Iterable[Chart], now: datetime) -> DataFrame:
     """The series of the charts that have a place on the brief page, over the last 24 hours."""
-    shown = [chart for chart in line_charts(charts) if chart.brief_slot is not None and chart.series]
+    shown = [c for c in line_charts(charts) if c.brief_slot is not None and c.series]
     return plots.with_packed(lines(history, shown, ["sample"])).select(
         *("source", "chart", "series_pos", "series", "brief_slot", "brief_section", "lo", "hi"),
         is_stale(now).alias("stale"),
@@ -47,7 +47,9 @@ def dashboard(history: History, charts: Iterable[Chart], now: datetime, zoom: st
         for page, slot in (("full", chart.full_slot), ("zoom", 1 if chart.chart == zoom else None))
         if slot is not None
     ]
-    layout = lookup_table(history.snapshots.sparkSession, places, "page string, chart string, slot int")
+    layout = lookup_table(
+        history.snapshots.sparkSession, places, "page string, chart string, slot int"
+    )
     shared = ("lo", "hi", "stale", "ts_start", "step_seconds", "points")
     line = F.when(F.isnotnull("series_pos"), F.struct("series", "sparkline", "packed"))
     return (

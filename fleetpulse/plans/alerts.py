@@ -22,7 +22,8 @@ from fleetpulse.sources.tables import ALERT_LOG, NOTICE_OUTBOX, PENDING_ALERTS
 
 def read_watch(spark: SparkSession, data_dir: str) -> checks.Watch:
     inputs = Inputs(spark, data_dir)
-    return checks.Watch(reported_history(spark, data_dir), inputs.table("host_facts"), inputs.rules())
+    history = reported_history(spark, data_dir)
+    return checks.Watch(history, inputs.table("host_facts"), inputs.rules())
 
 
 def evaluate_rules(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
@@ -113,7 +114,7 @@ def alert_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raised episodes grouped into incidents by overlap on a server or its replication neighbours."""
+    """Raised episodes as incidents: those that overlap on a server or replication neighbours."""
     raised = alerts.episodes(read_watch(spark, data_dir).firings()).where("in_error")
     return incidents(raised, current_masters(Inputs(spark, data_dir).table("replication_dumps")))
 

@@ -20,7 +20,8 @@ def judging(snapshots: str = "snapshots") -> str:
         || ')::DOUBLE) >= 1, false)';
     SET VARIABLE judge = (
         SELECT string_agg(format(
-            'SELECT source, ts, {{}}::BIGINT AS rule_id, id, {{}} AS report_holds, {{}} AS host_holds
+            'SELECT source, ts, {{}}::BIGINT AS rule_id, id,
+                    {{}} AS report_holds, {{}} AS host_holds
              FROM sample_kpis',
             rule_id,
             as_test(if(
@@ -88,13 +89,15 @@ _WITH_EPISODES = f"""
         FROM runs JOIN alert_rules USING (rule_id) WHERE firing
     ), episodes AS (
         SELECT source, rule_id, start_ts, max(ts) AS end_ts, arg_min(id, ts) AS start_id,
-               arg_max(id, ts) AS end_id, count(*) AS firings, arg_max_null(next_ts, ts) AS resolved_ts,
+               arg_max(id, ts) AS end_id, count(*) AS firings,
+               arg_max_null(next_ts, ts) AS resolved_ts,
                max(elapsed_minutes) AS elapsed_minutes,
                max(elapsed_minutes) >= max(delay_minutes) AS in_error
         FROM fired GROUP BY 1, 2, 3
     ), notices AS (
         SELECT source, rule_id, ts,
-               if(ts = min(ts) OVER (PARTITION BY source, rule_id, run), 'raised', 'repeat') AS kind,
+               if(ts = min(ts) OVER (PARTITION BY source, rule_id, run),
+                  'raised', 'repeat') AS kind,
                error_level, start_ts, elapsed_minutes
         FROM fired WHERE elapsed_minutes >= delay_minutes QUALIFY kind = 'raised' OR repetitive
         UNION ALL
@@ -125,7 +128,8 @@ BOARD_SQL = f"""
     SELECT source,
            (row_number() OVER (PARTITION BY source ORDER BY in_error DESC, {_URGENCY}))::INT
                AS board_pos,
-           CASE in_error WHEN true THEN 'in_error' WHEN false THEN 'awaiting' ELSE 'ok' END AS status,
+           CASE in_error WHEN true THEN 'in_error' WHEN false THEN 'awaiting'
+                ELSE 'ok' END AS status,
            rule_id, error_level, trim(description, ' ') AS description, repetitive, start_ts,
            elapsed_minutes, notified_ts,
            if(in_error, NULL, {later_by("start_ts", "60 * delay_minutes")}) AS eta

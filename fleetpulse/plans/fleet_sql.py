@@ -32,13 +32,15 @@ _MEANS_AROUND = (
 )
 CHANGE_IMPACT_SQL = f"""
     SELECT c.*, count(*) FILTER (r.ts < c.ts) AS samples_before,
-           count(*) FILTER (r.ts > c.ts) AS samples_after, {each(_MEANS_AROUND, ["questions", "slow"])}
+           count(*) FILTER (r.ts > c.ts) AS samples_after,
+           {each(_MEANS_AROUND, ["questions", "slow"])}
     FROM ({SETTING_CHANGES_SQL}) c
     LEFT JOIN (
         SELECT source, ts, {hundredths_per_second("questions")} AS questions,
                {hundredths_per_second("slow_queries")} AS slow
         FROM {samples(["questions", "slow_queries"])}
-    ) r ON r.source = c.source AND r.ts BETWEEN {later_by("c.ts", -3600)} AND {later_by("c.ts", 3600)}
+    ) r ON r.source = c.source
+       AND r.ts BETWEEN {later_by("c.ts", -3600)} AND {later_by("c.ts", 3600)}
     GROUP BY ALL
 """
 
@@ -50,9 +52,11 @@ CONFIG_DRIFT_SQL = f"""
         SELECT variable_name, current_value AS fleet_value, count(*) AS agreeing_sources,
                (sum(count(*)) OVER (PARTITION BY variable_name))::BIGINT AS fleet_sources
         FROM newest GROUP BY 1, 2
-        QUALIFY row_number() OVER (PARTITION BY variable_name ORDER BY count(*) DESC, fleet_value) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY variable_name ORDER BY count(*) DESC, fleet_value) = 1
     )
-    SELECT source, variable_name, current_value, fleet_value, seen_ts, fleet_sources, agreeing_sources
+    SELECT source, variable_name, current_value, fleet_value, seen_ts,
+           fleet_sources, agreeing_sources
     FROM newest JOIN fleet USING (variable_name) WHERE current_value <> fleet_value
 """
 

@@ -7,7 +7,7 @@ from fleetpulse.operators import custom, hosts, readings
 from fleetpulse.operators.replication import replication_metrics
 from fleetpulse.plans.columns import ASSEMBLED_METRICS
 from fleetpulse.plans.common import headline, writing
-from fleetpulse.session import materialized
+from fleetpulse.session import staged
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.tables import REJECTED_READINGS, REJECTED_RESULTS
 
@@ -26,7 +26,7 @@ def ingest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Status and setting values as integers. Unreadable ones are also written aside."""
     inputs = Inputs(spark, data_dir)
-    rows = materialized(readings.readings(inputs.table("variable_dumps"), inputs.catalog()))
+    rows = staged(readings.readings(inputs.table("variable_dumps"), inputs.catalog()))
     with writing(inputs, output, "variable_dumps") as store:
         store.insert_new(REJECTED_READINGS, readings.rejected_readings(rows))
     return rows.where("name IS NOT NULL").drop("raw_value")
@@ -66,9 +66,7 @@ def ingest_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The results of the enabled custom queries as integers. Unusable ones are written aside."""
     inputs = Inputs(spark, data_dir)
-    rows = materialized(
-        custom.checked_results(inputs.table("custom_results"), inputs.custom_queries())
-    )
+    rows = staged(custom.checked_results(inputs.table("custom_results"), inputs.custom_queries()))
     with writing(inputs, output, "custom_results") as store:
         store.insert_new(REJECTED_RESULTS, custom.rejected_results(rows))
     return rows

@@ -34,7 +34,8 @@ READINGS_SQL = rf"""
                WHEN text IN ('off', 'no', 'not started') THEN 0
                WHEN text IN ('on', 'yes', 'started') THEN 1
                WHEN text = 'demand' OR (name = 'delay_key_write' AND text = 'all') THEN 2
-               WHEN name = 'concurrent_insert' THEN list_position(['never', 'auto', 'always'], text) - 1
+               WHEN name = 'concurrent_insert'
+                   THEN list_position(['never', 'auto', 'always'], text) - 1
            END AS DECIMAL(20, 0)) AS reading,
            CASE WHEN coalesce(text, '') = '' THEN 'empty'
                 WHEN reading IS NULL THEN 'rejected' ELSE 'ok' END AS outcome
@@ -42,7 +43,8 @@ READINGS_SQL = rf"""
         SELECT *, trim(lower(raw_value), {BLANKS}) AS text
         FROM (({STATUS_VALUES_SQL}) UNION ALL BY NAME ({SETTING_VALUES_SQL}))
         WHERE is_attribute IS NOT true
-        QUALIFY row_number() OVER (PARTITION BY source, ts, name ORDER BY is_attribute NULLS LAST) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY source, ts, name ORDER BY is_attribute NULLS LAST) = 1
     )
 """
 
@@ -98,7 +100,8 @@ def _memory_size(name: str) -> str:
 
 MEMORY_SIZES_SQL = f"""
     SELECT source, ts, {_memory_size("memtotal")} AS os_mem_total_kb,
-           {_memory_size("memfree")} AS os_mem_free_kb, {_memory_size("active")} AS os_mem_active_kb,
+           {_memory_size("memfree")} AS os_mem_free_kb,
+           {_memory_size("active")} AS os_mem_active_kb,
            {_memory_size("swaptotal")} AS os_swap_total_kb,
            {_memory_size("swapfree")} AS os_swap_free_kb
     FROM {_tokenized("meminfo")}
@@ -136,7 +139,8 @@ DISK_USAGE_SQL = f"""
 CUSTOM_METRICS_SQL = rf"""
     SELECT source, ts, custom_id,
            CASE WHEN result_rows IS NULL THEN 'failed'
-                WHEN len(result_rows) <> 1 OR len(result_rows[1]) IS DISTINCT FROM 1 THEN 'bad_shape'
+                WHEN len(result_rows) <> 1 OR len(result_rows[1]) IS DISTINCT FROM 1
+                    THEN 'bad_shape'
                 WHEN NOT regexp_full_match(cell, '-?[0-9]{{1,18}}(\.[0-9]+)?') THEN 'not_number'
                 ELSE 'ok' END AS outcome,
            if(outcome = 'ok', split_part(cell, '.', 1), NULL)::BIGINT AS custom_value,
@@ -165,7 +169,8 @@ def polls(metrics: Iterable[str]) -> str:
     return f"""(
         SELECT source, ts, {each("{0}", metrics)}
         FROM (SELECT DISTINCT source, ts FROM variable_dumps)
-        LEFT JOIN (SELECT source, ts, {dumped} FROM ({READINGS_SQL}) GROUP BY ALL) USING (source, ts)
+        LEFT JOIN (SELECT source, ts, {dumped} FROM ({READINGS_SQL}) GROUP BY ALL)
+            USING (source, ts)
         LEFT JOIN (
             SELECT source, ts, {each(_USAGE, ["root", "datadir", "tmpdir"])}
             FROM ({DISK_USAGE_SQL}) GROUP BY ALL

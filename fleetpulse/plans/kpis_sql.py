@@ -34,7 +34,9 @@ _DERIVED = {
     ),
     f"{_POOL}_used_percent": _unused(f"{_POOL}_pages_free", f"{_POOL}_pages_total"),
     f"{_POOL}_pages_dirty_percent": _tenths(f"{_POOL}_pages_dirty", f"{_POOL}_pages_total"),
-    "key_buffer_used_percent": _unused("key_blocks_unused * key_cache_block_size", "key_buffer_size"),
+    "key_buffer_used_percent": _unused(
+        "key_blocks_unused * key_cache_block_size", "key_buffer_size"
+    ),
     "table_cache_use_percent": _tenths("open_tables", _TABLE_CACHE),
     "max_connections_used_percent": _tenths("max_used_connections", "max_connections"),
     "thread_cache_used_percent": _tenths("threads_cached", "thread_cache_size"),
@@ -133,7 +135,8 @@ def _family(family: Iterable[kpis.Kpi], grain: str) -> str:
 
 
 AVAILABILITY_SQL = f"""
-    SELECT * EXCLUDE (grain, id) FROM {report(["uptime_diff", "uptime_percent"])} WHERE grain = 'day'
+    SELECT * EXCLUDE (grain, id) FROM {report(["uptime_diff", "uptime_percent"])}
+    WHERE grain = 'day'
 """
 CAPACITY_SQL = _family(kpis.CAPACITY, "sample")
 HIT_RATIOS_SQL = _family(kpis.HIT_RATIOS, "hour")

@@ -131,7 +131,7 @@ def missing_buckets(
 def backfill_rollup(
     spark: SparkSession, data_dir: str, last_run: datetime = defaults.LAST_RUN, full: bool = False
 ) -> DataFrame:
-    """Rollups made at `last_run` after their holes have been filled; other rows stay as they are."""
+    """Rollups made at `last_run` with their holes filled; other rows stay as they are."""
     history = read_history(spark, data_dir)
     with writing(Inputs(spark, data_dir)) as store:
         backfill_rollups(store, _loaded_before(history, last_run))

@@ -76,7 +76,8 @@ BACKFILLED_ROLLUPS_SQL = f"""
 
 REFRESHED_ROLLUPS_SQL = f"""
     WITH loads AS (
-        SELECT source, ts, max(loaded_at) OVER (PARTITION BY source ORDER BY ts ROWS 1 PRECEDING) AS at
+        SELECT source, ts,
+               max(loaded_at) OVER (PARTITION BY source ORDER BY ts ROWS 1 PRECEDING) AS at
         FROM snapshots
     ), touched AS (
         SELECT source, grain, {bucket("ts", "width")} AS ts,
@@ -101,7 +102,8 @@ DEPLOYED_COLUMNS_SQL = f"""
     WITH wanted AS (
         SELECT metric FROM metric_catalog
         UNION SELECT name FROM ({STATUS_VALUES_SQL})
-        WHERE regexp_full_match(name, '[a-z0-9_]+') AND name NOT IN ('source', 'ts', 'id', 'loaded_at')
+        WHERE regexp_full_match(name, '[a-z0-9_]+')
+          AND name NOT IN ('source', 'ts', 'id', 'loaded_at')
         UNION SELECT 'custom_' || custom_id || unnest(['', '_time']) FROM custom_queries
     ), stored AS (
         SELECT metric, count(value) AS stored_values,
@@ -157,7 +159,8 @@ CYCLE_SUMMARY_SQL = f"""
 
 SHIFTED_HISTORY_SQL = f"""
     SELECT source, ts, id,
-           {seconds("max(ts) OVER (PARTITION BY source)", moment(defaults.REPLAY_TIME))} // 604800 + 1
+           {seconds("max(ts) OVER (PARTITION BY source)", moment(defaults.REPLAY_TIME))}
+               // 604800 + 1
                AS weeks,
            {later_by("ts", "weeks * 604800")} AS shifted_ts
     FROM snapshots

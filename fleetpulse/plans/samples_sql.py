@@ -64,7 +64,8 @@ _RATE = hundredths_per_second("{0}")
 _MEAN_RATE = nearest(f"sum({_RATE})", f"count({_RATE})") + " / 100 AS {0}_psec"
 MEAN_RATES_SQL = f"""
     SELECT source, grain, {bucket("ts", "width")} AS ts, min(id) AS id, count(*) AS samples,
-           sum(ts_diff_seconds)::BIGINT AS ts_diff_seconds, {each(_MEAN_RATE, columns.RATED_METRICS)}
+           sum(ts_diff_seconds)::BIGINT AS ts_diff_seconds,
+           {each(_MEAN_RATE, columns.RATED_METRICS)}
     FROM {samples(columns.RATED_METRICS)}, {GRAINS}
     GROUP BY 1, 2, 3
 """

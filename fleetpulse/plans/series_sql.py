@@ -61,7 +61,8 @@ def with_series(names: Sequence[str] = tuple(KPI_NAMES)) -> str:
     ), cut AS (
         SELECT source, grain, metric, ts, round_digits, n,
                ('1' || repeat('0', round_digits))::HUGEINT AS shift, abs(n) * shift // d AS digits
-        FROM grid JOIN extents USING (source, grain) LEFT JOIN series USING (source, grain, metric, ts)
+        FROM grid JOIN extents USING (source, grain)
+        LEFT JOIN series USING (source, grain, metric, ts)
     ), packs AS (
         SELECT source, grain, metric, round_digits, string_agg(coalesce(
                    if(n < 0 AND digits > 0, '-', '') || (digits // shift) || '.'
@@ -72,7 +73,8 @@ def with_series(names: Sequence[str] = tuple(KPI_NAMES)) -> str:
         SELECT chart, unnest(range(len(series)))::INT AS series_pos, unnest(series) AS metric
         FROM chart_specs WHERE chart_kind = 'line'
     ), ranges AS (
-        SELECT source, grain, chart, arg_min(low, min_value) AS least, arg_max(high, max_value) AS most
+        SELECT source, grain, chart,
+               arg_min(low, min_value) AS least, arg_max(high, max_value) AS most
         FROM entries JOIN extents USING (metric) GROUP BY ALL
     ), bounds AS (
         SELECT source, grain, chart,
@@ -87,7 +89,8 @@ def with_series(names: Sequence[str] = tuple(KPI_NAMES)) -> str:
         LEFT JOIN series USING (source, grain, metric, ts)
     ), sparks AS (
         SELECT source, grain, chart, series_pos, metric, string_agg(coalesce(
-                   chr(level + CASE WHEN level < 26 THEN 65 WHEN level < 52 THEN 71 ELSE -4 END), '_'
+                   chr(level + CASE WHEN level < 26 THEN 65 WHEN level < 52 THEN 71 ELSE -4 END),
+                   '_'
                ), '' ORDER BY ts) AS sparkline
         FROM levels GROUP BY ALL
     ), slots AS (

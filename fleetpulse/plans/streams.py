@@ -62,7 +62,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, history = Inputs(spark, data_dir), reported_history(spark, data_dir)
     alerting = steps.alerting(lambda: inputs.table("host_facts"), inputs.rules)
     step = steps.storing_snapshots(history.catalog, alerting)
-    return replay(history.snapshots, "loaded_at", open_store(inputs), step).read(tables.NOTICE_OUTBOX)
+    store = replay(history.snapshots, "loaded_at", open_store(inputs), step)
+    return store.read(tables.NOTICE_OUTBOX)
 
 
 def stream_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from fleetpulse.functions.times import DAY, epoch_micros, instant, period_of
 from fleetpulse.operators.schema import conformed
 from fleetpulse.session import tuned
 from fleetpulse.sources.files import Files
-from fleetpulse.sources.tables import Table
+from fleetpulse.sources.tables import Split, Table
 
 _COMMITS = "_commits"
 _PART = "part"
@@ -59,6 +59,10 @@ class Layout:
             return cls(period_days=32, shards=4)
         return cls(period_days=7, shards=16) if size < 2**36 else cls()
 
+    def parts_of(self, days: Iterable[int]) -> set[int]:
+        """The parts of a timed table that hold these days, which are counted from the epoch."""
+        return {day // self.period_days for day in days}
+
 
 @dataclass(frozen=True, eq=False)
 class Written:
@@ -124,10 +128,9 @@ class Store:
             parts = {part for part in parts if part <= self._period(epoch_micros(end) - 1)}
         return parts
 
-    def periods_of(self, rows: DataFrame, *times: str) -> set[int]:
-        """The parts of a timed table that these time columns fall into: at most one per day."""
-        periods = F.array(*(self._period_column(time) for time in times or ["ts"]))
-        return {row[0] for row in rows.select(F.explode(periods)).distinct().collect()} - {None}
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The parts of a timed table that these rows fall into: at most one per day."""
+        return {part for (part,) in rows.select(self._period_column()).distinct().collect()}
 
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -145,7 +148,7 @@ class Store:
     def read_source(self, table: Table, source: str) -> DataFrame:
         """One server's rows. Of a table that is split by source, only one part is opened."""
         parts = self.parts(table)
-        if not table.timed:
+        if table.split is Split.SOURCE:
             parts = self.spark.range(1).select(self._shard_column(F.lit(source))).first()
         return self.read_parts(table, parts).where(F.col("source") == source)
 
@@ -160,7 +163,7 @@ class Store:
             return
         entry = self._tables[table.name]
         types = {column.name: column.dataType for column in self.schema(table)}
-        retyped = any(types.get(column.name, column.dataType) != column.dataType for column in schema)
+        retyped = any(types.get(new.name, new.dataType) != new.dataType for new in schema)
         if retyped or set(schema.names) & set(entry.dropped_columns):
             self.replace(table, conformed(self.read(table), schema))
         else:
@@ -210,9 +213,11 @@ class Store:
     ) -> None:
         """Delete the rows of these periods that join with `others`. Periods without any stay."""
         parts = self.parts(table) & set(parts)
-        hit = parts and self.periods_of(self.read_parts(table, parts).join(others, condition, "semi"))
+        matching = self.read_parts(table, parts).join(others, condition, "semi")
+        hit = self.periods_of(matching) if parts else set()
         if hit:
-            self.replace_parts(table, hit, self.read_parts(table, hit).join(others, condition, "anti"))
+            kept = self.read_parts(table, hit).join(others, condition, "anti")
+            self.replace_parts(table, hit, kept)
 
     def delete_before(self, table: Table, bound: datetime) -> set[int]:
         """Delete the rows before `bound` and return the periods that lost any.
@@ -228,7 +233,7 @@ class Store:
         return old
 
     def compact(self, table: Table, max_writes: int) -> None:
-        """Rewrite the parts that frequent appends have spread over more than `max_writes` folders."""
+        """Rewrite the parts that appends have spread over more than `max_writes` folders."""
         parts = [int(part) for part, w in self._writes(table).items() if len(w) > max_writes]
         if parts:
             self.replace_parts(table, parts, self.read_parts(table, parts))
@@ -281,8 +286,8 @@ class Store:
     def _period(self, micros: int) -> int:
         return micros // (self.layout.period_days * DAY * 1_000_000)
 
-    def _period_column(self, time: str) -> Column:
-        return F.expr(period_of(time, self.layout.period_days * DAY))
+    def _period_column(self) -> Column:
+        return F.expr(period_of("ts", self.layout.period_days * DAY))
 
     def _shard_column(self, source: Column) -> Column:
         return F.pmod(F.xxhash64(source), F.lit(self.layout.shards))
@@ -297,28 +302,26 @@ class Store:
         rows = self.spark.read.load(paths, table.file_format, self.schema(table), **options)
         return rows if paths else rows.limit(0)
 
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with their part, in key order. Small parts share a task; large ones get many."""
+        by_time = table.split is Split.TIME
+        part = self._period_column() if by_time else self._shard_column(F.col("source"))
+        spread = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        return spread.sortWithinPartitions(_PART, *table.key)
+
     def _write(self, table: Table, rows: DataFrame) -> list[tuple[str, int]]:
         """Write rows to a new folder and list it in the manifest."""
         if table.columns or self.has(table):
             rows = conformed(rows, self.schema(table))
-        part = self._period_column("ts") if table.timed else self._shard_column(F.col("source"))
-        # The hint lets Spark merge small parts into one task and spread a large one over many.
-        arranged = (
-            rows.withColumn(_PART, part)
-            .hint("rebalance", _PART)
-            .sortWithinPartitions(_PART, *table.key)
-        )
-        if table.file_format == "text":
-            arranged = arranged.drop(*table.key)
         write = uuid.uuid4().hex
-        arranged.write.save(
-            f"{self.path}/{table.name}/{write}",
-            table.file_format,
-            partitionBy=_PART,
-            **_FORMAT_OPTIONS[table.file_format],
-        )
+        folder = f"{self.path}/{table.name}/{write}"
+        if table.split is Split.NONE:
+            writer, folder = rows.write, f"{folder}/{_PART}=0"
+        else:
+            writer = self._arranged(table, rows).write.partitionBy(_PART)
+        writer.save(folder, table.file_format, **_FORMAT_OPTIONS[table.file_format])
         if not self.has(table):
-            self.declare(table, StructType(arranged.schema.fields[:-1]).toNullable())
+            self.declare(table, rows.schema.toNullable())
         parts = self._written_parts(table.name, write)
         for number in parts:
             self._writes(table).setdefault(str(number), []).append(write)

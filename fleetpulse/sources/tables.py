@@ -1,23 +1,35 @@
 """The tables that the jobs keep in a store."""
 
 from dataclasses import dataclass
+from enum import Enum, auto
+
+
+class Split(Enum):
+    """How a table is divided: by periods of `ts`, by a hash of `source`, or not at all."""
+
+    TIME = auto()
+    SOURCE = auto()
+    NONE = auto()
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    One that is `timed` is split into periods of `ts`; the others are split by a hash of `source`.
     `columns` declares a fixed schema, so that the table can be read before its first write.
     """
 
     name: str
     key: tuple[str, ...]
     columns: str | None = None
-    timed: bool = True
+    split: Split = Split.TIME
     file_format: str = "parquet"
 
 
+def _per_source(name: str, *key: str, file_format: str = "parquet") -> Table:
+    return Table(name, ("source", *key), split=Split.SOURCE, file_format=file_format)
+
+
 SNAPSHOTS = Table("snapshots", ("source", "ts"))
 SAMPLES = Table("samples", ("source", "ts"))
 ROLLUPS = {
@@ -54,9 +66,9 @@ PENDING_ALERTS = Table(
     "pending_alerts",
     ("source", "rule_id"),
     "source string, rule_id bigint, start_ts timestamp, end_ts timestamp",
-    timed=False,
+    Split.SOURCE,
 )
-ALERT_MARKS = Table("alert_marks", ("source",), "source string, checked_ts timestamp", timed=False)
+ALERT_MARKS = Table("alert_marks", ("source",), "source string, checked_ts timestamp", Split.SOURCE)
 NOTICE_OUTBOX = Table(
     "notice_outbox",
     ("source", "ts", "rule_id"),
@@ -73,22 +85,25 @@ DUMP_LINES = Table(
 )
 DUMPED_SNAPSHOTS = Table("dumped_snapshots", ("source", "ts"))
 SPELLS = Table(
-    "spells", ("source", "first_ts"), "source string, first_ts timestamp, last_ts timestamp", False
+    "spells",
+    ("source", "first_ts"),
+    "source string, first_ts timestamp, last_ts timestamp",
+    Split.SOURCE,
 )
 SILENCES = Table(
     "silences",
     ("source", "last_seen"),
     "source string, last_seen timestamp, back_at timestamp, silent_seconds bigint",
-    timed=False,
+    Split.SOURCE,
 )
 
 # What the report jobs publish.
-BRIEF_DOCUMENTS = Table("brief_documents", ("source",), timed=False, file_format="json")
-BRIEF_OUTBOX = Table("brief_outbox", ("source",), timed=False)
-BOARD_DOCUMENTS = Table("board_documents", ("source",), timed=False, file_format="json")
-BOARD_OUTBOX = Table("board_outbox", ("source",), timed=False)
-DASHBOARD = Table("dashboard", ("source", "page", "chart", "grain"), timed=False)
-CUSTOM_PAGES = Table("custom_pages", ("source", "page"), timed=False, file_format="json")
-CUSTOM_SIDE_BY_SIDE = Table("custom_side_by_side", ("source", "grain"), timed=False)
-WEEKLY_PAGES = Table("weekly_pages", ("source", "metric", "wd", "hr"), timed=False)
-TEXT_REPORTS = Table("text_reports", ("source", "grain", "ts"), file_format="text")
+BRIEF_DOCUMENTS = _per_source("brief_documents", file_format="json")
+BRIEF_OUTBOX = _per_source("brief_outbox")
+BOARD_DOCUMENTS = _per_source("board_documents", file_format="json")
+BOARD_OUTBOX = _per_source("board_outbox")
+DASHBOARD = _per_source("dashboard", "page", "chart", "grain")
+CUSTOM_PAGES = _per_source("custom_pages", "page", file_format="json")
+CUSTOM_SIDE_BY_SIDE = _per_source("custom_side_by_side", "grain")
+WEEKLY_PAGES = _per_source("weekly_pages", "metric", "wd", "hr")
+TEXT_REPORTS = Table("text_reports", (), "report string", Split.NONE, "text")

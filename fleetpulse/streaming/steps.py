@@ -12,6 +12,7 @@ from fleetpulse.history import History, StoredHistory
 from fleetpulse.jobs.alerts import Watch, recheck_alerts
 from fleetpulse.jobs.rollups import refresh_rollups
 from fleetpulse.jobs.snapshots import import_history
+from fleetpulse.operators.periods import Periods
 from fleetpulse.operators.readings import dump_lines, normalized, rejected_readings, winning_lines
 from fleetpulse.operators.samples import with_rates
 from fleetpulse.operators.silences import silences, spells
@@ -39,7 +40,7 @@ def storing_snapshots(catalog: Catalog, *followers: Step) -> Step:
 def update_samples(store: Store, arrived: DataFrame) -> None:
     """Upsert the samples of new snapshots, and of the successors that they now precede."""
     history = StoredHistory.open(store)
-    samples = history.samples_in(history.touched_hours(arrived), HOUR)
+    samples = history.samples_in(Periods.of(history.touched_hours(arrived), HOUR))
     store.declare(tables.SAMPLES, history.catalog.sample_schema)
     store.upsert(tables.SAMPLES, with_rates(samples, history.catalog.differenced))
 
@@ -59,13 +60,14 @@ def alerting(facts: Callable[[], DataFrame], rules: Callable[[], Sequence[Rule]]
 
 
 def watching_silences(patience: int = HOUR) -> Step:
-    """Record silences of over `patience` seconds; the fleet's newest snapshot serves as the clock."""
+    """Record silences of over `patience` seconds. The fleet's newest snapshot is the clock."""
 
     def step(store: Store, batch: DataFrame) -> None:
         heard = store.replace(tables.SPELLS, spells(batch, patience, store.read(tables.SPELLS)))
         if heard:
             newest = heard.rows.agg(F.unix_micros(F.max("last_ts"))).first()[0]
-            store.replace(tables.SILENCES, silences(heard.rows, patience, from_epoch_micros(newest)))
+            now = from_epoch_micros(newest)
+            store.replace(tables.SILENCES, silences(heard.rows, patience, now))
 
     return step
 

@@ -27,7 +27,7 @@ def _report(history: History, grain: str) -> DataFrame:
 
 
 def _recent(history: History, grain: str) -> DataFrame:
-    return history.recent(history.kpis, [grain])
+    return history.recent(history.kpis, [grain]).drop("day")
 
 
 def _grid(history: History, grain: str) -> DataFrame:

@@ -72,7 +72,8 @@ def test_people_are_told_once_the_delay_has_passed(spark, repetitive):
     notices = listed(alerts.notices(firings), "ts kind elapsed_minutes message")
     repeats = [(900, "repeat", 15)] if repetitive else []
     assert [row[:3] for row in notices] == [(598, "raised", 10), *repeats, (1200, "resolved", 15)]
-    assert notices[0][3] == "[ERROR] rule 1 - Busy; firing for 10 min, since 2024-01-01 00:00:00 UTC"
+    message = notices[0][3]
+    assert message == "[error] rule 1 - Busy; firing for 10 min, since 2024-01-01 00:00:00 UTC"
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -128,7 +129,11 @@ def test_messages_attach_sessions_only_while_something_is_open(spark):
     notices = alerts.notices(watch.firings())
     digests = alerts.digests(notices, rules, sessions(spark, [0, 60]), watch.history.samples())
     rows = listed(digests, "ts open_rules resolved_rules active_count subject body")
-    assert [row[:4] for row in rows] == [(0, "2,1", "", 3), (60, "", "2,1", None), (120, "", "", None)]
+    assert [row[:4] for row in rows] == [
+        (0, "2,1", "", 3),
+        (60, "", "2,1", None),
+        (120, "", "", None),
+    ]
     assert [row[4].split(" at ")[0] for row in rows] == ["ALERT: db", "RESOLVED: db", "OK: db"]
     assert ["sleeping sessions" in row[5] for row in rows] == [True, False, False]
 

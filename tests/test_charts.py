@@ -134,7 +134,9 @@ def test_custom_charts_keep_their_slot_without_data(spark):
 
 def test_heat_map_cells_average_the_weeks(spark):
     sunday_night = 6 * DAY + 23 * HOUR
-    history = gauge_history(spark, {HOUR: 0, DAY + 2 * HOUR: None, sunday_night: 4, 7 * DAY + HOUR: 1})
+    history = gauge_history(
+        spark, {HOUR: 0, DAY + 2 * HOUR: None, sunday_night: 4, 7 * DAY + HOUR: 1}
+    )
     shown = [Chart(name, ["threads_running", "gone"], "heatmap") for name in ("one", "again")]
     assert listed(pages.weekly_heatmaps(history, shown), "wd hr mean_value x y intensity") == [
         (0, 1, 0.5, 4, 0, 13),

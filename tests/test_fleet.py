@@ -33,7 +33,8 @@ def test_impact_windows_include_their_ends_and_cross_midnight(spark):
 
 
 def test_drift_uses_the_newest_known_value_and_breaks_ties_downward(spark):
-    rows = [("a", 0, 1, 9), ("a", 1, 2, 200), ("a", 2, 3, None), ("b", 0, 1, 100), ("c", 0, 1, None)]
+    rows = [("a", 0, 1, 9), ("a", 1, 2, 200), ("a", 2, 3, None)]
+    rows += [("b", 0, 1, 100), ("c", 0, 1, None)]
     history = history_of(spark, "max_connections", rows)
     drift = settings.config_drift(history.snapshots, history.catalog)
     assert listed(drift) == [("a", "max_connections", 200, 100, 1, 2, 1)]

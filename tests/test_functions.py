@@ -71,7 +71,8 @@ def test_levels_round_ties_up_although_the_inputs_are_doubles(spark):
 
 def test_equal_means_are_equal_doubles(spark):
     rows = [(1, 0.1), (1, 0.2), (1, 0.3), (1, None), (2, 0.2), (3, None)]
-    means = frame(spark, "k int, v double", rows).groupBy("k").agg(F.expr(numeric.exact_mean("v", 10)))
+    mean = F.expr(numeric.exact_mean("v", 10))
+    means = frame(spark, "k int, v double", rows).groupBy("k").agg(mean)
     assert listed(means) == [(1, 0.2), (2, 0.2), (3, None)]
 
 

@@ -60,7 +60,8 @@ def test_text_becomes_an_integer_or_is_marked(spark):
         "0" * 50 + "7": 7,
         "9" * 20: 10**20 - 1,
     }
-    rejected = ["9" * 20 + ".5", "1" * 45, "all", "auto", "+1", "1e3", "1.", ".5", "1 2", "٣", "16M"]
+    rejected = ["9" * 20 + ".5", "1" * 45, "all", "auto"]
+    rejected += ["+1", "1e3", "1.", ".5", "1 2", "٣", "16M"]
     expected = {text: (value, "ok") for text, value in accepted.items()}
     expected |= dict.fromkeys(rejected, (None, "rejected"))
     expected |= dict.fromkeys([None, "", " \t"], (None, "empty"))
@@ -130,7 +131,9 @@ def test_load_is_taken_from_its_digits(spark):
 def test_memory_names_match_whole_and_the_last_valid_line_wins(spark):
     cases = {
         "MemTotal: 1 kB\nActive(anon): 2\nInactive: 3\n MEM:FREE 4": (1, 4, None, None, None),
-        "Active: 1\nActive: 2 kB\nActive: x\nSwapTotal:\n5\nSwapFree:6": (None, None, 2, None, None),
+        "Active: 1\nActive: 2 kB\nActive: x\nSwapTotal:\n5\nSwapFree:6": (
+            (None, None, 2, None, None)
+        ),
         None: (None,) * 5,
     }
     assert parsed(spark, hosts.memory_sizes, "meminfo", cases) == cases

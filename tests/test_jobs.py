@@ -93,7 +93,8 @@ def test_alerts_go_with_their_snapshots_unless_none_is_left(spark, store):
     import_history(store, history_of(spark, "threads_running", rows))
     check_alerts(store, Watch(StoredHistory.open(store), frame(spark, FACTS, []), RULES[:1]))
     retention.purge(store, at(3 * DAY), days=1)
-    assert listed(store.read(tables.ALERT_LOG), "source id") == [("dead", 1), ("live", 2), ("live", 3)]
+    log = listed(store.read(tables.ALERT_LOG), "source id")
+    assert log == [("dead", 1), ("live", 2), ("live", 3)]
     assert listed(stored_pending(store), "source start_ts notified_ts") == [("live", DAY, DAY)]
 
 
@@ -146,7 +147,7 @@ def polled(spark, folder, running: dict[float, str]) -> Inputs:
     lines = [
         ("db", time, number, "status", name, value)
         for time, threads in running.items()
-        for number, (name, value) in enumerate([("Questions", str(time)), ("Threads_running", threads)])
+        for number, name, value in [(0, "Questions", str(time)), (1, "Threads_running", threads)]
     ]
     path = write_inputs(
         folder,

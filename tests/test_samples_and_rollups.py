@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import kpis, reshape, rollups, timeline
+from fleetpulse.operators import kpis, periods, reshape, rollups, timeline
 from fleetpulse.operators.samples import paired_by_id_step, with_diffs, with_rates
 from tests.building import (
     DAY,
@@ -138,14 +138,18 @@ def test_pairing_crosses_days_and_silences(spark, partitions):
 def test_a_busy_source_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    snapshots = session.range(60_000).selectExpr("'hub' AS source", "timestamp_seconds(id * 60) AS ts")
+    snapshots = session.range(60_000).selectExpr(
+        "'hub' AS source", "timestamp_seconds(id * 60) AS ts"
+    )
     sizes = timeline.with_previous(snapshots, []).groupBy(F.spark_partition_id()).count()
     counts = [count for _, count in sizes.collect()]
     assert sum(counts) == 59_999
     assert max(counts) < 20_000
 
 
-def test_touched_hours_are_those_of_arrivals_and_their_successors(spark):
+@pytest.mark.parametrize("limit", [0, periods.MAX_BROADCAST_PERIODS], ids=["shuffled", "broadcast"])
+def test_touched_hours_are_those_of_arrivals_and_their_successors(spark, monkeypatch, limit):
+    monkeypatch.setattr(periods, "MAX_BROADCAST_PERIODS", limit)
     rows = random_snapshots(seed=3)
     arrived = random.Random(3).sample(rows, 25)
     history = history_of(spark, RANDOM_METRICS, rows)
@@ -153,7 +157,7 @@ def test_touched_hours_are_those_of_arrivals_and_their_successors(spark):
     changed = arrived + [row for before, row in neighbours(rows) if before in arrived]
     touched = {(row[0], row[1] // HOUR * HOUR) for row in changed}
     assert listed(hours, "source ts") == sorted(touched)
-    assert listed(history.samples_in(hours, HOUR), "source ts prev_ts") == [
+    assert listed(history.samples_in(periods.Periods.of(hours, HOUR)), "source ts prev_ts") == [
         (row[0], row[1], before[1])
         for before, row in neighbours(rows)
         if (row[0], row[1] // HOUR * HOUR) in touched
@@ -176,14 +180,17 @@ def test_sample_counts_leave_out_each_first_snapshot(spark):
 def test_positions_go_on_across_days(spark):
     times = [("a", 3 * DAY), ("a", 5), ("a", 9), ("b", 1)]
     bases = frame(spark, "source string, base bigint", [("a", 40)])
-    numbered = timeline.with_position(frame(spark, "source string, ts timestamp", times), "n", bases)
+    numbered = timeline.with_position(
+        frame(spark, "source string, ts timestamp", times), "n", bases
+    )
     assert listed(numbered) == [("a", 5, 41), ("a", 9, 42), ("a", 3 * DAY, 43), ("b", 1, 1)]
 
 
 def test_catch_up_is_estimated_only_while_the_lag_falls(spark):
     lags = [810, 600, 600, 0]
     rows = [("db", 300 * number, number, lag) for number, lag in enumerate(lags)]
-    report = history_of(spark, "seconds_behind_master", rows).report(kpis.REPLICA_CATCHUP, ["sample"])
+    history = history_of(spark, "seconds_behind_master", rows)
+    report = history.report(kpis.REPLICA_CATCHUP, ["sample"])
     columns = "id seconds_behind_master_psec estimated_slave_catchup_seconds"
     assert listed(report, columns) == [(1, -0.7, 857), (2, 0.0, None), (3, -2.0, 0)]
 

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from fleetpulse.sources.store import ConcurrentCommitError
-from fleetpulse.sources.tables import Table
+from fleetpulse.sources.tables import Split, Table
 from tests.building import DAY, HOUR, at, frame, listed
 
 COLUMNS = "source string, ts timestamp, value bigint"
 READINGS = Table("readings", ("source", "ts"))
-PAGES = Table("pages", ("source",), timed=False)
+PAGES = Table("pages", ("source",), split=Split.SOURCE)
 
 THREE_DAYS = [("db", time, 1) for time in (0, DAY, DAY + HOUR, 2 * DAY)]
 
@@ -59,7 +59,8 @@ def test_a_range_read_opens_only_its_periods(filled):
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, filled):
     untouched = set(filled.read(READINGS, end=at(DAY)).inputFiles())
     filled.upsert(READINGS, frame(spark, COLUMNS, [("db", DAY, 5), ("new", DAY, 6)]))
-    assert listed(filled.read(READINGS), "source value") == [*[("db", 1)] * 3, ("db", 5), ("new", 6)]
+    values = listed(filled.read(READINGS), "source value")
+    assert values == [*[("db", 1)] * 3, ("db", 5), ("new", 6)]
     assert untouched < set(filled.read(READINGS).inputFiles())
 
 
