@@ -204,7 +204,7 @@ _OPTIONS = {
     "--inbox": _required("folder in which new Parquet files appear"),
     "--checkpoint": _required("folder in which the stream records its progress"),
     "--interval": {"help": "such as '1 minute'; without it, stop once the inbox is worked off"},
-    "statement": {"help": f"may use the views {', '.join(views.VIEWS)}"},
+    "statement": {"help": f"may use the views {', '.join(views.VIEW_NAMES)}"},
     "--save-as": {"help": "new folder for the whole result; without it, the first rows are shown"},
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.catalog import Catalog
 from fleetpulse.history import StoredHistory, keeps_rollups
 from fleetpulse.jobs.alerts import Watch, check_alerts, queue_digests
+from fleetpulse.jobs.compaction import compact
 from fleetpulse.jobs.deploy import deploy, is_deployed, wanted_catalog
 from fleetpulse.jobs.retention import DEFAULT_RETENTION_DAYS, purge, retention_bound
 from fleetpulse.jobs.rollups import refresh_rollups
@@ -23,17 +24,6 @@ from fleetpulse.sources import tables
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
 
-# A period is rewritten once this many cycles have each added a folder to it.
-MAX_WRITES_PER_PERIOD = 24
-
-_APPENDED_EVERY_CYCLE = (
-    tables.SNAPSHOTS,
-    tables.ALERT_LOG,
-    tables.NOTICE_OUTBOX,
-    tables.REJECTED_READINGS,
-    tables.REJECTED_RESULTS,
-)
-
 
 @dataclass(frozen=True)
 class CollectOptions:
@@ -100,8 +90,7 @@ def collect(
             queue_digests(store, check.notices, watch.rules, sessions, ok_checks)
 
     purge(store, now, options.retention_days)
-    for table in _APPENDED_EVERY_CYCLE:
-        store.compact(table, MAX_WRITES_PER_PERIOD)
+    compact(store)
     return Cycle(index_before, added.rows, firings)
 
 

@@ -15,10 +15,18 @@ DEFAULT_RETENTION_DAYS = 182
 _AGEING_WITH_SNAPSHOTS = (
     tables.SAMPLES,
     tables.DUMP_LINES,
+    tables.DUMPED_SNAPSHOTS,
     tables.REJECTED_READINGS,
     tables.REJECTED_RESULTS,
 )
 
+# State that nothing can continue once the snapshot at this time is gone.
+_ENDING_WITH_SNAPSHOTS = {
+    tables.PENDING_ALERTS: "end_ts",
+    tables.SPELLS: "last_ts",
+    tables.SILENCES: "last_seen",
+}
+
 
 def retention_bound(now: datetime, days: int) -> datetime:
     """The oldest time that is kept."""
@@ -38,11 +46,10 @@ def purge(store: Store, now: datetime, days: int = DEFAULT_RETENTION_DAYS) -> No
     store.properties[PURGED_BEFORE] = epoch_micros(bound)
     reindex(store, shrunk)
     purge_alerts(store, store.read(tables.DAY_INDEX))
-
-    # An alert whose last sample is gone can never be continued or resolved.
-    pending, is_live = store.read(tables.PENDING_ALERTS), F.expr(f"end_ts >= {instant(bound)}")
-    if not pending.where(~is_live).isEmpty():
-        store.replace(tables.PENDING_ALERTS, pending.where(is_live))
+    for table, last_time in _ENDING_WITH_SNAPSHOTS.items():
+        is_live = F.expr(f"{last_time} >= {instant(bound)}")
+        if store.has(table) and not store.read(table).where(~is_live).isEmpty():
+            store.replace(table, store.read(table).where(is_live))
 
 
 def purge_alerts(store: Store, index: DataFrame) -> None:

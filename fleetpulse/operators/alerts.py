@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from fleetpulse.config import Rule, lookup_table
 from fleetpulse.functions.text import ordered_list
 from fleetpulse.functions.times import MINUTE, plus_seconds, seconds_between, utc_text
-from fleetpulse.operators.rules import enabled
-from fleetpulse.operators.statistics import exact_median
 from fleetpulse.operators.timeline import with_day
 
 # Polls are not punctual: one that comes this much early still completes its minute.
@@ -267,34 +265,3 @@ def digests(
 
 def _joined_ids(items: Column) -> Column:
     return F.array_join(items["rule_id"].cast("array<string>"), ",")
-
-
-def rule_stats(episodes: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Per enabled rule: how often it fired and told people, and how long it took to clear.
-
-    `episodes` is read twice and should be materialized.
-    """
-    timed = episodes.withColumn("seconds", F.expr(seconds_between("start_ts", "resolved_ts")))
-    counts = {
-        "sources": F.count_distinct("source"),
-        "episodes": F.count("*"),
-        "raised": F.count_if("in_error"),
-        "still_open": F.count_if(F.isnull("resolved_ts")),
-        "notices": F.sum("times_told") + F.expr("count_if(in_error AND resolved_ts IS NOT NULL)"),
-    }
-    totals = timed.groupBy("rule_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.avg("seconds").alias("mean_seconds"),
-    )
-    return (
-        rule_table(episodes.sparkSession, enabled(rules))
-        .select("rule_id")
-        .unionByName(totals, allowMissingColumns=True)
-        .unionByName(exact_median(timed, "rule_id", "seconds"), allowMissingColumns=True)
-        .groupBy("rule_id")
-        .agg(
-            *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts),
-            F.max("mean_seconds").alias("mean_seconds"),
-            F.max("median").alias("median_seconds"),
-        )
-    )

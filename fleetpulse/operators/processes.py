@@ -84,18 +84,18 @@ def statement_shape(statement: Column) -> Column:
     return F.regexp_replace(single_spaced, r"\?(?:, \?)++", "?")
 
 
+def running_statements(processes: DataFrame) -> DataFrame:
+    """The `shape` of each session's running statement, once per capture."""
+    running = processes.where("command = 'Query' AND info IS NOT NULL")
+    return running.select(*SESSION, statement_shape(F.col("info")).alias("shape")).distinct()
+
+
 def frequent_statements(processes: DataFrame, min_percent: float = 1) -> DataFrame:
     """The statement shapes that make up at least `min_percent` of all statements seen running.
 
     Counts are exact: Spark adds them up within each task, so a dominant shape costs nothing extra.
     """
-    counts = (
-        processes.where("command = 'Query' AND info IS NOT NULL")
-        .select(*SESSION, statement_shape(F.col("info")).alias("shape"))
-        .distinct()
-        .groupBy("shape")
-        .agg(F.count("*").alias("sightings"))
-    )
+    counts = running_statements(processes).groupBy("shape").agg(F.count("*").alias("sightings"))
     return counts.withColumn("total", counts.agg(F.sum("sightings")).scalar()).where(
         F.col("sightings") * 100 >= F.col("total") * min_percent
     )

@@ -13,6 +13,10 @@ from fleetpulse.operators.timeline import previous, with_day
 RATE_PLACES = 2
 RATE_UNIT = 10**RATE_PLACES
 
+# The distance between a server's ids: its own setting, and at least 1.
+ID_STEP_SETTING = "auto_increment_increment"
+ID_STEP = f"greatest({ID_STEP_SETTING}, 1L)"
+
 
 def diff_of(metric: str) -> str:
     return quoted(f"{metric}_diff")
@@ -49,16 +53,15 @@ def with_rates(rows: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return rows.selectExpr("*", *rates)
 
 
-def paired_by_id_step(
-    snapshots: DataFrame, columns: Iterable[str], step_column: str = "auto_increment_increment"
-) -> DataFrame:
+def paired_by_id_step(snapshots: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Pair each snapshot with the one whose id is exactly one step lower.
 
-    The strict alternative to `with_previous`: a gap in the ids gives no pair. The step is the
-    snapshot's own setting, at least 1. Adds `step` and `prev_id` as well.
+    The strict alternative to `with_previous`: a gap in the ids gives no pair. Adds `step` and
+    `prev_id` as well.
     """
-    step = f"greatest({quoted(step_column)}, 1L)"
-    current = snapshots.selectExpr("*", f"{step} AS step", f"try_subtract(id, {step}) AS prev_id")
+    current = snapshots.selectExpr(
+        "*", f"{ID_STEP} AS step", f"try_subtract(id, {ID_STEP}) AS prev_id"
+    )
     partners = snapshots.selectExpr(
         "source", *(f"{quoted(name)} AS {previous(name)}" for name in ("id", "ts", *columns))
     )

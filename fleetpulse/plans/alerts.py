@@ -10,12 +10,11 @@ from fleetpulse.functions.times import instant
 from fleetpulse.history import sample_report
 from fleetpulse.jobs import alerts as checks
 from fleetpulse.jobs.publish import publish_boards
-from fleetpulse.operators import alerts, processes, rules
+from fleetpulse.operators import alerts, backtests, processes, rules
 from fleetpulse.operators.incidents import incidents
 from fleetpulse.operators.replication import current_masters
 from fleetpulse.plans.common import filtered, open_store, reported_history, writing
 from fleetpulse.plans.defaults import LAST_RUN
-from fleetpulse.session import materialized
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.tables import ALERT_LOG, NOTICE_OUTBOX, PENDING_ALERTS
 
@@ -110,7 +109,19 @@ def check_alerts(spark: SparkSession, data_dir: str, last_run: datetime = LAST_R
 def alert_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A back-test of the rules: how noisy each is, and how long its alerts take to clear."""
     watch = read_watch(spark, data_dir)
-    return alerts.rule_stats(materialized(alerts.episodes(watch.firings())), watch.rules)
+    return backtests.rule_stats(alerts.episodes(watch.firings()), watch.rules)
+
+
+def alert_delay_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each rule would have raised with other delays, to quieten the noisy ones."""
+    watch = read_watch(spark, data_dir)
+    return backtests.delay_trials(alerts.episodes(watch.firings()), watch.rules)
+
+
+def alert_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement shapes that run while each rule fires, and how much more than usual."""
+    statements = processes.running_statements(Inputs(spark, data_dir).table("process_lists"))
+    return backtests.suspect_statements(read_watch(spark, data_dir).verdicts(), statements)
 
 
 def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:

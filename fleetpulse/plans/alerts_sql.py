@@ -3,7 +3,8 @@
 Conditions are data, so each script first turns the rule table into query text and then runs it.
 """
 
-from fleetpulse.plans.common_sql import BLANKS, later_by, seconds
+from fleetpulse.operators.backtests import TRIAL_DELAY_MINUTES
+from fleetpulse.plans.common_sql import BLANKS, ascii_lower, later_by, seconds
 from fleetpulse.plans.kpis_sql import KPI_NAMES, report
 
 _SQL_WORDS = "and or not is null between nullif coalesce in true false abs".split()
@@ -67,6 +68,30 @@ PROCESS_SUMMARY_SQL = """
     GROUP BY source, ts
 """
 
+RUNNING_STATEMENTS_SQL = rf"""
+    SELECT source, ts,
+           {ascii_lower("info")}
+               .regexp_replace($$'[^']*'$$, '?', 'g')
+               .regexp_replace('[0-9]+', '?', 'g')
+               .regexp_replace('[\s\v]+', ' ', 'g')
+               .regexp_replace('^ | $', '', 'g')
+               .regexp_replace('\?(, \?)+', '?', 'g') AS shape
+    FROM (SELECT DISTINCT * FROM process_lists WHERE command = 'Query' AND info IS NOT NULL)
+"""
+
+SUSPECT_STATEMENTS_SQL = f"""
+    {judging()}
+    WITH running AS ({RUNNING_STATEMENTS_SQL}), overall AS (
+        SELECT shape, count(*) / sum(count(*)) OVER () AS overall_share FROM running GROUP BY shape
+    ), while_firing AS (
+        SELECT rule_id, shape, count(*) AS sightings,
+               count(*) / sum(count(*)) OVER (PARTITION BY rule_id) AS share
+        FROM running JOIN judged USING (source, ts) WHERE firing GROUP BY rule_id, shape
+    )
+    SELECT rule_id, shape, sightings, share, share / overall_share AS lift
+    FROM while_firing JOIN overall USING (shape)
+"""
+
 CURRENT_MASTERS_SQL = """
     SELECT DISTINCT source, master_host, seconds_behind_master AS lag
     FROM replication_dumps WHERE side = 'replica' AND master_host <> ''
@@ -153,6 +178,19 @@ CHECK_TOTALS_SQL = f"""
     GROUP BY ALL
 """
 
+DELAY_TRIALS_SQL = f"""
+    {_WITH_EPISODES}
+    SELECT rule_id, tried AS delay_minutes, tried = own AS is_current,
+           count(*) FILTER (elapsed_minutes >= tried) AS raised,
+           count(DISTINCT source) FILTER (elapsed_minutes >= tried) AS sources
+    FROM (
+        SELECT DISTINCT rule_id, delay_minutes AS own,
+               unnest([delay_minutes] || {list(TRIAL_DELAY_MINUTES)}) AS tried
+        FROM alert_rules WHERE enabled
+    ) LEFT JOIN episodes USING (rule_id)
+    GROUP BY rule_id, tried, own
+"""
+
 RULE_STATS_SQL = f"""
     {_WITH_EPISODES}
     SELECT r.rule_id, count(DISTINCT source) AS sources, count(start_ts) AS episodes,

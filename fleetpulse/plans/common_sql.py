@@ -6,6 +6,7 @@ rounded. It shares no expression with the Spark code, so each checks the other.
 
 from collections.abc import Iterable
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from fleetpulse.catalog import GAUGE, MYSQL_KINDS, SETTING
 
@@ -17,6 +18,10 @@ def each(template: str, names: Iterable[str]) -> str:
     return ", ".join(template.format(name) for name in names)
 
 
+def ascii_lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def moment(time: datetime) -> str:
     return f"TIMESTAMPTZ '{time.isoformat()}'"
 

@@ -4,7 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import clusters, fleet, forecasts, processes, replication, settings
+from fleetpulse.operators import (
+    clusters,
+    coverage,
+    fleet,
+    forecasts,
+    processes,
+    replication,
+    settings,
+)
 from fleetpulse.operators.samples import with_rates
 from fleetpulse.operators.timeline import with_previous
 from fleetpulse.plans.common import read_history
@@ -49,6 +57,17 @@ def restart_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.restarts(read_history(spark, data_dir).snapshots)
 
 
+def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's gaps, lost writes and late loads per day, to tell how far to trust its data."""
+    return coverage.collection_health(read_history(spark, data_dir).snapshots)
+
+
+def metric_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics that a server has stopped reporting although it is still polled."""
+    history = read_history(spark, data_dir)
+    return coverage.metric_dropouts(history.snapshots, history.catalog.metrics)
+
+
 def fleet_top_servers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each day's busiest servers and their share of the fleet's statements."""
     return fleet.top_servers(_statement_rates(spark, data_dir, "day"), places)

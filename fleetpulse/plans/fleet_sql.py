@@ -1,8 +1,10 @@
 """The results of `fleet`, in DuckDB SQL. For estimates it gives the exact figures."""
 
 from fleetpulse.catalog import SETTING
-from fleetpulse.plans.alerts_sql import CURRENT_MASTERS_SQL
+from fleetpulse.plans.alerts_sql import CURRENT_MASTERS_SQL, RUNNING_STATEMENTS_SQL
 from fleetpulse.plans.common_sql import (
+    ascii_lower,
+    bucket,
     each,
     hundredths_per_second,
     later_by,
@@ -102,28 +104,38 @@ REPLICATION_CHAINS_SQL = f"""
     FROM links LEFT JOIN (FROM walk WHERE host NOT IN (SELECT source FROM links)) USING (source)
 """
 
-_ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
 EXACT_CLIENTS_SQL = f"""
     SELECT source, period, count(*) AS sightings, count(DISTINCT client) AS clients
     FROM (
         SELECT source, unnest([timezone('UTC', ts)::DATE::VARCHAR, 'all']) AS period,
-               {_ASCII_LOWER.format("split_part(client_host, ':', 1)")} AS client
+               {ascii_lower("split_part(client_host, ':', 1)")} AS client
         FROM (SELECT DISTINCT * FROM process_lists)
     )
     WHERE client <> '' GROUP BY ALL
 """
 
-FREQUENT_STATEMENTS_SQL = rf"""
-    SELECT {_ASCII_LOWER.format("info")}
-               .regexp_replace('''[^'']*''', '?', 'g')
-               .regexp_replace('[0-9]+', '?', 'g')
-               .regexp_replace('[\s\v]+', ' ', 'g')
-               .regexp_replace('^ | $', '', 'g')
-               .regexp_replace('\?(, \?)+', '?', 'g') AS shape,
-           count(*) AS sightings, (sum(count(*)) OVER ())::BIGINT AS total
-    FROM (SELECT DISTINCT * FROM process_lists WHERE command = 'Query' AND info IS NOT NULL)
-    GROUP BY shape QUALIFY 100 * sightings >= total
+FREQUENT_STATEMENTS_SQL = f"""
+    SELECT shape, count(*) AS sightings, (sum(count(*)) OVER ())::BIGINT AS total
+    FROM ({RUNNING_STATEMENTS_SQL}) GROUP BY shape QUALIFY 100 * sightings >= total
+"""
+
+COLLECTION_HEALTH_SQL = f"""
+    SELECT source, day AS ts, count(*) AS samples, max(gap) AS longest_gap_seconds,
+           count(*) FILTER (id_step <> greatest(auto_increment_increment, 1)) AS id_breaks,
+           count(*) FILTER (delay > 3600) AS late_loads, max(delay) AS longest_delay_seconds
+    FROM (
+        SELECT source, {bucket("ts", 86400)} AS day, {seconds("lag(ts) OVER w", "ts")} AS gap,
+               id - lag(id) OVER w AS id_step, auto_increment_increment,
+               {seconds("ts", "loaded_at")} AS delay
+        FROM snapshots WINDOW w AS (PARTITION BY source ORDER BY ts)
+    )
+    WHERE gap IS NOT NULL GROUP BY source, day
+"""
+
+METRIC_DROPOUTS_SQL = f"""
+    SELECT source, metric, max(ts) FILTER (value IS NOT NULL) AS last_seen,
+           {seconds("last_seen", "max(ts)")} AS missing_seconds
+    FROM {long_values()} GROUP BY source, metric HAVING missing_seconds > 3600
 """
 
 DISK_FORECAST_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetpulse.jobs.compaction import compact
 from fleetpulse.sources.store import Store
 
 Step = Callable[[Store, DataFrame], object]
@@ -33,6 +34,7 @@ def follow(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         current = store.reopened()
         step(current, batch)
+        compact(current)
         current.commit()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

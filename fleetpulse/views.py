@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetpulse.history import History
-from fleetpulse.operators import series, settings
-from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS
+from fleetpulse.history import History, StoredHistory
+from fleetpulse.operators import reshape, series, settings
+from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, mean_rates
 from fleetpulse.operators.samples import with_rates
 from fleetpulse.operators.text_report import REPORTED_KPIS, text_report
 from fleetpulse.operators.timeline import with_previous
+from fleetpulse.sources import tables
 
 
 def _samples(history: History) -> DataFrame:
@@ -22,6 +23,14 @@ def _rollup(history: History, grain: str) -> DataFrame:
     return with_rates(history.rollups([grain]), history.catalog.differenced)
 
 
+def _mean_rates(history: History, grain: str) -> DataFrame:
+    return mean_rates(history.rates(), history.catalog.differenced, [grain])
+
+
+def _long(history: History, grain: str) -> DataFrame:
+    return reshape.to_long(history.rollups([grain]), history.catalog)
+
+
 def _report(history: History, grain: str) -> DataFrame:
     return history.report(history.kpis, [grain])
 
@@ -52,6 +61,8 @@ VIEWS: dict[str, Callable[[History], DataFrame]] = {
     "servers": lambda history: history.latest_marks(),
     "samples": _samples,
     **{f"rollup_{grain}": partial(_rollup, grain=grain) for grain in ROLLUP_GRAINS},
+    **{f"mean_rates_{grain}": partial(_mean_rates, grain=grain) for grain in ROLLUP_GRAINS},
+    **{f"long_{grain}": partial(_long, grain=grain) for grain in ROLLUP_GRAINS},
     **{f"report_{grain}": partial(_report, grain=grain) for grain in GRAINS},
     **{f"recent_{grain}": partial(_recent, grain=grain) for grain in GRAINS},
     **{f"grid_{grain}": partial(_grid, grain=grain) for grain in GRAINS},
@@ -60,14 +71,32 @@ VIEWS: dict[str, Callable[[History], DataFrame]] = {
     "setting_changes": _setting_changes,
 }
 
+# Tables that can be queried by name too, if the history is in a store.
+STORED_VIEWS = {
+    table.name: table
+    for table in (
+        tables.ALERT_LOG,
+        tables.PENDING_ALERTS,
+        tables.NOTICE_OUTBOX,
+        tables.SILENCES,
+        tables.REJECTED_READINGS,
+        tables.REJECTED_RESULTS,
+    )
+}
+
+VIEW_NAMES = (*VIEWS, *STORED_VIEWS)
+
 
-def register_views(history: History, names: Iterable[str] = tuple(VIEWS)) -> None:
-    """Make these `VIEWS` temporary views of the history's session."""
+def register_views(history: History, names: Iterable[str] = VIEW_NAMES) -> None:
+    """Make those of `names` that this history has temporary views of its session."""
     for name in names:
-        VIEWS[name](history).createOrReplaceTempView(name)
+        if name in VIEWS:
+            VIEWS[name](history).createOrReplaceTempView(name)
+        elif name in STORED_VIEWS and isinstance(history, StoredHistory):
+            history.store.read(STORED_VIEWS[name]).createOrReplaceTempView(name)
 
 
 def query(history: History, statement: str) -> DataFrame:
     """Run a SQL statement over the views. Only those that it mentions are set up."""
-    register_views(history, set(re.findall(r"\w+", statement.lower())) & set(VIEWS))
+    register_views(history, set(re.findall(r"\w+", statement.lower())))
     return history.snapshots.sparkSession.sql(statement)

@@ -82,6 +82,8 @@ SQL_CASES = {
     alerts.pending_alerts: alerts_sql.BOARD_SQL,
     alerts.check_alerts: alerts_sql.CHECK_TOTALS_SQL,
     alerts.alert_rule_stats: alerts_sql.RULE_STATS_SQL,
+    alerts.alert_delay_trials: alerts_sql.DELAY_TRIALS_SQL,
+    alerts.alert_suspects: alerts_sql.SUSPECT_STATEMENTS_SQL,
     alerts.incident_groups: alerts_sql.INCIDENTS_SQL,
     alerts.process_summary: alerts_sql.PROCESS_SUMMARY_SQL,
     maintenance.read_snapshots: maintenance_sql.SNAPSHOT_RANGE_SQL,
@@ -104,6 +106,8 @@ SQL_CASES = {
     fleet.setting_change_impact: fleet_sql.CHANGE_IMPACT_SQL,
     fleet.config_drift: fleet_sql.CONFIG_DRIFT_SQL,
     fleet.restart_log: fleet_sql.RESTARTS_SQL,
+    fleet.collection_health: fleet_sql.COLLECTION_HEALTH_SQL,
+    fleet.metric_dropouts: fleet_sql.METRIC_DROPOUTS_SQL,
     fleet.fleet_top_servers: fleet_sql.TOP_SERVERS_SQL,
     fleet.weekly_anomalies: fleet_sql.WEEKLY_ANOMALIES_SQL,
     fleet.replication_chains: fleet_sql.REPLICATION_CHAINS_SQL,
