@@ -29,15 +29,17 @@ def checked_results(results: DataFrame, queries: Iterable[CustomQuery]) -> DataF
         .otherwise("ok")
     )
     accepted = F.col("outcome") == "ok"
+    result = F.struct(
+        "outcome",
+        F.when(accepted, value).alias("custom_value"),
+        F.when(accepted, F.col("elapsed_ms")).alias("custom_time"),
+    )
     return (
         results.where(F.col("custom_id").isin(enabled))
         .withColumn("outcome", outcome)
-        .select(
-            *("source", "ts", "custom_id", "outcome"),
-            F.when(accepted, value).alias("custom_value"),
-            F.when(accepted, F.col("elapsed_ms")).alias("custom_time"),
-        )
-        .distinct()
+        .groupBy("ts", "source", "custom_id")
+        .agg(F.max(result).alias("result"))
+        .select("source", "ts", "custom_id", "result.*")
     )
 
 

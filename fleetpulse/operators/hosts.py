@@ -4,6 +4,11 @@ Captures are parsed before repeats are removed, so only numbers are shuffled and
 A capture that cannot be read keeps its row, with nulls.
 """
 
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,73 +41,96 @@ _ANY_LINE = rf"(?dm)^{_GAP}*+"
 _NEXT_NUMBER = rf"{_GAP}++(\d{{1,18}})(?!\S)"
 
 
-def _captured(captures: DataFrame, file_name: str) -> DataFrame:
-    return captures.where(F.col("file_name") == file_name)
-
+@dataclass(frozen=True, eq=False)
+class _Parser:
+    """The `metrics` of one kind of file, and the `helpers` that they refer to as columns."""
 
-def _per_poll(parsed: DataFrame, metrics: dict[str, Column]) -> DataFrame:
-    columns = (value.alias(name) for name, value in metrics.items())
-    return parsed.select("source", "ts", *columns).distinct()
+    metrics: dict[str, Column]
+    helpers: dict[str, Column] = field(default_factory=dict)
 
 
-def _with_fields(captures: DataFrame, line: str) -> DataFrame:
-    """Add the `names` and `values` of the lines that match, the last line first."""
-    return captures.withColumns(
-        {
-            column: F.reverse(F.regexp_extract_all("content", F.lit(line), group))
-            for group, column in enumerate(("names", "values"), start=1)
-        }
-    )
+def _matches(line: str, group: int) -> Column:
+    """One group of every line that matches, the last line first."""
+    return F.reverse(F.regexp_extract_all("content", F.lit(line), group))
 
 
-def _field(name: str) -> Column:
-    return whole_number(F.get("values", (F.array_position("names", name) - 1).cast("int")))
+def _field(name: str, names: str, values: str) -> Column:
+    return whole_number(F.expr(f"get({values}, int(array_position({names}, '{name}')) - 1)"))
 
 
-def cpu_ticks(captures: DataFrame) -> DataFrame:
-    """The ticks on the first line of `/proc/stat` and the number of cores: all five, or none."""
+def _stat() -> _Parser:
     totals = rf"{_FIRST_LINE}\S++{_NEXT_NUMBER * len(CPU_TICKS)}"
     metrics = {
-        name: F.regexp_extract("content", totals, group).try_cast("bigint")
+        name: F.regexp_extract("totals", totals, group).try_cast("bigint")
         for group, name in enumerate(CPU_TICKS, start=1)
     }
     cores = F.regexp_count("content", F.lit(r"(?dm)^cpu\d++(?=\s)")).cast("bigint")
-    metrics["os_total_cpu_cores"] = F.when(F.col("content").rlike(totals), cores)
-    return _per_poll(_captured(captures, "stat"), metrics)
+    metrics["os_total_cpu_cores"] = F.when(F.col("totals") != "", cores)
+    return _Parser(metrics, {"totals": F.regexp_extract("content", totals, 0)})
 
 
-def load_average(captures: DataFrame) -> DataFrame:
-    """The one-minute load of `/proc/loadavg` in thousandths, taken from its digits."""
+def _loadavg() -> _Parser:
     load = rf"{_FIRST_LINE}(\d{{1,15}})(?:\.(\d*+))?(?!\S)"
     whole = F.regexp_extract("content", load, 1).try_cast("bigint")
     thousandths = F.rpad(F.regexp_extract("content", load, 2), 3, "0").cast("bigint")
-    return _per_poll(
-        _captured(captures, "loadavg"), {"os_loadavg_millis": whole * 1000 + thousandths}
+    return _Parser({"os_loadavg_millis": whole * 1000 + thousandths})
+
+
+def _meminfo() -> _Parser:
+    line = rf"{_ANY_LINE}(\S++){_NEXT_NUMBER}"
+    names = F.transform(_matches(line, 1), lambda name: F.lower(F.replace(name, F.lit(":"))))
+    return _Parser(
+        {metric: _field(name, "size_names", "sizes") for name, metric in MEMORY_FIELDS.items()},
+        {"size_names": names, "sizes": _matches(line, 2)},
     )
 
 
+def _vmstat() -> _Parser:
+    line = rf"{_ANY_LINE}({'|'.join(PAGING_FIELDS)})(?!\S){_GAP}*+(\S*+)"
+    counts = [_field(name, "count_names", "counts") for name in PAGING_FIELDS]
+    complete = reduce(operator.and_, map(F.isnotnull, counts))
+    return _Parser(
+        {metric: F.when(complete, count) for metric, count in zip(PAGING_FIELDS.values(), counts)},
+        {"count_names": _matches(line, 1), "counts": _matches(line, 2)},
+    )
+
+
+_PARSERS = {"stat": _stat, "loadavg": _loadavg, "meminfo": _meminfo, "vmstat": _vmstat}
+
+
+def machine_metrics(captures: DataFrame, files: Sequence[str] = tuple(_PARSERS)) -> DataFrame:
+    """One row per poll that captured any of these files, with their metrics, from a single scan."""
+    helpers, metrics = {}, {}
+    for file in files:
+        parser, is_file = _PARSERS[file](), F.col("file_name") == file
+        helpers |= {name: F.when(is_file, value) for name, value in parser.helpers.items()}
+        metrics |= {name: F.when(is_file, value) for name, value in parser.metrics.items()}
+    return (
+        captures.where(F.col("file_name").isin(*files))
+        .withColumns(helpers)
+        .groupBy("source", "ts")
+        .agg(*(F.max(value).alias(name) for name, value in metrics.items()))
+    )
+
+
+def cpu_ticks(captures: DataFrame) -> DataFrame:
+    """The ticks on the first line of `/proc/stat` and the number of cores: all five, or none."""
+    return machine_metrics(captures, ["stat"])
+
+
+def load_average(captures: DataFrame) -> DataFrame:
+    """The one-minute load of `/proc/loadavg` in thousandths, taken from its digits."""
+    return machine_metrics(captures, ["loadavg"])
+
+
 def memory_sizes(captures: DataFrame) -> DataFrame:
     """Memory and swap sizes from `/proc/meminfo`; the last valid line of a name counts."""
-    fields = _with_fields(_captured(captures, "meminfo"), rf"{_ANY_LINE}(\S++){_NEXT_NUMBER}")
-    names = F.transform("names", lambda name: F.lower(F.replace(name, F.lit(":"))))
-    return _per_poll(
-        fields.withColumn("names", names),
-        {metric: _field(name) for name, metric in MEMORY_FIELDS.items()},
-    )
+    return machine_metrics(captures, ["meminfo"])
 
 
 def paging_counters(captures: DataFrame) -> DataFrame:
     """Paging and swapping counters from `/proc/vmstat`: all four, or none."""
-    line = rf"{_ANY_LINE}({'|'.join(PAGING_FIELDS)})(?!\S){_GAP}*+(\S*+)"
-    parsed = _with_fields(_captured(captures, "vmstat"), line).withColumn(
-        "counters", F.array(*map(_field, PAGING_FIELDS))
-    )
-    complete = F.forall("counters", F.isnotnull)
-    metrics = {
-        metric: F.when(complete, F.col("counters")[position])
-        for position, metric in enumerate(PAGING_FIELDS.values())
-    }
-    return _per_poll(parsed, metrics)
+    return machine_metrics(captures, ["vmstat"])
 
 
 def disk_usage(mounts: DataFrame, dumps: DataFrame) -> DataFrame:

@@ -29,13 +29,7 @@ def host_readings(
     dumps: DataFrame, replication: DataFrame, captures: DataFrame, mounts: DataFrame
 ) -> DataFrame:
     """The replication, machine and disk metrics of all polls, as `name` and `reading`."""
-    pieces = [
-        replication_metrics(replication),
-        hosts.cpu_ticks(captures),
-        hosts.load_average(captures),
-        hosts.memory_sizes(captures),
-        hosts.paging_counters(captures),
-    ]
+    pieces = [replication_metrics(replication), hosts.machine_metrics(captures)]
     disks = hosts.disk_usage(mounts, dumps).selectExpr(
         *POLL,
         "'os_' || path_role || '_mountpoint_usage_percent' AS name",

@@ -157,7 +157,7 @@ BOARD_SQL = f"""
                 ELSE 'ok' END AS status,
            rule_id, error_level, trim(description, ' ') AS description, repetitive, start_ts,
            elapsed_minutes, notified_ts,
-           if(in_error, NULL, {later_by("start_ts", "60 * delay_minutes")}) AS eta
+           if(in_error, NULL, {later_by("start_ts", "60::BIGINT * delay_minutes")}) AS eta
     FROM (SELECT DISTINCT source FROM snapshots)
     LEFT JOIN (FROM episodes WHERE resolved_ts IS NULL) USING (source)
     LEFT JOIN alert_rules USING (rule_id)

@@ -81,7 +81,7 @@ _DERIVED = {
     "relay_log_max_size": (_RELAY_SIZE, 1),
     "relay_log_max_size_mb": (_RELAY_SIZE, _MIB),
     "estimated_slave_catchup_seconds": (
-        f"if({_LAG_RATE} < 0, 100 * seconds_behind_master // -{_LAG_RATE}, NULL)",
+        f"if({_LAG_RATE} < 0, floor(100 * seconds_behind_master / -{_LAG_RATE})::HUGEINT, NULL)",
         1,
     ),
     "os_cpu_utilization_percent": _tenths(_BUSY, f"{_BUSY} + os_cpu_idle_diff"),

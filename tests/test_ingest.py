@@ -107,6 +107,13 @@ def test_polls_are_assembled_from_their_own_pieces_only(spark):
     assert listed(rejects, "name raw_value reason") == [("questions", unlimited, "too_large")]
 
 
+def test_all_files_of_a_poll_give_one_row_even_if_deliveries_disagree(spark):
+    files = [("loadavg", "1.5"), ("loadavg", "2.5"), ("meminfo", "Active: 7"), ("vmstat", "3")]
+    captures = frame(spark, "os_captures", [("db", 0, *file) for file in files])
+    metrics = "os_cpu_user os_loadavg_millis os_mem_active_kb os_page_ins"
+    assert listed(hosts.machine_metrics(captures), metrics) == [(None, 2500, 7, None)]
+
+
 def test_cpu_ticks_are_read_whole_or_not_at_all(spark):
     nothing = (None,) * 5
     cases = {
