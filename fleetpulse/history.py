@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
 from fleetpulse.functions.text import quoted
-from fleetpulse.functions.times import DAY, HOUR, floor_to
+from fleetpulse.functions.times import DAY, HOUR
 from fleetpulse.operators import timeline
 from fleetpulse.operators.kpis import REPORT_KEY, Kpi, metrics_behind, report, report_kpis
 from fleetpulse.operators.periods import Periods, spanning, touched_periods

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import Rule
+from fleetpulse.functions.times import DAY, floor_to
 from fleetpulse.history import History, sample_report
 from fleetpulse.operators import alerts
 from fleetpulse.operators.kpis import Kpi
@@ -143,11 +144,13 @@ def recheck_alerts(store: Store, watch: Watch, arrived: DataFrame) -> None:
         .selectExpr("source", "rule_id", "coalesce(start_ts, ts) AS start_ts", "ts AS end_ts")
     )
     firings = materialized(alerts.firings(judged, watch.rules, open_before))
+    rejudged = days.rows.selectExpr("source AS _source", "ts AS _day", "since")
+    is_outdated = same_source & F.expr(f"{floor_to('ts', DAY)} = _day AND ts >= since")
     for table, rows in (
         (ALERT_LOG, firings.where("NOT carried")),
         (NOTICE_OUTBOX, alerts.notices(firings)),
     ):
-        store.delete_matching(table, periods, spans, same_source & F.expr("ts > _resume_ts"))
+        store.delete_matching(table, periods, rejudged, is_outdated)
         store.append(table, rows)
     for table, rows in (
         (PENDING_ALERTS, alerts.still_pending(firings)),

@@ -9,7 +9,6 @@ from fleetpulse.functions.text import quoted
 from fleetpulse.history import StoredHistory, keeps_rollups
 from fleetpulse.jobs.rollups import backfill_rollups
 from fleetpulse.jobs.snapshots import declare_snapshots, stored_catalog
-from fleetpulse.operators.readings import status_lines
 from fleetpulse.operators.schema import reported_metrics, upgraded_catalog, wanted_metrics
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
@@ -18,7 +17,7 @@ from fleetpulse.sources.tables import ROLLUPS, SNAPSHOTS
 
 def wanted_catalog(inputs: Inputs) -> Catalog:
     """The catalogued metrics, whatever else servers report, and the custom queries' columns."""
-    reported = reported_metrics(status_lines(inputs.table("variable_dumps")))
+    reported = reported_metrics(inputs.table("variable_dumps"))
     return wanted_metrics(inputs.catalog(), reported, inputs.custom_queries())
 
 

@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import epoch_micros, instant
+from fleetpulse.functions.times import DAY, epoch_micros, floor_to, instant
 from fleetpulse.jobs.snapshots import PURGED_BEFORE, reindex
+from fleetpulse.operators.timeline import period_index
+from fleetpulse.session import materialized
 from fleetpulse.sources import tables
 from fleetpulse.sources.store import Store
 
@@ -45,7 +47,8 @@ def purge(store: Store, now: datetime, days: int = DEFAULT_RETENTION_DAYS) -> No
         return
     store.properties[PURGED_BEFORE] = epoch_micros(bound)
     reindex(store, shrunk)
-    purge_alerts(store, store.read(tables.DAY_INDEX))
+    if store.has(tables.ALERT_LOG):
+        purge_alerts(store, store.read(tables.DAY_INDEX))
     for table, last_time in _ENDING_WITH_SNAPSHOTS.items():
         is_live = F.expr(f"{last_time} >= {instant(bound)}")
         if store.has(table) and not store.read(table).where(~is_live).isEmpty():
@@ -55,8 +58,15 @@ def purge(store: Store, now: datetime, days: int = DEFAULT_RETENTION_DAYS) -> No
 def purge_alerts(store: Store, index: DataFrame) -> None:
     """Delete the logged firings with an id below their source's smallest in the day `index`.
 
-    A source that has no snapshots left keeps its firings.
+    A source that has no snapshots left keeps its firings. The log is matched by source and day, so
+    a busy source's firings do not meet in one task.
     """
-    floors = index.groupBy(F.col("source").alias("_source")).agg(F.min("min_id").alias("_floor"))
-    is_older = F.expr("source = _source AND id < _floor")
-    store.delete_matching(tables.ALERT_LOG, store.parts(tables.ALERT_LOG), floors, is_older)
+    floors = index.groupBy("source").agg(F.min("min_id").alias("_floor"))
+    logged = period_index(store.read(tables.ALERT_LOG)).select("source", "ts", "min_id")
+    outdated = materialized(logged.join(floors, "source").where("min_id < _floor"))
+    store.delete_matching(
+        tables.ALERT_LOG,
+        store.periods_of(outdated),
+        outdated.selectExpr("source AS _source", "ts AS _day", "_floor"),
+        F.expr(f"source = _source AND {floor_to('ts', DAY)} = _day AND id < _floor"),
+    )

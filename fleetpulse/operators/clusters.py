@@ -5,6 +5,7 @@ grouping does not depend on partitioning, and a group that runs empty is seeded
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ logger = logging.getLogger(__name__)
 HOURS = range(24)
 
 _MAX_PASSES = 500
-_SETTLED = 1e-10
+
+# Once no centre moves further than this, no other centre is 0.001 nearer to a shape than its own.
+_SETTLED = 0.0004
 
 # Shapes within this squared distance differ only by rounding error and count as the same.
 _SAME_SHAPE = 1e-20
@@ -55,27 +58,32 @@ def workload_clusters(shapes: DataFrame, groups: int = 4) -> DataFrame:
     for _ in range(_MAX_PASSES):
         seeded = _seeded(shapes, centres, groups)
         centres = _recentred(shapes, seeded)
-        if len(centres) == len(seeded) and _largest_move(seeded, centres) <= _SETTLED:
+        moves = map(math.dist, seeded, centres)
+        if len(centres) == len(seeded) and max(moves, default=0) <= _SETTLED:
             break
     else:
         logger.warning("k-means has not settled after %d passes", _MAX_PASSES)
+        seeded = centres
     peaks = F.lit([centre.index(max(centre)) for centre in centres]).cast("array<int>")
-    return _assigned(shapes, centres).select(
+    return _assigned(shapes, seeded).select(
         *("source", "hours_seen", "cluster"),
-        F.sqrt("squared").alias("distance"),
+        F.expr(f"sqrt(get({_squared_distances(centres)}, cluster)) AS distance"),
         F.get(peaks, "cluster").alias("peak_hour"),
     )
 
 
-def _assigned(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the nearest centre as `cluster` and the `squared` distance to it."""
+def _squared_distances(centres: list[Centre]) -> str:
     listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    distances = f"""
+    return f"""
         transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> aggregate(
             zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, term) -> sum + term
         ))
     """
-    return shapes.selectExpr("*", f"{distances} AS distances").selectExpr(
+
+
+def _assigned(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the nearest centre as `cluster` and the `squared` distance to it."""
+    return shapes.selectExpr("*", f"{_squared_distances(centres)} AS distances").selectExpr(
         "*",
         "array_min(distances) AS squared",
         "int(array_position(distances, array_min(distances)) - 1) AS cluster",
@@ -104,7 +112,3 @@ def _recentred(shapes: DataFrame, centres: list[Centre]) -> list[Centre]:
     mean = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)}) AS centre")
     found = _assigned(shapes, centres).groupBy("cluster").agg(mean).collect()
     return [row.centre for row in sorted(found)]
-
-
-def _largest_move(before: list[Centre], after: list[Centre]) -> float:
-    return max((abs(a - b) for old, new in zip(before, after) for a, b in zip(old, new)), default=0)

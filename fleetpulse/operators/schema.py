@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fleetpulse.catalog import COUNTER, SNAPSHOT_COLUMNS, Catalog, custom_columns, custom_id_of
 from fleetpulse.config import CustomQuery, collect_config
 from fleetpulse.functions.text import quoted
+from fleetpulse.operators.readings import dump_lines
 
 logger = logging.getLogger(__name__)
 
@@ -35,11 +36,16 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def reported_metrics(status_lines: DataFrame) -> list[str]:
-    """The status names that servers report and that can be column names."""
-    names = status_lines.select("name").distinct().where(F.col("name").rlike(r"\A[a-z0-9_]+\z"))
-    found = {row.name for row in collect_config(names, "status variables", MAX_METRICS)}
-    return sorted(found - set(SNAPSHOT_COLUMNS))
+def reported_metrics(dumps: DataFrame) -> list[str]:
+    """The status names that servers report and that can be column names.
+
+    Spellings are made distinct first, so that only a few are cleaned instead of every line.
+    """
+    spellings = dumps.where("dump_kind = 'status'").dropDuplicates(["dump_kind", "variable_name"])
+    usable = F.when(F.col("name").rlike(r"\A[a-z0-9_]+\z"), F.col("name"))
+    names = dump_lines(spellings).select(usable).distinct()
+    found = {name for (name,) in collect_config(names, "status variables", MAX_METRICS)}
+    return sorted(found - {None, *SNAPSHOT_COLUMNS})
 
 
 def wanted_metrics(

@@ -1,6 +1,7 @@
 """Spark session settings, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(
     name: str = "fleetpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,13 +47,17 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a `with` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    """Change a session setting for the length of a `with` block.
+
+    Threads take turns, as one could otherwise restore the value that another has just set.
+    """
+    with _SETTING_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Estimates and models: within their error bounds of the exact answer, or good on held-out data."""
 
+import math
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from fleetpulse.operators import clusters, forecasts, processes
+from fleetpulse.operators.fleet import daily_percentiles
 from fleetpulse.plans import fleet, fleet_sql, kpis_sql
 from tests.building import DAY, HOUR, at, frame, history_of, listed
 from tests.comparing import run_sql
@@ -34,6 +36,30 @@ def test_percentiles_are_values_at_nearly_the_right_rank(spark, large_dir):
             assert np.abs(positions - share * len(values)).min() <= 0.005 * len(values) + 1
 
 
+def test_percentiles_skip_nulls_and_days_without_values(spark):
+    values = [(0, 999), *((time, time % 5) for time in range(1, 101)), (200, None)]
+    values += [(DAY, -7), (2 * DAY, None)]
+    history = history_of(spark, "threads_running", [("db", time, 1, n) for time, n in values])
+    found = daily_percentiles(history.samples(), ["threads_running"])
+    assert listed(found, "ts n p50 p95 p99 max_value") == [
+        (0, 100, 2, 4, 4, 4),
+        (DAY, 1, -7, -7, -7, -7),
+    ]
+
+
+def test_clients_are_hosts_without_port_or_case(spark):
+    # The host names are made up for the test.
+    hosts = ["web-1:80", "WEB-1:81", "web-1", " web-1", "Ü", "ü", ":80", "", None]
+    rows = [("db", 0, number, host) for number, host in enumerate(hosts)] * 2
+    columns = "source string, ts timestamp, process_id bigint, client_host string"
+    sessions = frame(spark, columns, [*rows, ("db", DAY, 1, "web-1"), ("idle", 0, 1, None)])
+    assert listed(processes.distinct_clients(sessions)) == [
+        ("db", "2024-01-01", 6, 4),
+        ("db", "2024-01-02", 1, 1),
+        ("db", "all", 7, 4),
+    ]
+
+
 def test_client_counts_are_close_to_the_exact_ones(spark, large_dir):
     exact = run_sql(fleet_sql.EXACT_CLIENTS_SQL, large_dir).to_pylist()
     found = listed(fleet.distinct_clients(spark, large_dir))
@@ -96,6 +122,17 @@ def test_the_load_forecast_beats_the_plain_mean_on_held_out_hours(spark, large_d
     assert error(hours.predicted) <= 0.8 * error(hours.baseline)
 
 
+def test_the_load_forecast_finds_a_daily_rhythm_despite_holes_and_a_spike(spark):
+    rates = {hour: round(50 + 40 * math.sin(hour * math.tau / 24), 2) for hour in range(24 * 11)}
+    rates |= {30: None, 31: None, 55: 900.0}
+    rows = [("db", hour * HOUR, HOUR, rate) for hour, rate in rates.items()]
+    rows += [("idle", 0, HOUR, 0.0), ("idle", 10 * DAY, HOUR, 1.0), ("new", 10 * DAY, HOUR, 1.0)]
+    hours = forecasts.load_forecast(frame(spark, HOURS, rows), at(10 * DAY)).toArrow().to_pandas()
+    assert list(hours.source) == ["db"] * 24
+    errors = hours[["predicted", "baseline"]].sub(hours.actual, axis=0).abs().sum()
+    assert errors.predicted <= 0.25 * errors.baseline
+
+
 def test_the_load_forecast_never_looks_at_held_out_values(spark):
     def predicted(later_rate: float) -> list[tuple]:
         rows = [("db", HOUR * n, HOUR, 90.0 if n % 24 == 12 else 10.0) for n in range(48)]
