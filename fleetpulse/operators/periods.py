@@ -43,9 +43,6 @@ class Periods:
         prev_days = frozenset(day for own, day, _ in counts if not own)
         return cls(rows, seconds, sum(days.values()), frozenset(days), prev_days)
 
-    def __bool__(self) -> bool:
-        return self.count > 0
-
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows of these periods and the one before each, tagged with the `_period` they serve.
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType, NumericType
 
 from fleetpulse.config import Rule
-from fleetpulse.functions.text import quoted
 from fleetpulse.operators.kpis import Kpi
+from fleetpulse.operators.schema import empty_frame
 from fleetpulse.session import setting
 
 logger = logging.getLogger(__name__)
@@ -74,17 +74,12 @@ def compile_condition(text: str, rows: DataFrame) -> Column:
     return holds
 
 
-def _empty_like(rows: DataFrame) -> DataFrame:
-    """The same columns without the plan behind them, which each trial would have to go through."""
-    columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes)
-    return rows.sparkSession.sql(f"SELECT * FROM (SELECT {', '.join(columns)})")
-
-
 def _with_outcomes(
     rows: DataFrame, rules: Sequence[Rule], side: str, scope: DataFrame
 ) -> DataFrame:
     """Add the array `side`: whether each rule's condition holds. Conditions see only `scope`."""
-    scope = _empty_like(scope)
+    # Conditions are tried on the bare columns, which spares analysing their plan once per rule.
+    scope = empty_frame(scope.sparkSession, scope.schema)
     outcomes = []
     for rule in rules:
         try:

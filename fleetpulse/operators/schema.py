@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,12 @@ MAX_METRICS = 2_000
 _BOOKKEEPING_COLUMNS = ("day", "end_ts", "grain", "part", "poll_ts", "prev_ts", "ts_diff_seconds")
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows with these columns. Unlike with `createDataFrame`, Spark knows that it is empty."""
+    row = F.lit(None).cast(schema.toNullable()).alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0)
+
+
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly these columns: missing ones null, others dropped, types converted."""
     types = {column.name: column.dataType for column in rows.schema}

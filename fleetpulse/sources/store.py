@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import DAY, epoch_micros, instant, period_of
-from fleetpulse.operators.schema import conformed
+from fleetpulse.operators.schema import conformed, empty_frame
 from fleetpulse.session import tuned
 from fleetpulse.sources.files import Files
 from fleetpulse.sources.tables import Split, Table
@@ -297,10 +297,11 @@ class Store:
         return [int(number) for column, _, number in folders if column == _PART]
 
     def _scan(self, table: Table, folders: list[tuple[str, int]]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema(table))
         paths = [f"{self.path}/{table.name}/{write}/{_PART}={part}" for write, part in folders]
         options = _FORMAT_OPTIONS[table.file_format]
-        rows = self.spark.read.load(paths, table.file_format, self.schema(table), **options)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.load(paths, table.file_format, self.schema(table), **options)
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows with their part, in key order. Small parts share a task; large ones get many."""
