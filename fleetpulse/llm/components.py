@@ -18,11 +18,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         links = staged(links)
         ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = staged(
-            ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("members"))
-        )
-        if not nodes.where("component < node AND members > 1").count():
-            return nodes.drop("members")
+        summary = ("min(low) AS component", "min(low) = max(low) AS in_star", "count(*) AS members")
+        nodes = staged(ends.groupBy("node").agg(*map(F.expr, summary)))
+        if not nodes.where("NOT in_star").count():
+            return nodes.select("node", "component")
         for end, other in (("high", "low"), ("low", "high")):
             lowest = nodes.selectExpr(f"node AS {end}", f"component AS below_{end}", "members")
             links = salted_join(links, lowest, end, other)
