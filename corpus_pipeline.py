@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.frames import unpacked, whole_row
+from fleetpulse.llm.frames import carried, given, restored
 from fleetpulse.llm.line_dedup import without_frequent_lines
 from fleetpulse.llm.near_duplicates import without_near_duplicates
 from fleetpulse.llm.quality import without_junk
@@ -28,9 +28,9 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten documents or more share, and correct `n_chars`. All rows stay."""
-    stripped = without_frequent_lines(docs.select(whole_row("text"), "doc_id", "text"))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(stripped, text=F.col("text"), n_chars=n_chars)
+    stripped = without_frequent_lines(carried(docs, "doc_id", "text"))
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(given("n_chars"))
+    return restored(stripped, "text", n_chars=n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the training mix takes it, up to twice, in training order."""
-    rows = docs.select(whole_row(), "doc_id", "source")
-    return unpacked(training_mix(rows, word_count("row.text")).copies)
+    rows = carried(docs, "doc_id", "source")
+    return restored(training_mix(rows, word_count(given("text"))).copies)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.frames import salted_join
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import staged
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.frames import numbered, unpacked, whole_row
+from fleetpulse.llm.frames import carried, numbered, restored
 from fleetpulse.session import staged
 
 # A source's running total is kept in 2**12 stretches, so that no task gets a whole source.
@@ -112,10 +112,10 @@ def mix(
     Null is a source like any other, and repeated rows each count. Nothing is taken of a row whose
     size is null or 0, or of a source without a schedule. No rows give an empty mix.
     """
-    drawn = rows.select(whole_row(), F.coalesce(size.cast("long"), F.lit(0)).alias("size"))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "size"))
+    drawn = carried(rows, "doc_id", "source", F.ifnull(size.cast("long"), F.lit(0)).alias("size"))
+    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     stretch = F.struct(
-        F.struct(F.col("row.source").alias("source")).alias("origin"),
+        F.struct("source").alias("origin"),
         F.shiftright("draw", 64 - _STRETCH_BITS).alias("number"),
     )
     drawn = drawn.withColumn("stretch", stretch)
@@ -146,8 +146,7 @@ def mix(
         .withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     )
     placed = _with_positions(copies, (F.col("epoch") * source_size + middle) / target)
-    ordered = placed.select("row", "epoch", "position", "draw").orderBy("position", "draw")
     return Mix(
         sources.select("origin.source", "members", "source_size", "target"),
-        unpacked(ordered, epoch=F.col("epoch"), position=F.col("position")),
+        restored(placed.orderBy("position", "draw"), "epoch", "position"),
     )

@@ -1,53 +1,18 @@
-"""DataFrame helpers: joins on skewed keys, global numbering and carrying foreign columns."""
+"""DataFrame helpers: global numbering, and carrying the caller's columns through an operator."""
 
-import math
 from itertools import accumulate
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.text import quoted
 from fleetpulse.session import staged
 
-# A key is hot if it has more than this part of all rows, so there are fewer hot keys than this.
-_SHARES = 10_000
-_LEAST_ROWS_PER_SALT = 100
-
 # `monotonically_increasing_id` counts rows in this many bits and has the partition above them.
 _ROW_BITS = 33
 
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread: Column | str,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Join `rows`, of which one key may hold any share, to a `lookup` with one row per key.
-
-    The column `members` of `sizes`, or else of `lookup`, says how many rows each key has. Rows of a
-    hot key are dealt over many tasks by `spread`, and its lookup row is copied to each. Only the
-    hashes of the hot keys are broadcast, at most 10,000. Null keys match nothing and are dealt too.
-    """
-    sizes = lookup if sizes is None else sizes
-    total, largest = sizes.agg(F.sum("members"), F.max("members")).first()
-    per_salt = max(_LEAST_ROWS_PER_SALT, math.ceil((total or 0) / _SHARES))
-    hot = sizes.where(F.col("members") > per_salt).groupBy(F.xxhash64(key).alias("_hot"))
-    hot = F.broadcast(hot.agg(F.ceil(F.max("members") / per_salt).alias("_salts")))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        if (largest or 0) <= per_salt:
-            return side.withColumn("_salts", F.lit(1).cast("long"))
-        marked = side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.fillna({"_salts": 1}).drop("_hot")
-
-    draw = F.xxhash64(spread)
-    salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, "_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    left = with_salts(rows).withColumn("_salt", salt).drop("_salts")
-    right = with_salts(lookup.drop("members")).withColumn("_salt", every_salt).drop("_salts")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+_CARRIED = "in:"
 
 
 def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
@@ -60,20 +25,24 @@ def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
     return placed.withColumn(name, offset + F.col(name) % 2**_ROW_BITS)
 
 
-def whole_row(*emptied: str) -> Column:
-    """All columns as one struct `row`, inside which they cannot clash with working columns.
+def carried(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns`, and all columns of `rows` under names that cannot clash with working columns."""
+    names = {name: _CARRIED + quote(name).replace(".", "%2E") for name in rows.columns}
+    return rows.select(*(F.col(quoted(old)).alias(new) for old, new in names.items()), *columns)
+
 
-    The text columns named in `emptied` keep only their place, as they travel beside the struct.
-    """
-    row = F.struct("*")
-    for name in emptied:
-        row = row.withField(name, F.lit(""))
-    return row.alias("row")
+def given(name: str) -> Column:
+    """A `carried` column, by its plain name."""
+    return F.col(_CARRIED + name)
 
 
-def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns that `whole_row` put away. `results` replace those of their name or follow."""
-    columns = {
-        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
-    }
-    return rows.select(*(columns | {name: c.alias(name) for name, c in results.items()}).values())
+def restored(rows: DataFrame, *results: str, **computed: Column) -> DataFrame:
+    """The `carried` columns as they were. Results replace those of their name, or follow."""
+    columns = {}
+    for column in rows.columns:
+        if column.startswith(_CARRIED):
+            name = unquote(column.removeprefix(_CARRIED))
+            columns[name.lower()] = F.col(column).alias(name)
+    columns |= {name: F.col(name) for name in results}
+    columns |= {name: column.alias(name) for name, column in computed.items()}
+    return rows.select(*columns.values())

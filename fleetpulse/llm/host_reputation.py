@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import ascii_lower
-from fleetpulse.llm.frames import salted_join, unpacked, whole_row
+from fleetpulse.llm.frames import carried, restored
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import staged
 
 # Common public suffixes of more than one label. Any single last label is a suffix too.
@@ -28,6 +29,10 @@ COMPOUND_SUFFIXES = (
 _WEAKEST_PRIOR = 2.0
 _STRONGEST_PRIOR = 1000.0
 
+# Towards the level above, a member weighs as at most this many pages. So one large host does not
+# speak for all the others of its domain.
+_SAY = "least(labelled, 20)"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -93,8 +98,12 @@ def _is_address(site: Column) -> Column:
 
 def _summed(tallies: DataFrame, parent: Column) -> DataFrame:
     """The tallies of the next level up, each with its own `parent` and its number of members."""
-    sums = [F.sum(name).alias(name) for name in ("labelled", "good")]
-    level = tallies.groupBy(F.col("parent").alias("name")).agg(*sums, F.count("*").alias("members"))
+    level = tallies.groupBy(F.col("parent").alias("name")).agg(
+        F.expr(f"sum({_SAY}) AS labelled"),
+        F.expr(f"sum({_SAY} * good / greatest(labelled, 1)) AS good"),
+        F.count("*").alias("members"),
+        F.count_if(F.col("labelled") > 0).alias("labelled_members"),
+    )
     return staged(level.withColumn("parent", parent))
 
 
@@ -103,12 +112,12 @@ def _prior_strength(level: DataFrame) -> float:
 
     With correlation r between the pages of a member, the variance of its good pages exceeds the
     binomial one by the factor 1 + (labelled - 1) r, and the prior's strength is 1 / r - 1. A member
-    that has all its parent's labels cannot differ from it and is no evidence.
+    without labelled siblings cannot differ from its parent and is no evidence.
     """
-    binomial = "labelled * prior * (1 - prior)"
-    excess = f"sum((pow(good - labelled * prior, 2) - {binomial}) / labelled)"
-    correlation = f"try_divide({excess}, sum({binomial} * (labelled - 1) / labelled))"
-    evidence = level.where("labelled > 1 AND labelled < parent_labelled")
+    variance = "prior * (1 - prior)"
+    excess = f"sum({_SAY} * (pow(good / labelled - prior, 2) - {variance} / labelled))"
+    correlation = f"try_divide({excess}, sum({_SAY} * {variance} * (1 - 1 / labelled)))"
+    evidence = level.where("labelled > 1 AND siblings > 0")
     estimate = evidence.selectExpr(correlation).first()[0]
     if estimate is None:
         return _WEAKEST_PRIOR
@@ -118,7 +127,7 @@ def _prior_strength(level: DataFrame) -> float:
 def _shrunk(level: DataFrame, parents: DataFrame) -> DataFrame:
     """Add the posterior `share` of good pages, and the pages that it is worth as `evidence`."""
     priors = parents.selectExpr(
-        "name AS parent", "share AS prior", "labelled AS parent_labelled", "members"
+        "name AS parent", "share AS prior", "labelled_members - 1 AS siblings", "members"
     )
     level = staged(salted_join(level, priors, "parent", "name"))
     strength = _prior_strength(level)
@@ -193,17 +202,18 @@ def judged_urls(
         _quantile(F.col("share"), F.col("evidence"), probability).alias("bound"),
     )
     host, path = F.col("host"), F.col("path")
-    parsed = pages.select(whole_row(), host_of("url").alias("host"), path_of("url").alias("path"))
-    rated = salted_join(parsed.withColumn("site", _site_of(host)), known, "site", F.to_json("row"))
+    parsed = carried(pages, host_of("url").alias("host"), path_of("url").alias("path"))
+    whole_row = F.to_json(F.struct("*"))
+    rated = salted_join(parsed.withColumn("site", _site_of(host)), known, "site", whole_row)
     rule = _longest_rule(host, path, rules)
     by_reputation = F.when(F.col("bound") < policy.min_good, "block").otherwise("allow")
-    return unpacked(
+    return restored(
         rated,
         host=host,
         path=path,
         rule=rule["name"],
         verdict=F.coalesce(rule["verdict"], by_reputation),
         domain=F.col("domain"),
-        reputation=F.col("share"),
-        bound=F.col("bound"),
+        reputation=F.round("share", 9),
+        bound=F.round("bound", 9),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import collect_config
 from fleetpulse.functions.text import ordered_list
-from fleetpulse.llm.frames import unpacked, whole_row
+from fleetpulse.llm.frames import carried, restored
 from fleetpulse.llm.texts import blocks
 
 UNDETERMINED = "und"
@@ -181,5 +181,5 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
             scores = cosines.max(axis=1).clip(0, 1).round(9)
             yield pa.StructArray.from_arrays([langs, pa.array(scores)], ["lang", "score"])
 
-    guessed = docs.select(whole_row(), nearest("text").alias("guess"))
-    return unpacked(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
+    guessed = carried(docs, nearest("text").alias("guess"))
+    return restored(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))

@@ -11,7 +11,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetpulse.functions.text import text_literal
-from fleetpulse.llm.frames import salted_join, unpacked, whole_row
+from fleetpulse.llm.frames import carried, given, restored
 from fleetpulse.llm.texts import each_utf8
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import scratch_folder, staged
 from fleetpulse.sources.files import Files
 
@@ -127,12 +127,12 @@ class LineIndex:
             numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "dropped")
             return F.array_join(F.transform(numbers, lambda number: parts[number]), "\n")
 
-        text = F.col("row.text")
+        text = given("text")
         parts = F.split(F.ifnull(text, F.lit("")), "\n")
         # Passing the lines through an array of one splits the text once and not for every line.
         rebuilt = F.transform(F.array(parts), remaining)[0]
-        return unpacked(
-            docs.select(whole_row(), _identity()).join(dropped, "identity", "left"),
+        return restored(
+            carried(docs, _identity()).join(dropped, "identity", "left"),
             text=F.when(F.col("dropped").isNull(), text).otherwise(rebuilt),
             n_lines=F.size(parts).cast("long"),
             n_dropped=F.ifnull(F.array_size("dropped"), F.lit(0)).cast("long"),
@@ -154,8 +154,7 @@ class LineIndex:
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_COLUMNS).limit(0)
-        entries = reduce(DataFrame.union, map(self._read, runs))
-        return entries.groupBy("key").agg(F.sum("documents").alias("documents"))
+        return self._read(runs).groupBy("key").agg(F.sum("documents").alias("documents"))
 
     def _compacted(self, runs: list[Run]) -> list[Run]:
         def batches_up_to(level: int) -> int:
@@ -170,8 +169,8 @@ class LineIndex:
         deeper = [run for run in runs if run.level > level]
         return [*deeper, self._write(merged, level, batches_up_to(level))]
 
-    # Spark knows about buckets only through its catalog, so a run is listed there for a moment. It
-    # is an external table, whose files stay when it is dropped.
+    # Spark knows about buckets only through its catalog, so runs are listed there for a moment. They
+    # are external tables, whose files stay when they are dropped.
 
     def _write(self, entries: DataFrame, level: int, batches: int) -> Run:
         name = f"line_run_{uuid.uuid4().hex}"
@@ -180,12 +179,14 @@ class LineIndex:
         self._spark.sql(f"DROP TABLE {name}")
         return Run(name, level, batches)
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, runs: Sequence[Run]) -> DataFrame:
+        """The runs as one table, of which each task reads the same bucket in all of them."""
+        folders = f"{self._files.root}/{{{','.join(run.name for run in runs)}}}"
         name = f"line_run_{uuid.uuid4().hex}"
         self._spark.sql(
             f"CREATE TABLE {name} ({_RUN_COLUMNS}) USING parquet "
             f"CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS "
-            f"LOCATION {text_literal(f'{self._files.root}/{run.name}')}"
+            f"LOCATION {text_literal(folders)}"
         )
         try:
             return self._spark.table(name)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetpulse.llm.components import components
-from fleetpulse.llm.frames import salted_join, unpacked, whole_row
+from fleetpulse.llm.frames import carried, restored
 from fleetpulse.llm.minhash import Similarity, merged_labels
 from fleetpulse.llm.texts import each_utf8
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import staged
 
 # A slice holds about `slice_docs` documents, and fewer if they have more shingles than this.
@@ -53,10 +54,10 @@ def without_near_duplicates(
     """One row for each document that `near_duplicates` keeps. Rows without an id all stay."""
     kept = _grouped(docs, similarity, slice_docs).where("kept")
     key = ["doc_id", "text_hash"]
-    rows = docs.select(whole_row(), *_document_key()).join(kept, key, "semi")
+    rows = carried(docs, *_document_key()).join(kept, key, "semi")
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(*key))
     firsts = rows.withColumn("repeat", repeat).where("repeat = 1")
-    return unpacked(firsts).union(docs.where("doc_id IS NULL"))
+    return restored(firsts).union(docs.where("doc_id IS NULL"))
 
 
 def _document_key() -> list[Column]:

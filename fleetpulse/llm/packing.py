@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.frames import unpacked, whole_row
+from fleetpulse.llm.frames import carried, restored
 from fleetpulse.llm.texts import WHITE_SPACE, blocks, memoized, pre_tokens
 
 TOKEN_ID = np.dtype("<u4")
@@ -145,10 +145,10 @@ def best_fit(
     waves = max(1, math.ceil(documents / open_bins))
     wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
     arriving = (
-        pieces.select(whole_row(), F.col("length").cast("long"), wave.alias("wave"))
+        carried(pieces, "doc_id", "piece", "length", wave.alias("wave"))
         .withColumn("lane", F.expr(f"wave DIV {_WAVES_PER_LANE}"))
         .repartition("lane")
-        .sortWithinPartitions("wave", F.desc("length"), "row.doc_id", "row.piece")
+        .sortWithinPartitions("wave", F.desc("length"), "doc_id", "piece")
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,19 +165,13 @@ def best_fit(
             yield batch.append_column("sequence_id", sequences).append_column("offset", offsets)
 
     schema = StructType([*arriving.schema]).add("sequence_id", "long").add("offset", "long")
-    placed = arriving.mapInArrow(pack, schema)
-    return unpacked(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return restored(arriving.mapInArrow(pack, schema), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `spans` that tell its documents apart."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("spans"),
-        )
-    )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    spans = F.transform("pieces", lambda piece: piece.dropFields("ids"))
+    grouped = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    return grouped.select("sequence_id", joined.alias("ids"), spans.alias("spans"))

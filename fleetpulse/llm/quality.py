@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.frames import unpacked, whole_row
+from fleetpulse.llm.frames import carried, restored
 from fleetpulse.llm.texts import each_utf8
 
 SYMBOLS = b"#*$%&|<>"
@@ -145,14 +145,14 @@ def with_verdicts(
     """
     judged = _judged(docs, rules, report, sample_size)
     results = {name: F.col("verdict")[name] for name in (*report, "rejected_by")}
-    return unpacked(judged, **results, kept=results["rejected_by"].isNull())
+    return restored(judged, **results, kept=results["rejected_by"].isNull())
 
 
 def without_junk(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 2000
 ) -> DataFrame:
     """The rows that `with_verdicts` keeps, with their columns unchanged."""
-    return unpacked(_judged(docs, rules, (), sample_size).where("verdict.rejected_by IS NULL"))
+    return restored(_judged(docs, rules, (), sample_size).where("verdict.rejected_by IS NULL"))
 
 
 def _judged(
@@ -170,4 +170,4 @@ def _judged(
         return pa.array([verdict(Measures(text)) for text in each_utf8(texts)], kind)
 
     # Spark would otherwise run the function once more for a filter on its result.
-    return docs.select(whole_row(), verdicts.asNondeterministic()("text").alias("verdict"))
+    return carried(docs, verdicts.asNondeterministic()("text").alias("verdict"))

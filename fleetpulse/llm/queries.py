@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import curriculum, knn_join, language_id, packing, quality
 from fleetpulse.llm.chat import rotated_dialogues
-from fleetpulse.llm.frames import salted_join
 from fleetpulse.llm.host_reputation import UrlRule, judged_urls, path_of
 from fleetpulse.llm.line_dedup import without_frequent_lines
 from fleetpulse.llm.minhash import Similarity
 from fleetpulse.llm.near_duplicates import near_duplicates
 from fleetpulse.llm.texts import word_count
 from fleetpulse.llm.token_counts import Shortcut, with_token_counts
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import staged
 
 URL_RULES = (
