@@ -6,7 +6,7 @@ the cells follows how far the neighbours of a cell's queries can lie, and so whi
 to them. Only that is sent along, and each task solves its part exactly (Lu, Shen, Chen and Ooi,
 "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
 
-The bounds save work where vectors cluster. Where they do not, every block of queries meets all data.
+The bounds save work where vectors cluster. Elsewhere, every block of queries meets all data.
 """
 
 import math
@@ -113,12 +113,12 @@ def _innermost(data: DataFrame, cells: int, count: int) -> np.ndarray:
     return least
 
 
-def _query_groups(apart: np.ndarray, counts: np.ndarray, block_queries: int) -> Iterator[np.ndarray]:
+def _query_groups(apart: np.ndarray, counts: np.ndarray, block: int) -> Iterator[np.ndarray]:
     """Neighbouring cells that together fill a block of queries. A fuller cell stands alone."""
     waiting = np.flatnonzero(counts)
     while len(waiting):
         waiting = waiting[np.argsort(apart[waiting[-1], waiting], kind="stable")]
-        taken = max(1, np.searchsorted(np.cumsum(counts[waiting]), block_queries, "right"))
+        taken = max(1, np.searchsorted(np.cumsum(counts[waiting]), block, "right"))
         yield waiting[:taken]
         waiting = waiting[taken:]
 
@@ -193,9 +193,9 @@ def top_k(
 ) -> DataFrame:
     """For each of `queries`, the `k` rows of `data` with the highest inner product, or all.
 
-    Both have vec_id and an integer `vector`. Returns query_id, rank (from 1), vec_id and score, with
-    ties going to the smaller vec_id. `skip_own_id` leaves out the row that has the query's id. Only
-    the `pivots` are a sample of the data. They and the size of a task, `block_queries` against
+    Both have vec_id and an integer `vector`. Returns query_id, rank (from 1), vec_id and score,
+    with ties going to the smaller vec_id. `skip_own_id` leaves out the row that has the query's id.
+    Only the `pivots` are a sample of the data. They and the size of a task, `block_queries` against
     `slice_rows`, change the work and never the result.
 
     Rows with a null id, vector or component take no part, and no rows give no result. A repeated id

@@ -99,7 +99,8 @@ class Space:
             part = slice(*np.searchsorted(trigrams.trigram, [start, start + len(a)]))
             cells = owners[part] * len(a) + trigrams.trigram[part] - start
             table = np.bincount(cells, weights[part], count * len(a)).reshape(count, len(a))
-            sums += table.astype(sums.dtype) @ (first[a] * second[b] * letters[c]).astype(sums.dtype)
+            bound = first[a] * second[b] * letters[c]
+            sums += table.astype(sums.dtype) @ bound.astype(sums.dtype)
         return sums
 
     def profiles(self, texts: list[str]) -> np.ndarray:

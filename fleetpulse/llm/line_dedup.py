@@ -70,7 +70,7 @@ class LineIndex:
     """The runs in `folder`, as the last finished batch left them.
 
     Level 0 has a run per batch. Once there are `fanout`, they are merged into the single run of
-    level 1, and a level n that has taken in `fanout` to the power n + 1 batches moves into the next.
+    level 1, and a level n that holds `fanout` to the power n + 1 batches moves into the next.
     `policy` and `buckets` apply only to a new index; buckets default to the shuffle partitions.
     Runs that were merged away stay on disk, and `unreferenced` names them.
     """
@@ -169,8 +169,8 @@ class LineIndex:
         deeper = [run for run in runs if run.level > level]
         return [*deeper, self._write(merged, level, batches_up_to(level))]
 
-    # Spark knows about buckets only through its catalog, so runs are listed there for a moment. They
-    # are external tables, whose files stay when they are dropped.
+    # Spark knows about buckets only through its catalog, so runs are listed there for a moment.
+    # They are external tables, whose files stay when they are dropped.
 
     def _write(self, entries: DataFrame, level: int, batches: int) -> Run:
         name = f"line_run_{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ class Similarity:
 
     A signature has `coordinates` values, and two documents agree on each with the probability of
     their similarity. Only pairs that agree on `min_matches` are compared in full. A pair that is
-    just similar enough falls short of that with at most `miss_rate`, and closer ones far less often.
+    just similar enough falls short of that with at most `miss_rate`, and closer ones hardly ever.
     """
 
     shingle_words: int = 5
@@ -84,7 +84,9 @@ class _PostingLists:
         self._list_start = np.searchsorted(signatures.ravel()[order], signatures)
         self._own_place = np.argsort(order).reshape(signatures.shape)
 
-    def matches(self, doc: int, prefix: np.ndarray, eligible: np.ndarray, needed: int) -> np.ndarray:
+    def matches(
+        self, doc: int, prefix: np.ndarray, eligible: np.ndarray, needed: int
+    ) -> np.ndarray:
         """The `eligible` earlier documents that share `needed` tokens with `doc`, the most first.
 
         Only the short lists, those of the `prefix`, are merged. The long ones are skipped through:

@@ -102,9 +102,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     @F.arrow_udf("n_shingles long, fingerprint binary, signature array<long>")
     def sketched(texts: pa.Array) -> pa.Array:
-        kind = pa.struct(
-            {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.list_(pa.int64())}
-        )
+        tokens = pa.list_(pa.int64())
+        kind = pa.struct(dict(n_shingles=pa.int64(), fingerprint=pa.binary(), signature=tokens))
         return pa.array(list(map(sketch, each_utf8(texts))), kind)
 
     key = ["doc_id", "text_hash"]
@@ -243,7 +242,7 @@ def _remaining_tiles(placed: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _links_in(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links (high, low) between labels that the tiles of `visits` (doc_id, label, tile) find."""
+    """The links (high, low) between labels, as found in `visits` (doc_id, label, tile)."""
 
     def links(tile: pa.Table) -> pa.Table:
         labels, prefixes = tile["label"].to_numpy(), tile["prefix"].to_numpy()

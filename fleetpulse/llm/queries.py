@@ -100,7 +100,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.with_language(unlabelled, prototypes).drop("text")
 
 
-def packed_documents(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The pieces of `docs` in sequences of `SEQUENCE_TOKENS`, with a checksum of their ids."""
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
@@ -128,7 +130,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, Similarity(shingle_words=3, percent=85))
 
 
-def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than `TOKEN_LIMIT`."""
     shortcut = Shortcut.prove(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     return with_token_counts(table(spark, data_dir, "documents"), shortcut).selectExpr(

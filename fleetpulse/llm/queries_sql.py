@@ -42,7 +42,8 @@ WITH sized AS (
         [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
     FROM sized GROUP BY source
 ), levels AS (
-    SELECT (1.5::DOUBLE * sum(source_size) OVER () - 2 * (sum(source_size) OVER so_far - source_size))
+    SELECT (1.5::DOUBLE * sum(source_size) OVER ()
+            - 2 * (sum(source_size) OVER so_far - source_size))
         / (sum(weight) OVER () - sum(weight) OVER so_far + weight) AS per_weight
     FROM sources
     WINDOW so_far AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)

@@ -49,7 +49,9 @@ def blocks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
         start = end
 
 
-def pre_tokens(block: pa.LargeStringArray, separators: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+def pre_tokens(
+    block: pa.LargeStringArray, separators: str
+) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each run of the ASCII `separators`, which stays with what follows it.
 
     Returns the pre-tokens of all texts in a row, and the bounds of each text among them.

@@ -14,7 +14,7 @@ DOCS = "doc_id bigint, text string"
 ODD_TEXTS = [
     *(None, "", " ", "  ", "\n", " \t\r\n\v\f", "a", "a ", " a", "a  b   c", "12 345", "?!"),
     *("one\r\ntwo;\r\n\r\nthree", "end.\nStart", "tab\tbed\t\tword", "it's we'll 'S", "a\x00b"),
-    *("non\u00a0breaking\u2003space\u0085here\x1cnow", "▁under ▁▁score▁", "e\u0301 \u0301x J\u030c"),
+    *("no\u00a0break\u2003space\u0085here\x1cnow", "▁under ▁▁score▁", "e\u0301 \u0301x J\u030c"),
     *("ΟΔΥΣΣΕΥΣ İstanbul ß", "日本語のテキスト、句読点。", "🙂 👩‍👩‍👧 𝒳", "\ufeffmark \ufffd"),
     *("<s> and </s> <unk> <0x41>", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", " " * 40 + "x"),
 ]

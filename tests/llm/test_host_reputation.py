@@ -62,7 +62,8 @@ def test_the_prior_is_recovered_and_beats_the_raw_shares(spark):
     chance = np.random.default_rng(1)
     truth = chance.beta(6, 4, 600)
     good = chance.binomial(12, truth)
-    outcomes = labelled(spark, {f"h{n:03}.a.org": (int(k), int(12 - k)) for n, k in enumerate(good)})
+    tallies = {f"h{n:03}.a.org": (k, 12 - k) for n, k in enumerate(good.tolist())}
+    outcomes = labelled(spark, tallies)
     rows = listed(reputations(frame(spark, PAGES, []), outcomes), "site share evidence")
     _, shares, evidence = map(np.array, zip(*rows))
     assert evidence[0] - 12 == pytest.approx(10, rel=0.25)
@@ -89,5 +90,6 @@ def test_a_rule_allows_or_blocks():
 def test_a_page_takes_the_labels_of_the_document_that_it_shows(spark):
     paths = ["/en/1", "/en/2.html?page=1", "/3/#top", "/en/4", "/1/about"]
     pages = frame(spark, PAGES, [(0, None), *((1, f"http://a.org{path}") for path in paths)])
-    labels = frame(spark, "doc_id long, quality int, toxic int", [(1, 1, 0), (2, 1, 1), (3, 1, None)])
+    rows = [(1, 1, 0), (2, 1, 1), (3, 1, None)]
+    labels = frame(spark, "doc_id long, quality int, toxic int", rows)
     assert listed(page_outcomes(pages, labels), "good") == [(None,), (False,), (True,)]

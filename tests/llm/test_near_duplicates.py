@@ -39,7 +39,8 @@ def awkward_corpus() -> list[str | None]:
     texts += [f"{passage} {prose(100 + n // 2, 3 * n)}" for n in range(30)]
     texts += [" ".join(exact[:length]) for length in (22, 19, 16)]
     texts += [prose(5, 30_000), prose(5, 29_000), *[prose(6, 40)] * 20]
-    texts += [None, None, "", " \n", "a b", "A\tB", "a", "b a", "É x y", "é x y", "x x x x", "x x x"]
+    texts += [None, None, "", " \n", "a b", "A\tB", "a", "b a"]
+    texts += ["É x y", "é x y", "x x x x", "x x x"]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -67,7 +68,7 @@ def test_a_large_group_of_near_copies_costs_about_one_visit_each(spark, monkeypa
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 60), prose(2, 60)
-    rows = [(-5, text), (-5, text), (-5, "short"), (2, text), (3, None), (None, other), (None, other)]
+    rows = [(-5, text), (-5, text), (-5, "short"), (2, text), (3, None), *[(None, other)] * 2]
     foreign = ["kept", "row", "text_hash", "repeat", "component_id"]
     kept = without_near_duplicates(with_clashes(frame(spark, DOCS, rows), foreign))
     assert listed(kept, "doc_id text") == [(None, other), (None, other), (-5, text), (3, None)]

@@ -1,4 +1,4 @@
-"""Measures by hand, the order of the cascade and its verdicts. The junk is made up for the tests."""
+"""Measures by hand, the order of the cascade and its verdicts. All junk here is made up."""
 
 import time
 

@@ -41,7 +41,8 @@ def result_of(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def docs(data_dir) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 @pytest.mark.parametrize("query", SQL_CASES, ids=lambda query: query.__name__)
@@ -72,7 +73,8 @@ def test_held_out_documents_get_their_language(result_of, docs):
     assert len(rows) == len(docs)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     tried = [(row["lang_pred"], docs[row["doc_id"]]) for row in rows if row["held_out"]]
-    assert np.mean([lang == doc["lang"] for lang, doc in tried if doc["lang"] and doc["text"]]) > 0.95
+    right = [lang == doc["lang"] for lang, doc in tried if doc["lang"] and doc["text"]]
+    assert np.mean(right) > 0.95
 
 
 def test_packed_pieces_are_the_tokens_and_waste_little(result_of, docs):
