@@ -85,6 +85,22 @@ SNAPSHOT_COLUMNS = tuple(_SNAPSHOT_KEY)
 
 _CUSTOM_COLUMN = re.compile(r"custom_(-?[0-9]+)(?:_time)?")
 
+# Names that the library gives to columns next to the metrics. Its working columns begin with `_`.
+_TAKEN_NAME = re.compile(
+    r"_.*|.*_(diff|psec)|end_ts|grain|is_new|poll_ts|prev_id|prev_ts|samples|shifted_ts|step"
+    r"|ts_diff_seconds|ts_latest|weeks"
+)
+_RENAMED = "$"
+
+
+def column_name(name: str) -> str:
+    """The column for a name that servers report: the name itself, with `$` added if it is taken."""
+    return name + _RENAMED if _TAKEN_NAME.fullmatch(name) else name
+
+
+def reported_name(column: str) -> str:
+    return column.removesuffix(_RENAMED)
+
 
 def custom_columns(custom_ids: Iterable[int]) -> list[str]:
     """The columns that hold the result and the run time of each custom query."""
@@ -124,6 +140,14 @@ class Catalog:
         metrics = (name for name in columns if name not in SNAPSHOT_COLUMNS)
         return cls({name: kinds.get(name, COUNTER) for name in metrics})
 
+    @classmethod
+    def of_rollups(cls, columns: Iterable[str]) -> "Catalog":
+        """A catalog that gives these rollup columns. Rollups do not tell gauges from counters."""
+        columns = set(columns)
+        metrics = {name for name in columns if not name.endswith("_diff")}
+        metrics -= set(cls({}).rollup_schema.names)
+        return cls({name: COUNTER if f"{name}_diff" in columns else SETTING for name in metrics})
+
     def _of_kind(self, *kinds: str) -> list[str]:
         return sorted(name for name, kind in self.kinds.items() if kind in kinds)
 

@@ -15,15 +15,18 @@ from fleetpulse.history import History, StoredHistory, keeps_rollups
 from fleetpulse.jobs import alerts, publish, retention
 from fleetpulse.jobs.collect import CollectOptions, collect
 from fleetpulse.jobs.deploy import deploy, wanted_catalog
+from fleetpulse.jobs.imports import import_exports
 from fleetpulse.jobs.rollups import refresh_rollups
 from fleetpulse.jobs.snapshots import import_history, import_shifted, stored_catalog
 from fleetpulse.operators.rollups import GRAINS
+from fleetpulse.operators.schema import MAX_METRICS
 from fleetpulse.session import build_session
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.schemas import INPUT_SCHEMAS
 from fleetpulse.sources.store import Layout, Store
-from fleetpulse.sources.tables import SNAPSHOTS
+from fleetpulse.sources.tables import PENDING_ALERTS, SNAPSHOTS
 from fleetpulse.streaming import steps
+from fleetpulse.streaming.polls import collecting_polls, read_poll_inbox
 from fleetpulse.streaming.runner import Step, follow, read_inbox
 
 
@@ -49,12 +52,13 @@ class _Run:
 
     @property
     def history(self) -> StoredHistory:
-        return StoredHistory.open(self.store)
+        return StoredHistory.open(self.store, self.options.pair_by_id, self.options.mean_rates)
 
 
 def _deploy(run: _Run) -> None:
     """Create the store, or upgrade it to the metrics that are wanted now."""
-    deploy(run.store, wanted_catalog(run.inputs), not run.options.skip_rollups, run.options.rebuild)
+    wanted = wanted_catalog(run.store, run.inputs, run.options.max_metrics)
+    deploy(run.store, wanted, not run.options.skip_rollups, run.options.rebuild)
 
 
 def _import(run: _Run) -> None:
@@ -66,10 +70,16 @@ def _import(run: _Run) -> None:
         refresh_rollups(run.store, run.history, added.rows)
 
 
+def _import_exports(run: _Run) -> None:
+    """Add the histories that single installations have exported as delimited text."""
+    import_exports(run.store, run.options.exports, run.options.now, run.options.delimiter)
+
+
 def _collect(run: _Run) -> None:
     """Store new polls, refresh the rollups, check the alerts and apply retention."""
     options = CollectOptions(
         retention_days=run.options.retention_days,
+        max_metrics=run.options.max_metrics,
         custom=not run.options.skip_custom,
         alerts=not run.options.skip_alerts,
         digests=run.options.digests,
@@ -105,7 +115,7 @@ def _brief(run: _Run) -> None:
 
 def _pending(run: _Run) -> None:
     """Publish each server's board of open alerts."""
-    pending = alerts.stored_pending(run.store)
+    pending = run.store.read(PENDING_ALERTS)
     publish.publish_boards(run.output, pending, run.inputs.rules(), run.history.latest_marks())
 
 
@@ -135,18 +145,29 @@ def _stream(run: _Run) -> None:
     followers = [steps.update_samples, steps.watching_silences()]
     if keeps_rollups(run.store):
         followers.append(steps.update_rollups)
-    if not run.options.skip_alerts:
-        followers.append(steps.alerting(lambda: run.inputs.table("host_facts"), run.inputs.rules))
+    followers += _alerting(run)
     stream = read_inbox(run.spark, run.options.inbox, run.store.schema(SNAPSHOTS))
     _follow(run, stream, steps.storing_snapshots(stored_catalog(run.store), *followers))
 
 
 def _stream_dumps(run: _Run) -> None:
-    """Turn status and variable dumps into snapshots as they arrive."""
+    """Only turn arriving status and variable dumps into wide rows, without ids or alerts."""
     stream = read_inbox(run.spark, run.options.inbox, INPUT_SCHEMAS["variable_dumps"])
     _follow(run, stream, steps.assembling_dumps(run.inputs.catalog()))
 
 
+def _stream_polls(run: _Run) -> None:
+    """Turn raw polls into numbered snapshots, rollups, alerts and silences as they arrive."""
+    step = collecting_polls(run.inputs, steps.watching_silences(), *_alerting(run))
+    _follow(run, read_poll_inbox(run.spark, run.options.inbox), step)
+
+
+def _alerting(run: _Run) -> list[Step]:
+    if run.options.skip_alerts:
+        return []
+    return [steps.alerting(lambda: run.inputs.table("host_facts"), run.inputs.rules)]
+
+
 def _follow(run: _Run, stream: DataFrame, step: Step) -> None:
     follow(stream, run.store, run.options.checkpoint, step, run.options.interval).awaitTermination()
 
@@ -193,7 +214,12 @@ _OPTIONS = {
     "--output": _required("folder of the store to write to"),
     "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC unless a zone is given"},
     "--retention-days": _number(retention.DEFAULT_RETENTION_DAYS, "days to keep snapshots for"),
-    "--skip-rollups": _flag("keep no rollup tables; reports compute them when asked"),
+    "--max-metrics": _number(MAX_METRICS, "columns beyond which new names are kept in long form"),
+    "--exports": _required("folder with one subfolder source=<name> for each server"),
+    "--delimiter": {"default": "\t", "help": "what separates the fields (default: a tab)"},
+    "--pair-by-id": _flag("take changes only between snapshots whose ids follow one another"),
+    "--mean-rates": _flag("give hours and days the plain mean of their samples' rates"),
+    "--skip-rollups": _flag("let the rollup tables rest; reports compute what they need"),
     "--rebuild": _flag("recompute the rollups; buckets older than the snapshots are lost"),
     "--skip-custom": _flag("leave out the custom metrics"),
     "--skip-alerts": _flag("do not check the alert rules"),
@@ -211,26 +237,31 @@ _OPTIONS = {
 _ALWAYS = "--store --period-days --shards"
 _READING = "--inputs --input-format"
 _STREAMING = f"{_READING} --inbox --checkpoint --interval"
+_PAIRING = "--pair-by-id --mean-rates"
+_REPORTING = f"{_READING} {_PAIRING} --output"
 
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
-    "deploy": (_deploy, f"{_READING} --skip-rollups --rebuild"),
+    "deploy": (_deploy, f"{_READING} --max-metrics --skip-rollups --rebuild"),
     "import": (_import, _READING),
+    "import-exports": (_import_exports, "--exports --delimiter --now"),
     "collect": (
         _collect,
-        f"{_READING} --now --retention-days --skip-custom --skip-alerts --digests --force-ok",
+        f"{_READING} --now --retention-days --max-metrics --skip-custom --skip-alerts "
+        "--digests --force-ok",
     ),
     "check-alerts": (_check_alerts, f"{_READING} --digests --force-ok"),
     "purge": (_purge, "--now --retention-days"),
     "shift": (_shift, "--output --now"),
-    "brief": (_brief, f"{_READING} --output --now"),
+    "brief": (_brief, f"{_REPORTING} --now"),
     "pending": (_pending, f"{_READING} --output"),
-    "dashboard": (_dashboard, f"{_READING} --output --now --zoom"),
-    "custom": (_custom, f"{_READING} --output"),
-    "weekly": (_weekly, f"{_READING} --output"),
-    "text": (_text, "--output --grains"),
+    "dashboard": (_dashboard, f"{_REPORTING} --now --zoom"),
+    "custom": (_custom, _REPORTING),
+    "weekly": (_weekly, _REPORTING),
+    "text": (_text, f"{_PAIRING} --output --grains"),
     "stream": (_stream, f"{_STREAMING} --skip-alerts"),
+    "stream-polls": (_stream_polls, f"{_STREAMING} --skip-alerts"),
     "stream-dumps": (_stream_dumps, _STREAMING),
-    "sql": (_sql, "statement --save-as"),
+    "sql": (_sql, f"statement {_PAIRING} --save-as"),
     "unreferenced": (_unreferenced, ""),
 }
 
@@ -243,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in f"{_ALWAYS} {options}".split():
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(action=action, now=datetime.now(UTC))
+        command.set_defaults(pair_by_id=False, mean_rates=False)
     return parser
 
 

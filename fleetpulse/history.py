@@ -1,7 +1,7 @@
 """A fleet's snapshots, and the samples, rollups, reports and series that derive from them."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import reduce
 from typing import Self
 
@@ -13,16 +13,17 @@ from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import DAY, HOUR
 from fleetpulse.operators import timeline
 from fleetpulse.operators.kpis import REPORT_KEY, Kpi, metrics_behind, report, report_kpis
-from fleetpulse.operators.periods import Periods, spanning, touched_periods
+from fleetpulse.operators.periods import Periods, spanning, spans_of, touched_periods
 from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, rollup
-from fleetpulse.operators.samples import with_diffs, with_rates
+from fleetpulse.operators.samples import ID_STEP_SETTING, paired_by_id_step, with_diffs, with_rates
 from fleetpulse.operators.series import HORIZONS, downsample, within_horizon
 from fleetpulse.operators.snapshots import latest_marks
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import DAY_INDEX, ROLLUPS, SNAPSHOTS
 
-# The store property that holds the kind of every metric.
+# The store properties that hold the kind of every metric, and whether the rollup tables rest.
 METRIC_KINDS = "metric_kinds"
+ROLLUPS_PAUSED = "rollups_paused"
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,15 +31,25 @@ class History:
     """Lazy views of a snapshot table with one row per `source` and `ts`.
 
     The views cover the metrics of `catalog`, so narrowing it with `only` narrows every scan.
+
+    A snapshot is paired with the one before it in time or, `by_id`, with the one whose id is one
+    step lower. The rate of an hour or day weighs its samples by their length or, with `mean_rates`,
+    all the same. `earlier` holds snapshots from before the history, which only `touched_hours` and
+    `samples_in` see.
     """
 
     snapshots: DataFrame
     catalog: Catalog
+    _: KW_ONLY
+    by_id: bool = False
+    mean_rates: bool = False
+    earlier: DataFrame | None = None
 
     @staticmethod
-    def of(snapshots: DataFrame) -> "History":
+    def of(snapshots: DataFrame, by_id: bool = False, mean_rates: bool = False) -> "History":
         """A history whose metric kinds follow the MySQL preset."""
-        return History(snapshots, Catalog.of_columns(snapshots.columns))
+        catalog = Catalog.of_columns(snapshots.columns)
+        return History(snapshots, catalog, by_id=by_id, mean_rates=mean_rates)
 
     @property
     def kpis(self) -> list[Kpi]:
@@ -60,28 +71,42 @@ class History:
         """One row per source, with `id_latest` and `ts_latest`."""
         return latest_marks(self.days())
 
+    def last_days(self, horizon: str) -> Periods:
+        """Each source's days from `horizon` on, which is SQL over its newest time `ts_latest`."""
+        days = timeline.linked_periods(self.days()).where(f"last_ts >= {horizon}")
+        return Periods.of(days.select("source", "ts", "prev_ts", "ts_latest"))
+
+    def pairs(self, columns: Sequence[str]) -> DataFrame:
+        """Every snapshot that has a partner, with the partner's `columns`."""
+        rows = self.snapshots
+        if not self.by_id:
+            return timeline.with_previous(self._narrowed(rows), columns)
+        step = ({ID_STEP_SETTING} & set(rows.columns)) - set(self.catalog.metrics)
+        return paired_by_id_step(self._narrowed(rows, *step), columns)
+
     def samples(self) -> DataFrame:
-        """Every snapshot but its source's first, with the changes since the one before."""
-        pairs = timeline.with_previous(self._narrowed(self.snapshots), self.catalog.differenced)
-        return with_diffs(pairs, self.catalog)
+        """Every snapshot that has a partner, with the changes since that one."""
+        return with_diffs(self.pairs(self.catalog.differenced), self.catalog)
 
     def rates(self) -> DataFrame:
         """`samples` with the rate of every counter and gauge."""
         return with_rates(self.samples(), self.catalog.differenced)
 
     def newest_samples(self) -> DataFrame:
-        """The last of `samples` for each source."""
-        rows = self._narrowed(self.snapshots)
-        pairs = timeline.newest_with_previous(rows, self.catalog.differenced)
-        return with_diffs(pairs, self.catalog)
+        """The sample of each source's newest snapshot. Only its last day is paired."""
+        samples = self.samples_in(self.last_days("ts_latest"))
+        return samples.where("ts = ts_latest").drop("ts_latest")
 
     def around(self, periods: Periods) -> DataFrame:
         """Snapshots that include at least those of these periods and their predecessors."""
-        return spanning(self.snapshots, periods.days | periods.prev_days)
+        return spanning(self.snapshots, periods.spans)
 
     def samples_in(self, periods: Periods) -> DataFrame:
         """The `samples` of some periods, with any further columns that the periods have."""
-        rows = self._narrowed(self.around(periods))
+        if self.by_id:
+            picked = periods.pick(spanning(self.samples(), periods.spans))
+            return picked.where("ts >= _period").drop("_period")
+        rows = self._narrowed(self._with_earlier(self.around(periods)))
         return with_diffs(periods.with_previous(rows, self.catalog.differenced), self.catalog)
 
     def touched_hours(self, arrived: DataFrame) -> DataFrame:
@@ -89,95 +114,114 @@ class History:
 
         The day index narrows the search, and only the keys of those days are read.
         """
-        days = Periods.of(touched_periods(self.days(), arrived, DAY))
-        keys = days.pick(self.around(days).select("source", "ts", "id"))
+        index = self.days()
+        if self.earlier is not None:
+            index = timeline.merged_index(index, timeline.period_index(self.earlier))
+        days = Periods.of(touched_periods(index, arrived, DAY))
+        keys = days.pick(self._with_earlier(self.around(days)).select("source", "ts", "id"))
         return touched_periods(timeline.period_index(keys, HOUR), arrived, HOUR)
 
     def rollups(self, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
         """Hour and day rollups, told apart by `grain`."""
-        return rollup(self.samples(), self.catalog, grains)
+        return rollup(self.samples(), self.catalog, grains, means=self.mean_rates)
 
-    def report(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
+    def report(
+        self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS, keep: Sequence[str] = REPORT_KEY
+    ) -> DataFrame:
         """The KPI report of the whole history."""
         inputs = self.behind(kpis)
         coarse = [grain for grain in grains if grain != "sample"]
-        parts = [report(inputs.rollups(coarse), kpis)] if coarse else []
+        parts = [inputs.rollups(coarse)] if coarse else []
         if "sample" in grains:
-            parts.append(sample_report(inputs.samples(), kpis).drop("prev_ts"))
-        return reduce(DataFrame.union, parts)
+            parts.append(inputs.samples().withColumn("grain", F.lit("sample")))
+        return reduce(DataFrame.union, (report(rows, kpis, keep) for rows in parts))
 
     def recent(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
-        """The part of `report` that charts show, with `day`. Only its own days are paired."""
+        """The part of `report` that charts show, with `_day`. Only its own days are paired."""
         inputs = self.behind(kpis)
-        horizon = HORIZONS[max(grains, key=GRAINS.index)]
-        days = timeline.linked_periods(self.days()).where(f"last_ts >= {horizon}")
-        samples = inputs.samples_in(Periods.of(days.select("source", "ts", "prev_ts", "ts_latest")))
+        samples = inputs.samples_in(self.last_days(HORIZONS[max(grains, key=GRAINS.index)]))
         if list(grains) == ["sample"]:
             rows = samples.withColumn("grain", F.lit("sample"))
         else:
-            rows = rollup(samples, inputs.catalog, grains, by=["day", "ts_latest"])
+            rows = rollup(samples, inputs.catalog, grains, ["_day", "ts_latest"], self.mean_rates)
         return _recent_report(rows, kpis)
 
     def series(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
         """The points of the charts: `recent`, with samples as ten-minute means, and `weights`."""
         return downsample(self.recent(kpis, grains), kpis, weights=True)
 
-    def _narrowed(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.selectExpr("source", "ts", "id", *map(quoted, self.catalog.metrics))
+    def _narrowed(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr("source", "ts", "id", *map(quoted, [*self.catalog.metrics, *more]))
+
+    def _with_earlier(self, rows: DataFrame) -> DataFrame:
+        if self.earlier is None:
+            return rows
+        return rows.unionByName(self.earlier, allowMissingColumns=True)
 
 
 @dataclass(frozen=True, eq=False)
 class StoredHistory(History):
     """The history in a store. It uses the day index, the rollup tables and pruning by period."""
 
+    # Opened only on demand: that lists all the table's files, which incremental jobs never need.
+    snapshots: DataFrame = field(init=False, default=property(lambda it: it.store.read(SNAPSHOTS)))
     store: Store
 
     @classmethod
-    def open(cls, store: Store) -> Self:
-        """The store's snapshots as they are now; later writes need a new `open`."""
-        snapshots = store.read(SNAPSHOTS)
-        catalog = Catalog.of_columns(snapshots.columns, store.properties[METRIC_KINDS])
-        return cls(snapshots, catalog, store)
+    def open(cls, store: Store, by_id: bool = False, mean_rates: bool = False) -> Self:
+        """The store's history. A change of its metrics needs a new `open`."""
+        catalog = Catalog.of_columns(store.schema(SNAPSHOTS).names, store.properties[METRIC_KINDS])
+        return cls(catalog, store, by_id=by_id, mean_rates=mean_rates)
 
     def days(self) -> DataFrame:
         return self.store.read(DAY_INDEX)
 
     def around(self, periods: Periods) -> DataFrame:
-        parts = self.store.layout.parts_of(periods.days | periods.prev_days)
-        return self.store.read_parts(SNAPSHOTS, parts)
-
-    def newest_samples(self) -> DataFrame:
-        last_days = timeline.linked_periods(self.days()).where("last_ts = ts_latest")
-        return History(self.around(Periods.of(last_days)), self.catalog).newest_samples()
+        return self.store.read_during(SNAPSHOTS, periods.spans)
 
     def rollups(self, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
-        if not keeps_rollups(self.store):
-            return super().rollups(grains)
-        return stored_rollups(self.store, grains)
+        return stored_rollups(self.store, grains) if self._uses_tables else super().rollups(grains)
 
     def recent(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
-        coarse = [grain for grain in grains if grain != "sample"]
-        if not coarse or not keeps_rollups(self.store):
+        if not self._uses_tables:
             return super().recent(kpis, grains)
+        coarse = [self._recent_rollup(grain) for grain in grains if grain != "sample"]
+        parts = [_recent_report(reduce(DataFrame.union, coarse), kpis)] if coarse else []
+        if "sample" in grains:
+            parts.append(super().recent(kpis, ["sample"]))
+        return reduce(DataFrame.union, parts)
+
+    @property
+    def _uses_tables(self) -> bool:
+        return keeps_rollups(self.store) and not (self.by_id or self.mean_rates)
+
+    def _recent_rollup(self, grain: str) -> DataFrame:
         latest = self.latest_marks().select("source", "ts_latest")
-        rows = _recent_report(timeline.with_day(self.rollups(coarse).join(latest, "source")), kpis)
-        return rows.union(super().recent(kpis, ["sample"])) if "sample" in grains else rows
+        spans = spans_of(latest, HORIZONS[grain], "ts_latest")
+        rows = _with_grain(self.store.read_during(ROLLUPS[grain], spans), grain)
+        return timeline.with_day(rows.join(latest, "source"))
 
 
 def _recent_report(rows: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
-    return report(within_horizon(rows), kpis, (*REPORT_KEY, "day"))
+    return report(within_horizon(rows), kpis, (*REPORT_KEY, "_day"))
+
+
+def _with_grain(rows: DataFrame, grain: str) -> DataFrame:
+    return rows.selectExpr("source", f"'{grain}' AS grain", "* EXCEPT (source)")
+
+
+def wants_rollups(store: Store) -> bool:
+    return ROLLUPS_PAUSED not in store.properties
 
 
 def keeps_rollups(store: Store) -> bool:
-    return all(store.has(table) for table in ROLLUPS.values())
+    """Whether the store has rollup tables that are kept current."""
+    return wants_rollups(store) and all(map(store.has, ROLLUPS.values()))
 
 
 def stored_rollups(store: Store, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
     """The store's rollup tables as one, told apart by `grain`."""
-    tables = (
-        store.read(ROLLUPS[grain]).selectExpr("source", f"'{grain}' AS grain", "* EXCEPT (source)")
-        for grain in grains
-    )
+    tables = (_with_grain(store.read(ROLLUPS[grain]), grain) for grain in grains)
     return reduce(DataFrame.union, tables)
 
 

@@ -1,7 +1,7 @@
 """The alert check: log firings, keep the open episodes and queue notices. Nothing is sent."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetpulse.config import Rule
 from fleetpulse.functions.times import DAY, floor_to
 from fleetpulse.history import History, sample_report
+from fleetpulse.jobs.revisions import differences, revise
 from fleetpulse.operators import alerts
 from fleetpulse.operators.kpis import Kpi
-from fleetpulse.operators.periods import Periods, days_of, spanning
+from fleetpulse.operators.periods import Periods, Span, spanning, spans_of
 from fleetpulse.operators.processes import process_summary
 from fleetpulse.operators.rules import enabled, kpis_in_rules, verdicts
 from fleetpulse.operators.timeline import linked_periods, period_index
@@ -23,8 +24,14 @@ from fleetpulse.sources.tables import (
     DIGEST_OUTBOX,
     NOTICE_OUTBOX,
     PENDING_ALERTS,
+    WITHDRAWN_NOTICES,
 )
 
+# The store property that holds the rules of the last check, by which the views explain alerts.
+CHECKED_RULES = "checked_rules"
+
+_EPISODE = ["source", "rule_id", "start_ts"]
+
 
 @dataclass(frozen=True, eq=False)
 class Watch:
@@ -50,7 +57,7 @@ class Watch:
     def verdicts_in(self, periods: Periods, *keep: str) -> DataFrame:
         """The `verdicts` of some periods, with the periods' columns `keep`."""
         report = sample_report(self.inputs.samples_in(periods), self.kpis, keep)
-        return verdicts(report, spanning(self.facts, periods.days), self.rules, keep)
+        return verdicts(report, spanning(self.facts, periods.spans), self.rules, keep)
 
     def firings(self) -> DataFrame:
         """Every firing of the whole history, with its place in its episode."""
@@ -75,6 +82,7 @@ def check_alerts(
     sample. `arrived` snapshots from before that point come too late to change an episode, but their
     firings are logged.
     """
+    store.properties[CHECKED_RULES] = list(map(asdict, watch.rules))
     marks = store.read(ALERT_MARKS)
     if start is not None:
         marks = marks.join(start, "source", "full").selectExpr(
@@ -83,7 +91,7 @@ def check_alerts(
     judged = materialized(_verdicts_due(watch, marks, arrived))
     current = judged.where("is_current").drop("is_current")
     if judged.isEmpty():
-        return Check(store.read_parts(ALERT_LOG, []), store.read_parts(NOTICE_OUTBOX, []), current)
+        return Check(*(store.read_during(t, []) for t in (ALERT_LOG, NOTICE_OUTBOX)), current)
 
     firings = materialized(alerts.firings(current, watch.rules, store.read(PENDING_ALERTS)))
     late = judged.where("NOT is_current").selectExpr(
@@ -93,7 +101,7 @@ def check_alerts(
     reached = marks.union(current.select("source", "ts"))
     checked_ts = F.max("checked_ts").alias("checked_ts")
     store.replace(ALERT_MARKS, reached.groupBy("source").agg(checked_ts))
-    store.replace(PENDING_ALERTS, alerts.still_pending(firings))
+    store.replace(PENDING_ALERTS, _still_pending(store, firings))
     return Check(
         store.append(ALERT_LOG, logged).rows,
         store.append(NOTICE_OUTBOX, alerts.notices(firings)).rows,
@@ -104,66 +112,90 @@ def check_alerts(
 def _verdicts_due(watch: Watch, marks: DataFrame, arrived: DataFrame | None) -> DataFrame:
     """Verdicts on the samples after the marks, which are `is_current`, and on earlier arrivals."""
     if arrived is None:
-        arrived = watch.history.snapshots.limit(0)
+        arrived = marks.selectExpr("source", "checked_ts AS ts", "0L AS id").limit(0)
     key = ["source", "ts"]
     days = (
         linked_periods(watch.history.days())
         .join(marks, "source", "left")
         .join(period_index(arrived).selectExpr(*key, "true AS has_arrival"), key, "left")
         .where("checked_ts IS NULL OR last_ts > checked_ts OR has_arrival")
-        .select(*key, "prev_ts", "checked_ts")
+        .selectExpr(*key, "prev_ts", "checked_ts AS _checked")
     )
     return (
-        watch.verdicts_in(Periods.of(days), "checked_ts")
+        watch.verdicts_in(Periods.of(days), "_checked")
         .join(arrived.selectExpr(*key, "true AS is_arrival"), key, "left")
-        .withColumn("is_current", F.expr("checked_ts IS NULL OR ts > checked_ts"))
+        .withColumn("is_current", F.expr("_checked IS NULL OR ts > _checked"))
         .where("is_current OR is_arrival")
-        .drop("checked_ts", "is_arrival")
+        .drop("_checked", "is_arrival")
     )
 
 
+def _still_pending(store: Store, firings: DataFrame) -> DataFrame:
+    """The open episodes. One without a notice among `firings` keeps its stored `notified_ts`."""
+    stored = store.read(PENDING_ALERTS).selectExpr(*_EPISODE, "struct(notified_ts) AS stored")
+    pending = alerts.still_pending(firings).join(stored, _EPISODE, "left")
+    return pending.withColumn("notified_ts", F.coalesce("notified_ts", "stored.notified_ts"))
+
+
 def recheck_alerts(store: Store, watch: Watch, arrived: DataFrame) -> None:
     """Judge each source again from its earliest arrival on, so that arrival order does not matter.
 
-    The log says which episodes were open just before that point. Firings and notices after it are
-    replaced; when snapshots arrive in order there are none, and this only appends.
+    The log says which episodes were open just before that point. Of the firings and notices after
+    it, only new ones are written and only wrong ones are taken back.
     """
-    earliest = arrived.groupBy("source").agg(F.min("ts").alias("since"))
-    due = linked_periods(watch.history.days()).join(earliest, "source").where("last_ts >= since")
-    days = Periods.of(due.select("source", "ts", "prev_ts", "since"))
-    judged = materialized(watch.verdicts_in(days, "since").where("ts >= since").drop("since"))
-    spans = judged.groupBy(F.col("source").alias("_source")).agg(
+    store.properties[CHECKED_RULES] = list(map(asdict, watch.rules))
+    earliest = arrived.groupBy("source").agg(F.min("ts").alias("_since"))
+    due = linked_periods(watch.history.days()).join(earliest, "source").where("last_ts >= _since")
+    days = Periods.of(due.select("source", "ts", "prev_ts", "_since"))
+    judged = materialized(watch.verdicts_in(days, "_since").where("ts >= _since").drop("_since"))
+    reached = judged.groupBy(F.col("source").alias("_source")).agg(
         F.min("prev_ts").alias("_resume_ts"), F.max("ts").alias("checked_ts")
     )
-    periods = store.layout.parts_of(days.days | days.prev_days)
 
-    same_source = F.expr("source = _source")
-    open_before = (
-        store.read_parts(ALERT_LOG, periods)
-        .join(spans, same_source & F.expr("ts = _resume_ts"), "semi")
-        .selectExpr("source", "rule_id", "coalesce(start_ts, ts) AS start_ts", "ts AS end_ts")
+    same_source, log = F.expr("source = _source"), store.read_during(ALERT_LOG, days.spans)
+    open_before = log.join(reached, same_source & F.expr("ts = _resume_ts"), "semi").selectExpr(
+        "source", "rule_id", "coalesce(start_ts, ts) AS start_ts", "ts AS end_ts"
     )
     firings = materialized(alerts.firings(judged, watch.rules, open_before))
-    rejudged = days.rows.selectExpr("source AS _source", "ts AS _day", "since")
-    is_outdated = same_source & F.expr(f"{floor_to('ts', DAY)} = _day AND ts >= since")
-    for table, rows in (
-        (ALERT_LOG, firings.where("NOT carried")),
-        (NOTICE_OUTBOX, alerts.notices(firings)),
-    ):
-        store.delete_matching(table, periods, rejudged, is_outdated)
-        store.append(table, rows)
+
+    def rejudged(rows: DataFrame) -> DataFrame:
+        scope = days.rows.selectExpr("source AS _source", "ts AS _midnight", "_since")
+        is_due = F.expr(f"{floor_to('ts', DAY)} = _midnight AND ts >= _since")
+        return rows.join(scope, same_source & is_due, "semi")
+
+    revise(store, ALERT_LOG, rejudged(log), firings.where("NOT carried"))
+    wrong, new = differences(rejudged(standing_notices(store, days.spans)), alerts.notices(firings))
+    store.append(WITHDRAWN_NOTICES, wrong)
+    store.append(NOTICE_OUTBOX, new)
     for table, rows in (
-        (PENDING_ALERTS, alerts.still_pending(firings)),
-        (ALERT_MARKS, spans.selectExpr("_source AS source", "checked_ts")),
+        (PENDING_ALERTS, _with_older_notices(store, materialized(_still_pending(store, firings)))),
+        (ALERT_MARKS, reached.withColumnRenamed("_source", "source")),
     ):
-        store.replace(table, store.read(table).join(spans, same_source, "anti").unionByName(rows))
+        others = store.read(table).join(reached, same_source, "anti")
+        store.replace(table, others.union(rows.select(others.columns)))
+
+
+def _with_older_notices(store: Store, pending: DataFrame) -> DataFrame:
+    """Look in the outbox for the episodes that a late snapshot has opened again."""
+    reopened = pending.where("in_error AND notified_ts IS NULL AND stored IS NULL")
+    if not (spans := spans_of(reopened, "start_ts", "end_ts")):
+        return pending
+    told = standing_notices(store, spans).groupBy(_EPISODE).agg(F.max("ts").alias("told_ts"))
+    notified_ts = F.coalesce("notified_ts", "told_ts")
+    return pending.join(told, _EPISODE, "left").withColumn("notified_ts", notified_ts)
+
+
+def standing_notices(store: Store, spans: Sequence[Span] | None = None) -> DataFrame:
+    """The notices in the outbox that have not been withdrawn: all, or those of some spans."""
+    written, withdrawn = (
+        store.read(table) if spans is None else store.read_during(table, spans)
+        for table in (NOTICE_OUTBOX, WITHDRAWN_NOTICES)
+    )
+    return written.exceptAll(withdrawn) if store.has_files(WITHDRAWN_NOTICES) else written
 
 
-def stored_pending(store: Store) -> DataFrame:
-    """The store's open episodes, each with the time of its newest notice."""
-    episode = ["source", "rule_id", "start_ts"]
-    told = store.read(NOTICE_OUTBOX).groupBy(episode).agg(F.max("ts").alias("notified_ts"))
-    return store.read(PENDING_ALERTS).join(told, episode, "left")
+def checked_rules(store: Store) -> list[Rule]:
+    return [Rule(**rule) for rule in store.properties.get(CHECKED_RULES, [])]
 
 
 def queue_digests(
@@ -179,6 +211,6 @@ def queue_digests(
     """
     notices = materialized(notices)
     troubled = notices.where("kind <> 'resolved'").select("source", "ts")
-    nearby = spanning(processes, days_of(troubled))
+    nearby = spanning(processes, spans_of(troubled))
     sessions = process_summary(nearby.join(troubled, ["source", "ts"], "semi"))
     return store.upsert(DIGEST_OUTBOX, alerts.digests(notices, rules, sessions, ok_checks)).rows

@@ -1,25 +1,30 @@
 """The collect cycle: store new polls, refresh rollups, check alerts and apply retention."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
-from fleetpulse.history import StoredHistory, keeps_rollups
+from fleetpulse.config import CustomQuery
+from fleetpulse.history import StoredHistory, keeps_rollups, wants_rollups
 from fleetpulse.jobs.alerts import Watch, check_alerts, queue_digests
 from fleetpulse.jobs.compaction import compact
 from fleetpulse.jobs.deploy import deploy, is_deployed, wanted_catalog
+from fleetpulse.jobs.inventory import update_inventory
 from fleetpulse.jobs.retention import DEFAULT_RETENTION_DAYS, purge, retention_bound
 from fleetpulse.jobs.rollups import refresh_rollups
-from fleetpulse.jobs.snapshots import append_polls, retained, stored_catalog
+from fleetpulse.jobs.snapshots import append_polls, set_aside_expired, stored_catalog
 from fleetpulse.operators import custom
-from fleetpulse.operators.readings import readings, rejected_readings
+from fleetpulse.operators.readings import readings, unstorable_readings
 from fleetpulse.operators.samples import diff_of
-from fleetpulse.operators.snapshots import assembled, host_readings, latest_marks
-from fleetpulse.session import staged
+from fleetpulse.operators.schema import MAX_METRICS
+from fleetpulse.operators.snapshots import assembled, first_per_second, host_readings, latest_marks
+from fleetpulse.session import materialized, staged
 from fleetpulse.sources import tables
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
@@ -27,9 +32,14 @@ from fleetpulse.sources.store import Store
 
 @dataclass(frozen=True)
 class CollectOptions:
-    """`digests` also bundles notices into messages, and `force_ok` writes one when all is well."""
+    """`digests` also bundles notices into messages, and `force_ok` writes one when all is well.
 
-    retention_days: int = DEFAULT_RETENTION_DAYS
+    Without `retention_days` nothing is purged. `inventory` keeps the servers' text attributes.
+    """
+
+    retention_days: int | None = DEFAULT_RETENTION_DAYS
+    max_metrics: int = MAX_METRICS
+    inventory: bool = True
     custom: bool = True
     alerts: bool = True
     digests: bool = False
@@ -45,39 +55,59 @@ class Cycle:
     firings: DataFrame
 
 
+@dataclass(frozen=True, eq=False)
+class RawPolls:
+    """Raw polls as dump `readings`, checked custom `results`, and `assembled` into wide rows."""
+
+    readings: DataFrame
+    results: DataFrame | None
+    assembled: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        table: Callable[[str], DataFrame],
+        catalog: Catalog,
+        queries: Sequence[CustomQuery] | None,
+        computed_once: Callable[[DataFrame], DataFrame] = staged,
+    ) -> Self:
+        """`table` gives each raw table by name. Without `queries`, custom results are not read."""
+        dumps = table("variable_dumps")
+        dumped, results = computed_once(readings(dumps, catalog)), None
+        hosts = map(table, ("replication_dumps", "os_captures", "mount_stats"))
+        pieces = [host_readings(dumps, *hosts)]
+        if queries is not None:
+            results = custom.checked_results(table("custom_results"), queries)
+            pieces.append(custom.custom_readings(results))
+        return cls(dumped, results, assembled(dumped, catalog.metrics, *pieces))
+
+
 def assemble_polls(store: Store, inputs: Inputs, catalog: Catalog, with_custom: bool) -> DataFrame:
-    """One wide row per raw poll. Values that cannot be used are set aside in the store."""
-    dumps = inputs.table("variable_dumps")
-    dumped = staged(readings(dumps, catalog))
-    store.insert_new(
-        tables.REJECTED_READINGS, retained(store, rejected_readings(dumped, catalog.metrics))
-    )
-    pieces = [
-        host_readings(
-            dumps, *map(inputs.table, ("replication_dumps", "os_captures", "mount_stats"))
-        )
-    ]
+    """One wide row per raw poll. Values that it cannot hold are set aside in the store."""
+    raw = RawPolls.of(inputs.table, catalog, inputs.custom_queries() if with_custom else None)
+    store.insert_new(tables.REJECTED_READINGS, unstorable_readings(raw.readings, catalog.metrics))
     if with_custom:
-        results = custom.checked_results(inputs.table("custom_results"), inputs.custom_queries())
-        store.insert_new(tables.REJECTED_RESULTS, retained(store, custom.rejected_results(results)))
-        pieces.append(custom.custom_readings(results))
-    return assembled(dumped, catalog.metrics, *pieces)
+        store.insert_new(tables.REJECTED_RESULTS, custom.rejected_results(raw.results))
+    return raw.assembled
 
 
 def collect(
     store: Store, inputs: Inputs, now: datetime, options: CollectOptions = CollectOptions()
 ) -> Cycle:
     """Run one cycle over the raw polls in `inputs`, deploying first if the store is out of date."""
-    retention_bound(now, options.retention_days)
-    wanted = wanted_catalog(inputs)
+    if options.retention_days is not None:
+        retention_bound(now, options.retention_days)
+    wanted = wanted_catalog(store, inputs, options.max_metrics)
     if not is_deployed(store, wanted):
-        deploy(store, wanted, rollups=keeps_rollups(store) or not store.has(tables.SNAPSHOTS))
+        deploy(store, wanted, rollups=wants_rollups(store))
 
-    index_before = store.read(tables.DAY_INDEX)
-    polls = assemble_polls(store, inputs, stored_catalog(store), options.custom)
+    index_before, catalog = store.read(tables.DAY_INDEX), stored_catalog(store)
+    polls = materialized(first_per_second(assemble_polls(store, inputs, catalog, options.custom)))
     added = append_polls(store, polls, now)
+    if options.inventory:
+        update_inventory(store, inputs.table("variable_dumps"), catalog)
     history = StoredHistory.open(store)
-    firings = store.read_parts(tables.ALERT_LOG, [])
+    firings = store.read_during(tables.ALERT_LOG, [])
     if added and keeps_rollups(store):
         refresh_rollups(store, history, added.rows)
     if added and options.alerts:
@@ -89,7 +119,9 @@ def collect(
             sessions = inputs.table("process_lists")
             queue_digests(store, check.notices, watch.rules, sessions, ok_checks)
 
-    purge(store, now, options.retention_days)
+    if options.retention_days is not None:
+        purge(store, now, options.retention_days)
+        set_aside_expired(store, polls, "purged_on_arrival")
     compact(store)
     return Cycle(index_before, added.rows, firings)
 

@@ -3,20 +3,24 @@
 from fleetpulse.sources import tables
 from fleetpulse.sources.store import Store
 
-# A period is rewritten once this many runs have each added a folder to it.
-MAX_WRITES_PER_PERIOD = 24
+# A part's small folders are merged once this many runs have each added one.
+MAX_WRITES_PER_PART = 24
 
-_APPENDED_OFTEN = (
-    tables.SNAPSHOTS,
-    tables.DUMP_LINES,
-    tables.ALERT_LOG,
-    tables.NOTICE_OUTBOX,
-    tables.REJECTED_READINGS,
-    tables.REJECTED_RESULTS,
+_WRITTEN_OFTEN = (
+    *(tables.SNAPSHOTS, tables.DAY_INDEX, tables.SAMPLES, tables.CLOSED_SPELLS),
+    *(tables.DUMP_LINES, tables.DUMPED_SNAPSHOTS, tables.POLL_PIECES, tables.STREAMED_SNAPSHOTS),
+    *(tables.ALERT_LOG, tables.NOTICE_OUTBOX, tables.WITHDRAWN_NOTICES),
+    *(tables.ATTRIBUTE_READINGS, tables.ATTRIBUTE_PERIODS),
+    *(tables.REJECTED_READINGS, tables.REJECTED_RESULTS, tables.REJECTED_SNAPSHOTS),
 )
 
 
 def compact(store: Store) -> None:
-    """Rewrite the periods that have too many folders. It costs nothing while there are none."""
-    for table in _APPENDED_OFTEN:
-        store.compact(table, MAX_WRITES_PER_PERIOD)
+    """Merge folders where a part has too many. It costs nothing while none has.
+
+    The newest part of a rollup table is spared, so its open buckets stay apart from closed ones.
+    """
+    for table in _WRITTEN_OFTEN:
+        store.compact(table, MAX_WRITES_PER_PART)
+    for table in tables.ROLLUPS.values():
+        store.compact(table, MAX_WRITES_PER_PART, spare_newest=True)

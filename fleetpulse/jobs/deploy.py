@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.catalog import Catalog
+from fleetpulse.catalog import Catalog, reported_name
 from fleetpulse.config import lookup_table
-from fleetpulse.functions.text import quoted
-from fleetpulse.history import StoredHistory, keeps_rollups
-from fleetpulse.jobs.rollups import backfill_rollups
+from fleetpulse.functions.text import quoted, text_literal
+from fleetpulse.history import ROLLUPS_PAUSED, StoredHistory, keeps_rollups
+from fleetpulse.jobs.rollups import backfill_rollups, refresh_rollups
 from fleetpulse.jobs.snapshots import declare_snapshots, stored_catalog
-from fleetpulse.operators.schema import reported_metrics, upgraded_catalog, wanted_metrics
+from fleetpulse.operators.schema import (
+    MAX_METRICS,
+    reported_metrics,
+    upgraded_catalog,
+    wanted_metrics,
+)
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.tables import ROLLUPS, SNAPSHOTS
+from fleetpulse.sources.tables import PURGED_EDGE, ROLLUPS, SNAPSHOTS
 
 
-def wanted_catalog(inputs: Inputs) -> Catalog:
-    """The catalogued metrics, whatever else servers report, and the custom queries' columns."""
-    reported = reported_metrics(inputs.table("variable_dumps"))
-    return wanted_metrics(inputs.catalog(), reported, inputs.custom_queries())
+def wanted_catalog(store: Store, inputs: Inputs, max_metrics: int = MAX_METRICS) -> Catalog:
+    """The catalogued and custom metrics, and what else servers report as far as there is room."""
+    configured = wanted_metrics(inputs.catalog(), (), inputs.custom_queries())
+    columns = upgraded_catalog(stored_catalog(store), configured).metrics
+    reported = reported_metrics(inputs.table("variable_dumps"), columns, max_metrics)
+    return wanted_metrics(configured, reported, ())
 
 
 def is_deployed(store: Store, wanted: Catalog) -> bool:
@@ -29,16 +36,22 @@ def is_deployed(store: Store, wanted: Catalog) -> bool:
 def deploy(store: Store, wanted: Catalog, rollups: bool = True, rebuild: bool = False) -> None:
     """Add the wanted columns, drop those of deleted custom queries, and fill the rollup tables.
 
-    Without `rollups` the store keeps none, and reports compute them when asked. `rebuild` discards
-    them first, which loses the buckets that are older than the retained snapshots. The new metric
-    list is committed together with the tables, so a deploy that stops is simply done again.
+    Without `rollups`, existing rollup tables rest as they are, and reports compute what they need.
+    A later deploy catches up. Only `rebuild` discards them, which loses the buckets that are older
+    than the retained snapshots. The new metric list is committed together with the tables, so a
+    deploy that stops is simply done again.
     """
     declare_snapshots(store, upgraded_catalog(stored_catalog(store), wanted))
-    if rebuild or not rollups:
-        for table in ROLLUPS.values():
+    if rebuild:
+        for table in (*ROLLUPS.values(), PURGED_EDGE):
             store.drop(table)
-    if rollups:
-        backfill_rollups(store, StoredHistory.open(store))
+    history = StoredHistory.open(store)
+    if not rollups:
+        store.properties[ROLLUPS_PAUSED] = True
+    elif store.properties.pop(ROLLUPS_PAUSED, False) and keeps_rollups(store):
+        refresh_rollups(store, history, history.snapshots)
+    else:
+        backfill_rollups(store, history)
 
 
 def column_report(store: Store, before: Catalog) -> DataFrame:
@@ -56,12 +69,14 @@ def column_report(store: Store, before: Catalog) -> DataFrame:
     rows = lookup_table(
         store.spark,
         (
-            {"metric": metric, "kind": kind, "action": action(metric)}
+            {"metric": reported_name(metric), "kind": kind, "action": action(metric)}
             for metric, kind in {**before.kinds, **after.kinds}.items()
         ),
         "metric string, kind string, action string",
     )
-    counts = ", ".join(f"'{metric}', count({quoted(metric)})" for metric in after.metrics)
+    counts = ", ".join(
+        f"{text_literal(reported_name(name))}, count({quoted(name)})" for name in after.metrics
+    )
     for column, table in tables.items():
         counted = store.read(table).selectExpr(f"explode(map({counts})) AS (metric, {column})")
         rows = rows.unionByName(counted, allowMissingColumns=True)

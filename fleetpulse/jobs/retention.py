@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY, epoch_micros, floor_to, instant
-from fleetpulse.jobs.snapshots import PURGED_BEFORE, reindex
+from fleetpulse.functions.times import DAY, HOUR, MICROS, epoch_micros, floor_to, instant
+from fleetpulse.jobs.snapshots import PURGED_BEFORE
 from fleetpulse.operators.timeline import period_index
 from fleetpulse.session import materialized
 from fleetpulse.sources import tables
@@ -18,16 +18,13 @@ _AGEING_WITH_SNAPSHOTS = (
     tables.SAMPLES,
     tables.DUMP_LINES,
     tables.DUMPED_SNAPSHOTS,
-    tables.REJECTED_READINGS,
-    tables.REJECTED_RESULTS,
+    tables.POLL_PIECES,
+    tables.STREAMED_SNAPSHOTS,
+    tables.CLOSED_SPELLS,
 )
 
 # State that nothing can continue once the snapshot at this time is gone.
-_ENDING_WITH_SNAPSHOTS = {
-    tables.PENDING_ALERTS: "end_ts",
-    tables.SPELLS: "last_ts",
-    tables.SILENCES: "last_seen",
-}
+_ENDING_WITH_SNAPSHOTS = {tables.PENDING_ALERTS: "end_ts", tables.OPEN_SPELLS: "last_ts"}
 
 
 def retention_bound(now: datetime, days: int) -> datetime:
@@ -42,31 +39,53 @@ def purge(store: Store, now: datetime, days: int = DEFAULT_RETENTION_DAYS) -> No
     bound = retention_bound(now, days)
     for table in _AGEING_WITH_SNAPSHOTS:
         store.delete_before(table, bound)
-    shrunk = store.delete_before(tables.SNAPSHOTS, bound)
-    if not shrunk:
+    if not store.has(tables.SNAPSHOTS):
+        return
+    purged = store.read(tables.SNAPSHOTS, end=bound)
+    if not store.delete_before(tables.SNAPSHOTS, bound):
         return
     store.properties[PURGED_BEFORE] = epoch_micros(bound)
-    reindex(store, shrunk)
-    if store.has(tables.ALERT_LOG):
-        purge_alerts(store, store.read(tables.DAY_INDEX))
+    _keep_edge(store, purged, bound)
+    _reindex_oldest_day(store, bound)
+    if store.has_files(tables.ALERT_LOG):
+        purge_alerts(store, store.read(tables.DAY_INDEX), bound)
     for table, last_time in _ENDING_WITH_SNAPSHOTS.items():
         is_live = F.expr(f"{last_time} >= {instant(bound)}")
         if store.has(table) and not store.read(table).where(~is_live).isEmpty():
             store.replace(table, store.read(table).where(is_live))
 
 
-def purge_alerts(store: Store, index: DataFrame) -> None:
+def purge_alerts(store: Store, index: DataFrame, bound: datetime) -> None:
     """Delete the logged firings with an id below their source's smallest in the day `index`.
 
-    A source that has no snapshots left keeps its firings. The log is matched by source and day, so
-    a busy source's firings do not meet in one task.
+    The index covers the snapshots from `bound` on, so only earlier firings are looked at. A source
+    that has no snapshots left keeps its firings. The log is matched by source and day, so a busy
+    source's firings do not meet in one task.
     """
     floors = index.groupBy("source").agg(F.min("min_id").alias("_floor"))
-    logged = period_index(store.read(tables.ALERT_LOG)).select("source", "ts", "min_id")
-    outdated = materialized(logged.join(floors, "source").where("min_id < _floor"))
-    store.delete_matching(
-        tables.ALERT_LOG,
-        store.periods_of(outdated),
-        outdated.selectExpr("source AS _source", "ts AS _day", "_floor"),
-        F.expr(f"source = _source AND {floor_to('ts', DAY)} = _day AND id < _floor"),
+    old = store.read(tables.ALERT_LOG, end=bound)
+    days = period_index(old).join(floors, "source").where("min_id < _floor")
+    outdated = old.join(
+        days.selectExpr("source AS _source", "ts AS _midnight", "_floor"),
+        F.expr(f"source = _source AND {floor_to('ts', DAY)} = _midnight AND id < _floor"),
+        "semi",
     )
+    next_to_go = f"ts < {instant(bound + timedelta(hours=6))}"
+    store.delete(tables.ALERT_LOG, materialized(outdated), apart=next_to_go)
+
+
+def _keep_edge(store: Store, purged: DataFrame, bound: datetime) -> None:
+    if store.has(tables.PURGED_EDGE):
+        purged = purged.unionByName(store.read(tables.PURGED_EDGE), allowMissingColumns=True)
+    in_cut_hour = F.expr(f"ts >= {floor_to(instant(bound), HOUR)}")
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("ts")))
+    last_before = purged.where(~in_cut_hour).withColumn("_rank", rank).where("_rank = 1")
+    store.replace(tables.PURGED_EDGE, purged.where(in_cut_hour).union(last_before.drop("_rank")))
+
+
+def _reindex_oldest_day(store: Store, bound: datetime) -> None:
+    midnight = bound + timedelta(microseconds=-epoch_micros(bound) % (DAY * MICROS))
+    store.delete_before(tables.DAY_INDEX, bound)
+    if midnight > bound:
+        oldest_day = period_index(store.read(tables.SNAPSHOTS, bound, midnight))
+        store.append(tables.DAY_INDEX, oldest_day)

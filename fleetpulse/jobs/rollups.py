@@ -1,12 +1,18 @@
-"""Keeping the stored hour and day rollups complete and current."""
+"""Keeping the stored hour and day rollups complete and current.
+
+Once retention has passed, rollups are the only record. So they never lose a column or a bucket.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetpulse.catalog import Catalog
+from fleetpulse.catalog import COUNTER, Catalog
+from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import DAY, HOUR, floor_to
 from fleetpulse.history import History, stored_rollups
-from fleetpulse.jobs.snapshots import retained
-from fleetpulse.operators.periods import Periods
+from fleetpulse.jobs.snapshots import with_purged_edge
+from fleetpulse.operators.periods import Periods, Span, in_last_period, spans_of, widened
 from fleetpulse.operators.rollups import missing_buckets, rollup
 from fleetpulse.operators.timeline import linked_periods
 from fleetpulse.session import materialized
@@ -15,18 +21,24 @@ from fleetpulse.sources.tables import ROLLUPS
 
 BUCKET = ["source", "grain", "ts"]
 
+_HOURS, _DAYS = ROLLUPS["hour"], ROLLUPS["day"]
+
 
 def declare_rollups(store: Store, catalog: Catalog) -> None:
-    """Create the rollup tables, or give them exactly the values and changes of `catalog`."""
+    """Create the rollup tables, or add the values and changes of `catalog` that they lack."""
+    stored = _rolled_up(store)
+    differenced = dict.fromkeys(stored.differenced, COUNTER)
+    schema = Catalog({**stored.kinds, **catalog.kinds, **differenced}).rollup_schema
     for table in ROLLUPS.values():
-        store.declare(table, catalog.rollup_schema)
+        store.declare(table, schema)
 
 
 def backfill_rollups(store: Store, history: History) -> DataFrame:
     """Add the buckets that have samples but no row; others stay as they are. Returns their keys."""
     declare_rollups(store, history.catalog)
-    if not any(store.parts(table) for table in ROLLUPS.values()):
-        return _store_hours_and_days(store, history.catalog, history.samples())
+    if not any(map(store.has_files, ROLLUPS.values())):
+        spans = spans_of(history.days(), "first_ts", "last_ts")
+        return _store_hours_and_days(store, history.catalog, history.samples(), spans)
 
     missing = materialized(missing_buckets(history.snapshots, stored_rollups(store)).select(BUCKET))
     if not missing.isEmpty():
@@ -42,25 +54,39 @@ def refresh_rollups(store: Store, history: History, arrived: DataFrame) -> DataF
     """Recompute the buckets that the `arrived` snapshots change, and return their keys.
 
     `history` already holds them. A late snapshot also changes the sample of its successor, however
-    much later that is. Hours that retention has cut into are left alone.
+    much later that is.
     """
     declare_rollups(store, history.catalog)
-    hours = Periods.of(retained(store, history.touched_hours(arrived)), HOUR)
-    return _store_hours_and_days(store, history.catalog, history.samples_in(hours))
+    history = with_purged_edge(store, history)
+    hours = Periods.of(history.touched_hours(arrived), HOUR)
+    return _store_hours_and_days(store, history.catalog, history.samples_in(hours), hours.spans)
+
 
+def _rolled_up(store: Store) -> Catalog:
+    return Catalog.of_rollups(store.schema(_HOURS).names if store.has(_HOURS) else [])
 
-def _store_hours_and_days(store: Store, catalog: Catalog, samples: DataFrame) -> DataFrame:
-    """Upsert the hours that `samples` fill, then merge their days from the hour table."""
-    had_hours = bool(store.parts(ROLLUPS["hour"]))
-    hours = store.upsert(ROLLUPS["hour"], rollup(samples, catalog, ["hour"]))
-    whole_days = hours.rows
+
+def _store_hours_and_days(
+    store: Store, catalog: Catalog, samples: DataFrame, spans: Sequence[Span]
+) -> DataFrame:
+    """Upsert the hours that `samples` fill, then merge their days from the hour table.
+
+    The newest hour and day are kept apart, so the next poll rewrites no other bucket.
+    """
+    key, had_hours = ["source", "ts"], store.has_files(_HOURS)
+    rows = rollup(samples, catalog, ["hour"])
+    if retired := set(store.schema(_HOURS).names) - set(rows.columns):
+        stored = store.read_during(_HOURS, spans).selectExpr(*key, *map(quoted, retired))
+        rows = rows.join(stored, key, "left")
+    hours = store.upsert(_HOURS, rows, in_last_period(spans, HOUR))
+    rows = hours.rows
     if had_hours:
-        whole_days = (
-            store.read_parts(ROLLUPS["hour"], hours.parts)
-            .selectExpr("*", f"{floor_to('ts', DAY)} AS _day")
-            .join(_days_of(hours.rows).toDF("source", "_day"), ["source", "_day"], "semi")
+        rows = (
+            store.read_during(_HOURS, widened(spans, DAY))
+            .selectExpr("*", f"{floor_to('ts', DAY)} AS _midnight")
+            .join(_days_of(hours.rows).toDF("source", "_midnight"), ["source", "_midnight"], "semi")
         )
-    days = store.upsert(ROLLUPS["day"], rollup(whole_days, catalog, ["day"]))
+    days = store.upsert(_DAYS, rollup(rows, _rolled_up(store), ["day"]), in_last_period(spans, DAY))
     return hours.rows.selectExpr("source", "'hour' AS grain", "ts").union(
         days.rows.selectExpr("source", "'day' AS grain", "ts")
     )

@@ -1,18 +1,19 @@
 """Adding snapshots to a store. The first write of a source and second wins."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
-from fleetpulse.functions.times import from_epoch_micros, instant
+from fleetpulse.functions.times import DAY, from_epoch_micros, instant
 from fleetpulse.history import METRIC_KINDS, History
-from fleetpulse.operators.snapshots import first_per_second, latest_marks, shifted, with_next_ids
-from fleetpulse.operators.timeline import period_index
-from fleetpulse.session import materialized
+from fleetpulse.operators.periods import in_last_period, widened
+from fleetpulse.operators.snapshots import latest_marks, shifted, with_next_ids
+from fleetpulse.operators.timeline import merged_index, period_index
 from fleetpulse.sources.store import Store, Written
-from fleetpulse.sources.tables import DAY_INDEX, SNAPSHOTS
+from fleetpulse.sources.tables import DAY_INDEX, PURGED_EDGE, REJECTED_SNAPSHOTS, SNAPSHOTS
 
 # The store property that holds the time up to which retention has deleted snapshots.
 PURGED_BEFORE = "purged_before"
@@ -33,22 +34,31 @@ def purged_before(store: Store) -> datetime | None:
     return None if micros is None else from_epoch_micros(micros)
 
 
-def retained(store: Store, rows: DataFrame) -> DataFrame:
-    """Without the rows that lie in time already purged, whose rollups can no longer be redone."""
-    bound = purged_before(store)
-    return rows if bound is None else rows.where(f"ts >= {instant(bound)}")
+def with_purged_edge(store: Store, history: History) -> History:
+    """`history`, able to redo its oldest hours although retention has cut into them."""
+    return replace(history, earlier=store.read(PURGED_EDGE)) if store.has(PURGED_EDGE) else history
+
 
+def set_aside_expired(store: Store, rows: DataFrame, reason: str = "after_purge") -> DataFrame:
+    """Keep the snapshots from time already purged as JSON among the rejects; return the others.
 
-def reindex(store: Store, parts: frozenset[int] | set[int]) -> None:
-    """Bring the day index up to date for the periods in which snapshots have changed."""
-    if parts:
-        store.replace_parts(DAY_INDEX, parts, period_index(store.read_parts(SNAPSHOTS, parts)))
+    The rollups of that time can no longer be redone, and the snapshot table would not keep them.
+    """
+    bound = purged_before(store)
+    if bound is None:
+        return rows
+    content = F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("content")
+    expired = rows.where(f"ts < {instant(bound)}")
+    if not expired.isEmpty():
+        rejects = expired.select("source", "ts", content, F.lit(reason).alias("reason"))
+        store.insert_new(REJECTED_SNAPSHOTS, rejects)
+    return rows.where(f"ts >= {instant(bound)}")
 
 
 def import_history(store: Store, history: History) -> Written:
     """Add snapshots that already have ids, with any metrics that the store lacks."""
     declare_snapshots(store, Catalog({**history.catalog.kinds, **stored_catalog(store).kinds}))
-    return _append(store, store.unstored(SNAPSHOTS, retained(store, history.snapshots)))
+    return _append(store, store.unstored(SNAPSHOTS, set_aside_expired(store, history.snapshots)))
 
 
 def import_shifted(store: Store, history: History, now: datetime) -> DataFrame:
@@ -59,13 +69,21 @@ def import_shifted(store: Store, history: History, now: datetime) -> DataFrame:
 
 
 def append_polls(store: Store, polls: DataFrame, now: datetime) -> Written:
-    """Add assembled polls under new ids. Adding the same polls again changes nothing."""
-    new = store.unstored(SNAPSHOTS, materialized(retained(store, first_per_second(polls))))
+    """Add polls under new ids. Adding the same polls again changes nothing.
+
+    `polls` has one row per source and second. It is read several times and should be materialized.
+    """
+    new = store.unstored(SNAPSHOTS, set_aside_expired(store, polls))
     numbered = with_next_ids(new, latest_marks(store.read(DAY_INDEX)))
     return _append(store, numbered.withColumn("loaded_at", F.expr(instant(now))))
 
 
 def _append(store: Store, rows: DataFrame) -> Written:
+    """Add snapshots, and merge them into the day index without reading any others."""
     added = store.append(SNAPSHOTS, rows)
-    reindex(store, added.parts)
+    if added:
+        days = period_index(added.rows)
+        known = store.read_during(DAY_INDEX, widened(added.spans, DAY))
+        merged = merged_index(known.join(days, ["source", "ts"], "semi"), days)
+        store.upsert(DAY_INDEX, merged, in_last_period(added.spans, DAY))
     return added

@@ -40,13 +40,25 @@ def _fired(verdicts: DataFrame) -> DataFrame:
 
 def firing_log(verdicts: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Every firing, with its rule's level and texts."""
-    return (
-        _fired(verdicts)
-        .join(rule_table(verdicts.sparkSession, rules), "rule_id")
-        .select(
-            *("source", "ts", "rule_id", "id", "error_level"),
-            *("report_condition", "host_condition", "description"),
-        )
+    return described_firings(_fired(verdicts), rules)
+
+
+def described_firings(log: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Logged firings with their rule's level and texts, which are null for a deleted rule."""
+    return log.join(rule_table(log.sparkSession, rules), "rule_id", "left").select(
+        *("source", "ts", "rule_id", "id", "error_level"),
+        *("report_condition", "host_condition", "description"),
+    )
+
+
+def described_pending(pending: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Open episodes with their rule, how long they have lasted and whether anyone was told."""
+    return pending.join(rule_table(pending.sparkSession, rules), "rule_id").selectExpr(
+        *("source", "rule_id", "error_level", "description", "report_condition", "host_condition"),
+        *("delay_minutes", "repetitive", "start_ts", "end_ts"),
+        f"{_minutes_until('end_ts')} AS elapsed_minutes",
+        f"{_minutes_until('end_ts')} >= delay_minutes AS in_error",
+        *("notified_ts IS NOT NULL AS is_notified", "notified_ts"),
     )
 
 
@@ -84,7 +96,6 @@ def firings(
         .selectExpr(
             "* EXCEPT (_known_start, _next_ts, fired)",
             "_known_start IS NOT NULL AS carried",
-            "_next_ts IS NULL AS is_newest",
             "if(array_contains(fired, rule_id), NULL, _next_ts) AS resolved_ts",
             f"{_minutes_until('ts')} AS elapsed_minutes",
         )
@@ -99,7 +110,7 @@ def _with_episode_start(fired: DataFrame) -> DataFrame:
     start across midnight, so a rule that always fires on a busy server is not one task's work.
     """
     alert = ["source", "rule_id"]
-    in_day = Window.partitionBy(*alert, "day").orderBy("ts")
+    in_day = Window.partitionBy(*alert, "_day").orderBy("ts")
     opening = F.when(F.lag("ts").over(in_day) == F.col("prev_ts"), None).otherwise(
         F.coalesce("_known_start", "ts")
     )
@@ -109,11 +120,11 @@ def _with_episode_start(fired: DataFrame) -> DataFrame:
         .withColumn("_run", F.last("_run", ignorenulls=True).over(in_day))
     )
 
-    by_day = Window.partitionBy(*alert).orderBy("day")
+    by_day = Window.partitionBy(*alert).orderBy("_day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     own_start = F.expr("if(continued AND last_run = first_run, NULL, last_run)")
     continuations = (
-        runs.groupBy(*alert, "day")
+        runs.groupBy(*alert, "_day")
         .agg(
             F.min_by("prev_ts", "ts").alias("first_prev_ts"),
             F.max_by("_run", "ts").alias("last_run"),
@@ -123,10 +134,10 @@ def _with_episode_start(fired: DataFrame) -> DataFrame:
         .withColumn("continued", F.lag("last_ts").over(by_day) == F.col("first_prev_ts"))
         .withColumn("_earlier_start", F.last(own_start, ignorenulls=True).over(earlier_days))
         .where("continued")
-        .select(*alert, "day", "first_run", "_earlier_start")
+        .select(*alert, "_day", "first_run", "_earlier_start")
     )
-    return runs.join(continuations, [*alert, "day"], "left").selectExpr(
-        "* EXCEPT (day, _run, first_run, _earlier_start)",
+    return runs.join(continuations, [*alert, "_day"], "left").selectExpr(
+        "* EXCEPT (_day, _run, first_run, _earlier_start)",
         "if(_run = first_run, _earlier_start, _run) AS start_ts",
     )
 
@@ -147,8 +158,8 @@ def episodes(firings: DataFrame) -> DataFrame:
 
 
 def still_pending(firings: DataFrame) -> DataFrame:
-    """The episodes that no sample has ended yet, in the form that `firings` takes them back."""
-    return firings.where("is_newest").selectExpr("source", "rule_id", "start_ts", "ts AS end_ts")
+    """The episodes that no sample has ended yet, which `firings` can take back later."""
+    return episodes(firings).where("resolved_ts IS NULL")
 
 
 def notices(firings: DataFrame) -> DataFrame:

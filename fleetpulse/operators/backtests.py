@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.config import Rule, lookup_table
+from fleetpulse.config import Rule
 from fleetpulse.functions.times import seconds_between
 from fleetpulse.operators.alerts import rule_table
 from fleetpulse.operators.rules import enabled
@@ -48,22 +48,19 @@ def delay_trials(
     episodes: DataFrame, rules: Iterable[Rule], delays: Iterable[int] = TRIAL_DELAY_MINUTES
 ) -> DataFrame:
     """How many alerts each enabled rule would have raised with its own and with other delays."""
-    delays = set(delays)
+    tried = F.array_union(F.lit(list(delays)).cast("array<int>"), F.array("own_delay"))
     trial = ["rule_id", "delay_minutes", "is_current"]
-    trials = lookup_table(
-        episodes.sparkSession,
-        (
-            dict(zip(trial, (rule.rule_id, delay, delay == rule.delay_minutes)))
-            for rule in enabled(rules)
-            for delay in delays | {rule.delay_minutes}
-        ),
-        "rule_id bigint, delay_minutes int, is_current boolean",
-    )
+
+    def with_trials(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("delay_minutes", F.explode(tried))
+        return rows.withColumn("is_current", F.col("delay_minutes") == F.col("own_delay"))
+
+    active = rule_table(episodes.sparkSession, enabled(rules))
+    active = active.selectExpr("rule_id", "delay_minutes AS own_delay")
     return (
-        episodes.select("source", "rule_id", "elapsed_minutes")
-        .join(trials, "rule_id")
+        with_trials(episodes.select("source", "rule_id", "elapsed_minutes").join(active, "rule_id"))
         .where("elapsed_minutes >= delay_minutes")
-        .unionByName(trials, allowMissingColumns=True)
+        .unionByName(with_trials(active), allowMissingColumns=True)
         .groupBy(trial)
         .agg(F.count("source").alias("raised"), F.count_distinct("source").alias("sources"))
     )

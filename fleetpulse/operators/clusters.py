@@ -4,7 +4,6 @@ Only the few centres leave the cluster. Seeds are chosen by a hash of the server
 grouping does not depend on partitioning, and a group that runs empty is seeded again.
 """
 
-import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -15,12 +14,8 @@ from fleetpulse.functions.times import hour_of_day
 from fleetpulse.operators.samples import RATE_UNIT
 from fleetpulse.session import materialized
 
-logger = logging.getLogger(__name__)
-
 HOURS = range(24)
 
-_MAX_PASSES = 500
-
 # Once no centre moves further than this, no other centre is 0.001 nearer to a shape than its own.
 _SETTLED = 0.0004
 
@@ -52,18 +47,18 @@ def daily_shapes(rates: DataFrame, rate: str = "questions_psec") -> DataFrame:
 
 
 def workload_clusters(shapes: DataFrame, groups: int = 4) -> DataFrame:
-    """Each source's `cluster`, its `distance` from that centre, and the centre's `peak_hour`."""
+    """Each source's `cluster`, its `distance` from that centre, and the centre's `peak_hour`.
+
+    Every pass lowers the summed distances, so the passes end, and only with settled centres.
+    """
     shapes = materialized(shapes)
     centres: list[Centre] = []
-    for _ in range(_MAX_PASSES):
+    while True:
         seeded = _seeded(shapes, centres, groups)
         centres = _recentred(shapes, seeded)
         moves = map(math.dist, seeded, centres)
         if len(centres) == len(seeded) and max(moves, default=0) <= _SETTLED:
             break
-    else:
-        logger.warning("k-means has not settled after %d passes", _MAX_PASSES)
-        seeded = centres
     peaks = F.lit([centre.index(max(centre)) for centre in centres]).cast("array<int>")
     return _assigned(shapes, seeded).select(
         *("source", "hours_seen", "cluster"),

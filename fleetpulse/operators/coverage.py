@@ -24,7 +24,7 @@ def collection_health(snapshots: DataFrame, late_after: int = HOUR) -> DataFrame
     delay = F.expr(seconds_between("ts", "loaded_at"))
     return (
         with_previous(keys, ["id"])
-        .groupBy("source", "day")
+        .groupBy("source", "_day")
         .agg(
             F.count("*").alias("samples"),
             F.max(F.expr(seconds_between("prev_ts", "ts"))).alias("longest_gap_seconds"),
@@ -32,7 +32,7 @@ def collection_health(snapshots: DataFrame, late_after: int = HOUR) -> DataFrame
             F.count_if(delay > late_after).alias("late_loads"),
             F.max(delay).alias("longest_delay_seconds"),
         )
-        .selectExpr("source", f"{period_start('day', DAY)} AS ts", "* EXCEPT (source, day)")
+        .selectExpr("source", f"{period_start('_day', DAY)} AS ts", "* EXCEPT (source, _day)")
     )
 
 

@@ -58,3 +58,13 @@ def custom_readings(checked: DataFrame) -> DataFrame:
         "ts",
         f"stack(2, {name}, custom_value, {name} || '_time', custom_time) AS (name, reading)",
     )
+
+
+def per_query(report: DataFrame, custom_ids: Iterable[int]) -> DataFrame:
+    """One row per report row and custom query, with that query's value, rate and run time."""
+    kind = "custom_id: BIGINT, custom_value: BIGINT, custom_psec: DOUBLE, custom_time: BIGINT"
+    entries = ", ".join(
+        f"CAST(({n}L, `custom_{n}`, `custom_{n}_psec`, `custom_{n}_time`) AS STRUCT<{kind}>)"
+        for n in custom_ids
+    )
+    return report.selectExpr("*", f"inline(CAST(array({entries}) AS ARRAY<STRUCT<{kind}>>))")

@@ -16,7 +16,7 @@ from fleetpulse.functions.times import (
     seconds_between,
 )
 from fleetpulse.operators.samples import RATE_UNIT
-from fleetpulse.operators.timeline import with_previous
+from fleetpulse.operators.timeline import previous, with_previous
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -33,7 +33,7 @@ def restarts(snapshots: DataFrame) -> DataFrame:
     pairs = with_previous(known, ["uptime"])
     interval = seconds_between("prev_ts", "ts")
     return pairs.where(f"uptime < {interval}").selectExpr(
-        *("source", "ts", "prev_ts", "prev_uptime"),
+        *("source", "ts", "prev_ts", f"{previous('uptime')} AS prev_uptime"),
         f"{plus_seconds('ts', '-uptime')} AS started_at",
         f"{interval} - uptime AS max_down_seconds",
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import in_units
 from fleetpulse.functions.times import DAY, HOUR, hour_of_day, instant, seconds_between, weekday_of
+from fleetpulse.operators.periods import Periods, spanning
 from fleetpulse.operators.samples import RATE_UNIT
-from fleetpulse.operators.timeline import with_previous, with_source_latest
+from fleetpulse.operators.timeline import linked_periods, previous, with_previous
 from fleetpulse.session import materialized
 
 # Slower growth, in percent per day, is taken for none.
@@ -42,9 +43,14 @@ def disk_full_forecast(
     days: int = 10,
 ) -> DataFrame:
     """A line through each source's last `days` of disk usage, and when it reaches 100 percent."""
+    periods = Periods.of(
+        linked_periods(index)
+        .where(f"{seconds_between('last_ts', 'ts_latest')} <= {days * DAY}")
+        .selectExpr("source", "ts", "ts_latest", "timestamp(NULL) AS prev_ts")
+    )
     known = snapshots.select("source", "ts", usage).where(F.col(usage).isNotNull())
     recent = (
-        with_source_latest(known, index)
+        periods.pick(spanning(known, periods.spans))
         .selectExpr("*", f"(unix_micros(ts) - unix_micros(ts_latest)) / {DAY}e6 AS age")
         .where(F.col("age") >= -days)
     )
@@ -77,12 +83,13 @@ def cpu_cost_model(snapshots: DataFrame) -> DataFrame:
     seconds = seconds_between("prev_ts", "ts")
 
     def per_second(names: tuple[str, ...]) -> str:
-        return f"({' + '.join(f'double(try_subtract({n}, prev_{n}))' for n in names)}) / {seconds}"
+        changes = (f"double(try_subtract({name}, {previous(name)}))" for name in names)
+        return f"({' + '.join(changes)}) / {seconds}"
 
     def covariance(left: str, right: str) -> str:
         return "_".join(["cov", *sorted([left, right])])
 
-    usable = " AND ".join(f"{name} >= prev_{name}" for name in counters)
+    usable = " AND ".join(f"{name} >= {previous(name)}" for name in counters)
     observations = (
         with_previous(snapshots.select("source", "ts", "os_total_cpu_cores", *counters), counters)
         .where(f"{usable} AND os_total_cpu_cores IS NOT NULL AND {seconds} > 0")

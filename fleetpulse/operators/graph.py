@@ -11,16 +11,18 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     `links` has one row per node; any further columns are added up along the way. In the result,
     `target` is the end of the path where `ended` is true; other paths run into a loop. Every pass
-    doubles the distance covered, so a path of length n takes about log2(n) passes.
+    doubles the distance covered, so a path of length n takes about log2(n) passes. Paths that have
+    ended are set aside, as very many of them may share their target.
     """
     amounts = [name for name in links.columns if name not in ("node", "target")]
     paths = materialized(links.withColumn("ended", F.lit(False)))
     unfinished = paths.count()
     while unfinished:
-        onward = (F.col("here.target") == F.col("next.node")) & ~F.col("here.ended")
+        onward = F.col("here.target") == F.col("next.node")
         stops = F.col("next.node").isNull()
         paths = materialized(
-            paths.alias("here")
+            paths.where("NOT ended")
+            .alias("here")
             .join(paths.alias("next"), onward, "left")
             .select(
                 "here.node",
@@ -33,6 +35,7 @@ def follow_links(links: DataFrame) -> DataFrame:
                 ),
                 (stops | F.col("next.ended")).alias("ended"),
             )
+            .unionByName(paths.where("ended"))
         )
         before, unfinished = unfinished, paths.where("NOT ended").count()
         if unfinished == before:

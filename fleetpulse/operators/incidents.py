@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import day_of
 from fleetpulse.operators.graph import components
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import materialized
 
 # A master's replicas are spread over lanes, and each lane gets a copy of the master's episodes.
@@ -21,12 +22,14 @@ def incidents(
     )
     roots = components(_links(_families(nodes, masters, replicas_per_lane)))
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = materialized(members)
     summaries = members.groupBy("root").agg(
         F.max("end_ts").alias("incident_end"),
         F.count("*").alias("incident_episodes"),
         F.count_distinct("source").alias("incident_sources"),
     )
-    return members.join(summaries, "root").selectExpr(
+    summaries = materialized(summaries.withColumn("members", F.col("incident_episodes")))
+    return salted_join(members, summaries, "root", "node").selectExpr(
         *("source", "node.rule_id", "node.start_ts"),
         "root.start_ts AS incident_start",
         "root.source AS incident_source",

@@ -247,10 +247,13 @@ BUILT_IN_KPIS = (
 )
 
 
+def custom_kpis(custom_ids: Iterable[int]) -> list[Kpi]:
+    """The value, rate and run time of each custom query."""
+    return [copied(f"custom_{n}{end}") for n in custom_ids for end in ("", "_psec", "_time")]
+
+
 def report_kpis(custom_ids: Iterable[int] = ()) -> list[Kpi]:
-    """The built-in KPIs, and the value, rate and run time of each custom query."""
-    custom = (f"custom_{number}{end}" for number in custom_ids for end in ("", "_psec", "_time"))
-    return [*BUILT_IN_KPIS, *map(copied, custom)]
+    return [*BUILT_IN_KPIS, *custom_kpis(custom_ids)]
 
 
 def metrics_behind(kpis: Iterable[Kpi]) -> set[str]:

@@ -6,42 +6,48 @@ only those of these periods are shuffled.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY, day_of, floor_to, period_start
+from fleetpulse.functions.times import DAY, MICROS, day_of, floor_to
 from fleetpulse.operators.timeline import lagged, linked_periods, period_index
 from fleetpulse.session import materialized
 
 # A period is a source name and a few times, so this many make a broadcast of about 100 MB.
 MAX_BROADCAST_PERIODS = 500_000
 
+# A scan's filter skips this many of the longest gaps between spans and reads across the others.
+_SKIPPED_GAPS = 15
+
+# A stretch of time, as its first and last microsecond since the epoch.
+Span = tuple[int, int]
+
 
 @dataclass(frozen=True, eq=False)
 class Periods:
     """Chosen periods that are each `seconds` long, which must divide a day.
 
     `rows` has `source`, the period's start `ts`, and `prev_ts`, the source's last time before it.
-    `days` and `prev_days` number the UTC days that these two times fall on.
+    `spans` cover the periods and those earlier times.
     """
 
     rows: DataFrame
     seconds: int
     count: int
-    days: frozenset[int]
-    prev_days: frozenset[int]
+    spans: Sequence[Span]
 
     @classmethod
     def of(cls, rows: DataFrame, seconds: int = DAY) -> Self:
-        """Compute the periods now. At most two counts per calendar day are collected."""
+        """Compute the periods now. At most two rows per calendar day are collected."""
         rows = materialized(rows)
-        both = f"stack(2, true, {day_of('ts')}, false, {day_of('prev_ts')}) AS (own, day)"
-        counts = rows.selectExpr(both).dropna().groupBy("own", "day").count().collect()
-        days = {day: count for own, day, count in counts if own}
-        prev_days = frozenset(day for own, day, _ in counts if not own)
-        return cls(rows, seconds, sum(days.values()), frozenset(days), prev_days)
+        both = rows.selectExpr("stack(2, 1, ts, 0, prev_ts) AS (own, ts)").dropna()
+        summary = ("sum(own)", "unix_micros(min(ts))", "unix_micros(max(ts))")
+        days = both.groupBy("own", F.expr(day_of("ts"))).agg(*map(F.expr, summary)).collect()
+        spans = [(first, last + own * (seconds * MICROS - 1)) for own, _, _, first, last in days]
+        return cls(rows, seconds, sum(count for _, _, count, _, _ in days), spans)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows of these periods and the one before each, tagged with the `_period` they serve.
@@ -64,32 +70,62 @@ class Periods:
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """`timeline.with_previous` for the rows of these periods only."""
-        tagged = self.pick(rows).selectExpr("*", f"{day_of('_period')} AS day")
-        partition = "day, source" if self.seconds == DAY else "_period, source"
+        tagged = self.pick(rows).selectExpr("*", f"{day_of('_period')} AS _day")
+        partition = "_day, source" if self.seconds == DAY else "_period, source"
         return lagged(tagged, columns, partition).drop("_period")
 
 
-def days_of(rows: DataFrame) -> set[int]:
-    """The numbers of the UTC days that have rows."""
-    return {day for (day,) in rows.selectExpr(day_of("ts")).distinct().collect()}
+def spans_of(rows: DataFrame, first: str = "ts", last: str = "ts") -> list[Span]:
+    """Spans that cover every row from its time `first` to `last`: at most one per calendar day."""
+    ends = F.expr(f"unix_micros(min({first}))"), F.expr(f"unix_micros(max({last}))")
+    days = rows.groupBy(F.expr(day_of(last))).agg(*ends)
+    return [(start, end) for _, start, end in days.collect()]
+
 
+def spanning(rows: DataFrame, spans: Iterable[Span]) -> DataFrame:
+    """At least the rows within these spans, by a filter on `ts` that reaches the scan.
 
-def spanning(rows: DataFrame, days: Iterable[int]) -> DataFrame:
-    """The rows from the first to the last of these days, by a filter that reaches the scan."""
-    days = sorted(days)
-    if not days:
+    There is one range for each run of spans that are at most a day apart, so a server that went
+    silent months ago does not pull in the time since.
+    """
+    spans = sorted(spans)
+    if not spans:
         return rows.limit(0)
-    start, end = (period_start(f"{day}L", DAY) for day in (days[0], days[-1] + 1))
-    return rows.where(f"ts >= {start} AND ts < {end}")
+    firsts = [first for first, _ in spans]
+    lasts = list(accumulate((last for _, last in spans), max))
+    gaps = sorted((firsts[n] - lasts[n - 1], n) for n in range(1, len(spans)))
+    cuts = sorted(n for gap, n in gaps[-_SKIPPED_GAPS:] if gap > DAY * MICROS)
+    ranges = (
+        f"ts >= timestamp_micros({firsts[start]}L) AND ts <= timestamp_micros({lasts[end - 1]}L)"
+        for start, end in pairwise([0, *cuts, len(spans)])
+    )
+    return rows.where(" OR ".join(ranges))
+
+
+def widened(spans: Iterable[Span], seconds: int) -> list[Span]:
+    """The spans, each widened to whole periods of `seconds`."""
+    unit = seconds * MICROS
+    return [(first - first % unit, last - last % unit + unit - 1) for first, last in spans]
+
+
+def in_last_period(spans: Iterable[Span], seconds: int) -> str:
+    """The condition that `ts` is in or after the period in which the last of `spans` ends."""
+    end = max((last for _, last in spans), default=0)
+    return f"ts >= {floor_to(f'timestamp_micros({end}L)', seconds)}"
 
 
 def touched_periods(index: DataFrame, arrived: DataFrame, seconds: int) -> DataFrame:
-    """The periods that hold an arrived row or its successor. `index` includes the arrivals."""
-    newest = period_index(arrived, seconds).selectExpr("source", "ts", "last_ts AS arrived_ts")
-    arrived_before = F.lag("arrived_ts").over(Window.partitionBy("source").orderBy("ts"))
+    """The periods that hold an arrived row or its successor. `index` includes the arrivals.
+
+    A period's samples before `_since` are as they were.
+    """
+    arrivals = period_index(arrived, seconds).selectExpr(
+        "source", "ts", "first_ts AS first_arrival", "last_ts AS last_arrival"
+    )
+    arrived_before = F.lag("last_arrival").over(Window.partitionBy("source").orderBy("ts"))
+    since = F.coalesce(F.when(arrived_before == F.col("prev_ts"), F.col("ts")), "first_arrival")
     return (
-        linked_periods(index.join(newest, ["source", "ts"], "left"))
-        .withColumn("follows_arrival", arrived_before == F.col("prev_ts"))
-        .where("arrived_ts IS NOT NULL OR follows_arrival")
-        .select("source", "ts", "prev_ts")
+        linked_periods(index.join(arrivals, ["source", "ts"], "left"))
+        .select("source", "ts", "prev_ts", since.alias("_since"))
+        .where("_since IS NOT NULL")
     )

@@ -1,12 +1,13 @@
 """From the text of status and variable dumps to integer readings."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.catalog import UNSIGNED_SETTINGS, Catalog
-from fleetpulse.functions.text import stripped
+from fleetpulse.catalog import UNSIGNED_SETTINGS, Catalog, custom_id_of, reported_name
+from fleetpulse.functions.text import stripped, text_literal
+from fleetpulse.operators.replication import MASTER_METRICS, REPLICA_METRICS
 
 READING_TYPE = "decimal(20,0)"
 
@@ -28,25 +29,33 @@ _IGNORED = rf"\A(?:{'|'.join(IGNORED_PREFIXES)}|(?:{'|'.join(IGNORED_NAMES)})\z)
 _NUMBER = r"\A-?\d+(?:\.\d+)?\z"
 
 
+def is_dumped(metric: str) -> bool:
+    """Whether a metric comes from the status and variable dumps rather than from another piece."""
+    from_elsewhere = metric.startswith("os_") or metric in (*MASTER_METRICS, *REPLICA_METRICS)
+    return not from_elsewhere and custom_id_of(metric) is None
+
+
+def with_clean_name(dumps: DataFrame, variables: Iterable[str] = ()) -> DataFrame:
+    """Add the clean `name` of status lines and of those among `variables`; null for others."""
+    kind, name = F.col("dump_kind"), F.col("_name")
+    wanted = F.when(kind == "status", ~name.rlike(_IGNORED)).when(
+        kind == "variables", name.isin(list(map(reported_name, variables)))
+    )
+    named = dumps.withColumn("_name", F.lower(stripped("variable_name")))
+    return named.withColumn("name", F.when(wanted, name))
+
+
 def dump_lines(dumps: DataFrame, variables: Iterable[str] = ()) -> DataFrame:
     """The lines under their clean `name`, if they are status lines or among `variables`.
 
     Other lines lose name and value but stay, so that a poll without any wanted line is still seen.
     """
-    kind, name = F.col("dump_kind"), F.col("_name")
-    wanted = F.when(kind == "status", ~name.rlike(_IGNORED)).when(
-        kind == "variables", name.isin(list(variables))
-    )
-    return (
-        dumps.withColumn("_name", F.lower(stripped("variable_name")))
-        .withColumn("name", F.when(wanted, name))
-        .selectExpr(
-            "source",
-            "ts",
-            "name",
-            f"line_no + if(dump_kind = 'variables', {2**32}L, 0L) AS precedence",
-            "if(name IS NULL, NULL, variable_value) AS raw_value",
-        )
+    return with_clean_name(dumps, variables).selectExpr(
+        "source",
+        "ts",
+        "name",
+        f"line_no + if(dump_kind = 'variables', {2**32}L, 0L) AS precedence",
+        "if(name IS NULL, NULL, variable_value) AS raw_value",
     )
 
 
@@ -117,14 +126,37 @@ def readings(dumps: DataFrame, catalog: Catalog) -> DataFrame:
     return normalized(winning_lines(dump_lines(dumps, catalog.settings)))
 
 
+def _is_named(metrics: Iterable[str]) -> Column:
+    return F.expr(f"name IN ({', '.join(map(text_literal, ['', *map(reported_name, metrics)]))})")
+
+
+def _fault(metrics: Iterable[str]) -> Column:
+    is_bigint = _is_named(sorted(set(metrics) - set(UNSIGNED_SETTINGS)))
+    overflows = is_bigint & (F.col("outcome") == "ok") & F.col("reading").try_cast("long").isNull()
+    reason = F.when(stripped("raw_value").rlike(_NUMBER), "too_large").otherwise("not_a_number")
+    return F.when((F.col("outcome") == "rejected") | overflows, reason)
+
+
+def _set_aside(readings: DataFrame, reason: Column) -> DataFrame:
+    rows = readings.select("source", "ts", "name", "raw_value", reason.alias("reason"))
+    return rows.where("reason IS NOT NULL")
+
+
 def rejected_readings(readings: DataFrame, metrics: Iterable[str] = ()) -> DataFrame:
     """The readings that cannot be used, with their text and a `reason`.
 
     That includes readings of `metrics` that do not fit the metric's column.
     """
-    is_bigint = F.col("name").isin(sorted(set(metrics) - set(UNSIGNED_SETTINGS)))
-    overflows = is_bigint & (F.col("outcome") == "ok") & F.col("reading").try_cast("long").isNull()
-    reason = F.when(stripped("raw_value").rlike(_NUMBER), "too_large").otherwise("not_a_number")
-    return readings.where((F.col("outcome") == "rejected") | overflows).select(
-        "source", "ts", "name", "raw_value", reason.alias("reason")
-    )
+    return _set_aside(readings, _fault(metrics))
+
+
+def unstorable_readings(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """`rejected_readings`, and as 'no_column' the good ones that none of `metrics` takes."""
+    is_extra = (F.col("outcome") == "ok") & ~_is_named(filter(is_dumped, metrics))
+    return _set_aside(readings, _fault(metrics).when(is_extra, "no_column"))
+
+
+def extra_readings(unstorable: DataFrame) -> DataFrame:
+    """The good readings among `unstorable_readings`, as numbers in long form."""
+    extra = unstorable.where("reason = 'no_column'")
+    return normalized(extra).select("source", "ts", "name", "reading")

@@ -1,10 +1,11 @@
-"""Replication: positions and lag per poll, and the chains that servers form."""
+"""Replication: positions and lag per poll, the chains that servers form, and failovers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import whole_number
 from fleetpulse.operators.graph import follow_links
+from fleetpulse.operators.runs import runs, with_run_before
 
 MASTER_METRICS = ("master_status_position", "master_status_file_number")
 REPLICA_METRICS = (
@@ -61,3 +62,23 @@ def chains(masters: DataFrame) -> DataFrame:
         "NOT ended AS looped",
     )
     return masters.select("source", "master_host").join(traced, "source")
+
+
+def failovers(history: DataFrame) -> DataFrame:
+    """Every change of a replica's master, with the last lag known before it and the first after.
+
+    Rows that name no master are left out and end nothing.
+    """
+    lag = "if(seconds_behind_master IS NULL, NULL, struct(ts, seconds_behind_master AS lag))"
+    known = history.where("master_host <> ''").selectExpr(
+        "source", "ts", "master_host", f"{lag} AS first_lag", f"{lag} AS last_lag"
+    )
+    stints = runs(known, ["source"], "master_host", {"first_lag": "min", "last_lag": "max"})
+    return (
+        with_run_before(stints, ["source"], old_master="master_host", lag_before="last_lag.lag")
+        .where("prev_ts IS NOT NULL")
+        .selectExpr(
+            *("source", "first_ts AS ts", "prev_ts", "old_master", "master_host AS new_master"),
+            *("lag_before", "first_lag.lag AS lag_after"),
+        )
+    )

@@ -13,7 +13,7 @@ from fleetpulse.catalog import Catalog
 from fleetpulse.functions.numeric import in_units, quotient
 from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import DAY, HOUR, floor_to, plus_seconds
-from fleetpulse.operators.samples import RATE_UNIT, diff_of, rate_of
+from fleetpulse.operators.samples import RATE_UNIT, diff_of, rate_of, with_rates
 from fleetpulse.operators.timeline import period_index, with_day
 
 GRAINS = ("sample", "hour", "day")
@@ -24,11 +24,16 @@ _BUCKET_SECONDS = f"CASE grain WHEN 'hour' THEN {HOUR} WHEN 'day' THEN {DAY} END
 
 
 def rollup(
-    rows: DataFrame, catalog: Catalog, grains: Sequence[str] = ROLLUP_GRAINS, by: Sequence[str] = ()
+    rows: DataFrame,
+    catalog: Catalog,
+    grains: Sequence[str] = ROLLUP_GRAINS,
+    by: Sequence[str] = (),
+    means: bool = False,
 ) -> DataFrame:
     """One row per source, grain and bucket, from samples or from finer rollups.
 
-    At grain 'sample' every row is its own bucket. `by` names columns to group by and keep.
+    At grain 'sample' every row is its own bucket. `by` names columns to group by and keep. With
+    `means`, which needs samples, the rows also have the columns of `mean_rates`.
     """
     summaries = {
         "id": "min",
@@ -36,11 +41,13 @@ def rollup(
         **{quoted(metric): "max" for metric in catalog.metrics},
         **{diff_of(metric): "try_sum" for metric in catalog.differenced},
     }
+    totals, rates = _mean_rate_columns(catalog.differenced) if means else ([], [])
+    totals += [f"{how}({column}) AS {column}" for column, how in summaries.items()]
     end = plus_seconds("_bucket", _BUCKET_SECONDS)
     return (
-        _buckets(rows, grains, *by)
-        .agg(*(F.expr(f"{how}({column}) AS {column}") for column, how in summaries.items()))
-        .selectExpr(*_BUCKET_KEY, f"{end} AS end_ts", *summaries, *by)
+        _buckets(with_rates(rows, catalog.differenced) if means else rows, grains, *by)
+        .agg(*map(F.expr, totals))
+        .selectExpr(*_BUCKET_KEY, f"{end} AS end_ts", *summaries, *by, *rates)
     )
 
 
@@ -48,22 +55,24 @@ def mean_rates(
     rates: DataFrame, metrics: Sequence[str], grains: Sequence[str] = ROLLUP_GRAINS
 ) -> DataFrame:
     """Bucket rates as plain means of the sample rates: short and long samples weigh the same."""
-    totals, means = [], []
+    totals, (samples, *means) = _mean_rate_columns(metrics)
+    totals += ["min(id) AS id", "sum(ts_diff_seconds) AS ts_diff_seconds"]
+    return (
+        _buckets(rates, grains)
+        .agg(*map(F.expr, totals))
+        .selectExpr(*_BUCKET_KEY, "id", samples, "ts_diff_seconds", *means)
+    )
+
+
+def _mean_rate_columns(metrics: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The aggregates over rated samples, and the count of samples and the means made of them."""
+    totals, means = ["count(*) AS samples"], ["samples"]
     for number, metric in enumerate(metrics):
         rate, total, count = rate_of(metric), f"_total{number}", f"_count{number}"
         totals.append(f"try_cast(sum({in_units(rate, RATE_UNIT)}) AS BIGINT) AS {total}")
         totals.append(f"count({rate}) AS {count}")
         means.append(f"{quotient(total, count, 0)} / {RATE_UNIT} AS {rate}")
-    return (
-        _buckets(rates, grains)
-        .agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("samples"),
-            F.sum("ts_diff_seconds").alias("ts_diff_seconds"),
-            *map(F.expr, totals),
-        )
-        .selectExpr(*_BUCKET_KEY, "id", "samples", "ts_diff_seconds", *means)
-    )
+    return totals, means
 
 
 def sample_counts(snapshots: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
@@ -88,12 +97,12 @@ def missing_buckets(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
 def _buckets(rows: DataFrame, grains: Sequence[str], *by: str) -> GroupedData:
     """Group by bucket, for all grains in one pass.
 
-    `day` is part of the key so that freshly paired samples need no further shuffle.
+    `_day` is part of the key so that freshly paired samples need no further shuffle.
     """
     if not set(grains) <= set(GRAINS):
         raise ValueError(f"grains must be among {GRAINS}, not {grains}")
     names = ", ".join(f"'{grain}'" for grain in grains)
     grain = names if len(grains) == 1 else f"explode(array({names}))"
     bucket = F.expr(f"coalesce({floor_to('ts', _BUCKET_SECONDS)}, ts) AS _bucket")
-    key = dict.fromkeys(["day", "source", "grain", *by])
+    key = dict.fromkeys(["_day", "source", "grain", *by])
     return with_day(rows).selectExpr("*", f"{grain} AS grain").groupBy(*key, bucket)

@@ -2,29 +2,40 @@
 
 All rules become one projection, so the samples are read once however many rules there are. A
 condition holds if it is blank, true, or a number of at least 1 in absolute value. One that cannot
-be evaluated is logged and holds nowhere; it never stops the other rules.
+be compiled is logged and holds nowhere, and one that fails on a row does not hold there. Neither
+stops the other rules.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NullType, NumericType
+from pyspark.sql.types import BooleanType, NullType, NumericType, StructType
 
 from fleetpulse.config import Rule
 from fleetpulse.operators.kpis import Kpi
-from fleetpulse.operators.schema import empty_frame
-from fleetpulse.session import setting
 
 logger = logging.getLogger(__name__)
 
 REPORT_CONDITION, HOST_CONDITION = "report_condition", "host_condition"
 
+# Conditions are resolved in a session of their own, where dividing by zero or a bad cast gives
+# null. Its trial runs compile all of a condition, also branches that the trial row does not take.
+_LENIENT = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.factoryMode": "CODEGEN_ONLY",
+}
+
 
 class UnusableConditionError(ValueError):
     """A condition has bad syntax, names an unknown column or is neither a truth nor a number."""
@@ -40,55 +51,103 @@ def kpis_in_rules(kpis: Iterable[Kpi], rules: Iterable[Rule]) -> list[Kpi]:
     return [kpi for kpi in kpis if kpi.name in words]
 
 
-@contextmanager
-def _lenient(rows: DataFrame) -> Iterator[None]:
-    """Resolve expressions so that dividing by zero or a bad cast gives null instead of failing.
+@lru_cache(maxsize=8)
+def _lenient_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in _LENIENT.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """`rows` in another session. Their expressions stay as they were resolved."""
+    name = f"fleetpulse_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
 
-    PySpark's own log of each rejected expression is held back, as they are reported here.
-    """
+@contextmanager
+def _reported_here() -> Iterator[None]:
+    """Turn Spark's errors into one line, and hold back PySpark's own log of them."""
     pyspark_log = PySparkLogger.getLogger("SQLQueryContextLogger")
-    was_disabled, pyspark_log.disabled = pyspark_log.disabled, True
+
+    def hold_back(_record: logging.LogRecord) -> bool:
+        return False
+
+    pyspark_log.addFilter(hold_back)
     try:
-        with setting(rows.sparkSession, "spark.sql.ansi.enabled", "false"):
-            yield
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        cause = getattr(error, "java_exception", error)
+        raise UnusableConditionError(str(cause).strip().splitlines()[0]) from error
     finally:
-        pyspark_log.disabled = was_disabled
+        pyspark_log.removeFilter(hold_back)
+
 
+def _trial_row(session: SparkSession, schema: StructType) -> DataFrame:
+    """One row with a value in each plain column. The optimizer cannot know them in advance."""
+    values = {column.name: isinstance(column.dataType, BooleanType) or 1 for column in schema}
+    text = F.concat(F.lit(json.dumps(values)), F.expr("space(int(id))"))
+    return session.range(0, 1, numPartitions=1).select(F.inline(F.array(F.from_json(text, schema))))
 
-def compile_condition(text: str, rows: DataFrame) -> Column:
-    """A never-null boolean column for a condition over the columns of `rows`."""
+
+def compile_condition(text: str, rows: DataFrame) -> str:
+    """SQL for whether a condition holds on a row of `rows`; null where evaluating it fails."""
     if not text.strip():
-        return F.lit(True)
+        return "true"
+    holds = f"nanvl(abs(double((\n{text}\n))), 0D) >= 1"
+    with _reported_here():
+        types = [column.dataType for column in rows.selectExpr(text).schema]
+        if len(types) != 1 or not isinstance(types[0], BooleanType | NumericType | NullType):
+            raise UnusableConditionError("the result is neither a truth value nor a number")
+        # A filter refuses aggregates, windows and generators, none of which is about one row.
+        rows.where(holds)
+    # `try_to_binary` gives null for any error in its argument. The outer branch keeps Spark from
+    # moving a part that several rules share out from under it.
+    answer = f"if(octet_length(source) < 0, '', if({holds}, '1', ''))"
+    return f"octet_length(try_to_binary({answer}, 'utf-8')) = 1"
+
+
+def _runnable(conditions: Mapping[Rule, str], side: str, trial: DataFrame) -> dict[Rule, str]:
+    """The conditions that get through a trial run. All go at once, and a failing lot is halved."""
     try:
-        with _lenient(rows):
-            condition = F.expr(text)
-            types = [column.dataType for column in rows.select(condition).schema]
-            if len(types) != 1 or not isinstance(types[0], BooleanType | NumericType | NullType):
-                raise UnusableConditionError("the result is neither a truth value nor a number")
-            size = F.nanvl(F.abs(condition.cast("double")), F.lit(0.0))
-            holds = F.coalesce(size >= 1, F.lit(False))
-            # A filter refuses aggregates, windows and generators, none of which is about one row.
-            rows.where(holds)
-    except PySparkException as error:
-        raise UnusableConditionError(str(error).strip().splitlines()[0]) from error
-    return holds
+        with _reported_here():
+            [[outcomes]] = trial.selectExpr(f"array({', '.join(conditions.values())})").collect()
+    except UnusableConditionError as problem:
+        listed = list(conditions.items())
+        if len(listed) > 1:
+            halves = listed[: len(listed) // 2], listed[len(listed) // 2 :]
+            return _runnable(dict(halves[0]), side, trial) | _runnable(dict(halves[1]), side, trial)
+        _report(listed[0][0], side, problem)
+        return {}
+    for rule, outcome in zip(conditions, outcomes):
+        if outcome is None:
+            _report(rule, side, "it fails on a trial row, and does not hold where it fails")
+    return dict(conditions)
+
+
+def _report(rule: Rule, side: str, problem: object) -> None:
+    logger.warning("rule %d: its %s cannot be evaluated: %s", rule.rule_id, side, problem)
 
 
 def _with_outcomes(
     rows: DataFrame, rules: Sequence[Rule], side: str, scope: DataFrame
 ) -> DataFrame:
     """Add the array `side`: whether each rule's condition holds. Conditions see only `scope`."""
-    # Conditions are tried on the bare columns, which spares analysing their plan once per rule.
-    scope = empty_frame(scope.sparkSession, scope.schema)
-    outcomes = []
+    lenient = _lenient_session(rows.sparkSession)
+    trial, conditions = _trial_row(lenient, scope.schema), {}
     for rule in rules:
         try:
-            outcomes.append(compile_condition(getattr(rule, side), scope))
+            conditions[rule] = compile_condition(getattr(rule, side), trial)
         except UnusableConditionError as problem:
-            logger.warning("rule %d: its %s cannot be evaluated: %s", rule.rule_id, side, problem)
-            outcomes.append(F.lit(False))
-    with _lenient(rows):
-        return rows.withColumn(side, F.array(*outcomes).cast("array<boolean>"))
+            _report(rule, side, problem)
+    conditions = _runnable(conditions, side, trial) if conditions else {}
+    outcomes = ", ".join(f"({conditions.get(rule, 'false')}) IS TRUE" for rule in rules)
+    column = f"CAST(array({outcomes}) AS ARRAY<BOOLEAN>) AS {side}"
+    return _moved(_moved(rows, lenient).selectExpr("*", column), rows.sparkSession)
 
 
 def _on_report(report: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:

@@ -45,10 +45,12 @@ def with_diffs(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def with_rates(rows: DataFrame, metrics: Iterable[str]) -> DataFrame:
-    """Add `<metric>_psec` to samples or rollups: the change per second, to two places."""
+    """Add `<metric>_psec`, the change per second to two places, unless the rows have a rate."""
+    present = set(rows.columns)
     rates = [
         f"{quotient(diff_of(metric), 'ts_diff_seconds', RATE_PLACES)} AS {rate_of(metric)}"
         for metric in metrics
+        if f"{metric}_psec" not in present
     ]
     return rows.selectExpr("*", *rates)
 
@@ -59,9 +61,8 @@ def paired_by_id_step(snapshots: DataFrame, columns: Iterable[str]) -> DataFrame
     The strict alternative to `with_previous`: a gap in the ids gives no pair. Adds `step` and
     `prev_id` as well.
     """
-    current = snapshots.selectExpr(
-        "*", f"{ID_STEP} AS step", f"try_subtract(id, {ID_STEP}) AS prev_id"
-    )
+    step = ID_STEP if ID_STEP_SETTING in snapshots.columns else "1L"
+    current = snapshots.selectExpr("*", f"{step} AS step", f"try_subtract(id, {step}) AS prev_id")
     partners = snapshots.selectExpr(
         "source", *(f"{quoted(name)} AS {previous(name)}" for name in ("id", "ts", *columns))
     )

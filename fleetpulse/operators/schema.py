@@ -1,23 +1,28 @@
 """Bringing tables in line with the metrics that are wanted now."""
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.catalog import COUNTER, SNAPSHOT_COLUMNS, Catalog, custom_columns, custom_id_of
-from fleetpulse.config import CustomQuery, collect_config
-from fleetpulse.functions.text import quoted
-from fleetpulse.operators.readings import dump_lines
-
-logger = logging.getLogger(__name__)
-
-MAX_METRICS = 2_000
-
-# Columns that samples, rollups and stored tables put next to the metrics.
-_BOOKKEEPING_COLUMNS = ("day", "end_ts", "grain", "part", "poll_ts", "prev_ts", "ts_diff_seconds")
+from fleetpulse.catalog import (
+    COUNTER,
+    SNAPSHOT_COLUMNS,
+    Catalog,
+    column_name,
+    custom_columns,
+    custom_id_of,
+    reported_name,
+)
+from fleetpulse.config import CustomQuery
+from fleetpulse.functions.text import quoted, text_array
+from fleetpulse.operators.readings import with_clean_name
+from fleetpulse.session import materialized
+
+# Reported names get a column until a store has this many metrics. Readings of further names are
+# kept in long form, so one odd server can neither stop the fleet nor make its rows too wide.
+MAX_METRICS = 1_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,8 +31,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(row).select("row.*").limit(0)
 
 
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+def conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """`rows` with exactly these columns: missing ones null, others dropped, types converted."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {column.name: column.dataType for column in rows.schema}
     if list(types.items()) == [(column.name, column.dataType) for column in schema]:
         return rows
@@ -42,32 +48,39 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def reported_metrics(dumps: DataFrame) -> list[str]:
-    """The status names that servers report and that can be column names.
+def reported_metrics(
+    dumps: DataFrame, columns: Iterable[str] = (), max_metrics: int = MAX_METRICS
+) -> list[str]:
+    """The reported status names that have one of `columns` or can get one, the most common first.
 
-    Spellings are made distinct first, so that only a few are cleaned instead of every line.
+    Spellings are counted first, so that only a few are cleaned instead of every line.
     """
-    spellings = dumps.where("dump_kind = 'status'").dropDuplicates(["dump_kind", "variable_name"])
-    usable = F.when(F.col("name").rlike(r"\A[a-z0-9_]+\z"), F.col("name"))
-    names = dump_lines(spellings).select(usable).distinct()
-    found = {name for (name,) in collect_config(names, "status variables", MAX_METRICS)}
-    return sorted(found - {None, *SNAPSHOT_COLUMNS})
+    known = set(map(reported_name, columns))
+    spellings = (
+        dumps.where("dump_kind = 'status'")
+        .groupBy("dump_kind", "variable_name")
+        .agg(F.count("*").alias("lines"))
+    )
+    ranked = (
+        with_clean_name(materialized(spellings))
+        .where(F.col("name").rlike(r"\A[a-z0-9_]+\z") & ~F.col("name").isin(*SNAPSHOT_COLUMNS))
+        .groupBy("name")
+        .agg(F.sum("lines").alias("lines"))
+        .withColumn("is_new", F.expr(f"NOT array_contains({text_array(['', *known])}, name)"))
+        .orderBy("is_new", F.desc("lines"), "name")
+        .limit(max(max_metrics, len(known)))
+        .collect()
+    )
+    new = [row.name for row in ranked if row.is_new][: max(max_metrics - len(known), 0)]
+    return [row.name for row in ranked if not row.is_new] + new
 
 
 def wanted_metrics(
     catalog: Catalog, reported: Iterable[str], custom_queries: Iterable[CustomQuery]
 ) -> Catalog:
     """The catalog, plus counters for uncatalogued status names and for every custom query."""
-    extra = {*reported, *custom_columns(query.custom_id for query in custom_queries)}
-    derived = {
-        column
-        for name in extra | set(catalog.metrics)
-        for column in (f"{name}_diff", f"{name}_psec", f"prev_{name}")
-    }
-    clashing = extra & (derived | set(_BOOKKEEPING_COLUMNS))
-    if clashing:
-        logger.warning("not stored, as derived columns have these names: %s", sorted(clashing))
-    return Catalog({**dict.fromkeys(extra - clashing, COUNTER), **catalog.kinds})
+    extra = [*map(column_name, reported), *custom_columns(q.custom_id for q in custom_queries)]
+    return Catalog({**dict.fromkeys(extra, COUNTER), **catalog.kinds})
 
 
 def upgraded_catalog(stored: Catalog, wanted: Catalog) -> Catalog:

@@ -64,19 +64,19 @@ def downsample(report: DataFrame, kpis: Sequence[Kpi], weights: bool = False) ->
     """Ten-minute means of KPIs. Hours and days are coarser already and only become doubles.
 
     With `weights`, an array of that name says how many values each mean has. A mean and its
-    weight give back the exact fraction. Grouping by `day` too spares fresh samples a shuffle.
+    weight give back the exact fraction. Grouping by `_day` too spares fresh samples a shuffle.
     """
     counts = ", ".join(f"int(count({quoted(kpi.name)}))" for kpi in kpis)
     return (
         with_day(report)
-        .groupBy("day", "source", "grain", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS ts"))
+        .groupBy("_day", "source", "grain", F.expr(f"{floor_to('ts', POINT_SECONDS)} AS ts"))
         .agg(
             F.max("id").alias("id"),
             F.count("*").alias("samples"),
             *_means(kpis),
             *([F.expr(f"CAST(array({counts}) AS ARRAY<INT>) AS weights")] if weights else []),
         )
-        .drop("day")
+        .drop("_day")
     )
 
 

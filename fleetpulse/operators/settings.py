@@ -10,7 +10,7 @@ from fleetpulse.functions.numeric import in_units
 from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import HOUR, day_of, plus_seconds
 from fleetpulse.operators.samples import RATE_UNIT, rate_of, with_diffs, with_rates
-from fleetpulse.operators.timeline import with_previous
+from fleetpulse.operators.timeline import previous, with_previous
 
 # The server's clock is listed among its variables, and changes with every poll.
 _CLOCK = "timestamp"
@@ -30,7 +30,7 @@ def _changes(catalog: Catalog) -> str:
     """An array of a paired row's changed settings; null, and cheap, for the many rows with none."""
     differs, entries = ["false"], []
     for name in watched_settings(catalog):
-        old, new = quoted(f"prev_{name}"), quoted(name)
+        old, new = previous(name), quoted(name)
         change = f"struct('{name}', CAST({old} AS {_VALUE}), CAST({new} AS {_VALUE}))"
         differs.append(f"{old} <> {new}")
         entries.append(f"if({old} <> {new}, {change}, NULL)")
@@ -59,7 +59,7 @@ def change_impact(
     first_day, last_day = (day_of(plus_seconds("ts", margin)) for margin in (-seconds, seconds))
     days = f"sequence({first_day}, {last_day})"
     samples = with_rates(with_diffs(pairs, rated), rated.differenced).selectExpr(
-        *("source", "ts", "day", f"{_changes(catalog)} AS changes"),
+        *("source", "ts", "_day", f"{_changes(catalog)} AS changes"),
         *(
             f"CAST({in_units(rate_of(metric), RATE_UNIT)} AS DECIMAL(22, 0)) AS {label}"
             for label, metric in metrics.items()
@@ -87,7 +87,7 @@ def change_impact(
     around |= {f"{label}_{side}": mean(label, side) for label in metrics for side in sides}
     return (
         spread.withColumns(around)
-        .where("serves_day = day")
+        .where("serves_day = _day")
         .selectExpr("source", "ts", "inline(changes)", *around)
     )
 

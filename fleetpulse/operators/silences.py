@@ -40,14 +40,13 @@ def spells(snapshots: DataFrame, patience: int, known: DataFrame | None = None)
     )
 
 
-def silences(spells: DataFrame, patience: int, now: datetime) -> DataFrame:
-    """The gaps between spells. `back_at` is null for a source that is still silent at `now`."""
+def with_silences(spells: DataFrame, patience: int, now: datetime) -> DataFrame:
+    """Add `back_at`, the start of the next spell, and the `silent_seconds` until then.
+
+    After a source's newest spell they count until `now`, and are null while within `patience`.
+    """
     until = f"coalesce(back_at, {instant(now)})"
-    return (
-        spells.withColumn("back_at", F.lead("first_ts").over(_by_start()))
-        .where(_longer_than("last_ts", until, patience))
-        .selectExpr(
-            *("source", "last_ts AS last_seen", "back_at"),
-            f"{seconds_between('last_ts', until)} AS silent_seconds",
-        )
+    is_silence = _longer_than("last_ts", until, patience)
+    return spells.withColumn("back_at", F.lead("first_ts").over(_by_start())).selectExpr(
+        "*", f"if({is_silence}, {seconds_between('last_ts', until)}, NULL) AS silent_seconds"
     )

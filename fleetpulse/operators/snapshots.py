@@ -7,24 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.catalog import custom_id_of, metric_type
+from fleetpulse.catalog import metric_type, reported_name
 from fleetpulse.config import lookup_table
 from fleetpulse.functions.text import quoted
 from fleetpulse.functions.times import WEEK, floor_to, instant, plus_seconds, seconds_between
 from fleetpulse.operators import hosts
-from fleetpulse.operators.readings import READING_TYPE
-from fleetpulse.operators.replication import MASTER_METRICS, REPLICA_METRICS, replication_metrics
+from fleetpulse.operators.readings import READING_TYPE, is_dumped
+from fleetpulse.operators.replication import replication_metrics
 from fleetpulse.operators.timeline import with_position, with_source_latest
 
 POLL = ["source", "ts"]
 
 
-def is_dumped(metric: str) -> bool:
-    """Whether a metric comes from the status and variable dumps rather than from another piece."""
-    from_elsewhere = metric.startswith("os_") or metric in (*MASTER_METRICS, *REPLICA_METRICS)
-    return not from_elsewhere and custom_id_of(metric) is None
-
-
 def host_readings(
     dumps: DataFrame, replication: DataFrame, captures: DataFrame, mounts: DataFrame
 ) -> DataFrame:
@@ -48,7 +42,7 @@ def assembled(dumped: DataFrame, metrics: Sequence[str], *pieces: DataFrame) ->
 
     def entries(readings: DataFrame, from_dump: bool) -> DataFrame:
         slots = (
-            {"name": name, "slot": slot}
+            {"name": reported_name(name), "slot": slot}
             for slot, name in enumerate(metrics)
             if is_dumped(name) == from_dump
         )
@@ -86,6 +80,12 @@ def first_per_second(polls: DataFrame) -> DataFrame:
     )
 
 
+def first_loaded(snapshots: DataFrame) -> DataFrame:
+    """Of the snapshots of each source and time, the one that was loaded first."""
+    rank = F.row_number().over(Window.partitionBy(*POLL).orderBy("loaded_at", "id"))
+    return snapshots.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def latest_marks(index: DataFrame) -> DataFrame:
     """Each source's largest id and largest time, from its day index."""
     return index.groupBy("source").agg(

@@ -21,12 +21,12 @@ def _by_period() -> WindowSpec:
 
 def previous(column: str) -> str:
     """The SQL name under which paired rows carry their predecessor's value."""
-    return quoted(f"prev_{column}")
+    return f"prev_{column}" if column in ("ts", "id") else quoted(f"_prev_{column}")
 
 
 def with_day(rows: DataFrame) -> DataFrame:
-    """Add `day`, the number of the UTC day of `ts`, unless the rows have it already."""
-    return rows if "day" in rows.columns else rows.selectExpr("*", f"{day_of('ts')} AS day")
+    """Add `_day`, the number of the UTC day of `ts`, unless the rows have it already."""
+    return rows if "_day" in rows.columns else rows.selectExpr("*", f"{day_of('ts')} AS _day")
 
 
 def lagged(rows: DataFrame, columns: Sequence[str], partition: str) -> DataFrame:
@@ -39,27 +39,20 @@ def lagged(rows: DataFrame, columns: Sequence[str], partition: str) -> DataFrame
 def with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pair each row with its source's nearest earlier one; rows without one are left out.
 
-    Adds `day`, `prev_ts` and `prev_<column>`. The last row of each day is copied into the source's
-    next day with rows, however far off, where it only serves as a predecessor. So the table is
-    shuffled once, and stays partitioned by source and day for the aggregations that follow.
+    Adds `_day`, `prev_ts` and the `previous` columns. The last row of each day is copied into the
+    source's next day with rows, however far off, where it only serves as a predecessor. So the
+    table is shuffled once, and stays partitioned by source and day for later aggregations.
     """
     dated = with_day(rows)
-    newest_first = Window.partitionBy("day", "source").orderBy(F.desc("ts"))
+    newest_first = Window.partitionBy("_day", "source").orderBy(F.desc("ts"))
     handed_over = (
         dated.withColumn("_rank", F.row_number().over(newest_first))
         .where("_rank = 1")
         .drop("_rank")
-        .withColumn("day", F.lead("day").over(_by_period()))
-        .where("day IS NOT NULL")
+        .withColumn("_day", F.lead("_day").over(_by_period()))
+        .where("_day IS NOT NULL")
     )
-    return lagged(dated.union(handed_over), columns, "day, source")
-
-
-def newest_with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`with_previous` for each source's newest row. Tasks pass on only their two newest rows."""
-    newest_first = Window.partitionBy("source").orderBy(F.desc("ts"))
-    last_two = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank <= 2")
-    return lagged(with_day(last_two.drop("_rank")), columns, "source")
+    return lagged(dated.union(handed_over), columns, "_day, source")
 
 
 def period_index(rows: DataFrame, seconds: int = DAY) -> DataFrame:
@@ -77,6 +70,13 @@ def period_index(rows: DataFrame, seconds: int = DAY) -> DataFrame:
     )
 
 
+def merged_index(index: DataFrame, other: DataFrame) -> DataFrame:
+    """The `period_index` of two tables together."""
+    how = dict(first_ts=F.min, last_ts=F.max, min_id=F.min, max_id=F.max, snapshots=F.sum)
+    merged = (merge(name).alias(name) for name, merge in how.items())
+    return index.unionByName(other).groupBy("source", "ts").agg(*merged)
+
+
 def linked_periods(index: DataFrame) -> DataFrame:
     """Add `prev_ts`, the last time before each period, and `ts_latest`, its source's newest."""
     return index.withColumns(
@@ -89,24 +89,24 @@ def linked_periods(index: DataFrame) -> DataFrame:
 
 def with_source_latest(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add `ts_latest` from a day index. Joining by day as well spreads a busy source."""
-    latest = with_day(linked_periods(index)).select("source", "day", "ts_latest")
-    return with_day(rows).join(latest, ["source", "day"]).drop("day")
+    latest = with_day(linked_periods(index)).select("source", "_day", "ts_latest")
+    return with_day(rows).join(latest, ["source", "_day"]).drop("_day")
 
 
 def with_position(rows: DataFrame, name: str, bases: DataFrame) -> DataFrame:
     """Number each source's rows in time order, going on from its `base` in `bases`, or from 0."""
     dated = with_day(rows)
-    through_day = F.sum("count").over(Window.partitionBy("source").orderBy("day"))
+    through_day = F.sum("count").over(Window.partitionBy("source").orderBy("_day"))
     offset = F.coalesce("base", F.lit(0)) + through_day - F.col("count")
     offsets = (
-        dated.groupBy("source", "day")
+        dated.groupBy("source", "_day")
         .count()
         .join(bases, "source", "left")
-        .select("source", "day", offset.alias("_offset"))
+        .select("source", "_day", offset.alias("_offset"))
     )
-    in_day = F.row_number().over(Window.partitionBy("source", "day").orderBy("ts"))
+    in_day = F.row_number().over(Window.partitionBy("source", "_day").orderBy("ts"))
     return (
-        dated.join(offsets, ["source", "day"])
+        dated.join(offsets, ["source", "_day"])
         .withColumn(name, F.col("_offset") + in_day)
-        .drop("day", "_offset")
+        .drop("_day", "_offset")
     )

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import instant
+from fleetpulse import views
+from fleetpulse.functions.times import day_of, instant
 from fleetpulse.history import sample_report
 from fleetpulse.jobs import alerts as checks
 from fleetpulse.jobs.publish import publish_boards
@@ -18,6 +19,19 @@ from fleetpulse.plans.defaults import LAST_RUN
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.tables import ALERT_LOG, NOTICE_OUTBOX, PENDING_ALERTS
 
+# An open alert meets its firings in 32 lanes by day, as one server and rule may have very many.
+_TRIAGE = f"""
+    WITH earlier AS (
+        SELECT alert.source, alert.rule_id, count(*) AS firings, max(log.ts) AS last_ts
+        FROM (SELECT *, explode(sequence(0L, 31L)) AS lane FROM open_alerts) alert
+        JOIN alert_history log ON log.source = alert.source AND log.rule_id = alert.rule_id
+            AND pmod({day_of("log.ts")}, 32) = lane AND log.ts < start_ts
+        GROUP BY ALL
+    )
+    SELECT open_alerts.*, ifnull(firings, 0) AS earlier_firings, last_ts AS last_earlier_ts
+    FROM open_alerts LEFT JOIN earlier USING (source, rule_id)
+"""
+
 
 def read_watch(spark: SparkSession, data_dir: str) -> checks.Watch:
     inputs = Inputs(spark, data_dir)
@@ -75,7 +89,7 @@ def alert_digest(
 def pending_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each server's board of open alerts, most urgent first, or OK."""
     watch = read_watch(spark, data_dir)
-    pending = alerts.episodes(watch.firings()).where("resolved_ts IS NULL")
+    pending = alerts.still_pending(watch.firings())
     with writing(Inputs(spark, data_dir), output) as store:
         return publish_boards(store, pending, watch.rules, watch.history.latest_marks())
 
@@ -106,6 +120,14 @@ def check_alerts(spark: SparkSession, data_dir: str, last_run: datetime = LAST_R
     )
 
 
+def alert_triage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check and store the alerts, then ask the store's views which open ones have fired before."""
+    with writing(Inputs(spark, data_dir), output) as store:
+        checks.check_alerts(store, read_watch(spark, data_dir))
+    views.register_store_views(store, ["alert_history", "open_alerts"])
+    return spark.sql(_TRIAGE)
+
+
 def alert_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A back-test of the rules: how noisy each is, and how long its alerts take to clear."""
     watch = read_watch(spark, data_dir)

@@ -103,8 +103,8 @@ _URGENCY = """
     elapsed_minutes DESC, rule_id
 """
 
-_WITH_EPISODES = f"""
-    {judging()}
+# Over the table `judged`: the tables `fired`, `episodes` and `notices`.
+EPISODE_TABLES = f"""
     WITH RECURSIVE runs AS (
         SELECT *, lead(ts) OVER w AS next_ts, count(*) FILTER (NOT firing) OVER w AS run
         FROM judged WINDOW w AS (PARTITION BY source, rule_id ORDER BY ts)
@@ -131,6 +131,8 @@ _WITH_EPISODES = f"""
     )
 """
 
+_WITH_EPISODES = judging() + EPISODE_TABLES
+
 EPISODES_SQL = f"{_WITH_EPISODES} SELECT * FROM episodes"
 
 NOTICES_SQL = f"{_WITH_EPISODES} SELECT * FROM notices"
@@ -225,3 +227,21 @@ INCIDENTS_SQL = f"""
     FROM raised JOIN (SELECT node, min(origin) AS root FROM reach GROUP BY node) USING (node)
     WINDOW incident AS (PARTITION BY root)
 """
+
+TRIAGE_SQL = f"""
+    {_WITH_EPISODES}
+    SELECT source, rule_id, error_level, trim(description, ' ') AS description,
+           trim(report_condition, ' ') AS report_condition,
+           trim(host_condition, ' ') AS host_condition, delay_minutes, repetitive, start_ts, end_ts,
+           elapsed_minutes, in_error, notified_ts IS NOT NULL AS is_notified, notified_ts,
+           earlier_firings, last_earlier_ts
+    FROM (
+        SELECT *, (sum(firings) OVER w - firings)::BIGINT AS earlier_firings,
+               lag(end_ts) OVER w AS last_earlier_ts
+        FROM episodes WINDOW w AS (PARTITION BY source, rule_id ORDER BY start_ts)
+    )
+    JOIN alert_rules USING (rule_id)
+    LEFT JOIN (SELECT source, rule_id, start_ts, max(ts) AS notified_ts FROM notices GROUP BY ALL)
+        USING (source, rule_id, start_ts)
+    WHERE resolved_ts IS NULL
+"""

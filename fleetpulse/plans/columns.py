@@ -99,3 +99,21 @@ HEADLINE_KPIS = """
     os_total_cpu_cores os_cpu_utilization_percent os_mem_used_mb os_datadir_mountpoint_usage_percent
     os_swap_ins_psec os_swap_outs_psec custom_1 custom_4 custom_2_psec custom_3_time
 """.split()
+
+MEAN_RATE_KPIS = """
+    uptime_percent innodb_buffer_pool_used_percent innodb_read_hit_percent
+    innodb_data_files_writes_psec innodb_estimated_log_mb_written_per_hour mega_bytes_sent_psec
+    key_reads_diff com_select_psec questions_psec com_select_percent opened_table_definitions_psec
+    max_connections threads_running seconds_behind_master seconds_behind_master_psec
+    estimated_slave_catchup_seconds os_cpu_utilization_percent custom_2_psec
+""".split()
+
+COLLECTED_VALUES = """
+    max_connections seconds_behind_master os_datadir_mountpoint_usage_percent custom_6
+""".split()
+COLLECTED_CHANGES = "questions threads_connected os_cpu_user custom_2".split()
+
+TRAFFIC_METRICS = "questions slow_queries bytes_sent bytes_received".split()
+
+# The KPIs whose ups and downs are set against all rates.
+TROUBLE_KPIS = "os_cpu_utilization_percent slow_queries_percent seconds_behind_master".split()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.catalog import custom_id_of
 from fleetpulse.history import History
-from fleetpulse.plans.defaults import REPORTED_CUSTOM_IDS
 from fleetpulse.session import scratch_folder
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Layout, Store
@@ -20,9 +19,11 @@ def read_history(spark: SparkSession, data_dir: str) -> History:
 
 
 def reported_history(spark: SparkSession, data_dir: str) -> History:
-    """The snapshots without the custom metrics that are not reported."""
-    history = read_history(spark, data_dir)
-    kept = (None, *REPORTED_CUSTOM_IDS)
+    """The snapshots without the columns of deleted custom queries, if the queries are given."""
+    inputs, history = Inputs(spark, data_dir), read_history(spark, data_dir)
+    if not inputs.has("custom_queries"):
+        return history
+    kept = {None, *(query.custom_id for query in inputs.custom_queries())}
     return history.only(name for name in history.catalog.metrics if custom_id_of(name) in kept)
 
 
@@ -30,18 +31,17 @@ def filtered(history: History, condition: str) -> History:
     return replace(history, snapshots=history.snapshots.where(condition))
 
 
-def open_store(inputs: Inputs, folder: str | None = None, sized_for: str = "snapshots") -> Store:
-    """The store in `folder` or in a new scratch folder, laid out for the size of an input table."""
-    path = folder or scratch_folder(inputs.spark, "store")
-    return Store(inputs.spark, path, Layout.for_size(inputs.size(sized_for)))
+def open_store(inputs: Inputs, folder: str | None = None, layout: Layout = Layout()) -> Store:
+    """The store in `folder` or in a new scratch folder. An existing store keeps its own layout."""
+    return Store(inputs.spark, folder or scratch_folder(inputs.spark, "store"), layout)
 
 
 @contextmanager
 def writing(
-    inputs: Inputs, folder: str | None = None, sized_for: str = "snapshots"
+    inputs: Inputs, folder: str | None = None, layout: Layout = Layout()
 ) -> Iterator[Store]:
     """`open_store` for a `with` block, committed if the block ends well."""
-    store = open_store(inputs, folder, sized_for)
+    store = open_store(inputs, folder, layout)
     yield store
     store.commit()
 

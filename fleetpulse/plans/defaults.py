@@ -21,7 +21,4 @@ REPLAY_TIME = datetime(2025, 9, 1, 12, tzinfo=UTC)
 # The load forecast learns from the hours before this time and is tested on the rest.
 TRAIN_UNTIL = datetime(2025, 6, 30, tzinfo=UTC)
 
-# The custom queries in the KPI report. Snapshots may still have columns of deleted ones.
-REPORTED_CUSTOM_IDS = (1, 2, 3, 4, 5)
-
 ZOOM_CHART = "statements"

@@ -1,9 +1,11 @@
 """Queries across the fleet: configuration, restarts, rankings, topology and capacity models."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.jobs.inventory import update_inventory
 from fleetpulse.operators import (
     clusters,
     coverage,
@@ -12,12 +14,14 @@ from fleetpulse.operators import (
     processes,
     replication,
     settings,
+    traffic,
 )
 from fleetpulse.operators.samples import with_rates
-from fleetpulse.operators.timeline import with_previous
-from fleetpulse.plans.common import read_history
+from fleetpulse.plans.columns import TRAFFIC_METRICS, TROUBLE_KPIS
+from fleetpulse.plans.common import read_history, reported_history, writing
 from fleetpulse.plans.defaults import TRAIN_UNTIL
 from fleetpulse.sources.inputs import Inputs
+from fleetpulse.sources.tables import ATTRIBUTE_PERIODS
 
 PERCENTILE_KPIS = (
     "questions_psec",
@@ -33,11 +37,19 @@ def _statement_rates(spark: SparkSession, data_dir: str, grain: str = "sample")
     return with_rates(rows, ["questions"])
 
 
-def setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def setting_changes(spark: SparkSession, data_dir: str, by_id: bool = False) -> DataFrame:
     """Every configuration change on every server, with the old and the new value."""
-    history = read_history(spark, data_dir)
-    pairs = with_previous(history.snapshots, history.catalog.settings)
-    return settings.setting_changes(pairs, history.catalog)
+    history = replace(read_history(spark, data_dir), by_id=by_id)
+    names = history.catalog.settings
+    return settings.setting_changes(history.only(names).pairs(names), history.catalog)
+
+
+def server_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The periods of each server's version, host name, folders and SQL mode."""
+    inputs = Inputs(spark, data_dir)
+    with writing(inputs, output) as store:
+        update_inventory(store, inputs.table("variable_dumps"), inputs.catalog())
+    return store.read(ATTRIBUTE_PERIODS)
 
 
 def setting_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +85,20 @@ def fleet_top_servers(spark: SparkSession, data_dir: str, places: int = 10) -> D
     return fleet.top_servers(_statement_rates(spark, data_dir, "day"), places)
 
 
+def fleet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet's statements and network bytes in each hour of the clock."""
+    history = read_history(spark, data_dir).only(TRAFFIC_METRICS)
+    return traffic.hourly_traffic(history.samples(), history.catalog.metrics)
+
+
+def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates that rise and fall with each server's CPU use, slow statements and replica lag."""
+    history = reported_history(spark, data_dir)
+    rates = [kpi.name for kpi in history.kpis if kpi.name.endswith("_psec")]
+    kpis = [kpi for kpi in history.kpis if kpi.name in (*TROUBLE_KPIS, *rates)]
+    return traffic.correlations(history.report(kpis, ["sample"]), TROUBLE_KPIS, rates)
+
+
 def fleet_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily medians and tails of load, CPU use and replica lag over the fleet."""
     history = read_history(spark, data_dir)
@@ -91,6 +117,11 @@ def replication_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return replication.chains(replication.current_masters(dumps))
 
 
+def failover_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a replica's master, with the lag before and after."""
+    return replication.failovers(Inputs(spark, data_dir).table("replica_history"))
+
+
 def distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many client machines use each server, per day and overall."""
     return processes.distinct_clients(Inputs(spark, data_dir).table("process_lists"))

@@ -2,7 +2,9 @@
 
 from fleetpulse.catalog import SETTING
 from fleetpulse.plans.alerts_sql import CURRENT_MASTERS_SQL, RUNNING_STATEMENTS_SQL
+from fleetpulse.plans.columns import TRAFFIC_METRICS, TROUBLE_KPIS
 from fleetpulse.plans.common_sql import (
+    BLANKS,
     ascii_lower,
     bucket,
     each,
@@ -15,6 +17,8 @@ from fleetpulse.plans.common_sql import (
     samples,
     seconds,
 )
+from fleetpulse.plans.ingest_sql import SETTING_VALUES_SQL
+from fleetpulse.plans.kpis_sql import KPI_NAMES, report
 
 _SETTINGS = f"""(
     SELECT source, ts, metric AS variable_name, value::DECIMAL(20, 0) AS value
@@ -150,3 +154,76 @@ DISK_FORECAST_SQL = """
     )
     WHERE used IS NOT NULL AND age >= -10 GROUP BY source HAVING points >= 2
 """
+
+ATTRIBUTE_PERIODS_SQL = f"""
+    WITH readings AS (
+        SELECT source, ts, name, trim(raw_value, {BLANKS}) AS attribute_value
+        FROM ({SETTING_VALUES_SQL})
+        WHERE is_attribute AND raw_value IS NOT NULL
+          AND (attribute_value <> '' OR name = 'sql_mode')
+    ), periods AS (
+        SELECT source, name, min(ts) AS valid_from, attribute_value, max(ts) AS last_seen,
+               count(*) AS polls
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY source, name ORDER BY ts)
+                - row_number() OVER (PARTITION BY source, name, attribute_value ORDER BY ts) AS run
+            FROM readings
+        ) GROUP BY source, name, attribute_value, run
+    )
+    SELECT source, name, valid_from, attribute_value, lag(attribute_value) OVER w AS previous_value,
+           last_seen, lead(valid_from) OVER w AS valid_to, polls
+    FROM periods WINDOW w AS (PARTITION BY source, name ORDER BY valid_from)
+"""
+
+FAILOVERS_SQL = """
+    WITH stints AS (
+        SELECT source, master_host, min(ts) AS first_ts, max(ts) AS last_ts,
+               arg_min(seconds_behind_master, ts) AS first_lag,
+               arg_max(seconds_behind_master, ts) AS last_lag
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY source ORDER BY ts)
+                - row_number() OVER (PARTITION BY source, master_host ORDER BY ts) AS run
+            FROM (SELECT DISTINCT * FROM replica_history WHERE master_host <> '')
+        ) GROUP BY source, master_host, run
+    )
+    SELECT source, first_ts AS ts, lag(last_ts) OVER w AS prev_ts,
+           lag(master_host) OVER w AS old_master, master_host AS new_master,
+           lag(last_lag) OVER w AS lag_before, first_lag AS lag_after
+    FROM stints WINDOW w AS (PARTITION BY source ORDER BY first_ts) QUALIFY prev_ts IS NOT NULL
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+    WITH changes AS (
+        UNPIVOT (
+            SELECT source, epoch(prev_ts)::BIGINT AS since, epoch(ts)::BIGINT AS until,
+                   {each("{0}_diff AS {0}", TRAFFIC_METRICS)}
+            FROM {samples(TRAFFIC_METRICS)}
+        ) ON {each("{0}", TRAFFIC_METRICS)} INTO NAME metric VALUE diff
+    ), shares AS (
+        SELECT *, least(until, start + 3600) - greatest(since, start) AS shared
+        FROM (SELECT *, unnest(range(since // 3600 * 3600, until, 3600)) AS start FROM changes)
+    )
+    SELECT to_timestamp(start) AS ts, metric, count(DISTINCT source) AS sources,
+           sum(shared)::BIGINT AS covered_seconds,
+           sum(diff::HUGEINT * shared / (until - since)) AS total, total / 3600 AS total_psec
+    FROM shares WHERE shared > 0 GROUP BY start, metric
+"""
+
+_RATES = [name for name in KPI_NAMES if name.endswith("_psec")]
+
+
+def _long_report(names: list[str], label: str, value: str) -> str:
+    return f"""(
+        UNPIVOT (SELECT source, ts, {each("{0}::DOUBLE AS {0}", names)} FROM sample_kpis)
+        ON {each("{0}", names)} INTO NAME {label} VALUE {value}
+    )"""
+
+
+CORRELATIONS_SQL = f"""
+    WITH sample_kpis AS (FROM {report([*TROUBLE_KPIS, *_RATES])} WHERE grain = 'sample')
+    SELECT source, target, metric, count(*) AS samples, corr(x, y) AS correlation
+    FROM {_long_report(TROUBLE_KPIS, "target", "y")}
+    JOIN {_long_report(_RATES, "metric", "x")} USING (source, ts)
+    GROUP BY ALL
+    HAVING samples >= 30 AND min(x) < max(x) AND min(y) < max(y) AND abs(correlation) > 0.7
+"""

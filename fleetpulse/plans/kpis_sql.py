@@ -2,14 +2,26 @@
 
 from collections.abc import Iterable
 
+from fleetpulse.catalog import GAUGE, MYSQL_KINDS
 from fleetpulse.operators import kpis
-from fleetpulse.plans.columns import HEADLINE_KPIS
+from fleetpulse.plans.columns import HEADLINE_KPIS, MEAN_RATE_KPIS
+from fleetpulse.plans.common_sql import (
+    GRAINS,
+    bucket,
+    differenced,
+    each,
+    nearest,
+    rollups,
+    samples,
+    seconds,
+)
 from fleetpulse.plans.common_sql import hundredths_per_second as rate
-from fleetpulse.plans.common_sql import nearest, rollups, samples
-from fleetpulse.plans.defaults import REPORTED_CUSTOM_IDS
 
 _MIB = 1048576
 
+# SQL has to name its columns, so it is written for tables that report these custom queries.
+REPORTED_CUSTOM_IDS = (1, 2, 3, 4, 5)
+
 
 def _tenths(part: str, whole: str) -> tuple[str, int]:
     return nearest(f"1000::HUGEINT * ({part})", whole), 10
@@ -158,3 +170,38 @@ LATEST_SAMPLE_SQL = f"""
     SELECT * EXCLUDE (grain) FROM {report(HEADLINE_KPIS)}
     WHERE grain = 'sample' QUALIFY ts = max(ts) OVER (PARTITION BY source)
 """
+
+
+def _mean_rate_report(names: list[str]) -> str:
+    metrics = sorted(kpis.metrics_behind(kpi for kpi in _REPORTED if kpi.name in names))
+    changing = differenced(metrics)
+    diffs = (
+        f"s.{name} - if(s.{name} < p.{name} AND {MYSQL_KINDS.get(name) != GAUGE}, 0, p.{name})"
+        f" AS {name}_diff"
+        for name in changing
+    )
+    mean = nearest(f"sum({rate('{0}')})", f"count({rate('{0}')})")
+    values = []
+    for name in names:
+        numerator, unit = fraction(name)
+        for metric in changing:
+            numerator = numerator.replace(rate(metric), f"{metric}_mean")
+        values.append(f"({numerator}){'::BIGINT' if unit == 1 else f' / {unit}'} AS {name}")
+    return f"""
+        WITH pairs AS (
+            SELECT s.*, {seconds("p.ts", "s.ts")} AS ts_diff_seconds, {", ".join(diffs)}
+            FROM snapshots s JOIN snapshots p ON p.source = s.source
+             AND p.id = s.id - if(s.auto_increment_increment > 1, s.auto_increment_increment, 1)
+        ), buckets AS (
+            SELECT source, grain, {bucket("ts", "width")} AS ts, min(id) AS id, count(*) AS samples,
+                   {each(mean + " AS {0}_mean", changing)},
+                   sum(ts_diff_seconds)::BIGINT AS ts_diff_seconds,
+                   {each("max({0}) AS {0}", metrics)},
+                   {each("sum({0}_diff)::BIGINT AS {0}_diff", changing)}
+            FROM pairs, {GRAINS} GROUP BY 1, 2, 3
+        )
+        SELECT source, grain, ts, id, samples, ts_diff_seconds, {", ".join(values)} FROM buckets
+    """
+
+
+MEAN_RATE_REPORT_SQL = _mean_rate_report(MEAN_RATE_KPIS)

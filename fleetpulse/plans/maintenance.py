@@ -22,9 +22,13 @@ from fleetpulse.jobs.snapshots import (
     stored_catalog,
 )
 from fleetpulse.operators import alerts, rollups
+from fleetpulse.operators.custom import per_query
+from fleetpulse.operators.kpis import custom_kpis
+from fleetpulse.operators.snapshots import first_per_second
 from fleetpulse.plans import columns, defaults
 from fleetpulse.plans.alerts import read_watch
 from fleetpulse.plans.common import filtered, headline, read_history, writing
+from fleetpulse.session import materialized
 from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import ALERT_LOG, DAY_INDEX, SNAPSHOTS
@@ -63,7 +67,8 @@ def append_snapshots(
     with _copy_of_history(inputs) as store:
         declare_snapshots(store, Catalog({**stored_catalog(store).kinds, **catalog.kinds}))
         before = store.read(SNAPSHOTS)
-        added = append_polls(store, assemble_polls(store, inputs, catalog, with_custom=False), now)
+        polls = first_per_second(assemble_polls(store, inputs, catalog, with_custom=False))
+        added = append_polls(store, materialized(polls), now)
     rows = before.withColumn("is_new", F.lit(False)).union(
         added.rows.withColumn("is_new", F.lit(True))
     )
@@ -101,12 +106,12 @@ def purge_alerts(
     days: int = retention.DEFAULT_RETENTION_DAYS,
 ) -> DataFrame:
     """The alert log after the firings whose snapshots retention removes have been deleted."""
-    watch = read_watch(spark, data_dir)
-    survivors = filtered(watch.history, f"ts >= {instant(retention.retention_bound(now, days))}")
+    watch, bound = read_watch(spark, data_dir), retention.retention_bound(now, days)
+    survivors = filtered(watch.history, f"ts >= {instant(bound)}")
     with writing(Inputs(spark, data_dir)) as store:
         store.append(ALERT_LOG, alerts.firing_log(watch.verdicts(), watch.rules))
         store.commit()
-        retention.purge_alerts(store, survivors.days())
+        retention.purge_alerts(store, survivors.days(), bound)
     return store.read(ALERT_LOG).drop("start_ts")
 
 
@@ -180,7 +185,7 @@ def deploy_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     with _copy_of_history(inputs) as store:
         before = Catalog.of_columns(stored_catalog(store).metrics, inputs.catalog().kinds)
         declare_snapshots(store, before)
-        deploy(store, wanted_catalog(inputs))
+        deploy(store, wanted_catalog(store, inputs))
     return column_report(store, before)
 
 
@@ -188,7 +193,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots after an upgrade: new metrics are null, deleted custom metrics are gone."""
     inputs = Inputs(spark, data_dir)
     with _copy_of_history(inputs) as store:
-        deploy(store, wanted_catalog(inputs), rollups=False)
+        deploy(store, wanted_catalog(store, inputs), rollups=False)
     return store.read(SNAPSHOTS)
 
 
@@ -205,6 +210,23 @@ def collect_cycle(
     return cycle_summary(store, cycle, totals=("questions", "custom_2"))
 
 
+def custom_query_rollout(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.COLLECT_TIME
+) -> DataFrame:
+    """Deploy and collect, then report every custom query at every grain; `is_new` had no column."""
+    inputs = Inputs(spark, data_dir)
+    with _copy_of_history(inputs) as store:
+        before = stored_catalog(store).kinds
+        deploy(store, wanted_catalog(store, inputs))
+        collect(store, inputs, now, CollectOptions(None, inventory=False, alerts=False))
+    ids = [query.custom_id for query in inputs.custom_queries()]
+    report = StoredHistory.open(store).report(custom_kpis(ids))
+    is_new = F.col("custom_id").isin([number for number in ids if f"custom_{number}" not in before])
+    return per_query(report, ids).select(
+        *BUCKET, "custom_id", is_new.alias("is_new"), "custom_value", "custom_psec", "custom_time"
+    )
+
+
 def shift_history(
     spark: SparkSession,
     data_dir: str,

@@ -13,10 +13,13 @@ from fleetpulse.plans.common_sql import (
     later_by,
     long_values,
     moment,
+    rate_columns,
     rollups,
+    samples,
     seconds,
 )
 from fleetpulse.plans.ingest_sql import CUSTOM_METRICS_SQL, STATUS_VALUES_SQL, polls
+from fleetpulse.plans.kpis_sql import REPORTED_CUSTOM_IDS
 
 _RETENTION = timedelta(days=182)
 _OLDEST_KEPT = moment(defaults.NOW - _RETENTION)
@@ -30,7 +33,7 @@ SNAPSHOT_RANGE_SQL = f"""
 """
 
 
-def _accepted(metrics: Iterable[str]) -> str:
+def _accepted(metrics: Iterable[str], stored: str = "snapshots") -> str:
     return f"""(
         SELECT * EXCLUDE (top), true AS is_new,
                coalesce(top, 0) + row_number() OVER (PARTITION BY source ORDER BY ts) AS id
@@ -38,8 +41,8 @@ def _accepted(metrics: Iterable[str]) -> str:
             SELECT * REPLACE ({bucket("ts", 1)} AS ts), ts AS poll_ts FROM {polls(metrics)} p
             QUALIFY p.ts = min(p.ts) OVER (PARTITION BY source, {bucket("p.ts", 1)})
         )
-        ANTI JOIN snapshots USING (source, ts)
-        LEFT JOIN (SELECT source, max(id) AS top FROM snapshots GROUP BY source) USING (source)
+        ANTI JOIN {stored} USING (source, ts)
+        LEFT JOIN (SELECT source, max(id) AS top FROM {stored} GROUP BY source) USING (source)
     )"""
 
 
@@ -123,19 +126,47 @@ DEPLOYED_COLUMNS_SQL = f"""
     FROM wanted FULL JOIN stored USING (metric) LEFT JOIN metric_catalog USING (metric)
 """
 
+# The reported custom queries, and one that has no columns yet.
+_CUSTOM_IDS = (*REPORTED_CUSTOM_IDS, 6)
 _CUSTOM_COLUMNS = each(
     "max(custom_value) FILTER (custom_id = {0}) AS custom_{0}, "
     "max(custom_time) FILTER (custom_id = {0}) AS custom_{0}_time",
-    map(str, defaults.REPORTED_CUSTOM_IDS),
+    map(str, _CUSTOM_IDS),
 )
-CYCLE_SUMMARY_SQL = f"""
+
+
+def growing(stored: str = "snapshots") -> str:
+    """A statement that fills the table `grown`: the `stored` snapshots and the accepted polls."""
+    return f"""
     CREATE OR REPLACE TEMP TABLE grown AS
-        FROM snapshots
+        FROM {stored}
         UNION ALL BY NAME
-        FROM {_accepted(sorted(metrics_behind(BUILT_IN_KPIS)))}
+        FROM {_accepted(sorted(metrics_behind(BUILT_IN_KPIS)), stored)}
         LEFT JOIN (
             SELECT source, ts AS poll_ts, {_CUSTOM_COLUMNS} FROM ({CUSTOM_METRICS_SQL}) GROUP BY ALL
         ) USING (source, poll_ts);
+    """
+
+
+def _custom_rows(number: int) -> str:
+    metrics = [f"custom_{number}", f"custom_{number}_time"]
+    return f"""
+        SELECT source, grain, ts, {number}::BIGINT AS custom_id,
+               {number not in REPORTED_CUSTOM_IDS} AS is_new, {metrics[0]} AS custom_value,
+               {metrics[0]}_psec AS custom_psec, {metrics[1]} AS custom_time
+        FROM (
+            SELECT *, {rate_columns(metrics[:1])} FROM (
+                SELECT 'sample' AS grain, * FROM {samples(metrics, "grown")}
+                UNION ALL BY NAME FROM {rollups(metrics, "grown")}
+            )
+        )
+    """
+
+
+CUSTOM_ROLLOUT_SQL = growing() + " UNION ALL ".join(map(_custom_rows, _CUSTOM_IDS))
+
+CYCLE_SUMMARY_SQL = f"""
+    {growing()}
     {judging("grown")}
     SELECT source, added, purged, kept, ts_latest, coalesce(hour_rows, 0) AS hour_rows,
            coalesce(day_rows, 0) AS day_rows, questions_total, custom_2_total,

@@ -16,7 +16,7 @@ from fleetpulse.sources.inputs import Inputs
 def recent(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
     """The KPI report cut to 24 hours of samples, 10 days of hours and a year of days."""
     history = reported_history(spark, data_dir)
-    return headline(history.recent(history.kpis).drop("day"), [*REPORT_KEY, *HEADLINE_KPIS], full)
+    return headline(history.recent(history.kpis).drop("_day"), [*REPORT_KEY, *HEADLINE_KPIS], full)
 
 
 def downsample(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:

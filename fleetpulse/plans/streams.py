@@ -1,12 +1,20 @@
 """Queries that replay an input table through a streaming job and return what it has stored.
 
-Snapshots are delivered in the order in which they were loaded, so late ones arrive late.
+Snapshots are delivered in the order in which they were loaded, so late ones arrive late. Of raw
+polls, some are held back and some are split over deliveries.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpulse.functions.times import DAY, HOUR, floor_to
 from fleetpulse.history import stored_rollups
+from fleetpulse.jobs.alerts import standing_notices
 from fleetpulse.jobs.rollups import BUCKET, declare_rollups
+from fleetpulse.jobs.silences import stored_silences
+from fleetpulse.operators.kpis import copied, report
 from fleetpulse.operators.readings import readings
 from fleetpulse.plans import columns
 from fleetpulse.plans.common import (
@@ -20,18 +28,21 @@ from fleetpulse.plans.common import (
 from fleetpulse.plans.samples import SAMPLE
 from fleetpulse.sources import tables
 from fleetpulse.sources.inputs import Inputs
+from fleetpulse.sources.schemas import POLL_TABLES
+from fleetpulse.sources.store import Store
 from fleetpulse.streaming import steps
-from fleetpulse.streaming.replay import replay
+from fleetpulse.streaming.polls import collecting_polls, prepare_store, read_poll_inbox
+from fleetpulse.streaming.replay import STRAGGLING, replay, replay_tables
 
 
 def stream_snapshots(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
     """Arriving status and variable dumps as snapshots, one per server and second."""
     inputs = Inputs(spark, data_dir)
     dumps, catalog = inputs.table("variable_dumps"), inputs.catalog()
-    with writing(inputs, sized_for="variable_dumps") as store:
+    with writing(inputs) as store:
         schema = steps.dumped_snapshots(readings(dumps, catalog), catalog).schema
         store.declare(tables.DUMPED_SNAPSHOTS, schema)
-    store = replay(dumps, "ts", store, steps.assembling_dumps(catalog))
+    store = replay(dumps, STRAGGLING, store, steps.assembling_dumps(catalog))
     shown = ["source", "ts", "poll_ts", *columns.DUMPED_METRICS]
     return headline(store.read(tables.DUMPED_SNAPSHOTS), shown, full)
 
@@ -63,7 +74,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerting = steps.alerting(lambda: inputs.table("host_facts"), inputs.rules)
     step = steps.storing_snapshots(history.catalog, alerting)
     store = replay(history.snapshots, "loaded_at", open_store(inputs), step)
-    return store.read(tables.NOTICE_OUTBOX)
+    return standing_notices(store)
 
 
 def stream_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +82,39 @@ def stream_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     arrivals = inputs.table("snapshots").select("source", "ts", "loaded_at")
     store = replay(arrivals, "loaded_at", open_store(inputs), steps.watching_silences())
-    return store.read(tables.SILENCES)
+    return stored_silences(store)
+
+
+def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving raw polls as rollups, each bucket with the snapshots and alerts that it covers."""
+    inputs = Inputs(spark, data_dir)
+    with writing(inputs) as store:
+        prepare_store(store, inputs)
+    alerting = steps.alerting(lambda: inputs.table("host_facts"), inputs.rules)
+    raw, read = {name: inputs.table(name) for name in POLL_TABLES}, partial(read_poll_inbox, spark)
+    store = replay_tables(raw, read, STRAGGLING, store, collecting_polls(inputs, alerting))
+
+    shown = [*columns.COLLECTED_VALUES, *suffixed(columns.COLLECTED_CHANGES, "_diff")]
+    rollups = report(stored_rollups(store), list(map(copied, shown)), [*BUCKET, "ts_diff_seconds"])
+    counts = _counts_per_bucket(store)
+    return rollups.join(counts, BUCKET, "left").fillna(0, counts.drop(*BUCKET).columns)
+
+
+def _counts_per_bucket(store: Store) -> DataFrame:
+    events = (
+        store.read(tables.SNAPSHOTS)
+        .selectExpr("source", "ts", "'snapshot' AS kind", "id")
+        .union(store.read(tables.ALERT_LOG).selectExpr("source", "ts", "'firing'", "NULL"))
+        .union(standing_notices(store).selectExpr("source", "ts", "kind", "NULL"))
+    )
+    starts = f"'hour', {floor_to('ts', HOUR)}, 'day', {floor_to('ts', DAY)}"
+    alerts = {"firings": "firing", "raised": "raised", "repeated": "repeat", "resolved": "resolved"}
+    return (
+        events.selectExpr("source", "kind", "id", f"stack(2, {starts}) AS (grain, ts)")
+        .groupBy(BUCKET)
+        .agg(
+            F.count("id").alias("snapshots"),
+            F.count_distinct("id").alias("distinct_ids"),
+            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in alerts.items()),
+        )
+    )

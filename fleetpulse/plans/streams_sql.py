@@ -1,8 +1,18 @@
 """The results of `streams`, in DuckDB SQL. Streamed alerts equal `alerts_sql.NOTICES_SQL`."""
 
 from fleetpulse.plans import columns
-from fleetpulse.plans.common_sql import bucket, each, rate_columns, rollups, samples, seconds
+from fleetpulse.plans.alerts_sql import EPISODE_TABLES, judging
+from fleetpulse.plans.common_sql import (
+    GRAINS,
+    bucket,
+    each,
+    rate_columns,
+    rollups,
+    samples,
+    seconds,
+)
 from fleetpulse.plans.ingest_sql import polls
+from fleetpulse.plans.maintenance_sql import growing
 
 DUMPED_SNAPSHOTS_SQL = f"""
     SELECT source, {bucket("p.ts", 1)} AS ts, p.ts AS poll_ts, {each("{0}", columns.DUMPED_METRICS)}
@@ -30,3 +40,27 @@ SILENCES_SQL = f"""
     )
     WHERE epoch(until) - epoch(ts) > 3600
 """
+
+COLLECTED_BUCKETS_SQL = f"""
+    {growing("(FROM snapshots LIMIT 0)")}
+    {judging("grown")}
+    {EPISODE_TABLES}, counts AS (
+        SELECT source, grain, {bucket("ts", "width")} AS ts,
+               {each("count(*) FILTER (kind = '{0}') AS n_{0}",
+                     ["firing", "raised", "repeat", "resolved"])}
+        FROM {GRAINS},
+             (SELECT source, ts, kind FROM notices UNION ALL SELECT source, ts, 'firing' FROM fired)
+        GROUP BY 1, 2, 3
+    )
+    SELECT source, grain, ts, ts_diff_seconds, {each("{0}", columns.COLLECTED_VALUES)},
+           {each("{0}_diff", columns.COLLECTED_CHANGES)},
+           polls AS snapshots, polls AS distinct_ids, coalesce(n_firing, 0) AS firings,
+           coalesce(n_raised, 0) AS raised, coalesce(n_repeat, 0) AS repeated,
+           coalesce(n_resolved, 0) AS resolved
+    FROM {rollups([*columns.COLLECTED_VALUES, *columns.COLLECTED_CHANGES], "grown")}
+    JOIN (
+        SELECT source, grain, {bucket("ts", "width")} AS ts, count(*) AS polls
+        FROM grown, {GRAINS} GROUP BY 1, 2, 3
+    ) USING (source, grain, ts)
+    LEFT JOIN counts USING (source, grain, ts)
+"""

@@ -1,10 +1,8 @@
 """Spark session settings, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +13,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Settings that only affect speed. Whole-stage code for dozens of metrics is one long method, which
 # the JVM compiles late, and above 8000 bytes never. With these limits Spark gives wide stages many
 # short methods instead, which ran twice as fast on a million snapshots.
-_TUNING = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+# The last setting spares a task for each folder when a table of many days is opened.
+_TUNING = {
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,8 +29,6 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_SETTING_LOCK = threading.RLock()
-
 
 def build_session(
     name: str = "fleetpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,21 +46,6 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a `with` block.
-
-    Threads take turns, as one could otherwise restore the value that another has just set.
-    """
-    with _SETTING_LOCK:
-        before = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

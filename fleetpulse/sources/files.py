@@ -52,6 +52,9 @@ class Files:
         if not self._system.rename(self._path(origin), destination):
             raise OSError(f"cannot move {origin} to {target} in {self.root}")
 
+    def create_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
     def create_for_this_run(self) -> None:
         """Create the root folder, which must be new, and let it go when the application ends."""
         path = self._path()

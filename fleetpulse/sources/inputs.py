@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.catalog import Catalog
+from fleetpulse.catalog import Catalog, column_name
 from fleetpulse.config import Chart, CustomQuery, Rule, collect_config
 from fleetpulse.session import tuned
 from fleetpulse.sources.files import Files
@@ -20,9 +20,8 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
-    def size(self, name: str) -> int:
-        """Bytes on disk."""
-        return Files(self.spark, self.path(name)).size()
+    def has(self, name: str) -> bool:
+        return bool(Files(self.spark, self.path(name)).names())
 
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema.
@@ -40,7 +39,8 @@ class Inputs:
         return [row.asDict() for row in sorted(rows, key=lambda row: row[0])]
 
     def catalog(self) -> Catalog:
-        return Catalog({row["metric"]: row["kind"] for row in self._entries("metric_catalog")})
+        entries = self._entries("metric_catalog")
+        return Catalog({column_name(row["metric"]): row["kind"] for row in entries})
 
     def rules(self) -> list[Rule]:
         return [Rule(**row) for row in self._entries("alert_rules")]

@@ -20,6 +20,7 @@ INPUT_SCHEMAS = {
         f"{_POLL}, process_id bigint, user_name string, client_host string, db_name string, "
         "command string, time_seconds bigint, process_state string, info string"
     ),
+    "replica_history": f"{_POLL}, master_host string, seconds_behind_master bigint",
     "metric_catalog": "metric string, kind string",
     "alert_rules": (
         "rule_id bigint, enabled boolean, report_condition string, host_condition string, "
@@ -34,3 +35,6 @@ INPUT_SCHEMAS = {
         "to_100 boolean, brief_section string, brief_slot int, full_slot int"
     ),
 }
+
+# The tables that hold the pieces of raw polls.
+POLL_TABLES = "variable_dumps replication_dumps os_captures mount_stats custom_results".split()

@@ -1,35 +1,46 @@
 """A folder of Parquet tables that change together, or not at all.
 
 Plain Parquet has no transactions, and overwriting a partition in place loses it if the job dies
-half way. So every write goes to a new folder, and a small JSON manifest lists the folders that
-make up each table::
+half way. So every write goes to new folders, and a small JSON manifest lists the folders that make
+up each table::
 
-    <store>/<table>/<write id>/part=<n>/*.parquet
+    <store>/<table>/<write id>/_apart=<true or false>/_part=<n>/*.parquet
     <store>/_commits/<version>.json
 
 Writes are visible at once through the `Store` object that made them, and to everyone else after
 `commit`. A run that stops earlier has changed nothing and can simply be repeated. The store never
 removes files; `unreferenced` names the ones that are no longer part of any table.
+
+Changing a row rewrites the one folder that holds it. Writers therefore name, in a SQL condition
+`apart`, the rows that will soon change again, and those get folders of their own.
 """
 
 import json
+import math
+import statistics
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.times import DAY, epoch_micros, instant, period_of
+from fleetpulse.functions.times import DAY, MICROS, epoch_micros, instant, period_of
+from fleetpulse.operators.periods import Span, spanning, spans_of
 from fleetpulse.operators.schema import conformed, empty_frame
 from fleetpulse.session import tuned
 from fleetpulse.sources.files import Files
 from fleetpulse.sources.tables import Split, Table
 
+_FORMAT = 2
 _COMMITS = "_commits"
-_PART = "part"
+
+# Compaction leaves a folder alone if it is this many times the usual size in its part.
+_LARGE_FOLDER = 4
 
 # Counters sorted by server and time shrink best under Parquet's delta encoding.
 PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -47,43 +58,43 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How tables are split into parts, the units in which they are pruned and rewritten."""
+    """How tables are split into parts, the units in which reads are pruned."""
 
     period_days: int = 1
-    shards: int = 64
-
-    @classmethod
-    def for_size(cls, size: int) -> "Layout":
-        """A layout that spares a history of `size` bytes from tiny files."""
-        if size < 2**30:
-            return cls(period_days=32, shards=4)
-        return cls(period_days=7, shards=16) if size < 2**36 else cls()
-
-    def parts_of(self, days: Iterable[int]) -> set[int]:
-        """The parts of a timed table that hold these days, which are counted from the epoch."""
-        return {day // self.period_days for day in days}
+    shards: int = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Written:
-    """The rows of one write, read back from its files, and the parts that they went to."""
+    """The rows of one write, read back from the folders that they went to."""
 
     rows: DataFrame
-    parts: frozenset[int]
+    folders: Sequence[str]
 
     def __bool__(self) -> bool:
-        return bool(self.parts)
+        return bool(self.folders)
+
+    @cached_property
+    def spans(self) -> list[Span]:
+        return spans_of(self.rows) if self else []
 
 
 @dataclass
 class _Entry:
-    """What the manifest knows about one table."""
+    """What the manifest knows about one table.
+
+    `folders` gives for each folder the time before which its rows count as deleted, if any do.
+    """
 
     schema: dict
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, int | None] = field(default_factory=dict)
     dropped_columns: list[str] = field(default_factory=list)
 
 
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class Store:
     """The newest committed state of the store at `path`, plus the changes staged on this object.
 
@@ -97,6 +108,8 @@ class Store:
         self.path = self._files.root
         manifests = self._manifests()
         manifest = json.loads(self._files.read_text(manifests[-1])) if manifests else {}
+        if manifest and manifest.get("format") != _FORMAT:
+            raise ValueError(f"the store at {self.path} is not in format {_FORMAT}")
         self.version: int = manifest.get("version", 0)
         self.layout = Layout(**manifest["layout"]) if manifest else layout
         self.properties: dict = manifest.get("properties", {})
@@ -110,6 +123,9 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def has_files(self, table: Table) -> bool:
+        return bool(self._folders(table))
+
     def schema(self, table: Table) -> StructType:
         if self.has(table):
             return StructType.fromJson(self._tables[table.name].schema)
@@ -117,40 +133,28 @@ class Store:
             raise LookupError(f"the store at {self.path} has no table {table.name}")
         return StructType.fromDDL(table.columns)
 
-    def parts(
-        self, table: Table, start: datetime | None = None, end: datetime | None = None
-    ) -> set[int]:
-        """The parts of a table that can hold rows from `start` up to `end`."""
-        parts = {int(part) for part in self._writes(table)}
-        if start is not None:
-            parts = {part for part in parts if part >= self._period(epoch_micros(start))}
-        if end is not None:
-            parts = {part for part in parts if part <= self._period(epoch_micros(end) - 1)}
-        return parts
-
-    def periods_of(self, rows: DataFrame) -> set[int]:
-        """The parts of a timed table that these rows fall into: at most one per day."""
-        return {part for (part,) in rows.select(self._period_column()).distinct().collect()}
-
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
         """The rows from `start` up to but without `end`. Other periods are not even listed."""
-        rows = self.read_parts(table, self.parts(table, start, end))
+        first = -math.inf if start is None else epoch_micros(start)
+        last = math.inf if end is None else epoch_micros(end) - 1
+        rows = self._scan(table, self._folders_during(table, [(first, last)]))
         if start is not None:
             rows = rows.where(f"ts >= {instant(start)}")
         return rows if end is None else rows.where(f"ts < {instant(end)}")
 
-    def read_parts(self, table: Table, parts: Iterable[int]) -> DataFrame:
-        writes = self._writes(table)
-        return self._scan(table, [(w, part) for part in parts for w in writes.get(str(part), [])])
+    def read_during(self, table: Table, spans: Sequence[Span]) -> DataFrame:
+        """At least the rows of a timed table within these spans."""
+        return spanning(self._scan(table, self._folders_during(table, spans)), spans)
 
     def read_source(self, table: Table, source: str) -> DataFrame:
         """One server's rows. Of a table that is split by source, only one part is opened."""
-        parts = self.parts(table)
+        folders = list(self._folders(table))
         if table.split is Split.SOURCE:
-            parts = self.spark.range(1).select(self._shard_column(F.lit(source))).first()
-        return self.read_parts(table, parts).where(F.col("source") == source)
+            [shard] = self.spark.range(1).select(self._shard_column(F.lit(source))).first()
+            folders = [folder for folder in folders if _part_of(folder) == shard]
+        return self._scan(table, folders).where(F.col("source") == source)
 
     def declare(self, table: Table, schema: StructType) -> None:
         """Create a table or change its columns. Added columns are null in the existing rows.
@@ -170,17 +174,18 @@ class Store:
             entry.schema = schema.jsonValue()
             entry.dropped_columns += sorted(set(types) - set(schema.names))
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame, apart: str = "false") -> Written:
         """Add rows, creating the table if need be."""
-        folders = self._write(table, rows)
-        return Written(self._scan(table, folders), frozenset(part for _, part in folders))
+        folders = self._write(table, rows, apart)
+        return Written(self._scan(table, folders), folders)
 
     def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not in a timed table. Only their periods are looked at."""
-        if not self.parts(table):
+        """Those of `rows` whose key is not in the table. Only their times are looked at."""
+        if not self.has_files(table):
             return rows
-        key = list(table.key)
-        return rows.join(self.read_parts(table, self.periods_of(rows)).select(key), key, "anti")
+        key, is_timed = list(table.key), table.split is Split.TIME
+        stored = self.read_during(table, spans_of(rows)) if is_timed else self.read(table)
+        return rows.join(stored.select(key), key, "anti")
 
     def insert_new(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key is not there yet."""
@@ -191,52 +196,42 @@ class Store:
         self.drop(table)
         return self.append(table, rows)
 
-    def replace_parts(self, table: Table, parts: Iterable[int], rows: DataFrame) -> Written:
-        """Put `rows` in the place of what these parts hold."""
-        self._forget(table, parts)
-        return self.append(table, rows)
-
-    def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows in place of those with the same key. Only the parts they fall into change."""
-        before = {int(part): list(writes) for part, writes in self._writes(table).items()}
-        written = self.append(table, rows)
-        outdated = [(write, part) for part in written.parts for write in before.get(part, [])]
-        if outdated:
-            for write, part in outdated:
-                self._writes(table)[str(part)].remove(write)
-            key = list(table.key)
-            self._write(table, self._scan(table, outdated).join(written.rows, key, "anti"))
+    def upsert(self, table: Table, rows: DataFrame, apart: str = "false") -> Written:
+        """Add rows in place of those with the same key."""
+        before = list(self._folders(table))
+        written = self.append(table, rows, apart)
+        parts = set(map(_part_of, written.folders))
+        self._remove(table, [f for f in before if _part_of(f) in parts], written.rows, apart)
         return written
 
-    def delete_matching(
-        self, table: Table, parts: Iterable[int], others: DataFrame, condition: Column
-    ) -> None:
-        """Delete the rows of these periods that join with `others`. Periods without any stay."""
-        parts = self.parts(table) & set(parts)
-        matching = self.read_parts(table, parts).join(others, condition, "semi")
-        hit = self.periods_of(matching) if parts else set()
-        if hit:
-            kept = self.read_parts(table, hit).join(others, condition, "anti")
-            self.replace_parts(table, hit, kept)
-
-    def delete_before(self, table: Table, bound: datetime) -> set[int]:
-        """Delete the rows before `bound` and return the periods that lost any.
-
-        Only the period that `bound` cuts through is rewritten.
-        """
-        old = self.parts(table, end=bound)
-        cut = old & self.parts(table, start=bound)
-        self._forget(table, old - cut)
-        if not cut or self.read(table, end=bound).isEmpty():
-            return old - cut
-        self.replace_parts(table, cut, self.read_parts(table, cut).where(f"ts >= {instant(bound)}"))
-        return old
-
-    def compact(self, table: Table, max_writes: int) -> None:
-        """Rewrite the parts that appends have spread over more than `max_writes` folders."""
-        parts = [int(part) for part, w in self._writes(table).items() if len(w) > max_writes]
-        if parts:
-            self.replace_parts(table, parts, self.read_parts(table, parts))
+    def delete(self, table: Table, keys: DataFrame, apart: str = "false") -> None:
+        """Delete the rows that have the key of one of `keys`."""
+        self._remove(table, list(self._folders(table)), keys, apart)
+
+    def delete_before(self, table: Table, bound: datetime) -> bool:
+        """Delete the rows before `bound`, and tell whether there were any. Nothing is rewritten."""
+        micros, folders = epoch_micros(bound), self._folders(table)
+        old = self._folders_during(table, [(-math.inf, micros - 1)])
+        if not old or self.read(table, end=bound).isEmpty():
+            return False
+        cut = set(self._folders_during(table, [(micros, micros)]))
+        for folder in old:
+            earlier_bound = folders.pop(folder)
+            if folder in cut:
+                folders[folder] = micros if earlier_bound is None else max(micros, earlier_bound)
+        return True
+
+    def compact(self, table: Table, max_writes: int, spare_newest: bool = False) -> None:
+        """Merge the small folders of each part that has more than `max_writes`."""
+        parts = defaultdict(list)
+        for folder in self._folders(table):
+            parts[_part_of(folder)].append(folder)
+        for part, folders in parts.items():
+            if len(folders) > max_writes and not (spare_newest and part == max(parts)):
+                sizes = {folder: self._files.size(f"{table.name}/{folder}") for folder in folders}
+                limit = _LARGE_FOLDER * statistics.median(sizes.values())
+                small = [folder for folder in folders if sizes[folder] <= limit]
+                self._rewrite(table, small, self._scan(table, small), "false")
 
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
@@ -257,11 +252,10 @@ class Store:
         """Paths that this version does not need. They may go once no other run is active."""
         paths = self._manifests()[:-1]
         for name in set(self._files.names()) - {_COMMITS}:
-            writes = self._tables[name].writes if name in self._tables else {}
+            used = self._tables[name].folders if name in self._tables else {}
             for write in self._files.names(name):
-                parts = self._written_parts(name, write)
-                unused = [part for part in parts if write not in writes.get(str(part), [])]
-                paths += [f"{name}/{write}/{_PART}={part}" for part in unused]
+                unused = set(self._written_folders(name, write)) - used.keys()
+                paths += [f"{name}/{folder}" for folder in unused]
         return sorted(f"{self.path}/{path}" for path in paths)
 
     def _manifests(self) -> list[str]:
@@ -269,6 +263,7 @@ class Store:
 
     def _manifest(self, version: int) -> str:
         manifest = {
+            "format": _FORMAT,
             "version": version,
             "layout": asdict(self.layout),
             "properties": self.properties,
@@ -276,54 +271,79 @@ class Store:
         }
         return json.dumps(manifest, sort_keys=True)
 
-    def _writes(self, table: Table) -> dict[str, list[str]]:
-        return self._tables[table.name].writes if self.has(table) else {}
-
-    def _forget(self, table: Table, parts: Iterable[int]) -> None:
-        for part in parts:
-            self._writes(table).pop(str(part), None)
+    def _folders(self, table: Table) -> dict[str, int | None]:
+        return self._tables[table.name].folders if self.has(table) else {}
 
-    def _period(self, micros: int) -> int:
-        return micros // (self.layout.period_days * DAY * 1_000_000)
+    def _folders_during(self, table: Table, spans: Sequence[Span]) -> list[str]:
+        length, folders = self._part_seconds(table) * MICROS, self._folders(table)
+        parts = {
+            part
+            for part in set(map(_part_of, folders))
+            if any(first < (part + 1) * length and part * length <= last for first, last in spans)
+        }
+        return [folder for folder in folders if _part_of(folder) in parts]
 
-    def _period_column(self) -> Column:
-        return F.expr(period_of("ts", self.layout.period_days * DAY))
+    def _part_seconds(self, table: Table) -> int:
+        return table.periods * self.layout.period_days * DAY
 
     def _shard_column(self, source: Column) -> Column:
         return F.pmod(F.xxhash64(source), F.lit(self.layout.shards))
 
-    def _written_parts(self, name: str, write: str) -> list[int]:
-        folders = (folder.partition("=") for folder in self._files.names(f"{name}/{write}"))
-        return [int(number) for column, _, number in folders if column == _PART]
-
-    def _scan(self, table: Table, folders: list[tuple[str, int]]) -> DataFrame:
+    def _written_folders(self, name: str, write: str) -> list[str]:
+        halves = [f"{write}/{half}" for half in self._files.names(f"{name}/{write}") if "=" in half]
+        return [f"{half}/{part}" for half in halves for part in self._files.names(f"{name}/{half}")]
+
+    def _scan(self, table: Table, folders: Iterable[str], *columns: str) -> DataFrame:
+        by_bound, scans = defaultdict(list), []
+        for folder in folders:
+            by_bound[self._folders(table)[folder]].append(f"{self.path}/{table.name}/{folder}")
+        for bound, paths in by_bound.items():
+            options = _FORMAT_OPTIONS[table.file_format]
+            rows = self.spark.read.load(paths, table.file_format, self.schema(table), **options)
+            rows = rows.selectExpr(*columns) if columns else rows
+            scans.append(rows if bound is None else rows.where(f"ts >= timestamp_micros({bound}L)"))
+        return reduce(DataFrame.union, scans or [empty_frame(self.spark, self.schema(table))])
+
+    def _remove(self, table: Table, folders: list[str], keys: DataFrame, apart: str) -> None:
+        """Rewrite those of `folders` that hold one of `keys`, without these rows."""
+        key, spans = list(table.key), None
+        if folders and table.split is Split.TIME:
+            spans = spans_of(keys)
+            folders = sorted(set(folders) & set(self._folders_during(table, spans)))
         if not folders:
-            return empty_frame(self.spark, self.schema(table))
-        paths = [f"{self.path}/{table.name}/{write}/{_PART}={part}" for write, part in folders]
-        options = _FORMAT_OPTIONS[table.file_format]
-        return self.spark.read.load(paths, table.file_format, self.schema(table), **options)
-
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+            return
+        stored = self._scan(table, folders, *key, "_metadata.file_path")
+        found = (spanning(stored, spans) if spans else stored).join(keys, key, "semi")
+        files = found.select("file_path").distinct().collect()
+        if hit := {"/".join(file.split("/")[-4:-1]) for (file,) in files}:
+            self._rewrite(table, hit, self._scan(table, hit).join(keys, key, "anti"), apart)
+
+    def _rewrite(self, table: Table, folders: Iterable[str], rows: DataFrame, apart: str) -> None:
+        self._write(table, rows, apart)
+        for folder in folders:
+            del self._folders(table)[folder]
+
+    def _arranged(self, table: Table, rows: DataFrame, apart: str) -> DataFrame:
         """The rows with their part, in key order. Small parts share a task; large ones get many."""
-        by_time = table.split is Split.TIME
-        part = self._period_column() if by_time else self._shard_column(F.col("source"))
-        spread = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        return spread.sortWithinPartitions(_PART, *table.key)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[tuple[str, int]]:
-        """Write rows to a new folder and list it in the manifest."""
+        part = self._shard_column(F.col("source"))
+        if table.split is Split.TIME:
+            part = F.expr(period_of("ts", self._part_seconds(table)))
+        spread = rows.withColumns({"_apart": F.expr(apart), "_part": part})
+        return spread.hint("rebalance", "_part").sortWithinPartitions("_apart", "_part", *table.key)
+
+    def _write(self, table: Table, rows: DataFrame, apart: str) -> list[str]:
+        """Write rows to new folders and list them in the manifest."""
         if table.columns or self.has(table):
             rows = conformed(rows, self.schema(table))
         write = uuid.uuid4().hex
-        folder = f"{self.path}/{table.name}/{write}"
+        path = f"{self.path}/{table.name}/{write}"
         if table.split is Split.NONE:
-            writer, folder = rows.write, f"{folder}/{_PART}=0"
+            writer, path = rows.write, f"{path}/_apart=false/_part=0"
         else:
-            writer = self._arranged(table, rows).write.partitionBy(_PART)
-        writer.save(folder, table.file_format, **_FORMAT_OPTIONS[table.file_format])
+            writer = self._arranged(table, rows, apart).write.partitionBy("_apart", "_part")
+        writer.save(path, table.file_format, **_FORMAT_OPTIONS[table.file_format])
         if not self.has(table):
             self.declare(table, rows.schema.toNullable())
-        parts = self._written_parts(table.name, write)
-        for number in parts:
-            self._writes(table).setdefault(str(number), []).append(write)
-        return [(write, number) for number in parts]
+        folders = self._written_folders(table.name, write)
+        self._folders(table).update(dict.fromkeys(folders))
+        return folders

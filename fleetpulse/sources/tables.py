@@ -16,7 +16,8 @@ class Split(Enum):
 class Table:
     """A stored table.
 
-    `columns` declares a fixed schema, so that the table can be read before its first write.
+    `columns` declares a fixed schema, so that the table can be read before its first write. A part
+    of a timed table covers `periods` of the store's periods.
     """
 
     name: str
@@ -24,17 +25,28 @@ class Table:
     columns: str | None = None
     split: Split = Split.TIME
     file_format: str = "parquet"
+    periods: int = 1
+
+
+# Tables with fewer rows than the snapshots have longer parts, so that all parts are of like size.
+_SPARSE = 16
+_DAILY = 128
 
 
 def _per_source(name: str, *key: str, file_format: str = "parquet") -> Table:
     return Table(name, ("source", *key), split=Split.SOURCE, file_format=file_format)
 
 
+def _sparse(name: str, columns: str, *key: str) -> Table:
+    columns = f"source string, ts timestamp, {columns}"
+    return Table(name, ("source", "ts", *key), columns, periods=_SPARSE)
+
+
 SNAPSHOTS = Table("snapshots", ("source", "ts"))
 SAMPLES = Table("samples", ("source", "ts"))
 ROLLUPS = {
-    "hour": Table("rollup_hour", ("source", "ts")),
-    "day": Table("rollup_day", ("source", "ts")),
+    "hour": Table("rollup_hour", ("source", "ts"), periods=_SPARSE),
+    "day": Table("rollup_day", ("source", "ts"), periods=_DAILY),
 }
 
 # One row per source and day with snapshots. Incremental jobs find neighbouring snapshots and the
@@ -44,38 +56,53 @@ DAY_INDEX = Table(
     ("source", "ts"),
     "source string, ts timestamp, first_ts timestamp, last_ts timestamp, min_id bigint, "
     "max_id bigint, snapshots bigint",
+    periods=_DAILY,
 )
 
-REJECTED_READINGS = Table(
-    "rejected_readings",
-    ("source", "ts", "name"),
-    "source string, ts timestamp, name string, raw_value string, reason string",
+# The purged snapshots that the oldest hours still need when a late poll makes them count again:
+# those of the hour that retention cuts through, and each source's last one before.
+PURGED_EDGE = _per_source("purged_edge", "ts")
+
+# What could not be stored as it came, with the reason. Retention leaves these tables alone.
+REJECTED_READINGS = _sparse(
+    "rejected_readings", "name string, raw_value string, reason string", "name"
 )
-REJECTED_RESULTS = Table(
-    "rejected_results",
-    ("source", "ts", "custom_id"),
-    "source string, ts timestamp, custom_id bigint, reason string",
+REJECTED_RESULTS = _sparse("rejected_results", "custom_id bigint, reason string", "custom_id")
+REJECTED_SNAPSHOTS = _sparse("rejected_snapshots", "content string, reason string", "content")
+REJECTED_LINES = Table(
+    "rejected_lines", ("source", "line"), "source string, line string, reason string", Split.SOURCE
 )
 
-ALERT_LOG = Table(
-    "alert_log",
-    ("source", "ts", "rule_id"),
-    "source string, ts timestamp, rule_id bigint, id bigint, start_ts timestamp",
+ATTRIBUTE_READINGS = _sparse("attribute_readings", "name string, attribute_value string", "name")
+ATTRIBUTE_PERIODS = Table(
+    "attribute_periods",
+    ("source", "name", "valid_from"),
+    "source string, name string, valid_from timestamp, attribute_value string, "
+    "previous_value string, last_seen timestamp, valid_to timestamp, polls bigint",
+    Split.SOURCE,
 )
+
+ALERT_LOG = _sparse("alert_log", "rule_id bigint, id bigint, start_ts timestamp", "rule_id")
 PENDING_ALERTS = Table(
     "pending_alerts",
     ("source", "rule_id"),
-    "source string, rule_id bigint, start_ts timestamp, end_ts timestamp",
+    "source string, rule_id bigint, start_ts timestamp, end_ts timestamp, notified_ts timestamp",
     Split.SOURCE,
 )
 ALERT_MARKS = Table("alert_marks", ("source",), "source string, checked_ts timestamp", Split.SOURCE)
-NOTICE_OUTBOX = Table(
-    "notice_outbox",
-    ("source", "ts", "rule_id"),
-    "source string, rule_id bigint, ts timestamp, kind string, error_level string, "
-    "start_ts timestamp, elapsed_minutes bigint, message string",
+
+# Both only grow. A notice that a late snapshot has made wrong is repeated in the second.
+NOTICE_OUTBOX, WITHDRAWN_NOTICES = (
+    Table(
+        name,
+        ("source", "ts", "rule_id"),
+        "source string, rule_id bigint, ts timestamp, kind string, error_level string, "
+        "start_ts timestamp, elapsed_minutes bigint, message string",
+        periods=_SPARSE,
+    )
+    for name in ("notice_outbox", "withdrawn_notices")
 )
-DIGEST_OUTBOX = Table("digest_outbox", ("source", "ts"))
+DIGEST_OUTBOX = Table("digest_outbox", ("source", "ts"), periods=_SPARSE)
 
 # What the streaming jobs remember between batches, and what they find.
 DUMP_LINES = Table(
@@ -84,17 +111,21 @@ DUMP_LINES = Table(
     "source string, ts timestamp, name string, precedence bigint, raw_value string",
 )
 DUMPED_SNAPSHOTS = Table("dumped_snapshots", ("source", "ts"))
-SPELLS = Table(
-    "spells",
-    ("source", "first_ts"),
-    "source string, first_ts timestamp, last_ts timestamp",
+POLL_PIECES = Table("poll_pieces", ("ts", "source"))
+STREAMED_SNAPSHOTS = _sparse("streamed_snapshots", "id bigint, loaded_at timestamp")
+
+# Each source's newest spell, and its earlier ones under the time `ts` at which it came back.
+OPEN_SPELLS = Table(
+    "open_spells",
+    ("source",),
+    "source string, first_ts timestamp, last_ts timestamp, silent_seconds bigint",
     Split.SOURCE,
 )
-SILENCES = Table(
-    "silences",
-    ("source", "last_seen"),
-    "source string, last_seen timestamp, back_at timestamp, silent_seconds bigint",
-    Split.SOURCE,
+CLOSED_SPELLS = Table(
+    "closed_spells",
+    ("source", "ts"),
+    "source string, ts timestamp, first_ts timestamp, last_ts timestamp, silent_seconds bigint",
+    periods=_DAILY,
 )
 
 # What the report jobs publish.

@@ -1,4 +1,6 @@
-"""Replaying a recorded table through a streaming job, to try the job out or to catch up."""
+"""Replaying recorded tables through a streaming job, to try the job out or to catch up."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +12,58 @@ from fleetpulse.streaming.runner import Step, follow, read_inbox
 
 DEFAULT_DELIVERIES = 3
 
+# Raw polls do not record when they arrived. This lets one in 50 come a week late, and half the
+# rows of another one in 50.
+STRAGGLING = """
+    CASE pmod(xxhash64(source, ts), 50)
+        WHEN 0 THEN ts + INTERVAL 168 HOURS
+        WHEN 1 THEN ts + INTERVAL 168 HOURS * pmod(xxhash64(*), 2)
+        ELSE ts END
+"""
+
 
 def replay(
     rows: DataFrame, arrival: str, store: Store, step: Step, deliveries: int = DEFAULT_DELIVERIES
 ) -> Store:
-    """Stream all `rows` in deliveries of about equal size, ordered by the time column `arrival`.
+    """Stream all `rows` in deliveries of about equal size, ordered by the SQL time `arrival`.
 
     The stream is stopped after each delivery and restarted from its checkpoint for the next.
     Returns the store as it is afterwards.
     """
-    spark = rows.sparkSession
-    files = Files(spark, scratch_folder(spark, "replay"))
-    moment = F.unix_seconds(arrival)
+
+    def read(inbox: str) -> DataFrame:
+        return read_inbox(rows.sparkSession, inbox, rows.schema)
+
+    return replay_tables({"rows": rows}, read, arrival, store, step, deliveries)
+
+
+def replay_tables(
+    tables: Mapping[str, DataFrame],
+    read: Callable[[str], DataFrame],
+    arrival: str,
+    store: Store,
+    step: Step,
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> Store:
+    """`replay` for tables that each have a folder in the inbox, which `read` opens as a stream.
+
+    The first table decides at which times the deliveries are cut.
+    """
+    files = Files(store.spark, scratch_folder(store.spark, "replay"))
+    moment = f"unix_seconds({arrival}) AS _moment"
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
-    delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-    writer = rows.withColumn("_delivery", delivery).write.options(**PARQUET_OPTIONS)
-    writer.partitionBy("_delivery").parquet(f"{files.root}/waiting")
-
-    waiting = [name for name in files.names("waiting") if "=" in name]
-    for number in sorted(int(name.partition("=")[2]) for name in waiting):
-        files.move(f"waiting/_delivery={number}", f"inbox/{number}")
-        stream = read_inbox(spark, f"{files.root}/inbox", rows.schema)
-        follow(stream, store, f"{files.root}/checkpoint", step).awaitTermination()
+    cuts = next(iter(tables.values())).selectExpr(moment).approxQuantile("_moment", shares, 0.01)
+    delivery = sum(((F.col("_moment") > cut).cast("int") for cut in cuts), F.lit(0))
+    for name, rows in tables.items():
+        dealt = rows.selectExpr("*", moment).withColumn("_delivery", delivery).drop("_moment")
+        writer = dealt.write.options(**PARQUET_OPTIONS).partitionBy("_delivery")
+        writer.parquet(f"{files.root}/waiting/{name}")
+
+    for number in range(deliveries):
+        due = [name for name in tables if files.names(f"waiting/{name}/_delivery={number}")]
+        for name in due:
+            files.move(f"waiting/{name}/_delivery={number}", f"inbox/{name}/{number}")
+        if due:
+            stream = read(f"{files.root}/inbox")
+            follow(stream, store, f"{files.root}/checkpoint", step).awaitTermination()
     return store.reopened()

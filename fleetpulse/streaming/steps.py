@@ -1,25 +1,33 @@
 """What the streaming jobs do with one micro-batch."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import Catalog
 from fleetpulse.config import Rule
-from fleetpulse.functions.times import HOUR, floor_to, from_epoch_micros
+from fleetpulse.functions.times import HOUR, floor_to
 from fleetpulse.history import History, StoredHistory
 from fleetpulse.jobs.alerts import Watch, recheck_alerts
+from fleetpulse.jobs.revisions import revise
 from fleetpulse.jobs.rollups import refresh_rollups
-from fleetpulse.jobs.snapshots import import_history
-from fleetpulse.operators.periods import Periods
-from fleetpulse.operators.readings import dump_lines, normalized, rejected_readings, winning_lines
+from fleetpulse.jobs.silences import record_silences
+from fleetpulse.jobs.snapshots import import_history, with_purged_edge
+from fleetpulse.operators.periods import Periods, widened
+from fleetpulse.operators.readings import (
+    dump_lines,
+    is_dumped,
+    normalized,
+    unstorable_readings,
+    winning_lines,
+)
 from fleetpulse.operators.samples import with_rates
-from fleetpulse.operators.silences import silences, spells
-from fleetpulse.operators.snapshots import assembled, first_per_second, is_dumped
+from fleetpulse.operators.snapshots import assembled, first_loaded, first_per_second
 from fleetpulse.session import materialized
 from fleetpulse.sources import tables
-from fleetpulse.sources.store import Store
+from fleetpulse.sources.store import Store, Written
 from fleetpulse.streaming.runner import Step
 
 
@@ -27,9 +35,7 @@ def storing_snapshots(catalog: Catalog, *followers: Step) -> Step:
     """Store arriving snapshots, then hand those that are new to each of `followers`."""
 
     def step(store: Store, batch: DataFrame) -> None:
-        first_loaded = Window.partitionBy("source", "ts").orderBy("loaded_at", "id")
-        unique = batch.withColumn("_rank", F.row_number().over(first_loaded)).where("_rank = 1")
-        added = import_history(store, History(unique, catalog))
+        added = import_history(store, History(first_loaded(batch), catalog))
         if added:
             for follower in followers:
                 follower(store, added.rows)
@@ -39,8 +45,9 @@ def storing_snapshots(catalog: Catalog, *followers: Step) -> Step:
 
 def update_samples(store: Store, arrived: DataFrame) -> None:
     """Upsert the samples of new snapshots, and of the successors that they now precede."""
-    history = StoredHistory.open(store)
-    samples = history.samples_in(Periods.of(history.touched_hours(arrived), HOUR))
+    history = with_purged_edge(store, StoredHistory.open(store))
+    hours = Periods.of(history.touched_hours(arrived), HOUR)
+    samples = history.samples_in(hours).where("ts >= _since")
     store.declare(tables.SAMPLES, history.catalog.sample_schema)
     store.upsert(tables.SAMPLES, with_rates(samples, history.catalog.differenced))
 
@@ -61,15 +68,15 @@ def alerting(facts: Callable[[], DataFrame], rules: Callable[[], Sequence[Rule]]
 
 def watching_silences(patience: int = HOUR) -> Step:
     """Record silences of over `patience` seconds. The fleet's newest snapshot is the clock."""
+    return partial(record_silences, patience=patience)
 
-    def step(store: Store, batch: DataFrame) -> None:
-        heard = store.replace(tables.SPELLS, spells(batch, patience, store.read(tables.SPELLS)))
-        if heard:
-            newest = heard.rows.agg(F.unix_micros(F.max("last_ts"))).first()[0]
-            now = from_epoch_micros(newest)
-            store.replace(tables.SILENCES, silences(heard.rows, patience, now))
 
-    return step
+def in_seconds_of(store: Store, table: tables.Table, pieces: Written) -> DataFrame:
+    """The rows of a table that share their source and second with one of `pieces`."""
+    second = floor_to("ts", 1)
+    seconds = pieces.rows.selectExpr("source AS _source", f"{second} AS _second").distinct()
+    is_touched = F.expr(f"source = _source AND {second} = _second")
+    return store.read_during(table, widened(pieces.spans, 1)).join(seconds, is_touched, "semi")
 
 
 def dumped_snapshots(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -88,13 +95,11 @@ def assembling_dumps(catalog: Catalog) -> Step:
         lines = store.append(tables.DUMP_LINES, dump_lines(batch, catalog.settings))
         if not lines:
             return
-        second = floor_to("ts", 1)
-        seconds = lines.rows.selectExpr("source AS _source", f"{second} AS _second").distinct()
-        touched = F.expr(f"source = _source AND {second} = _second")
-        known = store.read_parts(tables.DUMP_LINES, lines.parts).join(seconds, touched, "semi")
+        known = in_seconds_of(store, tables.DUMP_LINES, lines)
         readings = materialized(normalized(winning_lines(known)))
-        store.delete_matching(tables.REJECTED_READINGS, lines.parts, seconds, touched)
-        store.append(tables.REJECTED_READINGS, rejected_readings(readings, catalog.metrics))
+        rejects = in_seconds_of(store, tables.REJECTED_READINGS, lines)
+        unstorable = unstorable_readings(readings, catalog.metrics)
+        revise(store, tables.REJECTED_READINGS, rejects, unstorable)
         store.upsert(tables.DUMPED_SNAPSHOTS, dumped_snapshots(readings, catalog))
 
     return step

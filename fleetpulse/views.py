@@ -7,16 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fleetpulse.history import History, StoredHistory
-from fleetpulse.operators import reshape, series, settings
+from fleetpulse.jobs.alerts import checked_rules, standing_notices
+from fleetpulse.jobs.silences import stored_silences
+from fleetpulse.operators import alerts, reshape, series, settings
+from fleetpulse.operators.inventory import current_attributes
+from fleetpulse.operators.readings import extra_readings
 from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, mean_rates
 from fleetpulse.operators.samples import with_rates
 from fleetpulse.operators.text_report import REPORTED_KPIS, text_report
-from fleetpulse.operators.timeline import with_previous
 from fleetpulse.sources import tables
+from fleetpulse.sources.store import Store
 
 
 def _samples(history: History) -> DataFrame:
-    return history.rates().drop("day")
+    return history.rates().drop("_day")
 
 
 def _rollup(history: History, grain: str) -> DataFrame:
@@ -36,7 +40,7 @@ def _report(history: History, grain: str) -> DataFrame:
 
 
 def _recent(history: History, grain: str) -> DataFrame:
-    return history.recent(history.kpis, [grain]).drop("day")
+    return history.recent(history.kpis, [grain]).drop("_day")
 
 
 def _grid(history: History, grain: str) -> DataFrame:
@@ -52,8 +56,15 @@ def _weekly_profile(history: History) -> DataFrame:
 
 
 def _setting_changes(history: History) -> DataFrame:
-    pairs = with_previous(history.snapshots, history.catalog.settings)
-    return settings.setting_changes(pairs, history.catalog)
+    return settings.setting_changes(history.pairs(history.catalog.settings), history.catalog)
+
+
+def _alert_history(store: Store) -> DataFrame:
+    return alerts.described_firings(store.read(tables.ALERT_LOG), checked_rules(store))
+
+
+def _open_alerts(store: Store) -> DataFrame:
+    return alerts.described_pending(store.read(tables.PENDING_ALERTS), checked_rules(store))
 
 
 VIEWS: dict[str, Callable[[History], DataFrame]] = {
@@ -71,32 +82,43 @@ VIEWS: dict[str, Callable[[History], DataFrame]] = {
     "setting_changes": _setting_changes,
 }
 
-# Tables that can be queried by name too, if the history is in a store.
-STORED_VIEWS = {
-    table.name: table
-    for table in (
-        tables.ALERT_LOG,
-        tables.PENDING_ALERTS,
-        tables.NOTICE_OUTBOX,
-        tables.SILENCES,
-        tables.REJECTED_READINGS,
-        tables.REJECTED_RESULTS,
-    )
+# What can be queried by name too, if the history is in a store.
+STORED_VIEWS: dict[str, Callable[[Store], DataFrame]] = {
+    "alert_history": _alert_history,
+    "open_alerts": _open_alerts,
+    "notices": standing_notices,
+    "silences": stored_silences,
+    "inventory": lambda store: current_attributes(store.read(tables.ATTRIBUTE_PERIODS)),
+    "extra_readings": lambda store: extra_readings(store.read(tables.REJECTED_READINGS)),
+    **{
+        table.name: partial(Store.read, table=table)
+        for table in (
+            *(tables.ALERT_LOG, tables.PENDING_ALERTS, tables.ATTRIBUTE_PERIODS),
+            *(tables.NOTICE_OUTBOX, tables.WITHDRAWN_NOTICES, tables.REJECTED_LINES),
+            *(tables.REJECTED_READINGS, tables.REJECTED_RESULTS, tables.REJECTED_SNAPSHOTS),
+        )
+    },
 }
 
 VIEW_NAMES = (*VIEWS, *STORED_VIEWS)
 
 
+def register_store_views(store: Store, names: Iterable[str] = tuple(STORED_VIEWS)) -> None:
+    """Make those of `names` that need no snapshots temporary views of the store's session."""
+    for name in STORED_VIEWS.keys() & names:
+        STORED_VIEWS[name](store).createOrReplaceTempView(name)
+
+
 def register_views(history: History, names: Iterable[str] = VIEW_NAMES) -> None:
     """Make those of `names` that this history has temporary views of its session."""
-    for name in names:
-        if name in VIEWS:
-            VIEWS[name](history).createOrReplaceTempView(name)
-        elif name in STORED_VIEWS and isinstance(history, StoredHistory):
-            history.store.read(STORED_VIEWS[name]).createOrReplaceTempView(name)
+    names = set(names)
+    for name in VIEWS.keys() & names:
+        VIEWS[name](history).createOrReplaceTempView(name)
+    if isinstance(history, StoredHistory):
+        register_store_views(history.store, names)
 
 
 def query(history: History, statement: str) -> DataFrame:
     """Run a SQL statement over the views. Only those that it mentions are set up."""
-    register_views(history, set(re.findall(r"\w+", statement.lower())))
-    return history.snapshots.sparkSession.sql(statement)
+    register_views(history, re.findall(r"\w+", statement.lower()))
+    return history.days().sparkSession.sql(statement)

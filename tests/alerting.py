@@ -6,6 +6,7 @@ from fleetpulse.config import Rule
 from tests.building import in_order
 
 NOTICE = "source rule_id ts kind start_ts elapsed_minutes"
+PENDING = "source rule_id start_ts end_ts notified_ts"
 
 _TESTED_RULES = {
     Rule(1, "threads_running > 4"): lambda running: running is not None and running > 4,
@@ -19,25 +20,25 @@ RULES = list(_TESTED_RULES)
 
 
 def checked_by_hand(snapshots: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """The `NOTICE` rows, and source, rule, start and end of the episodes left open."""
+    """The `NOTICE` rows, and the `PENDING` rows of the episodes left open."""
     notices, pending = [], []
     for source, rows in groupby(in_order(snapshots), key=lambda row: row[0]):
         samples = [(row[1], row[4]) for row in rows][1:]
         for rule, fires in _TESTED_RULES.items():
-            start, told, minutes = None, False, 0
+            start, told, minutes = None, None, 0
             for time, running in samples:
                 kind = None
                 if fires(running):
                     start = time if start is None else start
                     minutes = (time - start + 3) // 60
                     if minutes >= rule.delay_minutes and (rule.repetitive or not told):
-                        kind, told = "repeat" if told else "raised", True
+                        kind, told = "repeat" if told else "raised", time
                 elif told:
                     kind = "resolved"
                 if kind:
                     notices.append((source, rule.rule_id, time, kind, start, minutes))
                 if not fires(running):
-                    start, told = None, False
+                    start, told = None, None
             if start is not None:
-                pending.append((source, rule.rule_id, start, samples[-1][0]))
+                pending.append((source, rule.rule_id, start, samples[-1][0], told))
     return in_order(notices), in_order(pending)

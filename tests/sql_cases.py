@@ -58,6 +58,7 @@ SQL_CASES = {
     kpis.kpi_cpu: kpis_sql.CPU_SQL,
     kpis.kpi_memory: kpis_sql.MEMORY_SQL,
     kpis.kpi_report: kpis_sql.KPI_REPORT_SQL,
+    kpis.report_without_rollups: kpis_sql.MEAN_RATE_REPORT_SQL,
     kpis.latest_sample: kpis_sql.LATEST_SAMPLE_SQL,
     series.recent: series_sql.RECENT_SQL,
     series.downsample: series_sql.DOWNSAMPLE_SQL,
@@ -81,6 +82,7 @@ SQL_CASES = {
     alerts.alert_digest: alerts_sql.DIGESTS_SQL,
     alerts.pending_alerts: alerts_sql.BOARD_SQL,
     alerts.check_alerts: alerts_sql.CHECK_TOTALS_SQL,
+    alerts.alert_triage: alerts_sql.TRIAGE_SQL,
     alerts.alert_rule_stats: alerts_sql.RULE_STATS_SQL,
     alerts.alert_delay_trials: alerts_sql.DELAY_TRIALS_SQL,
     alerts.alert_suspects: alerts_sql.SUSPECT_STATEMENTS_SQL,
@@ -96,7 +98,9 @@ SQL_CASES = {
     maintenance.rebuild_aggregation: maintenance_sql.REBUILD_OUTCOMES_SQL,
     maintenance.deploy_schema: maintenance_sql.DEPLOYED_COLUMNS_SQL,
     maintenance.collect_cycle: maintenance_sql.CYCLE_SUMMARY_SQL,
+    maintenance.custom_query_rollout: maintenance_sql.CUSTOM_ROLLOUT_SQL,
     maintenance.shift_history: maintenance_sql.SHIFTED_HISTORY_SQL,
+    streams.stream_collect: streams_sql.COLLECTED_BUCKETS_SQL,
     streams.stream_snapshots: streams_sql.DUMPED_SNAPSHOTS_SQL,
     streams.stream_samples: streams_sql.STORED_SAMPLES_SQL,
     streams.stream_rollups: streams_sql.STORED_ROLLUPS_SQL,
@@ -105,11 +109,15 @@ SQL_CASES = {
     fleet.setting_changes: fleet_sql.SETTING_CHANGES_SQL,
     fleet.setting_change_impact: fleet_sql.CHANGE_IMPACT_SQL,
     fleet.config_drift: fleet_sql.CONFIG_DRIFT_SQL,
+    fleet.server_inventory: fleet_sql.ATTRIBUTE_PERIODS_SQL,
     fleet.restart_log: fleet_sql.RESTARTS_SQL,
     fleet.collection_health: fleet_sql.COLLECTION_HEALTH_SQL,
     fleet.metric_dropouts: fleet_sql.METRIC_DROPOUTS_SQL,
+    fleet.fleet_traffic: fleet_sql.HOURLY_TRAFFIC_SQL,
     fleet.fleet_top_servers: fleet_sql.TOP_SERVERS_SQL,
+    fleet.metric_correlations: fleet_sql.CORRELATIONS_SQL,
     fleet.weekly_anomalies: fleet_sql.WEEKLY_ANOMALIES_SQL,
+    fleet.failover_log: fleet_sql.FAILOVERS_SQL,
     fleet.replication_chains: fleet_sql.REPLICATION_CHAINS_SQL,
     fleet.frequent_statements: fleet_sql.FREQUENT_STATEMENTS_SQL,
     fleet.disk_full_forecast: fleet_sql.DISK_FORECAST_SQL,

@@ -9,7 +9,7 @@ from fleetpulse.config import Rule
 from fleetpulse.jobs.alerts import Watch
 from fleetpulse.operators import alerts, processes
 from fleetpulse.operators.statistics import exact_median
-from tests.alerting import NOTICE, RULES, checked_by_hand
+from tests.alerting import NOTICE, PENDING, RULES, checked_by_hand
 from tests.building import (
     FACTS,
     MINUTE,
@@ -48,6 +48,24 @@ def test_unusable_conditions_are_reported_and_spare_the_others(spark, caplog):
     assert reported == [*range(len(broken)), 50]
 
 
+@pytest.mark.parametrize("side", ["report_condition", "host_condition"])
+def test_conditions_that_fail_only_when_run_are_reported_and_spare_the_others(spark, caplog, side):
+    faults = ["source rlike '*db'", "date_format(ts, 'YYYY') = '2025'", r"source like 'a\\b'"]
+    faults += [f"source <> '' OR {faults[0]}"]
+    faults += [f"CASE WHEN ts IS NULL THEN {faults[1]} ELSE true END"]
+    faults += ["regexp_replace(source, '*', '') = 'db'"] * 2
+    rules = [Rule(number, **{side: text}) for number, text in enumerate([*faults, "source = 'db'"])]
+    assert listed(watching(spark, {0: 2}, rules).verdicts(), "fired") == [([len(faults)],)]
+    reported = [record.args[0] for record in caplog.records if record.name.startswith("fleetpulse")]
+    assert reported == list(range(len(faults)))
+
+
+def test_a_condition_that_fails_on_some_rows_holds_on_the_others(spark):
+    rule = Rule(1, "element_at(array(1), int(threads_running))")
+    verdicts = watching(spark, {0: 0, 60: 1}, [rule]).verdicts()
+    assert listed(verdicts, "ts fired") == [(0, []), (60, [1])]
+
+
 def test_host_facts_count_only_at_the_sample_s_own_time(spark):
     rules = [Rule(1, host_condition="in_maintenance"), Rule(2, "", "in_maintenance IS NULL")]
     facts = [("db", 0, True), ("db", 0, True), ("other", 60, True)]
@@ -83,7 +101,7 @@ def test_episodes_across_days_equal_a_check_of_one_sample_at_a_time(spark, seed)
     firings = watch.firings()
     notices, pending = checked_by_hand(rows)
     assert listed(alerts.notices(firings), NOTICE) == notices
-    assert listed(alerts.still_pending(firings)) == pending
+    assert listed(alerts.still_pending(firings), PENDING) == pending
 
 
 def test_the_board_puts_the_most_urgent_first(spark):

@@ -150,3 +150,14 @@ def test_pages_without_charts_are_empty(spark):
     assert pages.brief_page(history, [], at(0)).isEmpty()
     assert pages.weekly_heatmaps(history, []).isEmpty()
     assert pages.custom_points(history, []).isEmpty()
+
+
+def test_a_known_sparkline(spark):
+    """A replica's daily lag with a three-day hole, and the sparkline that belongs to it."""
+    lags = "0 40 12533 11 119 2167 72 63 1050 1807 451 1 1 10 4 2 5980 16 _ _ _".split()
+    lags += "0 0 0 0 0 0 0 0 0 0 8612 1 0 0 0 0 0".split()
+    rows = [("db", day * DAY + 1, day, int(lag)) for day, lag in enumerate(lags) if lag != "_"]
+    history = history_of(spark, "seconds_behind_master", [("db", 0, 0, 0), *rows])
+    lines = pages.lines(history, [Chart("lag", ["seconds_behind_master"], to_100=True)], ["day"])
+    drawn = listed(charts.with_sparkline(lines), "lo hi sparkline")
+    assert drawn == [(0, 12533, "AA9ABLAAFJCAAAAAdA___AAAAAAAAAAqAAAAAA")]

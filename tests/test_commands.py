@@ -9,7 +9,8 @@ import pytest
 from fleetpulse import Store, StoredHistory, views
 from fleetpulse.cli import main
 from fleetpulse.jobs.publish import read_dashboard
-from fleetpulse.plans import maintenance
+from fleetpulse.jobs.silences import stored_silences
+from fleetpulse.plans import alerts, maintenance
 from fleetpulse.sources import tables
 from tests.building import DAY, HOUR, at, listed, snapshot_table, write_inputs
 
@@ -118,6 +119,27 @@ def test_an_upgrade_adds_null_columns_and_keeps_the_values(site):
     assert listed(rows, metrics) == [(3000, 7, None, None, 6)]
 
 
+def test_rules_can_be_evaluated_on_the_newest_sample_alone(site):
+    rows = alerts.evaluate_rules(site.spark, site.inputs, latest_only=True)
+    assert listed(rows, "source ts holds") == [("db", 1200, True)]
+
+
+def test_quiet_checks_get_a_message_on_request(site):
+    rows = alerts.alert_digest(site.spark, site.inputs, force_ok=True)
+    assert [subject[:2] for _, subject in listed(rows, "ts subject")] == ["OK", "AL"]
+
+
+def test_a_rule_sees_any_custom_query_that_is_not_deleted(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        custom_queries=[(6, True, "SELECT 1", None, "value", 0)],
+        alert_rules=[(n, True, f"custom_{n} > 0", "", None, "error", 0, False) for n in (6, 9)],
+    )
+    rows = [("db", time, 1, 1, 1) for time in (0, 60)]
+    pq.write_table(snapshot_table("custom_6 custom_9", rows), f"{inputs}/snapshots.parquet")
+    assert listed(alerts.alert_history(spark, inputs), "rule_id") == [(6,)]
+
+
 def test_retention_of_less_than_a_day_is_refused(site):
     with pytest.raises(SystemExit):
         site.run("purge", "--retention-days", 0)
@@ -131,8 +153,8 @@ def test_streamed_snapshots_and_their_silences_age_out(spark, tmp_path):
     site.run("deploy", "--inputs", site.inputs, "--skip-rollups", "--shards", 2)
     folders = ("--inbox", inbox, "--checkpoint", tmp_path / "progress")
     site.run("stream", "--inputs", site.inputs, *folders, "--skip-alerts")
-    assert listed(site.open().read(tables.SILENCES), "last_seen") == [(0,), (DAY,)]
+    assert listed(stored_silences(site.open()), "last_seen") == [(0,), (DAY,)]
 
     site.run("purge", "--now", at(2 * DAY).isoformat(), "--retention-days", 1)
     assert listed(site.open().read(tables.SNAPSHOTS), "ts") == [(DAY,), (2 * DAY,)]
-    assert listed(site.open().read(tables.SILENCES), "last_seen") == [(DAY,)]
+    assert listed(stored_silences(site.open()), "last_seen") == [(DAY,)]

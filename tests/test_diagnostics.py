@@ -41,6 +41,7 @@ def test_delay_trials_include_the_rule_s_own_delay_and_quiet_rules(spark):
         (1, 10, False, 1, 1),
         (2, 10, True, 0, 0),
     ]
+    assert backtests.delay_trials(episodes, map(Rule, range(3000))).count() == 21_000
 
 
 def test_a_statement_that_runs_only_during_firings_stands_out(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import fleet, processes, replication, settings
 from fleetpulse.operators.incidents import incidents
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.operators.timeline import with_previous
 from tests.building import DAY, HOUR, frame, history_of, listed
 
@@ -112,3 +113,35 @@ def test_incidents_equal_the_components_of_all_overlapping_pairs(spark, seed, re
         replicas_per_lane,
     )
     assert listed(found) == sorted(expected)
+
+
+@pytest.fixture
+def unhelped(spark):
+    """A session that neither broadcasts, merges partitions nor splits skewed ones by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def rows_per_task(rows, counted: str = "*") -> list[int]:
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.count(counted)).collect()]
+
+
+def test_hot_and_null_keys_are_spread_over_the_tasks(unhelped):
+    rows = unhelped.range(30_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS key")
+    lookup = rows.dropna().groupBy("key").agg(F.count("*").alias("members"), F.expr("1 AS found"))
+    joined = salted_join(rows, lookup, "key", "id", "left")
+    assert sum(rows_per_task(joined, "found")) == 20_000
+    sizes = rows_per_task(joined)
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 6000
+
+
+def test_one_giant_incident_is_spread_over_the_tasks(unhelped):
+    columns = "source string, rule_id bigint, start_ts timestamp, end_ts timestamp"
+    episodes = [("hub", 1, 0, DAY), *(("hub", 2, time, time) for time in range(1, 4000))]
+    found = incidents(frame(unhelped, columns, episodes), frame(unhelped, MASTERS, []))
+    sizes = rows_per_task(found.where("incident_episodes = 4000"))
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1500

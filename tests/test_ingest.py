@@ -196,4 +196,5 @@ def test_reported_names_become_metrics_unless_they_cannot_be_columns(spark):
     names = ["Fresh", "ts", "two words", "questions_diff", "grain", "Ssl_accepts"]
     lines = dump(spark, [("status", name, "1") for name in names])
     wanted = schema.wanted_metrics(CATALOG, schema.reported_metrics(lines), [CustomQuery(6)])
-    assert set(wanted.metrics) - set(CATALOG.metrics) == {"fresh", "custom_6", "custom_6_time"}
+    added = {"fresh", "questions_diff$", "grain$", "custom_6", "custom_6_time"}
+    assert set(wanted.metrics) - set(CATALOG.metrics) == added

@@ -1,19 +1,20 @@
 """The jobs that maintain a store: repeating one adds nothing, and stopping one loses nothing."""
 
+import json
 import random
 
 import pytest
 
-from fleetpulse import Catalog, Inputs, StoredHistory
+from fleetpulse import Catalog, Inputs, StoredHistory, views
 from fleetpulse.history import keeps_rollups, stored_rollups
 from fleetpulse.jobs import collect, retention
-from fleetpulse.jobs.alerts import Watch, check_alerts, stored_pending
+from fleetpulse.jobs.alerts import Watch, check_alerts
 from fleetpulse.jobs.deploy import deploy, is_deployed
 from fleetpulse.jobs.rollups import backfill_rollups, refresh_rollups
 from fleetpulse.jobs.snapshots import import_history, import_shifted, stored_catalog
 from fleetpulse.operators import kpis
 from fleetpulse.sources import tables
-from tests.alerting import NOTICE, RULES, checked_by_hand
+from tests.alerting import NOTICE, PENDING, RULES, checked_by_hand
 from tests.building import (
     DAY,
     FACTS,
@@ -67,7 +68,7 @@ def test_backfill_fills_holes_and_leaves_outdated_buckets(spark, store):
     assert backfill_rollups(store, history).isEmpty()
 
 
-def test_retention_keeps_rollups_and_refuses_rows_from_purged_time(store):
+def test_retention_keeps_rollups_and_sets_aside_rows_from_purged_time(store):
     bound = DAY + 12 * HOUR
     load(store, [("db", time, 1, time) for time in range(0, 3 * DAY, 6 * HOUR)], "questions")
     complete = listed(stored_rollups(store, ["day"]), "ts questions_diff")
@@ -79,6 +80,8 @@ def test_retention_keeps_rollups_and_refuses_rows_from_purged_time(store):
 
     load(store, [("db", time, 2, time) for time in (HOUR, bound + 7 * HOUR)], "questions")
     assert store.read(tables.SNAPSHOTS).count() == 7
+    [(_, ts, content, reason)] = listed(store.read(tables.REJECTED_SNAPSHOTS))
+    assert (ts, json.loads(content)["questions"], reason) == (HOUR, HOUR, "after_purge")
     after = listed(stored_rollups(store, ["day"]), "ts questions_diff")
     assert after == [complete[0], (DAY, DAY + HOUR), (2 * DAY, DAY - HOUR)]
 
@@ -87,6 +90,28 @@ def test_retention_keeps_rollups_and_refuses_rows_from_purged_time(store):
     assert rebuilt == [(DAY, 7 * HOUR), (2 * DAY, DAY - HOUR)]
 
 
+def test_late_polls_next_to_purged_ones_keep_the_totals(store):
+    def poll(minutes: dict[int, int]):
+        load(store, [("db", 60 * minute, 1, n) for minute, n in minutes.items()], "questions")
+        return listed(stored_rollups(store), "grain ts questions_diff")
+
+    poll({-90: 0, -80: 0, 0: 0, 20: 1000, 65: 5000, 75: 6000})
+    for minute in (10, 30):
+        retention.purge(store, at(DAY + 60 * minute), days=1)
+    assert ("day", 0, 6000) in poll({70: 5500})
+    assert {("day", 0, 7000), ("hour", 0, 1400), ("hour", HOUR, 5600)} < set(poll({40: 400}))
+
+
+def test_pausing_the_rollups_loses_no_bucket(spark, store):
+    load(store, [("db", day * DAY, day, day) for day in range(4)], "questions")
+    retention.purge(store, at(3 * DAY), days=1)
+    deploy(store, stored_catalog(store), rollups=False)
+    import_history(store, history_of(spark, "questions", [("db", 3 * DAY + 60, 9, 10)]))
+    deploy(store, stored_catalog(store))
+    days = listed(stored_rollups(store, ["day"]), "ts questions_diff")
+    assert days == [(DAY, 1), (2 * DAY, 1), (3 * DAY, 8)]
+
+
 def test_alerts_go_with_their_snapshots_unless_none_is_left(spark, store):
     rows = [("live", DAY * number, number, 9) for number in range(4)]
     rows += [("dead", number, number, 9) for number in range(2)]
@@ -95,7 +120,8 @@ def test_alerts_go_with_their_snapshots_unless_none_is_left(spark, store):
     retention.purge(store, at(3 * DAY), days=1)
     log = listed(store.read(tables.ALERT_LOG), "source id")
     assert log == [("dead", 1), ("live", 2), ("live", 3)]
-    assert listed(stored_pending(store), "source start_ts notified_ts") == [("live", DAY, DAY)]
+    pending = listed(store.read(tables.PENDING_ALERTS), "source start_ts notified_ts")
+    assert pending == [("live", DAY, DAY)]
 
 
 def test_deploy_adds_metrics_and_drops_only_deleted_custom_ones(store):
@@ -116,7 +142,11 @@ def test_deploy_adds_metrics_and_drops_only_deleted_custom_ones(store):
 
     deploy(again, wanted, rollups=False)
     assert not keeps_rollups(again)
-    assert listed(StoredHistory.open(again).rollups(["hour"])) == listed(hours)
+    computed = StoredHistory.open(again).rollups(["hour"])
+    assert listed(computed) == listed(hours.select(computed.columns))
+
+    load(store, [("db", 120, 1, 120)], "questions")
+    assert listed(stored_rollups(store), "questions_diff custom_9") == [(120, 3)] * 2
 
 
 def test_checks_resume_from_the_stored_state(spark, store):
@@ -129,7 +159,7 @@ def test_checks_resume_from_the_stored_state(spark, store):
     assert store.version == version
     notices, pending = checked_by_hand(rows)
     assert listed(store.read(tables.NOTICE_OUTBOX), NOTICE) == notices
-    assert listed(store.read(tables.PENDING_ALERTS)) == pending
+    assert listed(store.read(tables.PENDING_ALERTS), PENDING) == pending
 
 
 def test_shifting_keeps_weekday_and_time_of_day(spark, store):
@@ -193,3 +223,16 @@ def test_collect_cycles_build_on_each_other(spark, store, tmp_path, monkeypatch)
     collect.collect(again, second, at(DAY))
     again.commit()
     assert again.version == store.version
+
+
+def test_odd_and_countless_names_neither_stop_a_cycle_nor_lose_a_reading(spark, store, tmp_path):
+    odd = ["day", "part", "prev_questions", "questions", "questions_diff", "_day"]
+    lines = [("db", ts, n, "status", name, str(ts)) for ts in (0, 60) for n, name in enumerate(odd)]
+    lines += [("noisy", 0, n, "status", f"junk_{n}", str(n)) for n in range(2001)]
+    rules = [(1, True, "source rlike '*db'", "", None, "error", 0, False)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", variable_dumps=lines, alert_rules=rules))
+    collect.collect(store, inputs, at(DAY), collect.CollectOptions(max_metrics=len(odd)))
+    changes = " ".join(f"{name}_diff" for name in (*odd[:4], "questions_diff$", "_day$"))
+    assert listed(stored_rollups(store, ["day"]), changes) == [(60,) * 6]
+    extra = views.query(StoredHistory.open(store), "SELECT name, reading FROM extra_readings")
+    assert dict(listed(extra)) == {f"junk_{n}": n for n in range(2001)}

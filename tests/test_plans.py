@@ -66,3 +66,16 @@ def test_periods_are_broadcast_only_if_few(plan_of, monkeypatch, limit, broadcas
     plan = plan_of(lambda spark, folder: read_history(spark, folder).recent([], ["sample"]))
     assert plan.count("BroadcastExchange") == broadcasts
     assert "GreaterThanOrEqual(ts," in plan
+
+
+@pytest.mark.parametrize("query", [fleet.disk_full_forecast, kpis.latest_sample])
+def test_recent_queries_bound_their_only_scan(plan_of, query):
+    [pushed] = re.findall(r"PushedFilters: (.*?), ReadSchema", plan_of(query))
+    assert "GreaterThanOrEqual(ts," in pushed
+
+
+def test_a_scan_skips_the_time_between_distant_spans(spark):
+    day = 86_400_000_000
+    rows = spark.range(100).selectExpr("id", f"timestamp_micros(id * {day}) AS ts")
+    spans = [(90 * day, 91 * day), (2 * day, 2 * day), (91 * day + 1, 92 * day)]
+    assert sorted(row.id for row in periods.spanning(rows, spans).collect()) == [2, 90, 91, 92]

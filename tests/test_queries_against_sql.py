@@ -5,19 +5,24 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from fleetpulse.plans import fleet
+from fleetpulse.plans import fleet, kpis, samples, series
 from tests.comparing import assert_same_rows, run_sql
 from tests.sql_cases import SQL_CASES, WORDING
 
-# Fits and standard deviations depend on the order of summing. All other results must be identical.
-TOLERANCES = {fleet.weekly_anomalies: 1e-9, fleet.disk_full_forecast: 1e-9}
+# Sums of fractions depend on the order of summing. All other results must be identical.
+TOLERANCES = {
+    fleet.weekly_anomalies: 1e-9,
+    fleet.disk_full_forecast: 1e-9,
+    fleet.fleet_traffic: 1e-12,
+    fleet.metric_correlations: 1e-9,
+}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
     """The selected queries, a few at a time: on small tables each leaves most cores idle."""
-    tests = (item for item in request.session.items if item.module is request.module)
-    queries = [item.callspec.params["query"] for item in tests]
+    tests = (test for test in request.session.items if test.function is test_query_matches_its_sql)
+    queries = [test.callspec.params["query"] for test in tests]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         query: pool.submit(lambda query: query(spark.newSession(), data_dir).toArrow(), query)
@@ -33,3 +38,28 @@ def test_query_matches_its_sql(results, data_dir, query):
     assert not any(actual[name].null_count for name in texts)
     expected = run_sql(SQL_CASES[query], data_dir)
     assert_same_rows(actual.drop_columns(texts), expected, TOLERANCES.get(query, 0))
+
+
+# The tables have 124 metrics, of which 103 are counters or gauges, and the report has 150.
+FULL_WIDTHS = {
+    samples.counter_deltas: 4 + 85 + 21,
+    samples.rates: 4 + 103,
+    samples.pair_by_id_step: 7 + 103,
+    samples.rollup_mean_rate: 6 + 103,
+    kpis.kpi_report: 5 + 150,
+    kpis.report_without_rollups: 6 + 150,
+    series.recent: 5 + 150,
+    series.weekly_profile: 4 + 150,
+}
+
+
+@pytest.mark.parametrize("wide", FULL_WIDTHS, ids=lambda query: query.__name__)
+def test_full_rows_have_every_metric(spark, data_dir, wide):
+    assert len(set(wide(spark, data_dir, full=True).columns)) == FULL_WIDTHS[wide]
+
+
+def test_full_rows_hold_the_same_values(spark, data_dir):
+    expected = run_sql(SQL_CASES[kpis.latest_sample], data_dir)
+    actual = kpis.latest_sample(spark, data_dir, full=True).toArrow()
+    assert actual.num_columns == 4 + 150
+    assert_same_rows(actual.select(expected.column_names), expected)

@@ -8,7 +8,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse import History
 from fleetpulse.operators import kpis, periods, reshape, rollups, timeline
+from fleetpulse.operators.kpis import copied
 from fleetpulse.operators.samples import paired_by_id_step, with_diffs, with_rates
 from tests.building import (
     DAY,
@@ -68,6 +70,14 @@ def test_rollup_rates_are_weighted_by_time(morning):
     ]
 
 
+def test_pairing_by_id_and_mean_rates_are_separate_options(spark):
+    rows = [("db", 0, 1, 0), ("db", 100, 2, 100), ("db", 400, 3, 1000), ("db", 500, 5, 2000)]
+    snapshots, shown = history_of(spark, "questions", rows).snapshots, [copied("questions_psec")]
+    for by_id, means, rate in [(False, True, 4.67), (True, False, 2.5), (True, True, 2)]:
+        recent = History.of(snapshots, by_id, means).recent(shown, ["hour"])
+        assert listed(recent, "questions_psec") == [(rate,)]
+
+
 def test_mean_rates_weigh_all_samples_the_same(morning):
     means = rollups.mean_rates(morning.rates(), ["questions"])
     assert listed(means, "grain ts samples questions_psec") == [
@@ -132,7 +142,7 @@ def test_pairing_crosses_days_and_silences(spark, partitions):
     snapshots = history_of(spark, RANDOM_METRICS, rows).snapshots.repartition(partitions)
     pairs = timeline.with_previous(snapshots, ["questions"])
     expected = [(row[0], row[1], before[1], before[3]) for before, row in neighbours(rows)]
-    assert listed(pairs, "source ts prev_ts prev_questions") == expected
+    assert listed(pairs, "source ts prev_ts _prev_questions") == expected
 
 
 def test_a_busy_source_is_spread_over_tasks(spark):

@@ -102,6 +102,22 @@ def test_compacting_keeps_the_rows_and_removes_no_file(spark, filled):
     assert not any(path in file for path in unused for file in in_use)
 
 
+def test_compacting_leaves_a_large_folder_alone(spark, store):
+    bulk = store.append(READINGS, frame(spark, COLUMNS, [(str(n), 0, n**4) for n in range(9000)]))
+    for time in (1, 2):
+        store.append(READINGS, frame(spark, COLUMNS, [("db", time, 1)]))
+    store.compact(READINGS, max_writes=2)
+    files = set(store.read(READINGS).inputFiles())
+    assert files > set(bulk.rows.inputFiles())
+    assert len(files - set(bulk.rows.inputFiles())) == 1
+
+
+def test_deleted_rows_stay_deleted_and_later_writes_are_seen(spark, filled):
+    filled.delete_before(READINGS, at(DAY + 1))
+    filled.upsert(READINGS, frame(spark, COLUMNS, [("db", DAY + HOUR, 5), ("late", DAY, 6)]))
+    assert listed(filled.read(READINGS)) == [("db", DAY + HOUR, 5), THREE_DAYS[3], ("late", DAY, 6)]
+
+
 def test_one_source_is_read_from_one_shard(spark, store):
     sources = ["", "a/b", "ä", *(f"db-{number}" for number in range(20))]
     store.replace(PAGES, frame(spark, "source string", [(source,) for source in sources]))

@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from fleetpulse import Catalog, Layout, Store
 from fleetpulse.history import stored_rollups
+from fleetpulse.jobs.alerts import standing_notices
+from fleetpulse.jobs.silences import stored_silences
 from fleetpulse.sources import tables
 from fleetpulse.sources.schemas import INPUT_SCHEMAS
 from fleetpulse.streaming import steps
 from fleetpulse.streaming.runner import follow, read_inbox
-from tests.alerting import NOTICE, RULES, checked_by_hand
+from tests.alerting import NOTICE, PENDING, RULES, checked_by_hand
 from tests.building import (
     FACTS,
     HOUR,
@@ -92,8 +94,8 @@ def test_rollups_equal_the_batch_result(streamed, history):
 
 def test_alerts_equal_a_check_in_time_order(streamed):
     notices, pending = checked_by_hand(ROWS)
-    assert listed(streamed.read(tables.NOTICE_OUTBOX), NOTICE) == notices
-    assert listed(streamed.read(tables.PENDING_ALERTS)) == pending
+    assert listed(standing_notices(streamed), NOTICE) == notices
+    assert listed(streamed.read(tables.PENDING_ALERTS), PENDING) == pending
 
 
 def test_silences_equal_the_gaps_between_polls(streamed):
@@ -104,7 +106,7 @@ def test_silences_equal_the_gaps_between_polls(streamed):
         silence = (now if back is None else back) - row[1]
         if silence > HOUR:
             expected.append((row[0], row[1], back, silence))
-    assert listed(streamed.read(tables.SILENCES)) == expected
+    assert listed(stored_silences(streamed)) == expected
 
 
 def test_a_silence_is_recorded_while_it_lasts_and_closed_by_a_late_row(spark, tmp_path):
@@ -113,7 +115,7 @@ def test_a_silence_is_recorded_while_it_lasts_and_closed_by_a_late_row(spark, tm
 
     def after(*polls):
         store = feed.deliver(arrow_table(columns, polls), steps.watching_silences())
-        return listed(store.read(tables.SILENCES))
+        return listed(stored_silences(store))
 
     assert after(("quiet", 0), ("other", HOUR + 1)) == [("quiet", 0, None, HOUR + 1)]
     assert after(("quiet", 2 * HOUR)) == [("quiet", 0, 2 * HOUR, 2 * HOUR)]
