@@ -39,6 +39,11 @@ def cycling_schedules(rows: DataFrame, schedules: Sequence[Sequence[float]]) ->
     return sources.select("source", choices[turn].alias("weights"))
 
 
+def origin() -> Column:
+    """`source` as a plain key that is never null, so a join and a window can share one shuffle."""
+    return F.ifnull(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("origin")
+
+
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add `demand`, the area under each schedule up to each of its times, and the mean `weight`."""
     given = F.col("weights")
@@ -56,7 +61,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
         lambda areas, i: F.array_append(areas, areas[i - 1] + (given[i - 1] + given[i]) / 2),
     )
     return (
-        schedules.groupBy(F.struct("source").alias("origin"))
+        schedules.groupBy(origin())
         .agg(F.max(given.cast("array<double>")).alias("weights"))
         .withColumn("weights", checked)
         .withColumn("demand", demand)
@@ -112,41 +117,40 @@ def mix(
     Null is a source like any other, and repeated rows each count. Nothing is taken of a row whose
     size is null or 0, or of a source without a schedule. No rows give an empty mix.
     """
-    drawn = carried(rows, "doc_id", "source", F.ifnull(size.cast("long"), F.lit(0)).alias("size"))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    stretch = F.struct(
-        F.struct("source").alias("origin"),
-        F.shiftright("draw", 64 - _STRETCH_BITS).alias("number"),
+    size = F.ifnull(size.cast("long"), F.lit(0)).alias("size")
+    drawn = (
+        carried(rows, "doc_id", "source", origin(), size)
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+        .withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     )
-    drawn = drawn.withColumn("stretch", stretch)
 
-    def size_before(group: str, *order: str) -> Column:
-        so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    def size_before(group: list[str], order: str) -> Column:
+        so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("size").over(so_far) - F.col("size")
 
+    stretch = ["origin", "stretch"]
     stretches = staged(
-        drawn.groupBy("stretch")
+        drawn.groupBy(*stretch, "source")
         .agg(F.sum("size").alias("size"), F.count("*").alias("members"))
-        .withColumn("origin", F.col("stretch.origin"))
-        .withColumn("before", size_before("origin", "stretch.number"))
+        .withColumn("before", size_before(["origin"], "stretch"))
     )
-    sources = stretches.groupBy("origin").agg(
+    sources = stretches.groupBy("origin", "source").agg(
         F.sum("size").alias("source_size"), F.sum("members").alias("members")
     )
     sources = staged(sources.join(_integrated(schedules), "origin", "left"))
     sources = _with_targets(sources, budget, max_epochs)
-    plans = stretches.select("stretch", "origin", "before").join(sources, "origin")
+    plans = stretches.select(*stretch, "before").join(sources.drop("source"), "origin")
 
     middle, source_size, target = map(F.col, ("middle", "source_size", "target"))
     epochs = F.when(F.col("size") > 0, F.ceil((target - middle) / source_size)).cast("int")
     copies = (
-        drawn.join(plans, "stretch")
-        .withColumn("within", size_before("stretch", "draw"))
+        drawn.join(plans, stretch)
+        .withColumn("within", size_before(stretch, "draw"))
         .withColumn("middle", F.expr("before + within + size / 2"))
         .withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     )
     placed = _with_positions(copies, (F.col("epoch") * source_size + middle) / target)
     return Mix(
-        sources.select("origin.source", "members", "source_size", "target"),
+        sources.select("source", "members", "source_size", "target"),
         restored(placed.orderBy("position", "draw"), "epoch", "position"),
     )

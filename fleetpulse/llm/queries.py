@@ -78,14 +78,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = training_mix(sized, F.col("size"))
     uses = (
         sized.unionByName(mix.copies, allowMissingColumns=True)
-        .groupBy("doc_id", "size", F.struct("source").alias("origin"))
+        .groupBy("doc_id", "size", curriculum.origin())
         .agg(
             (F.count("epoch") * F.col("size")).alias("taken"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
         )
     )
-    sources = mix.sources.withColumn("origin", F.struct("source"))
+    sources = mix.sources.select("*", curriculum.origin())
     return salted_join(uses, sources, "origin", "doc_id").select(
         "doc_id", "size", "source_size", "target", "taken", "first_position", "last_position"
     )

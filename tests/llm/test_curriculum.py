@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.curriculum import cycling_schedules, mix
 from tests.building import frame, listed
-from tests.llm.building import clashes_survive, with_clashes
+from tests.llm.building import clashes_survive, plan_of, with_clashes
 
 ROWS, SCHEDULES = "doc_id bigint, source string, words int", "source string, weights array<double>"
 
@@ -59,6 +59,13 @@ def test_odd_rows_count_unless_they_have_no_size_or_schedule(spark):
     assert clashes_survive(copies, foreign)
 
 
+def test_rows_are_shuffled_once_to_be_placed_and_once_to_be_sorted(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(mixed(session, [(1, "a", 1)], {"a": [1.0]}).copies, capsys)
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 2
+
+
 def test_no_rows_give_an_empty_mix(spark):
     rows = frame(spark, ROWS, [])
     assert mix(rows, F.col("words"), cycling_schedules(rows, [[1]])).copies.isEmpty()
