@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import collect_config
 from fleetpulse.functions.text import ordered_list
 from fleetpulse.llm.frames import carried, restored
-from fleetpulse.llm.texts import blocks
+from fleetpulse.llm.texts import blocks, in_small_batches
 
 UNDETERMINED = "und"
 
@@ -30,6 +30,9 @@ MAX_LANGUAGES = 10_000
 _SPACE = ord(" ")
 _TRIGRAMS_AT_ONCE = 1024
 
+# The bytes and texts of a block. With so few texts, a trigram and its text fit into 63 bits.
+_BLOCK = (2**20, 1024)
+
 # Training texts are scaled to this length in whole numbers, whose sums do not depend on row order.
 _TRAINING_NORM = 4096
 
@@ -134,7 +137,7 @@ def learn_prototypes(docs: DataFrame, space: Space = Space()) -> Prototypes:
         sums = defaultdict(int)
         for batch in batches:
             labels = iter(batch["lang"].to_pylist())
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], *_BLOCK):
                 langs = pa.array([next(labels) for _ in block], pa.string()).dictionary_encode()
                 trigrams = _Trigrams.of(block.to_pylist())
                 norms = np.sqrt(np.bincount(trigrams.text, trigrams.weight**2))
@@ -148,7 +151,8 @@ def learn_prototypes(docs: DataFrame, space: Space = Space()) -> Prototypes:
             yield pa.record_batch({"lang": list(sums), "bundle": list(sums.values())})
 
     totals = (
-        docs.select("lang", "text")
+        in_small_batches(docs)
+        .select("lang", "text")
         .dropna()
         .mapInArrow(partial_sums, "lang string, bundle array<long>")
         .select("lang", F.posexplode("bundle"))
@@ -173,7 +177,7 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     @F.arrow_udf("lang string, score double")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in (block for texts in batches for block in blocks(texts)):
+        for block in (block for texts in batches for block in blocks(texts, *_BLOCK)):
             profiles = _unit(space.profiles(block.to_pylist()))
             # The last column stands for `und`, which wins only for an empty profile or model.
             is_empty = ~profiles.any(axis=1, keepdims=True)
@@ -182,5 +186,5 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
             scores = cosines.max(axis=1).clip(0, 1).round(9)
             yield pa.StructArray.from_arrays([langs, pa.array(scores)], ["lang", "score"])
 
-    guessed = carried(docs, nearest("text").alias("guess"))
+    guessed = carried(in_small_batches(docs), nearest("text").alias("guess"))
     return restored(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))

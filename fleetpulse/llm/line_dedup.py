@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from fleetpulse.functions.text import text_literal
 from fleetpulse.llm.frames import carried, given, restored
-from fleetpulse.llm.texts import each_utf8
+from fleetpulse.llm.texts import each_utf8, in_small_batches
 from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import scratch_folder, staged
 from fleetpulse.sources.files import Files
@@ -63,7 +63,7 @@ def hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
         kind = pa.list_(pa.struct({"key": pa.binary(), "numbers": pa.list_(pa.int32())}))
         return pa.array(list(map(keys_of, each_utf8(texts))), kind)
 
-    return docs.select(_identity(), F.inline(keys("text")))
+    return in_small_batches(docs).select(_identity(), F.inline(keys("text")))
 
 
 class LineIndex:

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from fleetpulse.llm.components import components
 from fleetpulse.llm.frames import carried, restored
 from fleetpulse.llm.minhash import Similarity, merged_labels
-from fleetpulse.llm.texts import each_utf8
+from fleetpulse.llm.texts import each_utf8, in_small_batches
 from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import staged
 
@@ -65,7 +65,7 @@ def _document_key() -> list[Column]:
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, slice_docs: int) -> DataFrame:
-    texts = docs.where("doc_id IS NOT NULL").select(*_document_key(), "text")
+    texts = in_small_batches(docs).where("doc_id IS NOT NULL").select(*_document_key(), "text")
     sketches = staged(_sketches(texts, similarity))
     chosen = F.max(F.struct("n_shingles", "fingerprint", "text_hash")).alias("chosen")
     documents = sketches.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")

@@ -9,6 +9,7 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +21,13 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.frames import carried, restored
-from fleetpulse.llm.texts import WHITE_SPACE, blocks, memoized, pre_tokens
+from fleetpulse.llm.texts import WHITE_SPACE, blocks, in_small_batches, memoized, pre_tokens
 
 TOKEN_ID = np.dtype("<u4")
 
+# The tokenizer's results are many times larger than their ids.
+_TEXTS_PER_CALL = 1024
+
 # A lane is one independent run of the packer, over this many waves of pieces.
 _WAVES_PER_LANE = 4
 _LANE_SHIFT = 32
@@ -86,15 +90,18 @@ def _token_ids(
 ) -> list[bytes]:
     """The ids of each text. With `separators`, a word is encoded only when it is first met."""
 
-    def encode(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+    def encode(texts: list[str]) -> pa.Array:
+        ids = [
+            np.array(encoding.ids, TOKEN_ID).tobytes()
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+        return pa.array(ids, pa.large_binary())
 
     if not separators:
-        return encode(block.to_pylist())
+        return encode(block.to_pylist()).to_pylist()
     words, bounds = pre_tokens(block, separators)
-    bare = pc.ascii_ltrim(words.dictionary, separators)
-    ids = pa.array(memoized(memo, bare, encode), pa.large_binary()).take(words.indices)
+    ids = memoized(memo, pc.ascii_ltrim(words.dictionary, separators), encode).take(words.indices)
     by_text = pa.LargeListArray.from_arrays(bounds, ids)
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
@@ -123,7 +130,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             cut = [[ids[at : at + width] for at in range(0, len(ids), width)] for ids in ended]
             yield pa.array(cut, pa.list_(pa.binary()))
 
-    pieces = docs.select("doc_id", F.posexplode_outer(pieces_of("text")).alias("piece", "ids"))
+    each_piece = F.posexplode_outer(pieces_of("text")).alias("piece", "ids")
+    pieces = in_small_batches(docs).select("doc_id", each_piece)
     return pieces.selectExpr(
         *("doc_id", "piece", f"piece * {capacity}L AS start"),
         *(f"octet_length(ids) DIV {TOKEN_ID.itemsize} AS length", "ids"),
@@ -165,7 +173,7 @@ def best_fit(
             yield batch.append_column("sequence_id", sequences).append_column("offset", offsets)
 
     schema = StructType([*arriving.schema]).add("sequence_id", "long").add("offset", "long")
-    return restored(arriving.mapInArrow(pack, schema), "sequence_id", "offset")
+    return restored(in_small_batches(arriving).mapInArrow(pack, schema), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.frames import carried, restored
-from fleetpulse.llm.texts import each_utf8
+from fleetpulse.llm.texts import each_utf8, in_small_batches
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -158,6 +158,7 @@ def without_junk(
 def _judged(
     docs: DataFrame, rules: Sequence[Rule], report: Sequence[str], sample_size: int
 ) -> DataFrame:
+    docs = in_small_batches(docs)
     cascade = cascade_order(rules, sampled_outcomes(docs, rules, sample_size))
 
     def verdict(measures: Measures) -> tuple:

@@ -8,17 +8,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
-BLOCK_BYTES = 2**20
-BLOCK_TEXTS = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MEMO_BYTES = 48 * 2**20
 
-# About 150 MB in each Python worker.
-_MEMO_ENTRIES = 1_000_000
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, whose session now hands tasks 16 MB at a time unless it has chosen its own limit."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 16 * 2**20)
+    return rows
 
 
 def word_count(text: Column | str) -> Column:
@@ -35,16 +40,16 @@ def _offsets(texts: pa.LargeStringArray) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
 
 
-def blocks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
-    """Whole texts in runs of about `BLOCK_BYTES`, which bounds a task's working memory.
+def blocks(texts: pa.Array, size: int = 2**22, count: int = 2**16) -> Iterator[pa.LargeStringArray]:
+    """Up to `count` whole texts of `size` bytes together, which bounds a task's working memory.
 
     A longer text is a block of its own. Null counts as empty.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets, start = _offsets(texts), 0
     while start < len(texts):
-        fitting = np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right") - 1
-        end = min(max(fitting, start + 1), start + BLOCK_TEXTS)
+        fitting = np.searchsorted(offsets, offsets[start] + size, "right") - 1
+        end = min(max(fitting, start + 1), start + count)
         yield texts[start:end]
         start = end
 
@@ -70,18 +75,20 @@ def pre_tokens(
     return spans.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def memoized(memo: dict, keys: pa.Array, compute: Callable[[list[str]], list]) -> list:
-    """The value of each distinct key, from `memo` or from one call of `compute`.
+def memoized(memo: dict, keys: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
+    """The value of each distinct key, from the table kept in `memo` or from one call of `compute`.
 
     A full memo forgets its newer half, since frequent keys are among the first to be met.
     """
-    if len(memo) > _MEMO_ENTRIES:
-        for _ in range(len(memo) // 2):
-            memo.popitem()
-    keys = keys.to_numpy(zero_copy_only=False).tolist()
-    values = list(map(memo.get, keys))
-    unknown = [place for place, value in enumerate(values) if value is None]
-    if unknown:
-        for place, value in zip(unknown, compute([keys[place] for place in unknown])):
-            values[place] = memo[keys[place]] = value
-    return values
+
+    def computed(keys: pa.Array) -> pa.Table:
+        return pa.table({"key": keys, "value": compute(keys.to_pylist())})
+
+    known = memo["table"] if memo else computed(keys[:0])
+    if known.nbytes > _MEMO_BYTES:
+        known = known.slice(0, len(known) // 2)
+    found = known.filter(pc.is_in(known["key"], keys))
+    fresh = computed(keys.filter(pc.invert(pc.is_in(keys, found["key"]))))
+    memo["table"] = pa.concat_tables([known, fresh]) if len(fresh) else known
+    both = pa.concat_tables([found, fresh])
+    return both["value"].combine_chunks().take(pc.index_in(keys, both["key"]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetpulse.llm.texts import WHITE_SPACE, blocks, memoized, pre_tokens
+from fleetpulse.llm.texts import WHITE_SPACE, blocks, in_small_batches, memoized, pre_tokens
 
 # How SentencePiece writes a space. The same character in a text is read as one.
 _SPACE_MARK = "▁"
@@ -49,7 +49,7 @@ class Shortcut:
         if " " not in separators:
             raise ValueError(f"{model_file} has tokens that reach across words")
         candidates = [string for string in strings if string[0] in separators]
-        counts = _merged_counts(processor, candidates)
+        counts = _merged_counts(processor, candidates).to_pylist()
         return cls(model, separators, tuple(s for s, n in zip(candidates, counts) if n == 1))
 
 
@@ -72,10 +72,10 @@ def _uncrossed(strings: list[str]) -> str:
     return separators
 
 
-def _merged_counts(processor: SentencePieceProcessor, spans: list[str]) -> list[int]:
+def _merged_counts(processor: SentencePieceProcessor, spans: list[str]) -> pa.Array:
     """The tokens of pre-tokens as they stand inside a text."""
     lead, *encoded = processor.encode([_LEAD + span for span in ("", *spans)], num_threads=1)
-    return [len(ids) - len(lead) for ids in encoded]
+    return pa.array([len(ids) - len(lead) for ids in encoded], pa.int64())
 
 
 def with_token_counts(docs: DataFrame, shortcut: Shortcut) -> DataFrame:
@@ -102,4 +102,4 @@ def with_token_counts(docs: DataFrame, shortcut: Shortcut) -> DataFrame:
 
     spaced = F.replace("text", F.lit(_SPACE_MARK), F.lit(" "))
     as_read = F.when(F.col("text") != "", F.concat(F.lit(" "), spaced))
-    return docs.withColumn("n_tokens", count(as_read))
+    return in_small_batches(docs).withColumn("n_tokens", count(as_read))

@@ -16,9 +16,8 @@ def test_numbering_runs_across_partitions(spark):
     assert listed(rows) == [(number, 499 - number) for number in range(500)]
 
 
-def test_blocks_hold_whole_texts(monkeypatch):
-    monkeypatch.setattr(texts, "BLOCK_BYTES", 4)
-    blocks = texts.blocks(pa.array(["skipped", "ab", None, "cd", "longer", "e"])[1:])
+def test_blocks_hold_whole_texts():
+    blocks = texts.blocks(pa.array(["skipped", "ab", None, "cd", "longer", "e"])[1:], size=4)
     assert [block.to_pylist() for block in blocks] == [["ab", "", "cd"], ["longer"], ["e"]]
 
 
@@ -28,10 +27,17 @@ def test_pre_tokens_never_span_two_texts():
 
 
 def test_a_full_memo_forgets_its_newer_half(monkeypatch):
-    monkeypatch.setattr(texts, "_MEMO_ENTRIES", 3)
-    memo = dict.fromkeys("abcd", 0)
-    values = texts.memoized(memo, pa.array(["a", "d"]), lambda keys: [9] * len(keys))
-    assert (values, memo) == ([0, 9], {"a": 0, "b": 0, "d": 9})
+    memo, asked = {}, []
+
+    def upper(keys: list[str]) -> pa.Array:
+        asked.extend(keys)
+        return pa.array([key.upper() for key in keys], pa.string())
+
+    for keys in ("abc", "dcb"):
+        assert texts.memoized(memo, pa.array(keys), upper).to_pylist() == list(keys.upper())
+    monkeypatch.setattr(texts, "_MEMO_BYTES", 0)
+    assert texts.memoized(memo, pa.array("ad"), upper).to_pylist() == ["A", "D"]
+    assert asked == list("abcdd")
 
 
 def test_components_of_a_path_a_cycle_and_repeated_links(spark):
