@@ -151,11 +151,13 @@ def best_fit(
     if documents is None:
         documents = pieces.where("piece = 0").count()
     waves = max(1, math.ceil(documents / open_bins))
+    lanes = math.ceil(waves / _WAVES_PER_LANE)
+    tasks = min(lanes, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
     arriving = (
         carried(pieces, "doc_id", "piece", "length", wave.alias("wave"))
-        .withColumn("lane", F.expr(f"wave DIV {_WAVES_PER_LANE}"))
-        .repartition("lane")
+        .withColumn("lane", F.expr(f"int(wave DIV {_WAVES_PER_LANE})"))
+        .repartitionById(tasks, "lane")
         .sortWithinPartitions("wave", F.desc("length"), "doc_id", "piece")
     )
 
