@@ -2,7 +2,10 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All
 but the last return the columns of `documents`. Results are written as Parquet in between, so a lost
-executor costs at most a part of one stage. Without documents, every stage returns no rows.
+executor costs at most a part of one stage.
+
+Every stage reads whole texts of any length and gives no rows for none. Further columns pass through
+unread, whatever their names, until packing leaves them behind.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <inputs> <output>
 """
@@ -22,30 +25,49 @@ from fleetpulse.session import build_session, staged
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all null and empty texts."""
+    """Drop the documents that a quality rule rejects, among them all null and empty texts.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     return without_junk(docs)
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents or more share, and correct `n_chars`. All rows stay."""
+    """Remove the lines that ten documents or more share, and correct `n_chars`.
+
+    Every row stays and counts as a document, also a repeated one. Null and empty texts stay as they
+    are, and a text that loses all its lines becomes empty.
+    """
     stripped = without_frequent_lines(carried(docs, "doc_id", "text"))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(given("n_chars"))
     return restored(stripped, "text", n_chars=n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Of each group of documents that share 80% of their five-word shingles, keep the least id.
+
+    Rows with the same id become one. Null and empty texts resemble nothing and stay, as do rows
+    without an id.
+    """
     return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the training mix takes it, up to twice, in training order."""
+    """Each document as often as the training mix takes it, up to twice, in training order.
+
+    Null is a source like any other, and repeated rows each count. Texts without a word are left
+    out. Equal positions go by a hash of the id.
+    """
     rows = carried(docs, "doc_id", "source")
     return restored(training_mix(rows, word_count(given("text"))).copies)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row in pieces, each with its sequence and its place there."""
+    """The token ids of every row in pieces, each with its sequence and its place there.
+
+    A document that was taken twice is packed twice. A null or empty text is its end token alone,
+    and pieces of equal length go by id.
+    """
     return packed_documents(docs, with_ids=True)
 
 

@@ -16,7 +16,7 @@ _CARRIED = "in:"
 
 
 def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
-    """Number the rows from 0 in `order`. Only one count per partition reaches the driver."""
+    """Number the rows from 0 in `order`. Only one count per partition is collected."""
     placed = staged(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     counts = dict(placed.groupBy(partition).count().collect())

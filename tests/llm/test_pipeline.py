@@ -19,27 +19,28 @@ def results(spark) -> dict[str, list[dict]]:
     texts = {n: f"{prose(n, 100)}\nShare this page" for n in range(12)}
     texts |= {20: None, 21: "", 22: "spam " * 80, 23: prose(0, 101), 24: prose(24, 5000)}
     rows = [(n, t, None, ["a", None][n % 2], len(t or "")) for n, t in texts.items()]
-    docs, found = with_clashes(frame(spark, COLUMNS, [*rows, rows[1]]), FOREIGN), {}
+    rows += [rows[1], (None, prose(25, 60), None, None, None)]
+    docs, found = with_clashes(frame(spark, COLUMNS, rows), FOREIGN), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = staged(stage(spark, docs, ""))
         found[name] = [row.asDict() for row in docs.collect()]
     return found
 
 
-def ids(rows: list[dict]) -> list[int]:
-    return sorted(row["doc_id"] for row in rows)
+def ids(rows: list[dict]) -> Counter:
+    return Counter(row["doc_id"] for row in rows)
 
 
 def test_junk_and_copies_go_and_clean_documents_stay(results):
-    assert ids(results["quality_rules"]) == sorted([*range(12), 1, 23, 24])
+    assert ids(results["quality_rules"]) == Counter([*range(12), 1, 23, 24, None])
     assert ids(results["line_dedup"]) == ids(results["quality_rules"])
-    assert ids(results["near_dedup"]) == [*range(12), 24]
+    assert ids(results["near_dedup"]) == Counter([*range(12), 24, None])
 
 
 def test_boilerplate_goes_and_the_length_follows(results):
     for row in results["line_dedup"]:
         assert "Share" not in row["text"]
-        assert row["n_chars"] == len(row["text"])
+        assert row["n_chars"] == (None if row["doc_id"] is None else len(row["text"]))
 
 
 def test_documents_keep_their_columns_until_they_are_packed(results):
@@ -50,7 +51,7 @@ def test_documents_keep_their_columns_until_they_are_packed(results):
 
 
 def test_every_copy_of_the_mix_is_packed(results):
-    copies = Counter(ids(results["mix_sources"]))
+    copies = ids(results["mix_sources"])
     assert set(copies.values()) <= {1, 2}
     assert all(copies[number] == 2 for number in range(1, 12, 2))
     pieces = results["best_fit_packing"]
@@ -58,6 +59,13 @@ def test_every_copy_of_the_mix_is_packed(results):
     assert all(len(row["ids"]) == 4 * row["length"] for row in pieces)
 
 
+@pytest.mark.parametrize("stage", ["line_dedup", "near_dedup", "mix_sources", "best_fit_packing"])
+def test_later_stages_take_null_and_empty_texts(spark, stage):
+    expected = [] if stage == "mix_sources" else [1, 2]
+    docs = frame(spark, COLUMNS, [(1, None, None, None, None), (2, "", "en", "a", 0)])
+    assert ids(dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()) == Counter(expected)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
