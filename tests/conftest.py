@@ -16,13 +16,19 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, as no result may depend on the session's time zone."""
+    """A session far from UTC, as no result may depend on the session's time zone.
+
+    It writes no checksum or marker files, which on tiny tables cost more than the rows.
+    """
     session = build_session(
         "fleetpulse tests",
         master="local[*]",
         settings={
             "spark.driver.memory": "8g",
             "spark.buffer.pageSize": "2m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",

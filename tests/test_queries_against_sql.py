@@ -20,13 +20,16 @@ TOLERANCES = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
-    """The selected queries, a few at a time: on small tables each leaves most cores idle."""
+    """The selected queries, a few at a time: on small tables each leaves most cores idle.
+
+    The long ones come late in the list, so it is started from its end.
+    """
     tests = (test for test in request.session.items if test.function is test_query_matches_its_sql)
     queries = [test.callspec.params["query"] for test in tests]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         query: pool.submit(lambda query: query(spark.newSession(), data_dir).toArrow(), query)
-        for query in queries
+        for query in reversed(queries)
     }
     pool.shutdown(cancel_futures=True)
 
