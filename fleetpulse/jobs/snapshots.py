@@ -48,7 +48,7 @@ def set_aside_expired(store: Store, rows: DataFrame, reason: str = "after_purge"
     if bound is None:
         return rows
     content = F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("content")
-    expired = rows.where(f"ts < {instant(bound)}")
+    expired = rows.where(f"ts < {instant(bound)}").drop("loaded_at")
     if not expired.isEmpty():
         rejects = expired.select("source", "ts", content, F.lit(reason).alias("reason"))
         store.insert_new(REJECTED_SNAPSHOTS, rejects)

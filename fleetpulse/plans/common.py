@@ -47,7 +47,14 @@ def writing(
 
 
 def headline(rows: DataFrame, columns: Sequence[str], full: bool) -> DataFrame:
-    return rows if full else rows.selectExpr(*columns)
+    """These columns, or with `full` all. One that this fleet does not record is null."""
+    present = set(rows.columns)
+
+    def or_null(name: str) -> str:
+        kind = "DOUBLE" if name.endswith("_psec") else "BIGINT"
+        return name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+
+    return rows if full else rows.selectExpr(*map(or_null, columns))
 
 
 def suffixed(metrics: Sequence[str], *suffixes: str) -> list[str]:

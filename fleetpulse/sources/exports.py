@@ -5,17 +5,24 @@ a header line with `id`, `ts` and the metrics that this server knows, in any ord
 unless they name a zone, and an empty field, `NULL` or `\\N` is a missing value.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.catalog import SNAPSHOT_COLUMNS, UNSIGNED_SETTINGS, column_name, metric_type
 from fleetpulse.config import collect_config
 from fleetpulse.functions.text import quoted, text_array, text_literal
+from fleetpulse.operators.schema import empty_frame
 from fleetpulse.session import materialized, staged
+from fleetpulse.sources.files import Files
+from fleetpulse.sources.tables import REJECTED_LINES
+
+logger = logging.getLogger(__name__)
 
 MISSING_VALUES = ("", "NULL", "\\N")
 
@@ -49,6 +56,10 @@ class Exports:
 
 def read_exports(spark: SparkSession, folder: str, delimiter: str = "\t") -> Exports:
     """All exports as one table. A metric that a file lacks is null in its rows."""
+    if not any(name.startswith("source=") for name in Files(spark, folder).names()):
+        logger.warning("%s has no folder named source=<name>", folder)
+        empty = ("source string, ts timestamp, id bigint", REJECTED_LINES.columns)
+        return Exports(*(empty_frame(spark, StructType.fromDDL(columns)) for columns in empty))
     fields = F.split("value", re.escape(delimiter))
     lines = (
         spark.read.schema("value string, source string")

@@ -10,7 +10,7 @@ from fleetpulse import Store, StoredHistory, views
 from fleetpulse.cli import main
 from fleetpulse.jobs.publish import read_dashboard
 from fleetpulse.jobs.silences import stored_silences
-from fleetpulse.plans import alerts, maintenance
+from fleetpulse.plans import alerts, kpis, maintenance
 from fleetpulse.sources import tables
 from tests.building import DAY, HOUR, at, listed, snapshot_table, write_inputs
 
@@ -138,6 +138,7 @@ def test_a_rule_sees_any_custom_query_that_is_not_deleted(spark, tmp_path):
     rows = [("db", time, 1, 1, 1) for time in (0, 60)]
     pq.write_table(snapshot_table("custom_6 custom_9", rows), f"{inputs}/snapshots.parquet")
     assert listed(alerts.alert_history(spark, inputs), "rule_id") == [(6,)]
+    assert listed(kpis.latest_sample(spark, inputs), "ts custom_1") == [(60, None)]
 
 
 def test_retention_of_less_than_a_day_is_refused(site):
