@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.skew import salted_join
+from fleetpulse.session import staged
+
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
@@ -63,42 +66,63 @@ def _mask(messages: Column) -> Column:
     return F.aggregate(messages, begun, advance)["spans"]
 
 
+def _in_sections(said: DataFrame, section_turns: int) -> DataFrame:
+    """Add `section`, which is 0 unless a `stretch` has more than `section_turns` distinct turns."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("stretch").agg(F.count("*").alias("members"))
+        sections = F.ceil(F.col("members") / section_turns)
+        return sizes.withColumn("sections", sections).where("sections > 1")
+
+    # This count reads no text, and as a rule spares the shuffles below.
+    if not crowded(said).count():
+        return said.withColumn("section", F.lit(0).cast("long"))
+    said, draw = staged(said.distinct()), F.xxhash64("turn", "speaker", "text")
+    dealt = salted_join(said, staged(crowded(said)), "stretch", draw, "left")
+    return dealt.withColumn("section", F.pmod(draw, F.ifnull("sections", F.lit(1))))
+
+
 def rotated_dialogues(
     turns: DataFrame,
     speaker: str = "role",
     template: Template = Template(),
     turns_per_part: int = 1024,
+    section_turns: int = 4096,
 ) -> DataFrame:
     """Render `turns` (conv_id, turn, text and the `speaker` column) from every perspective.
 
-    Returns conv_id, perspective, part, n_turns, text and `mask`, the spans to train on as code
-    point offsets with the end excluded. No task gathers a dialogue of unbounded length: part n has
-    the turns numbered from n times `turns_per_part`, and the parts in order are the whole text.
+    Returns conv_id, perspective, part, section, n_turns, text and `mask`, the spans to train on as
+    code point offsets with the end excluded. No task gathers a dialogue of unbounded length: part n
+    has the turns numbered from n times `turns_per_part`, and the parts in order are the whole text.
+    A part is one section, unless shared or missing numbers give it more than `section_turns` turns.
+    Those are dealt by hash into sections of about that many, each rendered in order on its own.
 
     The speaker `system` keeps that role and gets no perspective. Nor does a null speaker, who
     appears as `unknown`, so a dialogue without any other gives no row. A null text is empty and a
     null `conv_id` is one dialogue. Repeated rows count once. Turns of the same number go by speaker
     and text, and those without a number open part 0.
     """
+    part = F.ifnull(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
     said = turns.select(
-        F.struct("conv_id").alias("dialogue"),
-        F.ifnull(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        F.struct("conv_id", part).alias("stretch"),
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
         F.ifnull("text", F.lit("")).alias("text"),
     )
-    key = ["dialogue", "part"]
-    participants = said.where(F.col("speaker") != SYSTEM).select("dialogue", "speaker").distinct()
-    perspectives = said.select(key).distinct().join(participants, "dialogue")
+    key, dialogue = ["stretch", "section"], F.struct("stretch.conv_id").alias("dialogue")
+    participants = said.where(F.col("speaker") != SYSTEM).select(dialogue, "speaker").distinct()
+    said = _in_sections(said, section_turns)
+    perspectives = said.select(*key, dialogue).distinct().join(participants, "dialogue")
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
     parts = said.groupBy(key).agg(in_order.alias("turns")).join(perspectives, key)
 
     messages = F.transform("turns", lambda turn: template.message(turn, F.col("speaker")))
     lines = F.transform("messages", lambda one: F.concat(one["head"], one["body"], F.lit("\n")))
     return parts.withColumn("messages", messages).select(
-        "dialogue.conv_id",
+        "stretch.conv_id",
         F.col("speaker").alias("perspective"),
-        "part",
+        "stretch.part",
+        "section",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         _mask(F.col("messages")).alias("mask"),

@@ -54,3 +54,15 @@ def test_a_long_dialogue_comes_in_parts_that_add_up(spark):
     assert [row[1:3] for row in parts] == [(0, 10), (1, 10), (2, 6)] * 3
     for perspective, whole in listed(rotated_dialogues(turns), "perspective text"):
         assert "".join(row[3] for row in parts if row[0] == perspective) == whole
+
+
+def test_a_flood_of_turns_under_few_numbers_is_split_and_none_is_lost(spark):
+    flood = [(None, [None, 0, 1][n % 3], "ab"[n % 2], str(n)) for n in range(900)]
+    repeats = [(2, 0, "a", "again")] * 500
+    turns = frame(spark, TURNS, [*flood, *flood[:50], *repeats])
+    rows = rotated_dialogues(turns, template=BRACKETS, section_turns=100)
+    sections = listed(rows.where("perspective = 'a'"), "conv_id section n_turns")
+    assert {row[:2] for row in sections} == {(2, 0), *((None, number) for number in range(9))}
+    assert max(n_turns for *_, n_turns in sections) < 150
+    trained = [(perspective, text) for perspective, texts in masked(rows) for text in texts]
+    assert sorted(trained) == sorted((row[2], f"{row[3]}>>") for row in [*flood, repeats[0]])
