@@ -19,7 +19,7 @@ from fleetpulse.llm.frames import carried, given, restored
 from fleetpulse.llm.line_dedup import without_frequent_lines
 from fleetpulse.llm.near_duplicates import without_near_duplicates
 from fleetpulse.llm.quality import without_junk
-from fleetpulse.llm.queries import packed_documents, table, training_mix
+from fleetpulse.llm.queries import packed_in_order, table, training_mix
 from fleetpulse.llm.texts import word_count
 from fleetpulse.session import build_session, staged
 
@@ -65,10 +65,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row in pieces, each with its sequence and its place there.
 
-    A document that was taken twice is packed twice. A null or empty text is its end token alone,
-    and pieces of equal length go by id.
+    Sequence ids follow the order in which the rows are stored, which is that of the curriculum. A
+    document that was taken twice is packed twice, told apart by `doc_number`. A null or empty text
+    is its end token alone, and pieces of equal length go by id.
     """
-    return packed_documents(docs, with_ids=True)
+    return packed_in_order(docs)
 
 
 STAGES = [

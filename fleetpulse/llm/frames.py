@@ -3,6 +3,8 @@
 from itertools import accumulate
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from fleetpulse.session import staged
 # `monotonically_increasing_id` counts rows in this many bits and has the partition above them.
 _ROW_BITS = 33
 
+# Two numbers per file are broadcast up to this many files, and joined by a shuffle beyond.
+_MAX_BROADCAST_FILES = 2_000_000
+
 _CARRIED = "in:"
 
 
@@ -25,6 +30,38 @@ def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
     return placed.withColumn(name, offset + F.col(name) % 2**_ROW_BITS)
 
 
+def numbered_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 as they lie in their Parquet files, which Spark reads in any order.
+
+    So a table that was written sorted gets its order back without a sort. Rows that do not come
+    straight from Parquet are written first, and a filter leaves gaps in the numbers. Only one count
+    per file is collected.
+    """
+
+    def located(rows: DataFrame) -> DataFrame:
+        stored = rows.metadataColumn("_metadata")
+        return rows.withColumns({"_file": stored["file_path"], name: stored["row_index"]})
+
+    try:
+        placed = located(rows)
+    except AnalysisException:
+        placed = located(staged(rows))
+    counts = placed.groupBy("_file", F.xxhash64("_file")).agg(F.max(name) + 1).collect()
+    # Spark pads the numbers of its files to five digits, so longer names come later.
+    counts.sort(key=lambda file: (len(file[0]), file[0]))
+    before = list(accumulate((count for _, _, count in counts), initial=0))[:-1]
+    columns = {"_file": [file for _, file, _ in counts], "_before": before}
+    table = pa.table(columns, schema=pa.schema(dict.fromkeys(columns, pa.int64())))
+    files = rows.sparkSession.createDataFrame(table)
+    files = F.broadcast(files) if len(counts) <= _MAX_BROADCAST_FILES else files
+    return (
+        placed.withColumn("_file", F.xxhash64("_file"))
+        .join(files, "_file", "left")
+        .withColumn(name, F.col("_before") + F.col(name))
+        .drop("_file", "_before")
+    )
+
+
 def carried(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns`, and all columns of `rows` under names that cannot clash with working columns."""
     names = {name: _CARRIED + quote(name).replace(".", "%2E") for name in rows.columns}

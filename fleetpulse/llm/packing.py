@@ -8,7 +8,7 @@ the fullest is closed for good (Csirik and Johnson, "Bounded Space On-Line Bin P
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.frames import carried, restored
+from fleetpulse.llm.frames import carried, given, restored
 from fleetpulse.llm.texts import WHITE_SPACE, blocks, in_small_batches, memoized, pre_tokens
 
 TOKEN_ID = np.dtype("<u4")
@@ -106,12 +106,14 @@ def _token_ids(
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize every whole `text`, append `end_id`, and cut what is longer than `capacity`.
 
     Returns doc_id, piece (from 0), start (the document's tokens before it), length and `ids`, which
     are little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Each row
-    gives its own pieces, also if its `doc_id` is null or repeated.
+    gives its own pieces, also if its `doc_id` is null or repeated, and with its columns in `keep`.
     """
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_bytes(), {}))
@@ -131,15 +133,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             yield pa.array(cut, pa.list_(pa.binary()))
 
     each_piece = F.posexplode_outer(pieces_of("text")).alias("piece", "ids")
-    pieces = in_small_batches(docs).select("doc_id", each_piece)
+    pieces = in_small_batches(docs).select("doc_id", *keep, each_piece)
     return pieces.selectExpr(
         *("doc_id", "piece", f"piece * {capacity}L AS start"),
-        *(f"octet_length(ids) DIV {TOKEN_ID.itemsize} AS length", "ids"),
+        *(f"octet_length(ids) DIV {TOKEN_ID.itemsize} AS length", "ids", *keep),
     )
 
 
 def best_fit(
-    pieces: DataFrame, capacity: int, open_bins: int = 4096, documents: int | None = None
+    pieces: DataFrame,
+    capacity: int,
+    open_bins: int = 4096,
+    documents: int | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to `pieces` (doc_id, piece, length from 1 to `capacity`).
 
@@ -147,18 +153,26 @@ def best_fit(
     input nor a very long document matters, and a retried task packs the same. A wave arrives
     longest first, which lets its short pieces fill the gaps; ties go by doc_id and piece. Each row
     is placed once, repeated ones too. Giving the number of `documents` spares a pass to count them.
+
+    If the column `order` numbers the documents from 0, waves are stretches of it instead. Sequence
+    ids then follow that order from wave to wave, which keeps a curriculum. Null comes first.
     """
     if documents is None:
         documents = pieces.where("piece = 0").count()
     waves = max(1, math.ceil(documents / open_bins))
     lanes = math.ceil(waves / _WAVES_PER_LANE)
     tasks = min(lanes, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
+    arrival = ["wave", F.desc("length"), "doc_id", "piece"]
+    if order is None:
+        wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
+    else:
+        wave = F.floor(F.ifnull(order, F.lit(0)) / max(1, math.ceil(documents / waves)))
+        arrival.append(given(order))
     arriving = (
         carried(pieces, "doc_id", "piece", "length", wave.alias("wave"))
         .withColumn("lane", F.expr(f"int(wave DIV {_WAVES_PER_LANE})"))
         .repartitionById(tasks, "lane")
-        .sortWithinPartitions("wave", F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions(arrival)
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

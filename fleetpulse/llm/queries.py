@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import curriculum, knn_join, language_id, packing, quality
 from fleetpulse.llm.chat import rotated_dialogues
+from fleetpulse.llm.frames import numbered_as_stored
 from fleetpulse.llm.host_reputation import UrlRule, judged_urls, path_of
 from fleetpulse.llm.line_dedup import without_frequent_lines
 from fleetpulse.llm.minhash import Similarity
@@ -100,20 +101,24 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.with_language(unlabelled, prototypes).drop("text")
 
 
-def packed_documents(
-    docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """The pieces of `docs` in sequences of `SEQUENCE_TOKENS`, with a checksum of their ids."""
+def _pieces(docs: DataFrame, tokenizer_dir: str | None, *keep: str) -> DataFrame:
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    pieces = pieces if with_ids else pieces.drop("ids")
-    return packing.best_fit(pieces, SEQUENCE_TOKENS, documents=docs.count())
+    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_in_order(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `docs` in sequences that follow the order in which `docs` are stored."""
+    ordered = numbered_as_stored(docs.select("doc_id", "text"), "doc_number")
+    pieces = _pieces(ordered, tokenizer_dir, "doc_number")
+    return packing.best_fit(pieces, SEQUENCE_TOKENS, documents=docs.count(), order="doc_number")
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_documents(table(spark, data_dir, "documents"), False, tokenizer_dir)
+    docs = table(spark, data_dir, "documents")
+    pieces = _pieces(docs, tokenizer_dir).drop("ids")
+    return packing.best_fit(pieces, SEQUENCE_TOKENS, documents=docs.count())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

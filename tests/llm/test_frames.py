@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import texts
 from fleetpulse.llm.components import components
-from fleetpulse.llm.frames import numbered
+from fleetpulse.llm.frames import numbered, numbered_as_stored
 from tests.building import frame, listed
 
 
@@ -16,6 +16,22 @@ def test_numbering_runs_across_partitions(spark):
     assert listed(rows) == [(number, 499 - number) for number in range(500)]
 
 
+def test_a_sorted_table_gets_its_order_back_from_uneven_and_split_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    growing = session.range(3000, numPartitions=3).selectExpr("id", "repeat(id, id DIV 99) AS text")
+    options = {"maxRecordsPerFile": 700, "parquet.block.size": 1024}
+    growing.write.options(**options).parquet(str(tmp_path / "rows"))
+    stored = session.read.parquet(str(tmp_path / "rows"))
+    assert [row.id for row in stored.collect()] != list(range(3000))
+    assert listed(numbered_as_stored(stored, "place"), "id place") == [(n, n) for n in range(3000)]
+
+
+def test_rows_without_files_are_numbered_as_they_come(spark):
+    rows = numbered_as_stored(spark.range(9, -1, -1, numPartitions=3), "place")
+    assert listed(rows) == [(number, 9 - number) for number in range(10)]
+
+
 def test_blocks_hold_whole_texts():
     blocks = texts.blocks(pa.array(["skipped", "ab", None, "cd", "longer", "e"])[1:], size=4)
     assert [block.to_pylist() for block in blocks] == [["ab", "", "cd"], ["longer"], ["e"]]

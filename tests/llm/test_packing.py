@@ -71,6 +71,19 @@ def test_several_lanes_pack_tightly_whatever_the_partitioning(spark):
     assert listed(again, "sequence_id offset length doc_id") == packed
 
 
+def test_sequences_follow_a_given_order_and_stay_tight(spark):
+    lengths = np.random.default_rng(1).geometric(0.03, 4000).clip(1, 100).tolist()
+    rows = [(-place, 0, length, place or None) for place, length in enumerate(lengths)]
+    pieces = frame(spark, f"{PIECES}, place bigint", rows).repartition(3)
+    packed = best_fit(pieces, 100, open_bins=125, order="place")
+    placed = listed(packed.fillna({"place": 0}), "sequence_id offset place")
+    assert sorted(place for *_, place in placed) == list(range(4000))
+    opening_waves = [place // 125 for _, offset, place in placed if offset == 0]
+    assert opening_waves == sorted(opening_waves)
+    assert len(opening_waves) <= 1.02 * sum(lengths) / 100
+    assert np.corrcoef(range(4000), [place for *_, place in placed])[0, 1] > 0.99
+
+
 def test_repeated_and_nameless_pieces_are_each_placed(spark):
     pieces = frame(spark, PIECES, [(1, 0, 5), (1, 0, 5), (None, 0, 10)])
     packed = best_fit(with_clashes(pieces, ["lane", "wave", "row", "offset"]), 10)

@@ -59,6 +59,12 @@ def test_every_copy_of_the_mix_is_packed(results):
     assert all(len(row["ids"]) == 4 * row["length"] for row in pieces)
 
 
+def test_packing_takes_the_documents_in_the_order_of_the_mix(results):
+    firsts = [row for row in results["best_fit_packing"] if row["piece"] == 0]
+    numbered = {row["doc_number"]: row["doc_id"] for row in firsts}
+    assert numbered == dict(enumerate(row["doc_id"] for row in results["mix_sources"]))
+
+
 @pytest.mark.parametrize("stage", ["line_dedup", "near_dedup", "mix_sources", "best_fit_packing"])
 def test_later_stages_take_null_and_empty_texts(spark, stage):
     expected = [] if stage == "mix_sources" else [1, 2]
