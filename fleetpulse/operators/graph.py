@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.skew import salted_join
 from fleetpulse.session import materialized
 
 
@@ -12,28 +13,25 @@ def follow_links(links: DataFrame) -> DataFrame:
     `links` has one row per node; any further columns are added up along the way. In the result,
     `target` is the end of the path where `ended` is true; other paths run into a loop. Every pass
     doubles the distance covered, so a path of length n takes about log2(n) passes. Paths that have
-    ended are set aside, as very many of them may share their target.
+    ended are set aside, and the others are spread over many tasks if they share their target.
     """
     amounts = [name for name in links.columns if name not in ("node", "target")]
     paths = materialized(links.withColumn("ended", F.lit(False)))
     unfinished = paths.count()
     while unfinished:
-        onward = F.col("here.target") == F.col("next.node")
-        stops = F.col("next.node").isNull()
+        onward = paths.select("node", F.struct("target", *amounts, "ended"))
+        stops = F.col("_next").isNull()
+        totals = (
+            F.when(stops, F.col(name)).otherwise(F.try_add(name, f"_next.{name}")).alias(name)
+            for name in amounts
+        )
         paths = materialized(
-            paths.where("NOT ended")
-            .alias("here")
-            .join(paths.alias("next"), onward, "left")
+            _looked_up(paths.where("NOT ended"), onward.toDF("target", "_next"), "target")
             .select(
-                "here.node",
-                F.coalesce("next.target", "here.target").alias("target"),
-                *(
-                    F.when(stops, F.col(f"here.{name}"))
-                    .otherwise(F.try_add(f"here.{name}", f"next.{name}"))
-                    .alias(name)
-                    for name in amounts
-                ),
-                (stops | F.col("next.ended")).alias("ended"),
+                "node",
+                F.coalesce("_next.target", "target").alias("target"),
+                *totals,
+                (stops | F.col("_next.ended")).alias("ended"),
             )
             .unionByName(paths.where("ended"))
         )
@@ -59,7 +57,7 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         trees = follow_links(hooks).selectExpr("node", "target AS root")
-        roots = _contracted(roots, "root", trees).unionByName(trees)
+        roots = materialized(_contracted(roots, "root", trees).unionByName(trees))
         edges = downward(_contracted(_contracted(edges, "a", trees), "b", trees))
     return roots
 
@@ -67,7 +65,13 @@ def components(edges: DataFrame) -> DataFrame:
 def _contracted(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by the roots of their trees."""
     return (
-        rows.join(trees.toDF(column, "_root"), column, "left")
+        _looked_up(rows, trees.toDF(column, "_root"), column)
         .withColumn(column, F.coalesce("_root", column))
         .drop("_root")
     )
+
+
+def _looked_up(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add what `nodes` says of the node in `column`, which any share of the rows may name."""
+    sizes = rows.groupBy(column).agg(F.count("*").alias("members"))
+    return salted_join(rows, nodes, column, F.struct(*rows.columns), "left", sizes)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import fleet, processes, replication, settings
+from fleetpulse.operators.graph import follow_links
 from fleetpulse.operators.incidents import incidents
 from fleetpulse.operators.skew import salted_join
 from fleetpulse.operators.timeline import with_previous
@@ -138,6 +139,13 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(unhelped):
     assert max(sizes) < 6000
 
 
+def test_paths_that_share_their_target_are_spread_over_the_tasks(unhelped):
+    star = unhelped.range(1, 8001).selectExpr("id AS node", "0L AS target", "1 AS depth")
+    sizes = rows_per_task(follow_links(star).where("ended AND target = 0 AND depth = 1"))
+    assert sum(sizes) == 8000
+    assert max(sizes) < 2500
+
+
 def test_one_giant_incident_is_spread_over_the_tasks(unhelped):
     columns = "source string, rule_id bigint, start_ts timestamp, end_ts timestamp"
     episodes = [("hub", 1, 0, DAY), *(("hub", 2, time, time) for time in range(1, 4000))]
