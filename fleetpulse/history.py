@@ -16,7 +16,7 @@ from fleetpulse.operators.kpis import REPORT_KEY, Kpi, metrics_behind, report, r
 from fleetpulse.operators.periods import Periods, spanning, spans_of, touched_periods
 from fleetpulse.operators.rollups import GRAINS, ROLLUP_GRAINS, rollup
 from fleetpulse.operators.samples import ID_STEP_SETTING, paired_by_id_step, with_diffs, with_rates
-from fleetpulse.operators.series import HORIZONS, downsample, within_horizon
+from fleetpulse.operators.series import HORIZONS, downsample, weekly_profile, within_horizon
 from fleetpulse.operators.snapshots import latest_marks
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import DAY_INDEX, ROLLUPS, SNAPSHOTS
@@ -150,6 +150,17 @@ class History:
         """The points of the charts: `recent`, with samples as ten-minute means, and `weights`."""
         return downsample(self.recent(kpis, grains), kpis, weights=True)
 
+    def series_and_week(self, kpis: Sequence[Kpi]) -> tuple[DataFrame, DataFrame]:
+        """`series` and the weekly profile from the same samples.
+
+        The profile needs the whole history paired, so a query of both shuffles it only for that.
+        """
+        inputs = self.behind(kpis)
+        samples = timeline.with_source_latest(inputs.samples(), self.days())
+        rows = rollup(samples, inputs.catalog, GRAINS, ["_day", "ts_latest"], self.mean_rates)
+        points = downsample(_recent_report(rows, kpis), kpis, weights=True)
+        return points, weekly_profile(sample_report(samples, kpis), kpis)
+
     def _narrowed(self, rows: DataFrame, *more: str) -> DataFrame:
         return rows.selectExpr("source", "ts", "id", *map(quoted, [*self.catalog.metrics, *more]))
 

@@ -90,7 +90,8 @@ def linked_periods(index: DataFrame) -> DataFrame:
 def with_source_latest(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add `ts_latest` from a day index. Joining by day as well spreads a busy source."""
     latest = with_day(linked_periods(index)).select("source", "_day", "ts_latest")
-    return with_day(rows).join(latest, ["source", "_day"]).drop("_day")
+    joined = with_day(rows).join(latest, ["source", "_day"])
+    return joined if "_day" in rows.columns else joined.drop("_day")
 
 
 def with_position(rows: DataFrame, name: str, bases: DataFrame) -> DataFrame:

@@ -44,10 +44,9 @@ def gap_fill(spark: SparkSession, data_dir: str, full: bool = False) -> DataFram
 def series_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time span, value range and display precision of every series and weekly profile."""
     history = reported_history(spark, data_dir)
-    kpis = history.kpis
-    weekly = series.weekly_profile(history.report(kpis, ["sample"]), kpis)
+    points, weekly = history.series_and_week(history.kpis)
     weekly = weekly.selectExpr("*", "'weekly' AS grain", "CAST(NULL AS TIMESTAMP) AS ts")
-    return series.extents([kpi.name for kpi in kpis], history.series(kpis), weekly)
+    return series.extents([kpi.name for kpi in history.kpis], points, weekly)
 
 
 def freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -56,6 +56,17 @@ def test_rolling_samples_up_adds_no_shuffle(plan_of):
     assert plan_of(kpis.kpi_cpu).count("Exchange") == plan_of(samples.rates).count("Exchange")
 
 
+def test_series_and_weekly_profile_share_one_pairing(plan_of):
+    def planned_at_once(spark, folder):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return series.series_extents(spark, folder)
+
+    def wide_scans(query) -> int:
+        return sum(read.count(",") > 10 for read in re.findall(r"ReadSchema: (.*)", plan_of(query)))
+
+    assert wide_scans(planned_at_once) == wide_scans(series.weekly_profile) == 2
+
+
 def test_only_the_wanted_captures_are_scanned(plan_of):
     assert "EqualTo(file_name,meminfo)" in plan_of(ingest.ingest_memory)
 
