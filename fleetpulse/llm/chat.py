@@ -67,19 +67,23 @@ def _mask(messages: Column) -> Column:
 
 
 def _in_sections(said: DataFrame, section_turns: int) -> DataFrame:
-    """Add `section`, which is 0 unless a `stretch` has more than `section_turns` distinct turns."""
+    """Add a `section` to each `stretch`: 0 unless that has over `section_turns` distinct turns."""
 
     def crowded(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("stretch").agg(F.count("*").alias("members"))
         sections = F.ceil(F.col("members") / section_turns)
         return sizes.withColumn("sections", sections).where("sections > 1")
 
+    def with_section(rows: DataFrame, section: Column) -> DataFrame:
+        stretch = F.struct("stretch.conv_id", "stretch.part", section.cast("long").alias("section"))
+        return rows.withColumn("stretch", stretch)
+
     # This count reads no text, and as a rule spares the shuffles below.
     if not crowded(said).count():
-        return said.withColumn("section", F.lit(0).cast("long"))
+        return with_section(said, F.lit(0))
     said, draw = staged(said.distinct()), F.xxhash64("turn", "speaker", "text")
     dealt = salted_join(said, staged(crowded(said)), "stretch", draw, "left")
-    return dealt.withColumn("section", F.pmod(draw, F.ifnull("sections", F.lit(1))))
+    return with_section(dealt, F.pmod(draw, F.ifnull("sections", F.lit(1))))
 
 
 def rotated_dialogues(
@@ -109,12 +113,12 @@ def rotated_dialogues(
         F.col(speaker).cast("string").alias("speaker"),
         F.ifnull("text", F.lit("")).alias("text"),
     )
-    key, dialogue = ["stretch", "section"], F.struct("stretch.conv_id").alias("dialogue")
+    dialogue = F.struct("stretch.conv_id").alias("dialogue")
     participants = said.where(F.col("speaker") != SYSTEM).select(dialogue, "speaker").distinct()
     said = _in_sections(said, section_turns)
-    perspectives = said.select(*key, dialogue).distinct().join(participants, "dialogue")
+    perspectives = said.select("stretch", dialogue).distinct().join(participants, "dialogue")
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    parts = said.groupBy(key).agg(in_order.alias("turns")).join(perspectives, key)
+    parts = said.groupBy("stretch").agg(in_order.alias("turns")).join(perspectives, "stretch")
 
     messages = F.transform("turns", lambda turn: template.message(turn, F.col("speaker")))
     lines = F.transform("messages", lambda one: F.concat(one["head"], one["body"], F.lit("\n")))
@@ -122,7 +126,7 @@ def rotated_dialogues(
         "stretch.conv_id",
         F.col("speaker").alias("perspective"),
         "stretch.part",
-        "section",
+        "stretch.section",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         _mask(F.col("messages")).alias("mask"),

@@ -66,3 +66,11 @@ def test_a_flood_of_turns_under_few_numbers_is_split_and_none_is_lost(spark):
     assert max(n_turns for *_, n_turns in sections) < 150
     trained = [(perspective, text) for perspective, texts in masked(rows) for text in texts]
     assert sorted(trained) == sorted((row[2], f"{row[3]}>>") for row in [*flood, repeats[0]])
+
+
+def test_gathered_turns_are_not_shuffled_again(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    turns = frame(session, TURNS, [(1, 0, "a", "Hi"), (1, 1, "b", "Hello")])
+    plan = plan_of(rotated_dialogues(turns), capsys)
+    assert "Exchange" not in plan[: plan.index("collect_set")]
