@@ -20,7 +20,7 @@ def incidents(
     nodes = materialized(
         episodes.selectExpr("struct(start_ts, source, rule_id) AS node", "source", "end_ts")
     )
-    roots = components(_links(_families(nodes, masters, replicas_per_lane)))
+    roots = components(_links(in_families(nodes, masters, replicas_per_lane)))
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = materialized(members)
     summaries = members.groupBy("root").agg(
@@ -38,22 +38,33 @@ def incidents(
     )
 
 
-def _families(nodes: DataFrame, masters: DataFrame, replicas_per_lane: int) -> DataFrame:
-    """Each episode in its own server's family and in its master's, on each of its days."""
+def in_families(nodes: DataFrame, masters: DataFrame, replicas_per_lane: int) -> DataFrame:
+    """Each episode in its own server's family and in its master's, on each of its days.
+
+    Lanes are settled per server, so the episodes are joined once, and a noisy server's are salted.
+    """
     replicas = masters.where("source <> master_host").selectExpr("source", "master_host AS family")
+    replicas = materialized(replicas)
     lanes = replicas.groupBy("family").agg(
-        F.expr(f"int(least(ceil(count(*) / {replicas_per_lane}), {MAX_LANES})) AS lanes")
+        F.count("*").alias("members"),
+        F.expr(f"int(least(ceil(count(*) / {replicas_per_lane}), {MAX_LANES})) AS lanes"),
     )
+    sizes = nodes.groupBy("source").agg(F.count("*").alias("members"))
     own = (
-        nodes.withColumn("family", F.col("source"))
-        .join(lanes, "family", "left")
-        .selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane", "true AS own")
+        sizes.selectExpr("source", "source AS family", "true AS own", "0 AS first_lane")
+        .join(lanes.selectExpr("family", "lanes - 1 AS last_lane"), "family", "left")
+        .fillna({"last_lane": 0})
     )
-    visiting = nodes.join(replicas.join(lanes, "family"), "source").selectExpr(
-        "*", "pmod(hash(source), lanes) AS lane", "false AS own"
+    lane = "pmod(hash(source), lanes)"
+    visiting = salted_join(replicas, lanes, "family", "source").selectExpr(
+        "source", "family", "false AS own", f"{lane} AS first_lane", f"{lane} AS last_lane"
     )
     days = f"explode(sequence({day_of('node.start_ts')}, {day_of('end_ts')})) AS day"
-    return own.unionByName(visiting).selectExpr("family", "lane", days, "node", "end_ts", "own")
+    return (
+        salted_join(nodes, own.unionByName(visiting), "source", "node", sizes=sizes)
+        .selectExpr("*", "explode(sequence(first_lane, last_lane)) AS lane")
+        .selectExpr("family", "lane", days, "node", "end_ts", "own")
+    )
 
 
 def _links(families: DataFrame) -> DataFrame:

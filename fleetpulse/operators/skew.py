@@ -23,6 +23,7 @@ def salted_join(
     The column `members` of `sizes`, or else of `lookup`, says how many rows each key has. Rows of a
     hot key are dealt over many tasks by `spread`, and its lookup row is copied to each. Only the
     hashes of the hot keys are broadcast, at most 10,000. Null keys match nothing and are dealt too.
+    If `sizes` is given, `lookup` may also have a few rows per key.
     """
     sizes = lookup if sizes is None else sizes
     total, largest = sizes.agg(F.sum("members"), F.max("members")).first()

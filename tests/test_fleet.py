@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import fleet, processes, replication, settings
 from fleetpulse.operators.graph import follow_links
-from fleetpulse.operators.incidents import incidents
+from fleetpulse.operators.incidents import in_families, incidents
 from fleetpulse.operators.skew import salted_join
 from fleetpulse.operators.timeline import with_previous
 from tests.building import DAY, HOUR, frame, history_of, listed
@@ -153,3 +153,15 @@ def test_one_giant_incident_is_spread_over_the_tasks(unhelped):
     sizes = rows_per_task(found.where("incident_episodes = 4000"))
     assert sum(sizes) == 4000
     assert max(sizes) < 1500
+
+
+def test_a_noisy_replica_enters_its_families_in_many_tasks(unhelped):
+    nodes = unhelped.range(8000).selectExpr(
+        "struct(timestamp_seconds(id) AS start_ts, 'noisy' AS source, 1L AS rule_id) AS node",
+        "'noisy' AS source",
+        "timestamp_seconds(id) AS end_ts",
+    )
+    placed = in_families(nodes, frame(unhelped, MASTERS, [("noisy", "hub", 0)]), 64)
+    counts = placed.groupBy("family", "own").count()
+    assert listed(counts) == [("hub", False, 8000), ("noisy", True, 8000)]
+    assert max(rows_per_task(placed)) < 5000
