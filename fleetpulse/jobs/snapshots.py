@@ -58,7 +58,8 @@ def set_aside_expired(store: Store, rows: DataFrame, reason: str = "after_purge"
 def import_history(store: Store, history: History) -> Written:
     """Add snapshots that already have ids, with any metrics that the store lacks."""
     declare_snapshots(store, Catalog({**history.catalog.kinds, **stored_catalog(store).kinds}))
-    return _append(store, store.unstored(SNAPSHOTS, set_aside_expired(store, history.snapshots)))
+    rows = set_aside_expired(store, history.snapshots)
+    return _append(store, store.unstored(SNAPSHOTS, rows, keys_first=True))
 
 
 def import_shifted(store: Store, history: History, now: datetime) -> DataFrame:

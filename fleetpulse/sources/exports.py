@@ -2,7 +2,8 @@
 
 Each server's files lie below `<folder>/source=<name>/`, the name URL-encoded if need be. A file has
 a header line with `id`, `ts` and the metrics that this server knows, in any order. Times are UTC
-unless they name a zone, and an empty field, `NULL` or `\\N` is a missing value.
+unless they name a zone, and an empty field, `NULL` or `\\N` is a missing value. Files may be
+compressed; one task reads the whole of a gzip file.
 """
 
 import logging
@@ -20,13 +21,19 @@ from fleetpulse.functions.text import quoted, text_array, text_literal
 from fleetpulse.operators.schema import empty_frame
 from fleetpulse.session import materialized, staged
 from fleetpulse.sources.files import Files
+from fleetpulse.sources.store import PARQUET_OPTIONS
 from fleetpulse.sources.tables import REJECTED_LINES
 
 logger = logging.getLogger(__name__)
 
 MISSING_VALUES = ("", "NULL", "\\N")
 
+# Up to these sizes, each a broadcast of about 100 MB, lines find their header without a shuffle.
+MAX_BROADCAST_BLOCKS = 250_000
+MAX_BROADCAST_NAMES = 2_000_000
+
 _BLOCK = ["_file", "_block"]
+_HEADER = r"(?i)^(?=.*\bid\b)(?=.*\bts\b)"
 _ZONED = text_literal(r":\d\d(\.\d+)? ?(Z|UTC|[+-]\d\d(:?\d\d)?)$")
 
 _IS_READABLE = f"""
@@ -60,7 +67,8 @@ def read_exports(spark: SparkSession, folder: str, delimiter: str = "\t") -> Exp
         logger.warning("%s has no folder named source=<name>", folder)
         empty = ("source string, ts timestamp, id bigint", REJECTED_LINES.columns)
         return Exports(*(empty_frame(spark, StructType.fromDDL(columns)) for columns in empty))
-    fields = F.split("value", re.escape(delimiter))
+    fields = F.transform(F.split("_line", re.escape(delimiter)), lambda field: F.trim(field))
+    is_header = F.lower("value").contains("id") & F.col("value").rlike(_HEADER)
     lines = (
         spark.read.schema("value string, source string")
         .text(folder)
@@ -68,23 +76,25 @@ def read_exports(spark: SparkSession, folder: str, delimiter: str = "\t") -> Exp
         .select(
             F.coalesce(F.try_url_decode("source"), "source", F.lit("")).alias("source"),
             F.col("value").alias("_line"),
-            F.transform(fields, lambda field: F.trim(field)).alias("_fields"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value").rlike(r"(?i)^(?=.*\bid\b)(?=.*\bts\b)").alias("_is_header"),
+            is_header.alias("_is_header"),
         )
     )
 
     # Each block of a file gets its own copy of the header, so a large file is not one task's work.
-    header = F.when(F.col("_is_header"), F.transform("_fields", lambda name: F.lower(name)))
     headers = materialized(
-        lines.groupBy(_BLOCK)
-        .agg(F.max(header).alias("_names"))
+        lines.selectExpr(*_BLOCK, "if(_is_header, _line, NULL) AS _line")
+        .distinct()
+        .groupBy(_BLOCK)
+        .agg(F.max(F.transform(fields, lambda name: F.lower(name))).alias("_names"))
         .withColumn("_names", F.max("_names").over(Window.partitionBy("_file")))
+        .withColumn("_layout", F.expr("unhex(sha2(coalesce(to_json(_names), ''), 256))"))
     )
     found = collect_config(headers.select(F.explode("_names")).distinct(), "exported columns")
     metrics = sorted({name for (name,) in found} - {"", *SNAPSHOT_COLUMNS})
-    parsed = staged(_parsed(lines.where("NOT _is_header"), headers, metrics))
+    headed = _with_header(lines.where("NOT _is_header"), headers, metrics)
+    parsed = staged(_parsed(headed.withColumn("_fields", fields), metrics), **PARQUET_OPTIONS)
     rejected = parsed.where("_reason IS NOT NULL").select("source", "_line", "_reason").distinct()
     return Exports(
         parsed.where("_reason IS NULL").drop("_reason", "_line"),
@@ -92,13 +102,25 @@ def read_exports(spark: SparkSession, folder: str, delimiter: str = "\t") -> Exp
     )
 
 
-def _parsed(lines: DataFrame, headers: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def _with_header(lines: DataFrame, headers: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add the `_names` in each line's header, and the `_places` there of id, ts and `metrics`.
+
+    Many files have the same header, so each distinct one is sent to the tasks only once.
+    """
+    places = f"transform({text_array(['id', 'ts', *metrics])}, n -> array_position(_names, n) - 1)"
+    layouts = headers.select("_layout", "_names").distinct().selectExpr("*", f"{places} AS _places")
+    blocks, names = headers.drop("_names"), layouts.count() * (len(metrics) + 2)
+    if names <= MAX_BROADCAST_NAMES and blocks.count() <= MAX_BROADCAST_BLOCKS:
+        return lines.join(F.broadcast(blocks), _BLOCK).join(F.broadcast(layouts), "_layout")
+    return lines.join(headers.selectExpr("*", f"{places} AS _places"), _BLOCK)
+
+
+def _parsed(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A column for each of `metrics`. A line that cannot be read keeps its text and a `_reason`."""
 
     def field(number: int) -> str:
         return f"get(_fields, int(_places[{number}]))"
 
-    places = f"transform({text_array(['id', 'ts', *metrics])}, n -> array_position(_names, n) - 1)"
     in_utc = f"{field(1)} || if({field(1)} RLIKE {_ZONED}, '', 'Z')"
     key = f"try_cast({field(0)} AS BIGINT) AS id", f"try_cast({in_utc} AS TIMESTAMP) AS ts"
     values = (
@@ -106,8 +128,7 @@ def _parsed(lines: DataFrame, headers: DataFrame, metrics: Sequence[str]) -> Dat
         for n, name in enumerate(metrics, 2)
     )
     return (
-        lines.join(headers.selectExpr("*", f"{places} AS _places"), _BLOCK)
-        .selectExpr("*", *key)
+        lines.selectExpr("*", *key)
         .withColumn("_reason", F.expr(_REASON))
         .selectExpr("source", "ts", "id", "_reason", "nvl2(_reason, _line, NULL) AS _line", *values)
     )

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import DAY, MICROS, epoch_micros, instant, period_of
+from fleetpulse.operators.keys import counted
 from fleetpulse.operators.periods import Span, spanning, spans_of
 from fleetpulse.operators.schema import conformed, empty_frame
 from fleetpulse.session import tuned
@@ -179,13 +180,19 @@ class Store:
         folders = self._write(table, rows, apart)
         return Written(self._scan(table, folders), folders)
 
-    def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not in the table. Only their times are looked at."""
+    def unstored(self, table: Table, rows: DataFrame, keys_first: bool = False) -> DataFrame:
+        """Those of `rows` whose key is not in the table. Only their times are looked at.
+
+        `keys_first` reads the rows once more, and then shuffles them only if many are stored.
+        """
         if not self.has_files(table):
             return rows
         key, is_timed = list(table.key), table.split is Split.TIME
         stored = self.read_during(table, spans_of(rows)) if is_timed else self.read(table)
-        return rows.join(stored.select(key), key, "anti")
+        known = stored.select(key)
+        if keys_first:
+            known = counted(known.join(rows.select(key), key, "semi"))
+        return rows.join(known, key, "anti")
 
     def insert_new(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key is not there yet."""
