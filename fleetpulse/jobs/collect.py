@@ -20,10 +20,17 @@ from fleetpulse.jobs.retention import DEFAULT_RETENTION_DAYS, purge, retention_b
 from fleetpulse.jobs.rollups import refresh_rollups
 from fleetpulse.jobs.snapshots import append_polls, set_aside_expired, stored_catalog
 from fleetpulse.operators import custom
-from fleetpulse.operators.readings import readings, unstorable_readings
+from fleetpulse.operators.readings import dump_lines, judged_lines
 from fleetpulse.operators.samples import diff_of
 from fleetpulse.operators.schema import MAX_METRICS
-from fleetpulse.operators.snapshots import assembled, first_per_second, host_readings, latest_marks
+from fleetpulse.operators.snapshots import (
+    UNSTORABLE,
+    assembled,
+    first_per_second,
+    host_readings,
+    latest_marks,
+    unstorable_in,
+)
 from fleetpulse.session import materialized, staged
 from fleetpulse.sources import tables
 from fleetpulse.sources.inputs import Inputs
@@ -57,9 +64,9 @@ class Cycle:
 
 @dataclass(frozen=True, eq=False)
 class RawPolls:
-    """Raw polls as dump `readings`, checked custom `results`, and `assembled` into wide rows."""
+    """Raw polls `assembled` into wide rows, their `unstorable` readings and custom `results`."""
 
-    readings: DataFrame
+    unstorable: DataFrame
     results: DataFrame | None
     assembled: DataFrame
 
@@ -73,19 +80,20 @@ class RawPolls:
     ) -> Self:
         """`table` gives each raw table by name. Without `queries`, custom results are not read."""
         dumps = table("variable_dumps")
-        dumped, results = computed_once(readings(dumps, catalog)), None
+        dumped, results = judged_lines(dump_lines(dumps, catalog.settings), catalog.metrics), None
         hosts = map(table, ("replication_dumps", "os_captures", "mount_stats"))
         pieces = [host_readings(dumps, *hosts)]
         if queries is not None:
             results = custom.checked_results(table("custom_results"), queries)
             pieces.append(custom.custom_readings(results))
-        return cls(dumped, results, assembled(dumped, catalog.metrics, *pieces))
+        polls = computed_once(assembled(dumped, catalog.metrics, *pieces))
+        return cls(unstorable_in(polls), results, polls.drop(UNSTORABLE))
 
 
 def assemble_polls(store: Store, inputs: Inputs, catalog: Catalog, with_custom: bool) -> DataFrame:
     """One wide row per raw poll. Values that it cannot hold are set aside in the store."""
     raw = RawPolls.of(inputs.table, catalog, inputs.custom_queries() if with_custom else None)
-    store.insert_new(tables.REJECTED_READINGS, unstorable_readings(raw.readings, catalog.metrics))
+    store.insert_new(tables.REJECTED_READINGS, raw.unstorable)
     if with_custom:
         store.insert_new(tables.REJECTED_RESULTS, custom.rejected_results(raw.results))
     return raw.assembled

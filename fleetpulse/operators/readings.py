@@ -150,10 +150,23 @@ def rejected_readings(readings: DataFrame, metrics: Iterable[str] = ()) -> DataF
     return _set_aside(readings, _fault(metrics))
 
 
+def _unstorable(metrics: Sequence[str]) -> Column:
+    is_extra = (F.col("outcome") == "ok") & ~_is_named(filter(is_dumped, metrics))
+    return _fault(metrics).when(is_extra, "no_column")
+
+
 def unstorable_readings(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """`rejected_readings`, and as 'no_column' the good ones that none of `metrics` takes."""
-    is_extra = (F.col("outcome") == "ok") & ~_is_named(filter(is_dumped, metrics))
-    return _set_aside(readings, _fault(metrics).when(is_extra, "no_column"))
+    return _set_aside(readings, _unstorable(metrics))
+
+
+def judged_lines(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """`dump_lines`, each normalized and with the `reason` that makes it unstorable, if any.
+
+    As in `winning_lines`, a line without a number has no value.
+    """
+    numbered = lines.withColumn("raw_value", F.expr("nvl2(precedence, raw_value, NULL)"))
+    return normalized(numbered).withColumn("reason", _unstorable(metrics))
 
 
 def extra_readings(unstorable: DataFrame) -> DataFrame:

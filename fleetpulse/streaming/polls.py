@@ -15,7 +15,6 @@ from fleetpulse.jobs.rollups import backfill_rollups, declare_rollups
 from fleetpulse.jobs.snapshots import append_polls, declare_snapshots, stored_catalog
 from fleetpulse.operators.custom import rejected_results
 from fleetpulse.operators.periods import widened
-from fleetpulse.operators.readings import unstorable_readings
 from fleetpulse.operators.schema import conformed, wanted_metrics
 from fleetpulse.operators.snapshots import POLL, first_per_second
 from fleetpulse.session import materialized
@@ -25,7 +24,7 @@ from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.schemas import INPUT_SCHEMAS, POLL_TABLES
 from fleetpulse.sources.store import Store, Written
 from fleetpulse.streaming.runner import Step, read_inbox
-from fleetpulse.streaming.steps import in_seconds_of, update_rollups
+from fleetpulse.streaming.steps import append_per_poll, in_seconds_of, update_rollups
 
 
 def read_poll_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -52,7 +51,8 @@ def collecting_polls(
     """
 
     def step(store: Store, batch: DataFrame) -> None:
-        pieces = store.append(tables.POLL_PIECES, batch)
+        lists = {name: F.col(name) for name in POLL_TABLES}
+        pieces = append_per_poll(store, tables.POLL_PIECES, batch, **lists)
         if not pieces:
             return
         polls = _assembled_again(store, config, pieces)
@@ -84,12 +84,11 @@ def _assembled_again(store: Store, config: Inputs, pieces: Written) -> DataFrame
     known = materialized(in_seconds_of(store, tables.POLL_PIECES, pieces))
 
     def raw_table(name: str) -> DataFrame:
-        return known.where(F.col(name).isNotNull()).select(*POLL, f"{name}.*")
+        return known.select(*POLL, F.inline(name))
 
     raw = RawPolls.of(raw_table, catalog, config.custom_queries(), materialized)
     rejects = in_seconds_of(store, tables.REJECTED_READINGS, pieces)
-    unstorable = unstorable_readings(raw.readings, catalog.metrics)
-    revise(store, tables.REJECTED_READINGS, rejects, unstorable)
+    revise(store, tables.REJECTED_READINGS, rejects, raw.unstorable)
     store.insert_new(tables.REJECTED_RESULTS, rejected_results(raw.results))
     return materialized(first_per_second(raw.assembled))
 

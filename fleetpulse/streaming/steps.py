@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetpulse.catalog import Catalog
 from fleetpulse.config import Rule
@@ -71,6 +72,22 @@ def watching_silences(patience: int = HOUR) -> Step:
     return partial(record_silences, patience=patience)
 
 
+def append_per_poll(store: Store, table: tables.Table, rows: DataFrame, **lists: Column) -> Written:
+    """Store `rows` as one row per poll, with a list of the non-null values of each of `lists`.
+
+    A poll has hundreds of lines, which from then on are sorted, joined and shuffled as one. A table
+    that still holds single lines is converted first.
+    """
+
+    def per_poll(single: DataFrame) -> DataFrame:
+        polls = single.withColumns(lists).groupBy("ts", "source")
+        return polls.agg(*(F.collect_list(name).alias(name) for name in lists))
+
+    if store.has(table) and not isinstance(store.schema(table)[-1].dataType, ArrayType):
+        store.replace(table, per_poll(store.read(table)))
+    return store.append(table, per_poll(rows))
+
+
 def in_seconds_of(store: Store, table: tables.Table, pieces: Written) -> DataFrame:
     """The rows of a table that share their source and second with one of `pieces`."""
     second = floor_to("ts", 1)

@@ -3,12 +3,19 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetpulse import Catalog
+from fleetpulse.jobs.collect import RawPolls
 from fleetpulse.operators import keys
+from fleetpulse.operators.readings import readings, unstorable_readings
 from fleetpulse.operators.snapshots import first_loaded
 from fleetpulse.sources import exports, tables
+from fleetpulse.streaming import steps
 from tests.building import frame, history_of, listed
 
+CATALOG = Catalog({"questions": "counter", "read_only": "setting"})
+
 
 @pytest.fixture(autouse=True)
 def without_automatic_broadcasts(spark):
@@ -80,3 +87,41 @@ def test_the_first_load_wins_however_many_keys_repeat(spark, monkeypatch, most_k
     rows = [(None, 0, 2, 1), ("db", 0, 2, 7), *first, first[1]]
     snapshots = frame(spark, "source string, ts timestamp, id bigint, loaded_at timestamp", rows)
     assert listed(first_loaded(snapshots)) == first
+
+
+def test_polls_pick_their_winning_lines_and_rejects_without_shuffling_lines(spark, written):
+    # The unreadable values are made up for the test.
+    lines = [
+        ("db", 0, 1, "status", "Questions", "junk"),
+        ("db", 0, 2, "status", " questions", "7"),
+        ("db", 0, 3, "variables", "read_only", "ON"),
+        ("db", 0, 4, "status", "read_only", "0"),
+        ("db", 0, 5, "status", "extra", "junk"),
+        ("db", 0, 6, "status", "extra", "3"),
+        ("db", 0, 7, "status", "other", "junk"),
+        ("db", 1, 1, "status", "questions", "8"),
+        ("db", 1, 2, "status", "questions", str(2**63)),
+        ("db", 1, None, "status", "read_only", "1"),
+        ("db", 2, 1, "status", "Ssl_accepts", "junk"),
+    ] * 2
+
+    def table(name):
+        return frame(spark, name, lines if name == "variable_dumps" else [])
+
+    raw = RawPolls.of(table, CATALOG, None)
+    assert [shuffles_of(rows, "name") for rows in written] == [0]
+    assert listed(raw.assembled) == [("db", 0, 7, 1), ("db", 1, None, None), ("db", 2, None, None)]
+    by_line = unstorable_readings(readings(table("variable_dumps"), CATALOG), CATALOG.metrics)
+    assert listed(raw.unstorable) == listed(by_line)
+    assert listed(raw.unstorable, "reason") == [("no_column",), ("not_a_number",), ("too_large",)]
+
+
+def test_pieces_are_kept_as_one_row_per_poll_and_single_ones_are_converted(spark, store):
+    def pieces(*numbers):
+        rows = frame(spark, "source string, ts timestamp, n int", [("db", 0, n) for n in numbers])
+        return rows.selectExpr("source", "ts", "struct(n) AS piece")
+
+    store.append(tables.POLL_PIECES, pieces(1, 2))
+    steps.append_per_poll(store, tables.POLL_PIECES, pieces(3, 4), piece=F.col("piece"))
+    kept = store.read(tables.POLL_PIECES).selectExpr("sort_array(piece.n)")
+    assert listed(kept) == [([1, 2],), ([3, 4],)]
