@@ -108,7 +108,8 @@ DIGEST_OUTBOX = Table("digest_outbox", ("source", "ts"), periods=_SPARSE)
 DUMP_LINES = Table(
     "dump_lines",
     ("ts", "source"),
-    "source string, ts timestamp, name string, precedence bigint, raw_value string",
+    "source string, ts timestamp, "
+    "lines array<struct<name: string, precedence: bigint, raw_value: string>>",
 )
 DUMPED_SNAPSHOTS = Table("dumped_snapshots", ("source", "ts"))
 POLL_PIECES = Table("poll_pieces", ("ts", "source"))

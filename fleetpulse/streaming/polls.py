@@ -24,7 +24,12 @@ from fleetpulse.sources.inputs import Inputs
 from fleetpulse.sources.schemas import INPUT_SCHEMAS, POLL_TABLES
 from fleetpulse.sources.store import Store, Written
 from fleetpulse.streaming.runner import Step, read_inbox
-from fleetpulse.streaming.steps import append_per_poll, in_seconds_of, update_rollups
+from fleetpulse.streaming.steps import (
+    append_per_poll,
+    in_seconds_of,
+    polls_in_seconds_of,
+    update_rollups,
+)
 
 
 def read_poll_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -81,7 +86,7 @@ def prepare_store(store: Store, config: Inputs) -> Catalog:
 def _assembled_again(store: Store, config: Inputs, pieces: Written) -> DataFrame:
     """The first poll of each second that `pieces` touch, from all its pieces so far."""
     catalog = prepare_store(store, config)
-    known = materialized(in_seconds_of(store, tables.POLL_PIECES, pieces))
+    known = polls_in_seconds_of(store, tables.POLL_PIECES, pieces)
 
     def raw_table(name: str) -> DataFrame:
         return known.select(*POLL, F.inline(name))

@@ -16,16 +16,18 @@ from fleetpulse.jobs.revisions import revise
 from fleetpulse.jobs.rollups import refresh_rollups
 from fleetpulse.jobs.silences import record_silences
 from fleetpulse.jobs.snapshots import import_history, with_purged_edge
+from fleetpulse.operators.keys import counted
 from fleetpulse.operators.periods import Periods, widened
-from fleetpulse.operators.readings import (
-    dump_lines,
-    is_dumped,
-    normalized,
-    unstorable_readings,
-    winning_lines,
-)
+from fleetpulse.operators.readings import dump_lines, is_dumped, judged_lines
 from fleetpulse.operators.samples import with_rates
-from fleetpulse.operators.snapshots import assembled, first_loaded, first_per_second
+from fleetpulse.operators.snapshots import (
+    POLL,
+    UNSTORABLE,
+    assembled,
+    first_loaded,
+    first_per_second,
+    unstorable_in,
+)
 from fleetpulse.session import materialized
 from fleetpulse.sources import tables
 from fleetpulse.sources.store import Store, Written
@@ -96,9 +98,21 @@ def in_seconds_of(store: Store, table: tables.Table, pieces: Written) -> DataFra
     return store.read_during(table, widened(pieces.spans, 1)).join(seconds, is_touched, "semi")
 
 
+def polls_in_seconds_of(store: Store, table: tables.Table, pieces: Written) -> DataFrame:
+    """`in_seconds_of` for large rows: they are chosen by key, and then partitioned by poll."""
+    key = ["ts", "source"]
+    polls = counted(in_seconds_of(store, table, pieces).select(key))
+    rows = store.read_during(table, widened(pieces.spans, 1))
+    return rows.join(polls, key, "semi").repartition(*key)
+
+
 def dumped_snapshots(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per source and second, with the metrics that dumps alone provide."""
-    return first_per_second(assembled(readings, list(filter(is_dumped, catalog.metrics))))
+    return first_per_second(_dumped_polls(readings, catalog))
+
+
+def _dumped_polls(readings: DataFrame, catalog: Catalog) -> DataFrame:
+    return assembled(readings, list(filter(is_dumped, catalog.metrics)))
 
 
 def assembling_dumps(catalog: Catalog) -> Step:
@@ -109,14 +123,16 @@ def assembling_dumps(catalog: Catalog) -> Step:
     """
 
     def step(store: Store, batch: DataFrame) -> None:
-        lines = store.append(tables.DUMP_LINES, dump_lines(batch, catalog.settings))
+        arrived = dump_lines(batch, catalog.settings)
+        line = F.struct("name", "precedence", "raw_value")
+        lines = append_per_poll(store, tables.DUMP_LINES, arrived, lines=line)
         if not lines:
             return
-        known = in_seconds_of(store, tables.DUMP_LINES, lines)
-        readings = materialized(normalized(winning_lines(known)))
+        known = polls_in_seconds_of(store, tables.DUMP_LINES, lines)
+        judged = judged_lines(known.select(*POLL, F.inline("lines")), catalog.metrics)
+        polls = materialized(_dumped_polls(judged, catalog))
         rejects = in_seconds_of(store, tables.REJECTED_READINGS, lines)
-        unstorable = unstorable_readings(readings, catalog.metrics)
-        revise(store, tables.REJECTED_READINGS, rejects, unstorable)
-        store.upsert(tables.DUMPED_SNAPSHOTS, dumped_snapshots(readings, catalog))
+        revise(store, tables.REJECTED_READINGS, rejects, unstorable_in(polls))
+        store.upsert(tables.DUMPED_SNAPSHOTS, first_per_second(polls.drop(UNSTORABLE)))
 
     return step

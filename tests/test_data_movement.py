@@ -1,6 +1,7 @@
 """What the jobs shuffle and write. Spark may not broadcast by itself here, as on large tables."""
 
 import gzip
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse import Catalog
 from fleetpulse.jobs.collect import RawPolls
 from fleetpulse.operators import keys
-from fleetpulse.operators.readings import readings, unstorable_readings
+from fleetpulse.operators.readings import dump_lines, readings, unstorable_readings
 from fleetpulse.operators.snapshots import first_loaded
 from fleetpulse.sources import exports, tables
 from fleetpulse.streaming import steps
@@ -125,3 +126,12 @@ def test_pieces_are_kept_as_one_row_per_poll_and_single_ones_are_converted(spark
     steps.append_per_poll(store, tables.POLL_PIECES, pieces(3, 4), piece=F.col("piece"))
     kept = store.read(tables.POLL_PIECES).selectExpr("sort_array(piece.n)")
     assert listed(kept) == [([1, 2],), ([3, 4],)]
+
+
+def test_a_dump_stream_keeps_a_row_per_poll_and_continues_a_store_of_single_lines(spark, store):
+    early = frame(spark, "variable_dumps", [("db", 0, 0, "variables", "read_only", "ON")])
+    store.append(replace(tables.DUMP_LINES, columns=None), dump_lines(early, CATALOG.settings))
+    late = [("db", 0, number, "status", "questions", str(number)) for number in range(1, 10)]
+    steps.assembling_dumps(CATALOG)(store, frame(spark, "variable_dumps", late))
+    assert listed(store.read(tables.DUMPED_SNAPSHOTS)) == [("db", 0, 0, 9, 1)]
+    assert store.read(tables.DUMP_LINES).count() == 2
