@@ -20,7 +20,7 @@ import math
 import statistics
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import cached_property, reduce
@@ -30,15 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import DAY, MICROS, epoch_micros, instant, period_of
-from fleetpulse.operators.keys import counted
+from fleetpulse.operators.keys import MAX_BROADCAST_KEYS, counted, sized
 from fleetpulse.operators.periods import Span, spanning, spans_of
 from fleetpulse.operators.schema import conformed, empty_frame
-from fleetpulse.session import tuned
+from fleetpulse.session import materialized, tuned
 from fleetpulse.sources.files import Files
 from fleetpulse.sources.tables import Split, Table
 
 _FORMAT = 2
 _COMMITS = "_commits"
+_PLACE = ("_apart", "_part")
 
 # Compaction leaves a folder alone if it is this many times the usual size in its part.
 _LARGE_FOLDER = 4
@@ -52,6 +53,9 @@ _FORMAT_OPTIONS = {
     "text": {"lineSep": "\f\n"},
 }
 
+# Adds the columns that follow from a row's others.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another run committed to the store first. Open it again and repeat the job."""
@@ -175,9 +179,11 @@ class Store:
             entry.schema = schema.jsonValue()
             entry.dropped_columns += sorted(set(types) - set(schema.names))
 
-    def append(self, table: Table, rows: DataFrame, apart: str = "false") -> Written:
-        """Add rows, creating the table if need be."""
-        folders = self._write(table, rows, apart)
+    def append(
+        self, table: Table, rows: DataFrame, apart: str = "false", derive: Derivation | None = None
+    ) -> Written:
+        """Add rows, creating the table if need be. What `derive` adds to them is not shuffled."""
+        folders = self._write(table, rows, apart, derive)
         return Written(self._scan(table, folders), folders)
 
     def unstored(self, table: Table, rows: DataFrame, keys_first: bool = False) -> DataFrame:
@@ -203,10 +209,12 @@ class Store:
         self.drop(table)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, apart: str = "false") -> Written:
+    def upsert(
+        self, table: Table, rows: DataFrame, apart: str = "false", derive: Derivation | None = None
+    ) -> Written:
         """Add rows in place of those with the same key."""
         before = list(self._folders(table))
-        written = self.append(table, rows, apart)
+        written = self.append(table, rows, apart, derive)
         parts = set(map(_part_of, written.folders))
         self._remove(table, [f for f in before if _part_of(f) in parts], written.rows, apart)
         return written
@@ -238,7 +246,7 @@ class Store:
                 sizes = {folder: self._files.size(f"{table.name}/{folder}") for folder in folders}
                 limit = _LARGE_FOLDER * statistics.median(sizes.values())
                 small = [folder for folder in folders if sizes[folder] <= limit]
-                self._rewrite(table, small, self._scan(table, small), "false")
+                self._rewrite(table, small, self._scan(table, small), "false", gather=True)
 
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
@@ -312,7 +320,10 @@ class Store:
         return reduce(DataFrame.union, scans or [empty_frame(self.spark, self.schema(table))])
 
     def _remove(self, table: Table, folders: list[str], keys: DataFrame, apart: str) -> None:
-        """Rewrite those of `folders` that hold one of `keys`, without these rows."""
+        """Rewrite those of `folders` that hold one of `keys`, without these rows.
+
+        The rows that stay are in their parts already, so they are shuffled only if very many go.
+        """
         key, spans = list(table.key), None
         if folders and table.split is Split.TIME:
             spans = spans_of(keys)
@@ -321,36 +332,58 @@ class Store:
             return
         stored = self._scan(table, folders, *key, "_metadata.file_path")
         found = (spanning(stored, spans) if spans else stored).join(keys, key, "semi")
-        files = found.select("file_path").distinct().collect()
-        if hit := {"/".join(file.split("/")[-4:-1]) for (file,) in files}:
-            self._rewrite(table, hit, self._scan(table, hit).join(keys, key, "anti"), apart)
-
-    def _rewrite(self, table: Table, folders: Iterable[str], rows: DataFrame, apart: str) -> None:
-        self._write(table, rows, apart)
+        found = materialized(found)
+        files = found.groupBy("file_path").count().collect()
+        if hit := {"/".join(file.split("/")[-4:-1]) for file, _ in files}:
+            gone = sum(count for _, count in files)
+            kept = self._scan(table, hit).join(sized(found.select(key), gone), key, "anti")
+            self._rewrite(table, hit, kept, apart, gather=gone > MAX_BROADCAST_KEYS)
+
+    def _rewrite(
+        self, table: Table, folders: Iterable[str], rows: DataFrame, apart: str, gather: bool
+    ) -> None:
+        self._write(table, rows, apart, gather=gather)
         for folder in folders:
             del self._folders(table)[folder]
 
-    def _arranged(self, table: Table, rows: DataFrame, apart: str) -> DataFrame:
-        """The rows with their part, in key order. Small parts share a task; large ones get many."""
+    def _arranged(self, table: Table, rows: DataFrame, apart: str, gather: bool) -> DataFrame:
+        """The rows with their part, in key order.
+
+        With `gather` they are shuffled, so that small parts share a task and large ones get many.
+        """
         part = self._shard_column(F.col("source"))
         if table.split is Split.TIME:
             part = F.expr(period_of("ts", self._part_seconds(table)))
-        spread = rows.withColumns({"_apart": F.expr(apart), "_part": part})
-        return spread.hint("rebalance", "_part").sortWithinPartitions("_apart", "_part", *table.key)
-
-    def _write(self, table: Table, rows: DataFrame, apart: str) -> list[str]:
+        rows = rows.withColumns({"_apart": F.expr(apart), "_part": part})
+        rows = rows.hint("rebalance", "_part") if gather else rows
+        return rows.sortWithinPartitions(*_PLACE, *table.key)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        apart: str,
+        derive: Derivation | None = None,
+        gather: bool = True,
+    ) -> list[str]:
         """Write rows to new folders and list them in the manifest."""
-        if table.columns or self.has(table):
-            rows = conformed(rows, self.schema(table))
         write = uuid.uuid4().hex
-        path = f"{self.path}/{table.name}/{write}"
+        path, place = f"{self.path}/{table.name}/{write}", _PLACE
+        schema = self.schema(table) if table.columns or self.has(table) else None
+        if schema and not derive:
+            rows = conformed(rows, schema)
         if table.split is Split.NONE:
-            writer, path = rows.write, f"{path}/_apart=false/_part=0"
+            path, place = f"{path}/_apart=false/_part=0", ()
         else:
-            writer = self._arranged(table, rows, apart).write.partitionBy("_apart", "_part")
-        writer.save(path, table.file_format, **_FORMAT_OPTIONS[table.file_format])
+            rows = self._arranged(table, rows, apart, gather)
+        if derive:
+            rows = derive(rows)
+        if schema and derive:
+            rows = conformed(rows, StructType([*schema, *(rows.schema[name] for name in place)]))
+        options = _FORMAT_OPTIONS[table.file_format]
+        rows.write.save(path, table.file_format, partitionBy=list(place) or None, **options)
         if not self.has(table):
-            self.declare(table, rows.schema.toNullable())
+            self.declare(table, rows.drop(*_PLACE).schema.toNullable())
         folders = self._written_folders(table.name, write)
         self._folders(table).update(dict.fromkeys(folders))
         return folders

@@ -52,7 +52,8 @@ def update_samples(store: Store, arrived: DataFrame) -> None:
     hours = Periods.of(history.touched_hours(arrived), HOUR)
     samples = history.samples_in(hours).where("ts >= _since")
     store.declare(tables.SAMPLES, history.catalog.sample_schema)
-    store.upsert(tables.SAMPLES, with_rates(samples, history.catalog.differenced))
+    rates = partial(with_rates, metrics=history.catalog.differenced)
+    store.upsert(tables.SAMPLES, samples, derive=rates)
 
 
 def update_rollups(store: Store, arrived: DataFrame) -> None:

@@ -13,7 +13,7 @@ from fleetpulse.operators.readings import dump_lines, readings, unstorable_readi
 from fleetpulse.operators.snapshots import first_loaded
 from fleetpulse.sources import exports, tables
 from fleetpulse.streaming import steps
-from tests.building import frame, history_of, listed
+from tests.building import HOUR, frame, history_of, listed
 
 CATALOG = Catalog({"questions": "counter", "read_only": "setting"})
 
@@ -135,3 +135,15 @@ def test_a_dump_stream_keeps_a_row_per_poll_and_continues_a_store_of_single_line
     steps.assembling_dumps(CATALOG)(store, frame(spark, "variable_dumps", late))
     assert listed(store.read(tables.DUMPED_SNAPSHOTS)) == [("db", 0, 0, 9, 1)]
     assert store.read(tables.DUMP_LINES).count() == 2
+
+
+def test_rates_are_shuffled_neither_when_new_nor_when_a_late_row_rewrites_them(
+    spark, store, written
+):
+    step = steps.storing_snapshots(Catalog({"questions": "counter"}), steps.update_samples)
+    for times in ((0, 20, 2 * HOUR), (10,)):
+        step(store, history_of(spark, "questions", [("db", t, t, 3 * t) for t in times]).snapshots)
+    rates = listed(store.read(tables.SAMPLES), "ts questions_diff questions_psec")
+    assert rates == [(10, 30, 3.0), (20, 30, 3.0), (2 * HOUR, 6 * HOUR - 60, 3.0)]
+    samples = [rows for rows in written if "questions_psec" in rows.columns]
+    assert [shuffles_of(rows, "questions_psec") for rows in samples] == [0, 0, 0]
