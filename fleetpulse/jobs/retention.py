@@ -5,8 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY, HOUR, MICROS, epoch_micros, floor_to, instant
+from fleetpulse.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    epoch_micros,
+    floor_to,
+    from_epoch_micros,
+    instant,
+)
 from fleetpulse.jobs.snapshots import PURGED_BEFORE
+from fleetpulse.operators.periods import Span, spans_of
 from fleetpulse.operators.timeline import period_index
 from fleetpulse.session import materialized
 from fleetpulse.sources import tables
@@ -41,11 +50,11 @@ def purge(store: Store, now: datetime, days: int = DEFAULT_RETENTION_DAYS) -> No
         store.delete_before(table, bound)
     if not store.has(tables.SNAPSHOTS):
         return
-    purged = store.read(tables.SNAPSHOTS, end=bound)
+    edge = store.read_during(tables.SNAPSHOTS, _edge_spans(store, bound))
     if not store.delete_before(tables.SNAPSHOTS, bound):
         return
     store.properties[PURGED_BEFORE] = epoch_micros(bound)
-    _keep_edge(store, purged, bound)
+    _keep_edge(store, edge.where(f"ts < {instant(bound)}"), bound)
     _reindex_oldest_day(store, bound)
     if store.has_files(tables.ALERT_LOG):
         purge_alerts(store, store.read(tables.DAY_INDEX), bound)
@@ -74,6 +83,14 @@ def purge_alerts(store: Store, index: DataFrame, bound: datetime) -> None:
     store.delete(tables.ALERT_LOG, materialized(outdated), apart=next_to_go)
 
 
+def _edge_spans(store: Store, bound: datetime) -> list[Span]:
+    """The day of `bound`, and each source's last snapshot before it by the day index."""
+    micros = epoch_micros(bound)
+    midnight = micros - micros % (DAY * MICROS)
+    days = store.read(tables.DAY_INDEX, end=from_epoch_micros(midnight))
+    return [*spans_of(days.groupBy("source").agg(F.max("last_ts").alias("ts"))), (midnight, micros)]
+
+
 def _keep_edge(store: Store, purged: DataFrame, bound: datetime) -> None:
     if store.has(tables.PURGED_EDGE):
         purged = purged.unionByName(store.read(tables.PURGED_EDGE), allowMissingColumns=True)

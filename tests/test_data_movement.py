@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse import Catalog
+from fleetpulse.jobs import retention
 from fleetpulse.jobs.collect import RawPolls
+from fleetpulse.jobs.snapshots import import_history
 from fleetpulse.operators import keys
 from fleetpulse.operators.readings import dump_lines, readings, unstorable_readings
 from fleetpulse.operators.snapshots import first_loaded
 from fleetpulse.sources import exports, tables
 from fleetpulse.streaming import steps
-from tests.building import HOUR, frame, history_of, listed
+from tests.building import DAY, HOUR, at, frame, history_of, listed
 
 CATALOG = Catalog({"questions": "counter", "read_only": "setting"})
 
@@ -147,3 +149,13 @@ def test_rates_are_shuffled_neither_when_new_nor_when_a_late_row_rewrites_them(
     assert rates == [(10, 30, 3.0), (20, 30, 3.0), (2 * HOUR, 6 * HOUR - 60, 3.0)]
     samples = [rows for rows in written if "questions_psec" in rows.columns]
     assert [shuffles_of(rows, "questions_psec") for rows in samples] == [0, 0, 0]
+
+
+def test_retention_opens_only_the_days_that_hold_a_last_purged_snapshot(spark, store, written):
+    rows = [("live", day * DAY, day, day) for day in range(12)] + [("dormant", DAY + 5, 1, 1)]
+    import_history(store, history_of(spark, "questions", rows))
+    written.clear()
+    retention.purge(store, at(11 * DAY), days=1)
+    edge = listed(store.read(tables.PURGED_EDGE), "source ts")
+    assert edge == [("dormant", DAY + 5), ("live", 9 * DAY)]
+    assert len(written[0].inputFiles()) == 3
