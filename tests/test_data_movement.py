@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse import Catalog
+from fleetpulse import Catalog, StoredHistory
 from fleetpulse.jobs import retention
 from fleetpulse.jobs.collect import RawPolls
 from fleetpulse.jobs.snapshots import import_history
@@ -15,7 +15,16 @@ from fleetpulse.operators.readings import dump_lines, readings, unstorable_readi
 from fleetpulse.operators.snapshots import first_loaded
 from fleetpulse.sources import exports, tables
 from fleetpulse.streaming import steps
-from tests.building import DAY, HOUR, at, frame, history_of, listed
+from tests.building import (
+    DAY,
+    HOUR,
+    RANDOM_METRICS,
+    at,
+    frame,
+    history_of,
+    listed,
+    random_snapshots,
+)
 
 CATALOG = Catalog({"questions": "counter", "read_only": "setting"})
 
@@ -159,3 +168,11 @@ def test_retention_opens_only_the_days_that_hold_a_last_purged_snapshot(spark, s
     edge = listed(store.read(tables.PURGED_EDGE), "source ts")
     assert edge == [("dormant", DAY + 5), ("live", 9 * DAY)]
     assert len(written[0].inputFiles()) == 3
+
+
+def test_a_stored_history_is_paired_from_one_scan(spark, store):
+    history = history_of(spark, RANDOM_METRICS, random_snapshots(seed=2))
+    import_history(store, history)
+    samples = StoredHistory.open(store).samples()
+    assert sum("questions" in columns for columns in planned(samples, "Scan")) == 1
+    assert listed(samples) == listed(history.samples())
