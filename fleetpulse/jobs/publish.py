@@ -108,7 +108,8 @@ def publish_weekly(output: Store, history: History, charts: Sequence[Chart]) ->
 def publish_text(output: Store, history: History, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Write a plain-text report per source and period, in that order; a form feed ends each one.
 
-    The figures are sorted before they are spelled out, so the text itself is never shuffled.
+    The figures are sorted before they are spelled out, so the text itself is never shuffled. Most
+    of it is the same in every report, so the files are gzipped; `zless` and `zgrep` read them.
     """
     figures = staged(history.report(REPORTED_KPIS, grains))
     output.replace(tables.TEXT_REPORTS, text_report(figures.orderBy("source", "grain", "ts")))

@@ -50,7 +50,7 @@ PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary":
 _FORMAT_OPTIONS = {
     "parquet": PARQUET_OPTIONS,
     "json": {"timeZone": "UTC", "ignoreNullFields": "false"},
-    "text": {"lineSep": "\f\n"},
+    "text": {"lineSep": "\f\n", "compression": "gzip"},
 }
 
 # Adds the columns that follow from a row's others.

@@ -2,6 +2,7 @@
 
 import gzip
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse import Catalog, StoredHistory
 from fleetpulse.jobs import retention
 from fleetpulse.jobs.collect import RawPolls
+from fleetpulse.jobs.publish import publish_text
 from fleetpulse.jobs.snapshots import import_history
 from fleetpulse.operators import keys
 from fleetpulse.operators.readings import dump_lines, readings, unstorable_readings
@@ -176,3 +178,11 @@ def test_a_stored_history_is_paired_from_one_scan(spark, store):
     samples = StoredHistory.open(store).samples()
     assert sum("questions" in columns for columns in planned(samples, "Scan")) == 1
     assert listed(samples) == listed(history.samples())
+
+
+def test_text_reports_are_written_whole_in_a_fraction_of_their_size(spark, store):
+    history = history_of(spark, "com_select", [("db", n * 60, n, n * n) for n in range(50)])
+    reports = [report for (report,) in listed(publish_text(store, history, ["sample"]), "report")]
+    files = b"".join(file.read_bytes() for file in sorted(Path(store.path).rglob("part-*")))
+    assert len(files) < sum(map(len, reports)) / 5
+    assert gzip.decompress(files).decode().split("\f\n") == [*reports, ""]
