@@ -13,8 +13,11 @@ from fleetpulse.jobs.collect import RawPolls
 from fleetpulse.jobs.publish import publish_text
 from fleetpulse.jobs.snapshots import import_history
 from fleetpulse.operators import keys
+from fleetpulse.operators.periods import Periods
 from fleetpulse.operators.readings import dump_lines, readings, unstorable_readings
+from fleetpulse.operators.rollups import rollup
 from fleetpulse.operators.snapshots import first_loaded
+from fleetpulse.operators.timeline import linked_periods, period_index
 from fleetpulse.sources import exports, tables
 from fleetpulse.streaming import steps
 from tests.building import (
@@ -186,3 +189,14 @@ def test_text_reports_are_written_whole_in_a_fraction_of_their_size(spark, store
     files = b"".join(file.read_bytes() for file in sorted(Path(store.path).rglob("part-*")))
     assert len(files) < sum(map(len, reports)) / 5
     assert gzip.decompress(files).decode().split("\f\n") == [*reports, ""]
+
+
+def test_more_hours_than_can_be_broadcast_are_rolled_up_with_one_shuffle(spark, monkeypatch):
+    history = history_of(spark, RANDOM_METRICS, random_snapshots(seed=3))
+    chosen = f"unix_seconds(ts) div {HOUR} % 5 > 0"
+    index = linked_periods(period_index(history.snapshots, HOUR))
+    hours = Periods.of(index.where(chosen).select("source", "ts", "prev_ts"), HOUR)
+    monkeypatch.setattr("fleetpulse.operators.periods.MAX_BROADCAST_PERIODS", hours.count - 1)
+    rows = rollup(history.samples_in(hours), history.catalog, ["hour"])
+    assert len(planned(rows, "Exchange")) == 1
+    assert listed(rows) == listed(history.rollups(["hour"]).where(chosen))
